@@ -82,11 +82,10 @@ class HttpFetcher:
 
 
 def replay(recorded: DataFrame) -> Fetch:
-    """A :data:`Fetch` without a network: the latest recorded answer, or a timeout if there is none."""
+    """A :data:`Fetch` without a network: the latest recorded answer to each request that has one."""
 
     def fetch(requests: DataFrame) -> DataFrame:
-        asked = recorded.join(requests, REQUEST, "left_semi")
-        answers = requests.select(REQUEST).join(keep_last(asked, REQUEST, ["fetched_at", "response_id"]), REQUEST, "left")
-        return answers.select(*REQUEST, "http_status", F.current_timestamp().alias("fetched_at"), "response_text")
+        answers = keep_last(recorded, REQUEST, ["fetched_at", "response_id"]).join(requests, REQUEST)
+        return answers.select(*REQUEST, "http_status", "fetched_at", "response_text")
 
     return fetch

@@ -6,6 +6,7 @@ drawn from short lists, so keys repeat, collide after tidying and tie in every r
 
 import csv
 import io
+import itertools
 import json
 import math
 import random
@@ -114,8 +115,9 @@ class _Maker(random.Random):
 
     def aircraft_models(self) -> list[dict]:
         types = self.sample(sorted(set(TYPES)), 50)
-        details = self.rows(50, model_name=NAMES + BLANKS[:4] * 3, manufacturer=MAKERS, entry_year=[*YEARS, 40000], source=["s", None])
-        return [{"aircraft_type": code, **row} for code, row in zip(types, details)]
+        details = self.rows(50, model_name=NAMES + BLANKS[:4] * 3, manufacturer=MAKERS, source=["s", None])
+        years = itertools.cycle([*YEARS, 40000])
+        return [{"aircraft_type": code, "entry_year": next(years), **row} for code, row in zip(types, details)]
 
     def type_patches(self) -> list[dict]:
         return self.rows(45, "line_no", aircraft_type=[*TYPES, "NOBODY", *BLANKS[:4]], model_name_manual=NAMES + BLANKS[:4])
@@ -125,7 +127,8 @@ class _Maker(random.Random):
 
     def year_cache(self) -> list[dict]:
         entries = [("Model 1", 1, None), ("Model 2", None, "old"), ("Model 3", None, None), ("model 4", 1990, "old")]
-        entries += [("Model 5", None, "old"), ("Unasked", None, None), ("", 1980, "old"), ("Bell 206", 2016, "old")]
+        entries += [("Unasked", None, None), ("", 1980, "old"), ("Bell 206", 2016, "old")]
+        entries += [(f"Model {number}", None, "old") for number in range(5, 9)]
         return [dict(zip(SCHEMAS["year_cache"].names, entry)) for entry in entries]
 
     def fleet_sheets(self) -> list[dict]:
@@ -169,11 +172,11 @@ class _Maker(random.Random):
     def lookup_responses(self) -> list[dict]:
         def search(_: str) -> dict:
             hit = {"id": self.choice(ENTITY_IDS)}
-            return {"search": self.choice([*[[hit]] * 9, [], [{"id": ""}, hit], [{"id": 7}], [None], hit, None])}
+            return {"search": self.choice([*[[hit]] * 24, [], [{"id": ""}, hit], [{"id": 7}], [None], hit, None])}
 
         def claim() -> object:
             dated = {"mainsnak": {"datavalue": {"value": {"time": self.choice(TIMES)}}}}
-            return self.choice([[dated], [dated], [{"mainsnak": None}, dated], [], dated, None, "1999"])
+            return self.choice([*[[dated]] * 4, [{"mainsnak": None}, dated], [], dated, None, "1999"])
 
         def entity(key: str) -> dict:
             title = self.choice([*TITLES, f" {TITLES[0]}{NBSP}", "", 5, None])
@@ -181,7 +184,7 @@ class _Maker(random.Random):
             return {"entities": self.choice([*[{key: body}] * 16, {"other": body}, {key: None}, [], "{}"])}
 
         def summary(_: str) -> dict:
-            return {"extract": self.choice(LEADS)}
+            return {"extract": self.choice(LEADS + LEADS[:2] * 2)}
 
         requests = [("search", key.strip(), search) for key in [*NAMES, "Airbus A330neo", "Boeing 737 800"]]
         requests += [("entity", key, entity) for key in ENTITY_IDS] + [("Entity", "E1", entity)]

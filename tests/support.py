@@ -13,6 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tailfin.schemas import SCHEMAS
 
+# Settings under which small inputs get the plans of huge ones: no broadcasts, and many partitions.
+LARGE_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "23",
+}
+
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows with the declared schema of an input table; columns that a row leaves out are null."""
