@@ -9,7 +9,7 @@ from tailfin.errors import MissingColumnsError
 from tailfin.fleet.headings import ESSENTIAL_COLUMNS, STANDARD_COLUMNS, Forced, find_columns
 from tailfin.functions.formats import utc_stamp
 from tailfin.functions.numbers import lenient_number, or_zero, sum_if
-from tailfin.functions.text import clean_text, has_value
+from tailfin.functions.text import has_value, missing_as_null, squeeze
 from tailfin.operators.columns import named, require_columns
 from tailfin.operators.dedupe import keep_first
 from tailfin.operators.joins import lookup_join
@@ -33,8 +33,12 @@ def standard_columns(listing: DataFrame, forced: Forced = None) -> DataFrame:
 
 def tidy_values(rows: DataFrame) -> DataFrame:
     """Clean the standard text columns and read the fleet size as a number."""
-    texts = {column: clean_text(column) for column in STANDARD_COLUMNS if column != "total_fleet_size"}
-    return rows.withColumns({**texts, "total_fleet_size": lenient_number("total_fleet_size")})
+    texts = [column for column in STANDARD_COLUMNS if column != "total_fleet_size"]
+    return (
+        rows.withColumns({column: squeeze(column) for column in texts})
+        .withColumns({column: missing_as_null(column) for column in texts})
+        .withColumn("total_fleet_size", lenient_number("total_fleet_size"))
+    )
 
 
 def usable_rows(listing: DataFrame, forced: Forced = None) -> DataFrame:
@@ -80,22 +84,24 @@ def clean_and_report(
 
 def dropped_rows(listing: DataFrame, forced: Forced = None) -> DataFrame:
     """Each row that cleaning removes, with the ``reason`` and, for a repeat, the row kept instead."""
-    is_registered = F.col("registration").isNotNull()
-    listed = _with_identity(usable_rows(listing, forced)).select(
-        "row_id", _IDENTITY, F.when(is_registered, "repeated_registration").otherwise("repeated_type").alias("reason")
+    reason = (
+        F.when(F.col("airline_name").isNull(), "no_airline")
+        .when(F.col("aircraft_type").isNull(), "no_type")
+        .when(F.col("registration").isNull(), "repeated_type")
+        .otherwise("repeated_registration")
     )
+    rows = _with_identity(tidy_values(standard_columns(listing, forced)))
     repeated = (
-        listed.groupBy(_IDENTITY)
+        rows.groupBy(_IDENTITY)
         .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
+        .drop("copies")
     )
-    repeats = lookup_join(listed, repeated, _IDENTITY).filter(F.col("row_id") > F.col("kept_row_id"))
-    unusable = (
-        standard_columns(listing, forced)
-        .filter(~(has_value("airline_name") & has_value("aircraft_type")))
-        .select("row_id", F.when(has_value("airline_name"), "no_type").otherwise("no_airline").alias("reason"))
+    return (
+        lookup_join(rows.select("row_id", _IDENTITY, reason.alias("reason")), repeated, _IDENTITY)
+        .filter(F.col(_IDENTITY).isNull() | (F.col("row_id") > F.col("kept_row_id")))
+        .drop(_IDENTITY)
     )
-    return repeats.select("row_id", "reason", "kept_row_id").unionByName(unusable, allowMissingColumns=True)
 
 
 def list_countries(fleet: DataFrame) -> DataFrame:

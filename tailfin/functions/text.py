@@ -41,17 +41,16 @@ def squeeze(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
-def has_value(text: Column | str) -> Column:
-    """True where :func:`clean_text` gives a value, at a fraction of its cost."""
-    text = as_column(text)
-    return text.isNotNull() & ~text.rlike(_MISSING)
+def missing_as_null(squeezed: Column | str) -> Column:
+    """Null in place of empty text and the words for a missing value."""
+    squeezed = as_column(squeezed)
+    return F.when(~squeezed.isin("", *MISSING_WORDS), squeezed)
 
 
-def clean_text(text: Column | str) -> Column:
-    """Squeeze white space; empty text and the words for a missing value become null."""
+def has_value(text: Column | str) -> Column:
+    """True if the text would survive :func:`squeeze` and :func:`missing_as_null`, at a fraction of their cost."""
     text = as_column(text)
-    is_clean = text.rlike(_ALREADY_TIDY) & ~text.isin(*MISSING_WORDS)
-    return F.when(is_clean, text).when(has_value(text), squeeze(text))
+    return text.isNotNull() & ~text.rlike(_MISSING)
 
 
 def normal_label(text: Column | str) -> Column:

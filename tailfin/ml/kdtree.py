@@ -56,7 +56,7 @@ class KdTree:
         return cls(*(np.concatenate(part) for part in zip(*levels)), order)
 
     def as_cells(
-        self, points: np.ndarray, low: np.ndarray, high: np.ndarray, overlap: Callable[[int], int] = lambda size: 0
+        self, points: np.ndarray, low: np.ndarray, high: np.ndarray, overlap: Callable[[int], int]
     ) -> "KdTree":
         """The tree of a sample, its boxes widened to fill all space from ``low`` to ``high``.
 
@@ -83,8 +83,8 @@ class KdTree:
 
     def leaves_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a point's index and a leaf whose box comes within its radius, ordered by point."""
-        limit, found = (radius + _TIE_MARGIN) ** 2, []
         point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        limit, found = (radius + _TIE_MARGIN) ** 2, [(point[:0], node[:0])]
         while len(point):
             at = points[point]
             near = _squared_lengths(at - np.minimum(np.maximum(at, self.low[node]), self.high[node])) <= limit[point]
@@ -107,6 +107,8 @@ def nearest_points(points: np.ndarray, queries: np.ndarray, k: int, radius: np.n
 
     They are ordered by query, then by :func:`distance_rank`, then by the point's index.
     """
+    if len(points) == 0 or len(queries) == 0:
+        return [np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)]
     tree = KdTree.build(points, _LEAF_SIZE)
     arranged, found = points[tree.order], []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):

@@ -1,82 +1,64 @@
 """A nearest-neighbour join that compares each point only with those around it.
 
-Space is cut into cells of about equally many known points, by a k-d tree over a bounded sample.
-A first shuffle brings each query to its own cell, where it finds candidates and thereby a radius
-that must hold its true neighbours. A second shuffle brings only the queries whose radius crosses
-a border to the cells they reach. The sample shapes the cells but never the result.
+A first shuffle brings each query to its own cell of space, where it finds candidates and thereby
+a radius that must hold its true neighbours. A second shuffle brings only the queries whose radius
+crosses a border to the cells they reach.
+
+The approximate search lets the cells overlap instead (a spill tree; Liu et al., 2004) and ends
+after the first shuffle. Its distances are true, and nearly all its neighbours are.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 
-from tailfin.ml.kdtree import KdTree, distance_rank, nearest_points
-from tailfin.ml.points import FEATURES, POINT, as_matrix
+from tailfin.ml.cells import Cells, Extent, Limits
+from tailfin.ml.kdtree import distance_rank, nearest_points
+from tailfin.ml.points import POINT, as_lists, as_matrix
 from tailfin.operators.joins import SALT, salt
 from tailfin.session import checkpoint
 
-# About how many known points, and how many queries, one task takes at a time.
-CELL_ROWS = 100_000
-# Cells are not made smaller than this merely to occupy more cores.
-_SMALLEST_CELL = 2_000
-# These two bound the tree that goes to every task. Beyond them, cells are split into shards by hash.
-MAX_CELLS = 32_768
-_MAX_SAMPLE = 1_048_576
-_SAMPLE_PER_CELL = 256
-
 
 class NeighbourIndex:
     """Known points, prepared for finding the ``k`` nearest to any number of queries.
 
-    ``known`` has a unique ``key`` and the point column. Searches return the queries, less their
-    point, with an array ``neighbours``, nearest first and smaller key first on ties. Its elements
-    hold ``neighbour_id``, ``distance`` and all other columns of ``known``.
+    ``known`` has a unique ``key``, the point column, and any details that neighbours are to carry.
     """
 
-    def __init__(self, known: DataFrame, key: str, k: int, cell_rows: int = CELL_ROWS, max_cells: int = MAX_CELLS):
-        self._k, self._cell_rows = k, cell_rows
-        self._details = [name for name in known.columns if name not in (key, POINT)]
+    def __init__(self, known: DataFrame, key: str, k: int, exact: bool = True, limits: Limits = Limits()):
+        self._k, self._limits = k, limits
+        self._details = ["neighbour_id", *(name for name in known.columns if name not in (key, POINT))]
         # Of equal points only the k with the least keys can be neighbours. Spark applies this
         # limit before the shuffle too, so a point with a billion copies is no burden.
-        copy_no = F.row_number().over(Window.partitionBy(POINT).orderBy(key))
-        axes, extent = [F.col(POINT)[axis] for axis in range(len(FEATURES))], Observation()
+        copy_no, extent = F.row_number().over(Window.partitionBy(POINT).orderBy(key)), Observation()
         self._known = checkpoint(
             known.withColumn("_copy_no", copy_no)
             .filter(F.col("_copy_no") <= k)
-            .observe(
-                extent,
-                F.count("*").alias("count"),
-                F.array(*map(F.min, axes)).alias("low"),
-                F.array(*map(F.max, axes)).alias("high"),
-            )
-            .select(F.col(key).alias("neighbour_id"), F.col(POINT).alias("known_point"), *self._details)
+            .observe(extent, *Extent.aggregates())
+            .withColumnsRenamed({key: "neighbour_id", POINT: "known_point"})
+            .select("known_point", *self._details)
         )
-        self._count = extent.get["count"]
-        self._low, self._high = (np.array(extent.get[side], dtype=float) for side in ("low", "high"))
-
-        cores = known.sparkSession.sparkContext.defaultParallelism
-        wanted = max(1, math.ceil(self._count / cell_rows), min(cores, self._count // _SMALLEST_CELL))
-        self._shards = math.ceil(wanted / max_cells)
-        n_cells = math.ceil(wanted / self._shards)
-        self._sample = self._draw_sample(min(n_cells * _SAMPLE_PER_CELL, _MAX_SAMPLE)) if n_cells > 1 else None
-        if self._sample is None:
-            self._sample = np.zeros((1, len(axes)))
-        self._tree = KdTree.build(self._sample, 1.4 * len(self._sample) / n_cells, min_size=k)
+        self._cells = Cells.cut(self._known.select("known_point"), Extent(**extent.get), k, limits, not exact)
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """The exact neighbours of queries that differ in more than their point."""
-        cells = self._tree.as_cells(self._sample, self._low, self._high)
-        carried = [name for name in queries.columns if name != POINT]
-        known = self._known.withColumn("cell", self._home(cells, "known_point", F.xxhash64("neighbour_id")))
-        at_home = queries.withColumns({"cell": self._home(cells, POINT, F.xxhash64(*carried)), "radius": F.lit(math.inf)})
-        first = self._search_cells(at_home, known, cells)
-        if len(cells.axis) * self._shards == 1:
-            return first.select(*carried, "neighbours")
-
-        first = checkpoint(first)
+        """The queries, which need a unique key, with an array ``neighbours`` in place of their point.
+
+        Its elements hold ``neighbour_id``, ``distance`` and the details, nearest first and
+        smaller key first on ties.
+        """
+        cells, carried = self._cells, [name for name in queries.columns if name != POINT]
+        if cells.overlapping:
+            known = self._known.withColumn("cell", F.explode_outer(cells.covering("known_point")))
+        else:
+            known = self._known.withColumn("cell", cells.home("known_point", F.xxhash64("neighbour_id")))
+        at_home = queries.withColumns({"cell": cells.home(POINT, F.xxhash64(*carried)), "radius": F.lit(math.inf)})
+        if cells.overlapping or cells.count == 1:
+            return self._search_cells(at_home, known).select(*carried, "neighbours")
+
+        first = checkpoint(self._search_cells(at_home, known, look_beyond=True))
         is_settled = F.array_size("other_cells") == 0
         visits = first.select(*queries.columns, F.explode("other_cells").alias("cell"), "radius")
         offers = first.filter(~is_settled).unionByName(self._search_cells(visits, known))
@@ -85,92 +67,63 @@ class NeighbourIndex:
         merged = offers.groupBy(*carried).agg(best.alias("neighbours"))
         return first.filter(is_settled).select(*carried, "neighbours").union(merged)
 
-    def search_approximately(self, queries: DataFrame) -> DataFrame:
-        """Nearly always the true neighbours, with a single shuffle and nothing stored in between.
+    def _search_cells(self, probes: DataFrame, known: DataFrame, look_beyond: bool = False) -> DataFrame:
+        """Search each probe's ``cell`` within its ``radius``, which shrinks to the k-th neighbour.
 
-        Cells overlap by about a neighbourhood's width (a spill tree; Liu et al., 2004), and each
-        query sees only its own cell. Distances are true ones.
+        With ``look_beyond``, ``other_cells`` lists the cells that the radius still reaches.
         """
-        if self._shards > 1:
-            return self.search(queries)
-
-        def overlap(sampled: int) -> int:
-            in_node = sampled * self._count / len(self._sample)
-            return math.ceil(sampled * 0.4 * (self._k / in_node) ** (1 / len(FEATURES)))
-
-        cells = self._tree.as_cells(self._sample, self._low, self._high, overlap)
-
-        @F.arrow_udf("array<bigint>")
-        def covering(points: pa.Array) -> pa.Array:
-            return _lists(len(points), *cells.leaves_within(as_matrix(points), np.zeros(len(points))))
-
-        known = self._known.withColumn("cell", F.explode_outer(covering("known_point")))
-        at_home = queries.withColumns({"cell": self._home(cells, POINT, F.lit(0)), "radius": F.lit(math.inf)})
-        return self._search_cells(at_home, known).drop(POINT, "radius", "other_cells")
-
-    def _draw_sample(self, size: int) -> np.ndarray | None:
-        sample = self._known.select("known_point").sample(min(1.0, size / self._count), seed=0).toArrow()
-        return as_matrix(sample["known_point"]) if len(sample) else None
-
-    def _home(self, cells: KdTree, point: str, row_hash: Column) -> Column:
-        @F.arrow_udf("bigint")
-        def leaf(points: pa.Array) -> pa.Array:
-            return pa.array(cells.leaf_of(as_matrix(points)))
-
-        return (leaf(point) if len(cells.axis) > 1 else F.lit(0)) * self._shards + F.pmod(row_hash, self._shards).cast("long")
-
-    def _search_cells(self, probes: DataFrame, known: DataFrame, cells: KdTree | None = None) -> DataFrame:
-        """Search each probe's ``cell`` within its ``radius``; given ``cells``, also list the others it reaches."""
-        k, shards, details = self._k, self._shards, self._details
+        k, cells, details = self._k, self._cells, self._details
         passed_on = [name for name in probes.columns if name not in ("cell", "radius")]
 
         def search_cell(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            candidates = candidates.sort_by("neighbour_id")
-            radius, nothing = queries["radius"].to_numpy().copy(), np.zeros(0, dtype=np.int64)
-            query, row, distance, visitor, other = nothing, nothing, np.zeros(0), nothing, nothing
-            if len(queries) and len(candidates):
-                known_points = as_matrix(candidates["known_point"])
-                query, row, distance = nearest_points(known_points, as_matrix(queries[POINT]), k, radius)
-                found = np.bincount(query, minlength=len(queries))
-                radius[found == k] = distance[np.cumsum(found)[found == k] - 1]
-            if len(queries) and cells is not None:
-                visitor, leaf = cells.leaves_within(as_matrix(queries[POINT]), radius)
-                visitor, other = np.repeat(visitor, shards), (leaf[:, None] * shards + np.arange(shards)).ravel()
-                is_new = other != queries["cell"][0].as_py()
-                visitor, other = visitor[is_new], other[is_new]
-            picked = {name: candidates[name].take(row).combine_chunks() for name in ("neighbour_id", *details)}
-            fields = {"rank": distance_rank(distance), **picked, "distance": distance}
-            neighbours = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-            results = {
-                "radius": radius,
-                "neighbours": _lists(len(queries), query, neighbours),
-                "other_cells": _lists(len(queries), visitor, other),
-            }
+            neighbours, radius = _nearest_rows(queries, candidates, details, k)
+            others = _other_cells(queries, radius, cells) if look_beyond else as_lists(len(queries))
+            results = {"radius": radius, "neighbours": neighbours, "other_cells": others}
             return pa.table({**{name: queries[name] for name in passed_on}, **results})
 
-        # At most one count per cell comes back, and only for cells with too many queries for one task.
-        busy = probes.groupBy("cell").count().filter(F.col("count") > 2 * self._cell_rows).collect()
-        lanes = {cell: math.ceil(count / self._cell_rows) for cell, count in busy}
-        neighbour = f"rank double, {_ddl(known, ['neighbour_id', *details])}, distance double"
-        schema = f"{_ddl(probes, passed_on)}, radius double, neighbours array<struct<{neighbour}>>, other_cells array<bigint>"
-        probes, known = salt(probes, known, F.col("cell"), lanes)
-        return probes.groupBy("cell", SALT).cogroup(known.groupBy("cell", SALT)).applyInArrow(search_cell, schema)
-
-
-def nearest_peers(points: DataFrame, key: str, k: int, exact: bool = True, **limits: int) -> DataFrame:
+        neighbour = f"struct<rank double, {_ddl(known, details)}, distance double>"
+        schema = f"{_ddl(probes, passed_on)}, radius double, neighbours array<{neighbour}>, other_cells array<bigint>"
+        probe_groups, known_groups = self._group_by_cell(probes, known)
+        return probe_groups.cogroup(known_groups).applyInArrow(search_cell, schema)
+
+    def _group_by_cell(self, probes: DataFrame, known: DataFrame) -> list[GroupedData]:
+        """One task per cell; a cell with too many probes gets several, each with a copy of its points."""
+        cell_rows, n_cells = self._limits.cell_rows, self._cells.count
+        busy = probes.groupBy("cell").count().filter(F.col("count") > 2 * cell_rows).collect()
+        lanes = {cell: math.ceil(count / cell_rows) for cell, count in busy}
+        n_tasks = n_cells + sum(lanes.values()) - len(lanes)
+        task = F.pmod(F.col("cell") * (n_tasks // n_cells) + F.col(SALT), n_tasks).cast("int")
+        return [
+            side.withColumn("_task", task).repartitionById(n_tasks, "_task").groupBy("_task", "cell", SALT)
+            for side in salt(probes, known, F.col("cell"), lanes)
+        ]
+
+
+def nearest_peers(points: DataFrame, key: str, k: int, exact: bool = True, limits: Limits = Limits()) -> DataFrame:
     """One row per point and each of its ``k`` nearest other points, numbered by ``neighbour_no``."""
     points = points.select(key, POINT)
-    index = NeighbourIndex(points, key, k + 1, **limits)
-    found = index.search(points) if exact else index.search_approximately(points)
+    found = NeighbourIndex(points, key, k + 1, exact, limits).search(points)
     others = F.slice(F.filter("neighbours", lambda neighbour: neighbour["neighbour_id"] != F.col(key)), 1, k)
     return found.select(key, F.posexplode(others).alias("index", "neighbour")).select(
         key, (F.col("index") + 1).alias("neighbour_no"), "neighbour.neighbour_id", "neighbour.distance"
     )
 
 
-def _lists(length: int, owner: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """Values that are ordered by ``owner`` as one list for each of ``length`` owners."""
-    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(length + 1)).astype(np.int32), values)
+def _nearest_rows(queries: pa.Table, known: pa.Table, details: list[str], k: int) -> tuple[pa.Array, np.ndarray]:
+    """Each query's neighbours among one cell's rows, and its radius afterwards."""
+    known, radius = known.sort_by("neighbour_id"), queries["radius"].to_numpy().copy()
+    query, row, distance = nearest_points(as_matrix(known["known_point"]), as_matrix(queries[POINT]), k, radius)
+    found = np.bincount(query, minlength=len(queries))
+    radius[found == k] = distance[np.cumsum(found)[found == k] - 1]
+    picked = [known[name].take(row).combine_chunks() for name in details]
+    rows = pa.StructArray.from_arrays([distance_rank(distance), *picked, distance], ["rank", *details, "distance"])
+    return as_lists(len(queries), query, rows), radius
+
+
+def _other_cells(queries: pa.Table, radius: np.ndarray, cells: Cells) -> pa.Array:
+    query, cell = cells.within(as_matrix(queries[POINT]), radius)
+    is_other = cell != queries["cell"].to_numpy()[query]
+    return as_lists(len(queries), query[is_other], cell[is_other])
 
 
 def _ddl(frame: DataFrame, names: list[str]) -> str:

@@ -19,6 +19,7 @@ FEATURES = ("fleet_size", "diversity_score", "modernity_index", "new_gen_share")
 POINT = "point"
 
 _SCALER_FILE = "models/scaler"
+_NOTHING = np.zeros(0, dtype=np.int64)
 
 
 def with_all_features(airlines: DataFrame) -> DataFrame:
@@ -36,9 +37,14 @@ def feature_values(airlines: DataFrame) -> list[Column]:
 
 
 def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of points as a matrix with one row each."""
+    """An Arrow column of points as a matrix with one row each."""
     points = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
-    return points.flatten().to_numpy().reshape(len(points), -1)
+    return points.flatten().to_numpy().reshape(len(points), len(FEATURES))
+
+
+def as_lists(length: int, owner: np.ndarray = _NOTHING, values: np.ndarray | pa.Array = _NOTHING) -> pa.Array:
+    """Values that are ordered by ``owner`` as an Arrow column with one list for each of ``length`` owners."""
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(length + 1)).astype(np.int32), values)
 
 
 @dataclass(frozen=True)

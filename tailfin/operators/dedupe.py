@@ -30,6 +30,4 @@ def _keep(
     rank = order[0] if len(order) == 1 else F.struct(*order)
     picked = [pick(name, rank).alias(name) for name in frame.columns if name not in keys]
     extras = [aggregate.alias(name) for name, aggregate in also.items()]
-    # Spark sorts to aggregate text. A leading hash lets it compare one number instead of long keys.
-    groups = frame.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
-    return groups.agg(*picked, *extras).select(*frame.columns, *also)
+    return frame.groupBy(*keys).agg(*picked, *extras).select(*frame.columns, *also)

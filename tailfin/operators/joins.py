@@ -3,9 +3,14 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tailfin.functions.numbers import or_zero
+from tailfin.operators.columns import named
+from tailfin.session import checkpoint
+
 SALT = "_salt"
 
 # Hot keys are spotted by a frequent-items sketch of this share of the rows. All rows are joined.
@@ -17,15 +22,17 @@ _SKETCH_SIZE = 16_384
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataFrame | None = None) -> DataFrame:
     """Left-join ``lookup`` to ``rows``, with balanced tasks however the keys are distributed.
 
-    If either side is within the session's broadcast limit, Spark's own plan is fine. Otherwise
-    both sides are shuffled, and each key that would overfill a partition, null included, is
-    spread over several. ``key_profile`` is a frame with about the same keys as ``rows`` that is
-    cheaper to scan for them.
+    A lookup table that is estimated, or else measured, to be within the session's broadcast limit
+    is broadcast, and so few rows need no care. Otherwise both sides are shuffled, and each key that would overfill a partition,
+    null included, is spread over several. ``key_profile`` is a frame with about the same keys as
+    ``rows`` that is cheaper to scan for them.
     """
-    spark = rows.sparkSession
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if _estimated_bytes(lookup) <= limit or _estimated_bytes(rows) <= limit:
         return rows.join(lookup, key, "left")
+    lookup, size = _measured(lookup)
+    if size <= limit:
+        return rows.join(F.broadcast(lookup), key, "left")
     key_hash = F.xxhash64(key)
     lanes = _hot_key_lanes(rows if key_profile is None else key_profile, key_hash)
     rows, lookup = salt(rows, lookup, key_hash, lanes)
@@ -42,14 +49,14 @@ def salt(
     """
     if not lanes:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-    hot = F.broadcast(rows.sparkSession.createDataFrame(list(lanes.items()), "_hot long, _lanes int"))
-    width = F.coalesce("_lanes", F.lit(1))
+    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_hot": list(lanes), "_lanes": list(lanes.values())})))
+    width = F.coalesce("_lanes", F.lit(1)).cast("int")
 
     def salted(frame: DataFrame, lane: Column) -> DataFrame:
         return frame.join(hot, key == F.col("_hot"), "left").withColumn(SALT, lane).drop("_hot", "_lanes")
 
     return (
-        salted(rows, F.pmod(F.xxhash64(*rows.columns), width).cast("int")),
+        salted(rows, F.pmod(F.xxhash64(*map(named, rows.columns)), width).cast("int")),
         salted(partners, F.explode(F.sequence(F.lit(0), width - 1))),
     )
 
@@ -71,3 +78,10 @@ def _hot_key_lanes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 def _estimated_bytes(frame: DataFrame) -> int:
     """The size by which Spark decides whether to broadcast the frame."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame computed once, and its bytes. Estimates are far too high after a filter or an aggregation."""
+    row_bytes = sum(or_zero(F.octet_length(named(name).cast("string"))) + 8 for name in frame.columns)
+    size = Observation()
+    return checkpoint(frame.observe(size, or_zero(F.sum(row_bytes)).alias("bytes"))), size.get["bytes"]

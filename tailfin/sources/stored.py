@@ -50,9 +50,9 @@ class StoredTable:
             rows = self.merge(rows) if self.merge else rows
         return rows.drop(_VERSION)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the whole table and return them as read back."""
-        folder = self._write(rows, self._next_version(), "full")
+    def replace(self, rows: DataFrame, **options: int | str) -> DataFrame:
+        """Store ``rows`` as the whole table, with the given writer options, and return them as read back."""
+        folder = self._write(rows, self._next_version(), "full", **options)
         return self.path.spark.read.schema(rows.schema).parquet(folder)
 
     def add(self, changes: DataFrame, version: int | None = None) -> None:
@@ -86,7 +86,7 @@ class StoredTable:
     def _folder(self, version: int, kind: str) -> SharedPath:
         return self.path / f"{version:08d}-{kind}"
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+    def _write(self, rows: DataFrame, version: int, kind: str, **options: int | str) -> str:
         folder = str(self._folder(version, kind))
-        rows.write.option(_MARKER_OPTION, "true").parquet(folder, mode="overwrite")
+        rows.write.options(**options).option(_MARKER_OPTION, "true").parquet(folder, mode="overwrite")
         return folder

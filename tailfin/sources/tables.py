@@ -25,14 +25,20 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> SharedPath | No
     return next((path for path in candidates if path.exists()), None)
 
 
+def require_table(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    """Where the table is stored. Stops if there is no such table."""
+    path = find_table(spark, data_dir, name)
+    if path is None:
+        raise MissingInputError(f"There is neither {name}.parquet nor {name}.csv in {data_dir}")
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with the types of its declared schema. Stops if there is no such table.
 
     Absent columns stay absent, so that each job can say which of them it cannot do without.
     """
-    path = find_table(spark, data_dir, name)
-    if path is None:
-        raise MissingInputError(f"There is neither {name}.parquet nor {name}.csv in {data_dir}")
+    path = require_table(spark, data_dir, name)
     frame = read_csv(spark, str(path)) if str(path).endswith(".csv") else spark.read.parquet(str(path))
     if name in ORDER_COLUMNS and ORDER_COLUMNS[name] not in frame.columns:
         frame = with_file_order(frame, ORDER_COLUMNS[name])

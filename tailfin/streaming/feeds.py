@@ -1,18 +1,19 @@
 """Reading a table's files as a stream, and writing each batch exactly once to a stored table."""
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailfin.schemas import SCHEMAS
 from tailfin.session import session_conf
 from tailfin.sources.stored import Merge
-from tailfin.sources.tables import empty_table, find_table, read_table
+from tailfin.sources.tables import empty_table, read_table, require_table
 from tailfin.sources.workspace import Workspace
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, or more if they would hold too many files,
+# so that a stop loses only part of the work.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 # State that grows with the data is kept on disk, and only its changes are uploaded per batch.
@@ -25,7 +26,7 @@ LARGE_STATE = {
 # Every state partition is committed in every batch, and totals per day or region need only a few.
 _FEW_KEYS = {"spark.sql.shuffle.partitions": "4"}
 
-_SLICE_BYTES = 2 << 20
+_SMALLEST_SLICE = 20_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -37,17 +38,17 @@ def arrivals(workspace: Workspace, data_dir: str, table: str) -> DataFrame:
     file, is first cut into several files in the workspace, once.
     """
     spark, schema = workspace.spark, SCHEMAS[table]
-    path = find_table(spark, data_dir, table)
-    if path is None or path.is_file() or not str(path).endswith(".parquet"):
+    path = require_table(spark, data_dir, table)
+    folder = str(path)
+    if path.is_file() or not folder.endswith(".parquet"):
         inbox = workspace.table(f"inbox_{table}")
         if not inbox.exists():
             rows = read_table(spark, data_dir, table)
-            per_batch = min(1 + path.size() // (MIN_BATCHES * _SLICE_BYTES), spark.sparkContext.defaultParallelism)
-            inbox.replace(rows.repartition(MIN_BATCHES * per_batch, F.col(schema.names[0])))
-        path = inbox.current_folders()[0]
-    n_files = len(spark.read.schema(schema).parquet(str(path)).inputFiles())
-    files_per_batch = min(max(1, n_files // MIN_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+            inbox.replace(rows, maxRecordsPerFile=_rows_per_slice(rows.count(), spark.sparkContext.defaultParallelism))
+        [folder] = inbox.current_folders()
+    n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    files_per_batch = min(max(1, math.ceil(n_files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def feed_table(
@@ -77,6 +78,12 @@ def refresh_table(
     return table.read() if table.exists() else finish(empty_table(workspace.spark, totals.schema))
 
 
+def _rows_per_slice(n_rows: int, cores: int) -> int:
+    """Enough slices for every batch to keep the cores busy, but no tiny ones."""
+    per_batch = min(cores, 1 + n_rows // (BACKLOG_BATCHES * _SMALLEST_SLICE))
+    return math.ceil(n_rows / (BACKLOG_BATCHES * per_batch))
+
+
 def _work_off(
     stream: DataFrame,
     mode: str,

@@ -31,12 +31,14 @@ def test_all_functions_agree_on_what_white_space_is(check):
     spaces = {c for c in characters if c.isspace() and c not in "\x1c\x1d\x1e\x1f"}
     check(text.has_text("x"), {None: False, **{c: c not in spaces for c in characters}})
     check(text.strip("x"), {f"{c}a{c}": "a" if c in spaces else f"{c}a{c}" for c in characters})
-    check(text.clean_text("x"), {f"a{c}{c}b": "a b" if c in spaces else f"a{c}{c}b" for c in characters})
+    check(text.squeeze("x"), {f"a{c}{c}b": "a b" if c in spaces else f"a{c}{c}b" for c in characters})
 
 
-def test_clean_text(check):
+def test_words_for_a_missing_value(check):
     missing = dict.fromkeys([None, "", "\n", "nan", " NaN\t", f"None{NBSP}"])
-    check(text.clean_text("x"), {**missing, "NAN": "NAN", "nan nan": "nan nan", "Air One\n": "Air One"})
+    cleaned = {**missing, "NAN": "NAN", "nan nan": "nan nan", "Air One\n": "Air One"}
+    check(text.missing_as_null(text.squeeze("x")), cleaned)
+    check(text.has_value("x"), {raw: value is not None for raw, value in cleaned.items()})
 
 
 def test_normal_label(check):

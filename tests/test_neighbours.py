@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tailfin.errors import MissingInputError
 from tailfin.ml import profiles
+from tailfin.ml.cells import Limits
 from tailfin.ml.kdtree import KdTree, nearest_points
 from tailfin.ml.neighbours import NeighbourIndex, nearest_peers
 from tailfin.ml.points import FEATURES
@@ -66,19 +67,19 @@ def test_cells_are_balanced(shape):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_join_is_exact_across_many_cells(spark, shape):
     points = cloud(shape, 1500)
-    assert_true_peers(nearest_peers(as_frame(spark, points), "id", 5, cell_rows=60), np.arange(1500), points)
+    assert_true_peers(nearest_peers(as_frame(spark, points), "id", 5, limits=Limits(60)), np.arange(1500), points)
 
 
-@pytest.mark.parametrize("max_cells", [1, 4])
-def test_join_is_exact_when_cells_are_sharded(spark, max_cells):
+@pytest.mark.parametrize("max_leaves", [1, 4])
+def test_join_is_exact_when_cells_are_sharded(spark, max_leaves):
     points = cloud("one hot point", 600)
-    found = nearest_peers(as_frame(spark, points), "id", 5, cell_rows=30, max_cells=max_cells)
+    found = nearest_peers(as_frame(spark, points), "id", 5, limits=Limits(30, max_leaves))
     assert_true_peers(found, np.arange(600), points)
 
 
 def test_queries_far_outside_the_known_points(spark):
     known, queries = cloud("long tails", 800), cloud("normal", 50) * 1000
-    found = NeighbourIndex(as_frame(spark, known), "id", 3, cell_rows=50).search(as_frame(spark, queries))
+    found = NeighbourIndex(as_frame(spark, known), "id", 3, limits=Limits(50)).search(as_frame(spark, queries))
     expected = {index: brute_force.nearest(known, query)[0][:3].tolist() for index, query in enumerate(queries)}
     assert dict(found.select("id", "neighbours.neighbour_id").collect()) == expected
 
@@ -93,7 +94,7 @@ def test_fewer_points_than_neighbours(spark, count, exact):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_single_pass_finds_nearly_all_true_neighbours(spark, shape):
     points = cloud(shape, 4000)
-    found = nearest_peers(as_frame(spark, points), "id", 5, exact=False, cell_rows=400)
+    found = nearest_peers(as_frame(spark, points), "id", 5, exact=False, limits=Limits(400))
     assert_close_peers(found, np.arange(4000), points)
 
 
