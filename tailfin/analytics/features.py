@@ -1,6 +1,6 @@
 """Per-airline features (size, age, diversity, modernity) and the score table made of them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StringType
 from tailfin.functions.numbers import clamp_to_unit, lenient_number, or_zero, sum_if
 from tailfin.functions.text import has_text, strip
 from tailfin.operators.columns import first_present, lenient_cast, require_columns
-from tailfin.session import checkpoint
+from tailfin.session import Store, checkpoint
 from tailfin.settings import MIN_FLEET_SIZE, MODERN_SINCE
 from tailfin.sources.tables import read_table
 from tailfin.sources.workspace import Workspace
@@ -21,8 +21,6 @@ _READ, _DATED, _PLACED, KEPT = 1, 2, 3, 4
 
 _SUMS = ("fleet_size", "year_sum", *(f"modern_count_{year}" for year in MODERN_SINCE))
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def staged_aircraft(fleet: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     """What the features need of each aircraft, and the last of :data:`STAGES` that it passes as ``stage_no``.

@@ -58,10 +58,10 @@ def merge_patches(manual: DataFrame, proposed: DataFrame) -> DataFrame:
 
 def fill_names(fleet: DataFrame, names: DataFrame) -> DataFrame:
     """Fill blank model names from a patch with one name per type, and say so in ``was_filled``."""
-    wanted = F.when(~has_text("model_name"), strip("aircraft_type"))
+    keyed = _with_model_name(fleet).withColumn("_type", F.when(~has_text("model_name"), strip("aircraft_type")))
     names = names.select(F.col("aircraft_type").alias("_type"), F.col("model_name_manual").alias("_name"))
     return (
-        lookup_join(_with_model_name(fleet).withColumn("_type", wanted), names, "_type")
+        lookup_join(keyed, names, "_type", key_profile=keyed)
         .withColumns({"model_name": F.coalesce("_name", "model_name"), "was_filled": F.col("_name").isNotNull()})
         .drop("_type", "_name")
     )

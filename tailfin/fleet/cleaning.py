@@ -1,8 +1,8 @@
 """Turning a scraped aircraft list into a fleet with standard columns and one row per aircraft."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.errors import MissingColumnsError
@@ -14,11 +14,12 @@ from tailfin.operators.columns import named, require_columns
 from tailfin.operators.dedupe import keep_first
 from tailfin.operators.joins import lookup_join
 from tailfin.operators.ranking import number_rows
-from tailfin.session import checkpoint
+from tailfin.session import Store, checkpoint
 from tailfin.sources.tables import read_table
 from tailfin.sources.workspace import Workspace
 
-_IDENTITY = "_identity"
+# What makes two tidy rows the same aircraft: the airline with the registration or, for lack of one, the type.
+_SAME_AIRCRAFT = ("airline_name", "registration", "_unregistered_type")
 
 
 def standard_columns(listing: DataFrame, forced: Forced = None) -> DataFrame:
@@ -49,7 +50,7 @@ def usable_rows(listing: DataFrame, forced: Forced = None) -> DataFrame:
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Keep the first of the usable rows that list the same aircraft."""
-    return keep_first(_with_identity(rows), [_IDENTITY], ["row_id"]).drop(_IDENTITY)
+    return keep_first(_with_unregistered_type(rows), _SAME_AIRCRAFT, ["row_id"]).select(rows.columns)
 
 
 def clean_fleet(listing: DataFrame, forced: Forced = None) -> DataFrame:
@@ -57,19 +58,22 @@ def clean_fleet(listing: DataFrame, forced: Forced = None) -> DataFrame:
     return drop_repeats(usable_rows(listing, forced))
 
 
+def clean_fleet_countries(listing: DataFrame) -> DataFrame:
+    """The ``country`` of every aircraft of the clean fleet, without cleaning or shuffling its other details."""
+    return drop_repeats(usable_rows(listing).drop("total_fleet_size", "msn")).select("country")
+
+
 def clean_and_report(
-    rows: DataFrame,
-    workspace: Workspace,
-    order: Sequence[str] = ("row_id",),
-    store: Callable[[DataFrame], DataFrame] = checkpoint,
+    rows: DataFrame, workspace: Workspace, order: Sequence[str] = ("row_id",), store: Store = checkpoint
 ) -> DataFrame:
     """Clean rows that have the standard columns, ``store`` the fleet and report what was dropped.
 
     The counts travel with the rows through the one shuffle, so they cost no second scan and stay
     exact when tasks are rerun. The fleet is stamped with ``cleaned_at``.
     """
-    groups = keep_first(_with_identity(tidy_values(rows)), [_IDENTITY], order, _copies=F.count("*"))
-    is_usable, copies, counts = F.col(_IDENTITY).isNotNull(), F.col("_copies"), Observation()
+    keyed = _with_unregistered_type(tidy_values(rows)).withColumn("_is_usable", _is_usable())
+    groups = keep_first(keyed, [*_SAME_AIRCRAFT, "_is_usable"], order, _copies=F.count("*"))
+    is_usable, copies, counts = F.col("_is_usable"), F.col("_copies"), Observation()
     groups = groups.observe(
         counts,
         or_zero(F.sum(copies)).alias("rows_read"),
@@ -77,7 +81,7 @@ def clean_and_report(
         sum_if(is_usable, copies - 1).alias("dropped_repeats"),
         F.count_if(is_usable).alias("rows_kept"),
     )
-    fleet = store(groups.filter(is_usable).drop(_IDENTITY, "_copies").withColumn("cleaned_at", utc_stamp()))
+    fleet = store(groups.filter(is_usable).select(rows.columns).withColumn("cleaned_at", utc_stamp()))
     workspace.report("fleet_clean", counts.get)
     return fleet
 
@@ -90,17 +94,20 @@ def dropped_rows(listing: DataFrame, forced: Forced = None) -> DataFrame:
         .when(F.col("registration").isNull(), "repeated_type")
         .otherwise("repeated_registration")
     )
-    rows = _with_identity(tidy_values(standard_columns(listing, forced)))
+    tidy = _with_unregistered_type(tidy_values(standard_columns(listing, forced)))
+    # Tidy text is never empty and holds no tabs, so the joined text stands for just one aircraft.
+    aircraft = F.when(_is_usable(), F.array_join(F.array(*_SAME_AIRCRAFT), "\t", null_replacement=""))
+    rows = checkpoint(tidy.select("row_id", aircraft.alias("aircraft"), reason.alias("reason")))
     repeated = (
-        rows.groupBy(_IDENTITY)
+        rows.groupBy("aircraft")
         .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
         .drop("copies")
     )
     return (
-        lookup_join(rows.select("row_id", _IDENTITY, reason.alias("reason")), repeated, _IDENTITY)
-        .filter(F.col(_IDENTITY).isNull() | (F.col("row_id") > F.col("kept_row_id")))
-        .drop(_IDENTITY)
+        lookup_join(rows, repeated, "aircraft", key_profile=rows)
+        .filter(F.col("aircraft").isNull() | (F.col("row_id") > F.col("kept_row_id")))
+        .drop("aircraft")
     )
 
 
@@ -110,14 +117,12 @@ def list_countries(fleet: DataFrame) -> DataFrame:
     return number_rows(fleet.select("country").dropna().distinct(), ["country"], "line_no")
 
 
-def _with_identity(rows: DataFrame) -> DataFrame:
-    """Add what makes two tidy rows the same aircraft; it is null for unusable rows.
+def _is_usable() -> Column:
+    return F.col("airline_name").isNotNull() & F.col("aircraft_type").isNotNull()
 
-    That is the airline with the registration or, for lack of one, with the type. Tidy text holds
-    no tabs or line feeds, so these separators also keep the two kinds apart.
-    """
-    aircraft = F.coalesce(F.concat(F.lit("\t"), "registration"), F.concat(F.lit("\n"), "aircraft_type"))
-    return rows.withColumn(_IDENTITY, F.when(F.col("aircraft_type").isNotNull(), F.concat("airline_name", aircraft)))
+
+def _with_unregistered_type(tidy: DataFrame) -> DataFrame:
+    return tidy.withColumn("_unregistered_type", F.when(F.col("registration").isNull(), F.col("aircraft_type")))
 
 
 def fleet_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, forced: Forced = None) -> DataFrame:
@@ -135,6 +140,6 @@ def fleet_dropped_rows(spark: SparkSession, data_dir: str, forced: Forced = None
 
 def country_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List and export the countries of the clean fleet, which the region map has to cover."""
-    countries = list_countries(clean_fleet(read_table(spark, data_dir, "fleet_raw")))
+    countries = list_countries(clean_fleet_countries(read_table(spark, data_dir, "fleet_raw")))
     Workspace(spark, out_dir).export_csv("countries", countries.select("country"), ["country"])
     return countries

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailfin.fleet.cleaning import clean_fleet, drop_repeats, usable_rows
+from tailfin.fleet.cleaning import clean_fleet_countries, drop_repeats, usable_rows
 from tailfin.functions.numbers import or_zero
 from tailfin.functions.text import normal_label
 from tailfin.operators.columns import first_present, named, require_columns, with_nulls
@@ -27,6 +27,7 @@ def enrich_fleet(
     No aircraft is lost; one whose country is mapped twice appears twice. ``key_profile`` is a
     cheaper frame with about the same types and countries, in which to look for hot keys.
     """
+    require_columns(fleet, ["aircraft_type"], "The clean fleet")
     require_columns(models, ["aircraft_type"], "The model table")
     models = with_nulls(models, SCHEMAS["aircraft_models"]).select("aircraft_type", *MODEL_COLUMNS)
     fleet = _with_normal_country(fleet).drop(*MODEL_COLUMNS, "region")
@@ -77,7 +78,7 @@ def read_enriched_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_normal_country(fleet: DataFrame) -> DataFrame:
     fleet = fleet.withColumnRenamed(first_present(fleet, COUNTRY_HEADINGS) or "country", "country")
-    require_columns(fleet, ["aircraft_type", "country"], "The clean fleet")
+    require_columns(fleet, ["country"], "The clean fleet")
     return fleet.withColumn("country", normal_label("country"))
 
 
@@ -101,12 +102,12 @@ def fleet_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def unmapped_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report and export the countries that get no region, with the number of aircraft affected."""
-    fleet = clean_fleet(read_table(spark, data_dir, "fleet_raw"))
+    fleet = clean_fleet_countries(read_table(spark, data_dir, "fleet_raw"))
     unmapped = find_unmapped(fleet, read_table(spark, data_dir, "country_regions"))
     return Workspace(spark, out_dir).publish("unmapped_countries", unmapped, most_rows_first("country"))
 
 
 def country_mapping_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find countries that the region map lists more than once, since enrichment multiplies their aircraft."""
-    fleet = clean_fleet(read_table(spark, data_dir, "fleet_raw"))
+    fleet = clean_fleet_countries(read_table(spark, data_dir, "fleet_raw"))
     return find_mapping_repeats(fleet, read_table(spark, data_dir, "country_regions"))

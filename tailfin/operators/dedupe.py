@@ -1,7 +1,8 @@
 """One row per key, chosen by an explicit order, so the result does not depend on partitioning.
 
 Both operators are aggregations. Every task reduces its own rows to one per key before the
-shuffle, so a key with millions of copies costs one shuffled row per task.
+shuffle, so a key with millions of copies costs one shuffled row per task. Rows travel whole;
+drop the columns that are not needed beforehand.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,7 +28,10 @@ def _keep(
     order: Sequence[Column | str],
     also: dict[str, Column],
 ) -> DataFrame:
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in frame.columns if name not in keys]
+    values = F.struct(*[name for name in frame.columns if name not in keys])
+    picked = pick(values, order[0] if len(order) == 1 else F.struct(*order)).alias("_picked")
     extras = [aggregate.alias(name) for name, aggregate in also.items()]
-    return frame.groupBy(*keys).agg(*picked, *extras).select(*frame.columns, *also)
+    # This aggregation sorts by its keys. A leading hash settles most comparisons in one step,
+    # even where many keys begin alike.
+    groups = frame.groupBy(F.xxhash64(*keys), *keys).agg(picked, *extras)
+    return groups.select(*[name if name in keys else f"_picked.{name}" for name in frame.columns], *also)

@@ -4,11 +4,11 @@ import math
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.functions.numbers import or_zero
 from tailfin.operators.columns import named
+from tailfin.operators.sizes import broadcast_limit, estimated_bytes, measure
 from tailfin.session import checkpoint
 
 SALT = "_salt"
@@ -22,26 +22,27 @@ _SKETCH_SIZE = 16_384
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataFrame | None = None) -> DataFrame:
     """Left-join ``lookup`` to ``rows``, with balanced tasks however the keys are distributed.
 
-    A lookup table that is estimated, or else measured, to be within the session's broadcast limit
-    is broadcast, and so few rows need no care. Otherwise both sides are shuffled, and each key that would overfill a partition,
-    null included, is spread over several. ``key_profile`` is a frame with about the same keys as
-    ``rows`` that is cheaper to scan for them.
+    If either side is within the session's broadcast limit, by Spark's estimate or else by
+    measuring the lookup table, there is no skew to fear. Otherwise both sides are shuffled, and
+    each key that would overfill a partition, null included, is spread over several.
+
+    Such keys are looked for in ``key_profile``, a frame with about the same keys as ``rows`` that
+    is cheap to scan. Without one, ``rows`` are checkpointed so as not to be computed twice.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(lookup) <= limit or _estimated_bytes(rows) <= limit:
+    limit = broadcast_limit(rows.sparkSession)
+    if estimated_bytes(lookup) <= limit or estimated_bytes(rows) <= limit:
         return rows.join(lookup, key, "left")
-    lookup, size = _measured(lookup)
+    lookup, size = measure(lookup)
     if size <= limit:
         return rows.join(F.broadcast(lookup), key, "left")
+    if key_profile is None:
+        rows = key_profile = checkpoint(rows)
     key_hash = F.xxhash64(key)
-    lanes = _hot_key_lanes(rows if key_profile is None else key_profile, key_hash)
-    rows, lookup = salt(rows, lookup, key_hash, lanes)
+    rows, lookup = salt(rows, lookup, key_hash, _hot_key_lanes(key_profile, key_hash))
     return rows.join(lookup, [key, SALT], "left").drop(SALT)
 
 
-def salt(
-    rows: DataFrame, partners: DataFrame, key: Column, lanes: Mapping[int, int]
-) -> tuple[DataFrame, DataFrame]:
+def salt(rows: DataFrame, partners: DataFrame, key: Column, lanes: Mapping[int, int]) -> tuple[DataFrame, DataFrame]:
     """Add a :data:`SALT` column that splits each hot value of the integer ``key`` into ``lanes[value]`` groups.
 
     A row goes to one lane, picked by its content so that a rerun task picks the same; its
@@ -49,7 +50,8 @@ def salt(
     """
     if not lanes:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_hot": list(lanes), "_lanes": list(lanes.values())})))
+    hot_keys = pa.table({"_hot": list(lanes), "_lanes": list(lanes.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     width = F.coalesce("_lanes", F.lit(1)).cast("int")
 
     def salted(frame: DataFrame, lane: Column) -> DataFrame:
@@ -65,23 +67,9 @@ def _hot_key_lanes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For each key that fills more than a quarter of a shuffle partition, the number of quarters it fills."""
     quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total, frequent = (
-        rows.select(key_hash.alias("key"))
-        .sample(_PROFILED_SHARE, seed=0)
+        rows.sample(_PROFILED_SHARE, seed=0)
+        .select(key_hash.alias("key"))
         .agg(F.count("*"), F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})"))
         .first()
     )
-    return {
-        key: math.ceil(quarters * count / total) for key, count in frequent if count > max(1, total / quarters)
-    }
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The size by which Spark decides whether to broadcast the frame."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
-    """The frame computed once, and its bytes. Estimates are far too high after a filter or an aggregation."""
-    row_bytes = sum(or_zero(F.octet_length(named(name).cast("string"))) + 8 for name in frame.columns)
-    size = Observation()
-    return checkpoint(frame.observe(size, or_zero(F.sum(row_bytes)).alias("bytes"))), size.get["bytes"]
+    return {key: math.ceil(quarters * count / total) for key, count in frequent if count > max(1, total / quarters)}

@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Computes rows once, keeps them durably and returns them for further use, as :func:`checkpoint` does.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the settings that suit these jobs; ``conf`` overrides them."""
