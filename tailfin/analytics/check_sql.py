@@ -1,5 +1,6 @@
 """What the analytics jobs return, in DuckDB SQL over views named like the input tables."""
 
+from tailfin.analytics.view_rules import CATEGORY_PATTERNS, OEMS
 from tailfin.functions.check_sql import folded, half_up, is_blank, trimmed
 
 _AIRCRAFT = "id, airline_name, country, region, aircraft_type, registration, total_fleet_size, manufacturer, model_key"
@@ -104,6 +105,36 @@ VIEW_SUITE_PUBLISH = " UNION ALL ".join(
     )
 )
 
+_FAMILY_ROWS = ", ".join(
+    f"({number}, '{prefix}', '{year}')"
+    for number, (prefix, year) in enumerate(
+        ((prefix, year) for starts, year in _FAMILIES.items() for prefix in starts.split("|")), start=1
+    )
+)
+_CATEGORY_ROWS = ", ".join(
+    f"({number}, '{pattern}', '{name}')" for number, (name, pattern) in enumerate(CATEGORY_PATTERNS.items(), start=2)
+)
+_OEM_ROWS = ", ".join(f"({number}, '{name.lower()}', '{name}')" for number, name in enumerate(OEMS, start=1))
+
+VIEW_RULE_USAGE = f"""
+WITH rules (rule_list, tested, rule_no, pattern, outcome) AS (
+    SELECT 'family_year', 'key start', * FROM (VALUES {_FAMILY_ROWS})
+    UNION ALL SELECT 'category', 'maker part', 1, 'helicopter', 'Helicopter'
+    UNION ALL SELECT 'category', 'key pattern', * FROM (VALUES {_CATEGORY_ROWS})
+    UNION ALL SELECT 'oem', 'maker start', * FROM (VALUES {_OEM_ROWS})
+), fits AS (
+    SELECT rule_list, rule_no, min(rule_no) OVER (PARTITION BY id, rule_list) AS first_no
+    FROM (SELECT id, model_key, {folded("model_key")} AS family, {folded("manufacturer")} AS maker FROM fleet_records)
+    JOIN rules ON CASE tested
+        WHEN 'key start' THEN family ^@ pattern
+        WHEN 'key pattern' THEN regexp_matches(upper(model_key), '^(' || pattern || ')')
+        WHEN 'maker start' THEN maker ^@ pattern
+        ELSE contains(maker, pattern) END
+)
+SELECT rule_list, rule_no, pattern, outcome, count(first_no) AS n_matched,
+    count(*) FILTER (first_no = rule_no) AS n_decided
+FROM rules LEFT JOIN fits USING (rule_list, rule_no) GROUP BY ALL"""
+
 _COVERAGE = half_up("100 * aircraft_with_year", "aircraft_count_total", 2)
 
 REPORT_EXTRACTS = f"""

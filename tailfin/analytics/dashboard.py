@@ -1,6 +1,7 @@
 """The data behind the airline dashboard, for a choice of regions and a minimum fleet size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from tailfin.ml.pca import Projection
 from tailfin.ml.points import FEATURES, feature_values, fit_moments
 from tailfin.operators.columns import select_present
 from tailfin.operators.ranking import number_rows
+from tailfin.session import checkpoint, concurrently
 from tailfin.settings import MIN_FLEET_SIZE
 from tailfin.sources.tables import read_table
+from tailfin.sources.workspace import Workspace
 
 # The lowest and the highest position of the minimum-fleet slider.
 SLIDER = (MIN_FLEET_SIZE, 200)
@@ -77,10 +80,37 @@ def list_airlines(selected: DataFrame) -> DataFrame:
     return select_present(ranked, ["profile_id", "place", *_LISTED])
 
 
-def describe_segments(scored: DataFrame, segment: str = "cluster_label") -> DataFrame:
+def describe_segments(scored: DataFrame) -> DataFrame:
     """Per segment: its size and the mean of each feature. Unassigned and set-aside airlines are left out."""
     means = [F.avg(value).alias(f"mean_{name}") for name, value in zip(FEATURES, feature_values(scored))]
-    return scored.filter(F.col(segment) >= 0).groupBy(segment).agg(F.count("*").alias("n_airlines"), *means)
+    segmented = scored.filter(F.col("cluster_label") >= 0)
+    return segmented.groupBy("cluster_label").agg(F.count("*").alias("n_airlines"), *means)
+
+
+def map_points(placed: DataFrame) -> DataFrame:
+    """What the map shows of airlines with ``pca_1`` and ``pca_2``. Unassigned and set-aside ones are left out."""
+    segmented = placed.filter(F.col("cluster_label") >= 0)
+    return segmented.select("profile_id", "airline_name", "fleet_size", "cluster_label", "pca_1", "pca_2")
+
+
+def export_dashboard(
+    clustered: DataFrame, workspace: Workspace, regions: Regions = None, min_fleet: int = MIN_FLEET_SIZE
+) -> DataFrame:
+    """Export every table of the dashboard for the airlines that a run has segmented; return the segments' profiles."""
+    # A run has one row per airline name, so the name serves as the id that decides ties.
+    profiles = clustered.withColumns({"profile_id": F.col("airline_name"), "cluster_label": F.col("cluster")})
+    selected = select_airlines(profiles, regions, min_fleet)
+    segments = checkpoint(describe_segments(profiles))
+    exports = {
+        "dashboard_kpis": (headline_figures(selected), []),
+        "dashboard_kpi_grid": (headline_grid(profiles), ["region", "min_fleet"]),
+        "dashboard_region_ranking": (rank_regions(selected), ["place"]),
+        "dashboard_airline_list": (list_airlines(selected).drop("profile_id"), ["place"]),
+        "dashboard_cluster_map": (map_points(selected).drop("profile_id"), []),
+        "cluster_profiles": (segments, ["cluster_label"]),
+    }
+    concurrently(workspace.spark, *[partial(workspace.export_csv, name, *export) for name, export in exports.items()])
+    return segments
 
 
 def _tallies() -> list[Column]:
@@ -138,9 +168,8 @@ def dashboard_cluster_map(
     """
     scored = score_airlines(read_table(spark, data_dir, "airline_profiles"))
     moments = fit_moments(scored)
-    shown = select_airlines(scored, regions, min_fleet).filter(F.col("cluster_label") >= 0)
-    placed = Projection.fit(moments).transform(moments.scaler.transform(shown))
-    return placed.select("profile_id", "airline_name", "fleet_size", "cluster_label", "pca_1", "pca_2")
+    points = moments.scaler.transform(select_airlines(scored, regions, min_fleet))
+    return map_points(Projection.fit(moments).transform(points))
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tailfin.analytics.view_rules import CATEGORY_PATTERNS, FAMILY_YEARS, OEMS
-from tailfin.functions.sql_text import first_match, folded, percentage, rounded_ratio
+from tailfin.analytics.view_rules import RULE_INPUTS, decided_by
+from tailfin.functions.sql_text import folded, percentage, rounded_ratio
 from tailfin.settings import MODERN_SINCE, REPORTING_YEAR
 
 EARLIEST_YEAR = 1900
@@ -42,14 +42,11 @@ def base(fleet: str, current_year: Year = REPORTING_YEAR) -> str:
 
 def base_estimated(fleet: str, current_year: Year = REPORTING_YEAR) -> str:
     """Every aircraft with its real entry year, that of its model family, and the better of the two."""
-    estimate = first_match(
-        (f"startswith(family_key, '{prefix.lower()}')", year) for prefixes, year in FAMILY_YEARS for prefix in prefixes
-    )
     return f"""
         SELECT *, coalesce(entry_year_real, entry_year_est) AS entry_year_used
         FROM (
-            SELECT {_AIRCRAFT}, entry_year AS entry_year_real, {estimate} AS entry_year_est
-            FROM (SELECT *, {folded("model_key")} AS family_key FROM ({base(fleet, current_year)}))
+            SELECT {_AIRCRAFT}, entry_year AS entry_year_real, {decided_by("family_year")} AS entry_year_est
+            FROM (SELECT *, {RULE_INPUTS} FROM ({base(fleet, current_year)}))
         )"""
 
 
@@ -66,32 +63,40 @@ def by_region(fleet: str, current_year: Year = REPORTING_YEAR) -> str:
 
 def by_category(fleet: str, current_year: Year = REPORTING_YEAR) -> str:
     """Size, mean entry year and modern share of each aircraft category."""
-    by_maker = [(f"contains({folded('manufacturer')}, 'helicopter')", "Helicopter")]
-    by_key = [(f"upper(model_key) RLIKE r'^(?:{pattern})'", name) for name, pattern in CATEGORY_PATTERNS.items()]
+    tallies = tallies_by_spelling(fleet, ["model_key", "manufacturer"], current_year)
     return f"""
         SELECT aircraft_category, {_FIGURES}
         FROM (
             SELECT aircraft_category, {_figures()}
             FROM (
-                SELECT *, {first_match(by_maker + by_key, "Other")} AS aircraft_category
-                FROM ({tallies_by_spelling(fleet, ["model_key", "manufacturer"], current_year)})
+                SELECT *, {decided_by("category", default="Other")} AS aircraft_category
+                FROM (SELECT *, {RULE_INPUTS} FROM ({tallies}))
             )
             GROUP BY aircraft_category
         )"""
 
 
 def by_oem(fleet: str, current_year: Year = REPORTING_YEAR) -> str:
-    """Fleet size and modern share of each large commercial maker, with estimated years where needed."""
-    oem = first_match((f"startswith(maker, '{name.lower()}')", name) for name in OEMS)
+    """Fleet size and modern share of each large commercial maker, with estimated years where needed.
+
+    Other makers are removed by a test on an aggregate. Spark would move a plain null test down to
+    the scan, and apply the rules to every aircraft rather than to each group of alike ones.
+    """
+    dated = "sum(if(year_used IS NULL, 0, n_aircraft))"
     shares = ", ".join(
-        f"{percentage(f'count_if(entry_year_used >= {year})', 'count(entry_year_used)')} AS pct_modern_{year}"
+        f"{percentage(f'sum(if(year_used >= {year}, n_aircraft, 0))', dated)} AS pct_modern_{year}"
         for year in MODERN_SINCE
     )
+    alike = f"SELECT model_key, manufacturer, entry_year, count(*) AS n_aircraft FROM ({base(fleet, current_year)})"
     return f"""
-        SELECT {oem} AS oem, count(*) AS aircraft_count_total, count(entry_year_used) AS aircraft_with_year, {shares}
-        FROM (SELECT {folded("manufacturer")} AS maker, entry_year_used FROM ({base_estimated(fleet, current_year)}))
+        SELECT oem, sum(n_aircraft) AS aircraft_count_total, {dated} AS aircraft_with_year, {shares}
+        FROM (
+            SELECT n_aircraft, {decided_by("oem")} AS oem,
+                coalesce(entry_year, {decided_by("family_year")}) AS year_used
+            FROM (SELECT *, {RULE_INPUTS} FROM ({alike} GROUP BY ALL))
+        )
         GROUP BY oem
-        HAVING oem IS NOT NULL"""
+        HAVING count(oem) > 0"""
 
 
 def score_by_airline(fleet: str, current_year: Year = REPORTING_YEAR) -> str:

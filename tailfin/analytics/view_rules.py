@@ -1,5 +1,9 @@
 """The rules by which the analysis views date and group aircraft. In each list the first that fits counts."""
 
+from typing import NamedTuple
+
+from tailfin.functions.sql_text import first_match, folded_latin
+
 # The year a model family entered service, by how its model key starts; case and accents are ignored.
 FAMILY_YEARS = (
     (("A21N", "A20N"), 2016),
@@ -39,3 +43,36 @@ CATEGORY_PATTERNS = {
 
 # The large commercial makers, by how the manufacturer's name starts; case and accents are ignored.
 OEMS = ("Airbus", "Boeing", "Embraer", "Bombardier", "ATR")
+
+
+class Rule(NamedTuple):
+    """What a rule looks for, the SQL condition that tests it, and the value that it gives."""
+
+    pattern: str
+    condition: str
+    value: str | int
+
+
+# The columns that the conditions read, as a SQL select list over a fleet.
+RULE_INPUTS = f"""
+    {folded_latin("model_key")} AS family_key,
+    upper(model_key) AS code_key,
+    {folded_latin("manufacturer")} AS maker_key"""
+
+RULE_LISTS = {
+    "family_year": [
+        Rule(prefix, f"startswith(family_key, '{prefix}')", year)
+        for prefixes, year in FAMILY_YEARS
+        for prefix in map(str.lower, prefixes)
+    ],
+    "category": [
+        Rule("helicopter", "contains(maker_key, 'helicopter')", "Helicopter"),
+        *[Rule(pattern, f"code_key RLIKE r'^(?:{pattern})'", name) for name, pattern in CATEGORY_PATTERNS.items()],
+    ],
+    "oem": [Rule(name.lower(), f"startswith(maker_key, '{name.lower()}')", name) for name in OEMS],
+}
+
+
+def decided_by(rule_list: str, default: str | None = None) -> str:
+    """SQL over :data:`RULE_INPUTS` for the value of the first rule that fits, of one of :data:`RULE_LISTS`."""
+    return first_match([(rule.condition, rule.value) for rule in RULE_LISTS[rule_list]], default)

@@ -106,3 +106,9 @@ def view_suite_publish(spark: SparkSession, data_dir: str, current_year: Year =
     """Publish the seven views for analysts to query by name, and count what each of them holds."""
     publish_fleet(read_table(spark, data_dir, "fleet_records"), current_year)
     return describe_views(spark)
+
+
+def query_views(spark: SparkSession, data_dir: str, sql: str, current_year: Year = REPORTING_YEAR) -> DataFrame:
+    """Run a SQL query over the seven views of a data folder's fleet."""
+    publish_fleet(read_table(spark, data_dir, "fleet_records"), current_year)
+    return spark.sql(sql)

@@ -1,6 +1,7 @@
 """The crawl that fills the response log with what is needed to date the models that the cache lacks."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from tailfin.catalogue.cache import probe_cache
 from tailfin.catalogue.lookup import add_claim_years, distinct_names, match_entities, with_candidates
 from tailfin.functions.model_names import MAX_CANDIDATES
 from tailfin.functions.numbers import or_zero
+from tailfin.operators.joins import keys_not_in
 from tailfin.schemas import SCHEMAS
 from tailfin.session import checkpoint
-from tailfin.sources.tables import empty_table, read_optional_table, read_table
-from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, Fetch, HttpFetcher, replay
+from tailfin.sources.tables import empty_table, read_optional_tables, read_table
+from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, Fetch, replay
 from tailfin.sources.workspace import Workspace
 
 # Public lists of type codes and model names: the kind of document, and its address.
@@ -20,36 +22,62 @@ TYPE_LISTS = (
     ("lines", "https://raw.githubusercontent.com/jpatokal/openflights/master/data/planes.dat"),
     ("page", "https://en.wikipedia.org/wiki/List_of_ICAO_aircraft_type_designators"),
 )
+# Responses are saved in portions of about this many: a quarter of an hour at the default rate limit.
+SAVE_EVERY = 5_000
 
 
 class ResponseLog:
-    """The workspace's log of responses. It grows with every step of a crawl, so a stop loses one step at most."""
+    """The workspace's log of responses, which a crawl extends. A stop loses one portion of responses at most.
 
-    def __init__(self, workspace: Workspace, fetch: Fetch):
-        self._table, self._fetch = workspace.table("lookup_responses"), fetch
-        self.rows = self._table.read() if self._table.exists() else empty_table(workspace.spark, SCHEMAS["lookup_responses"])
-        self._last_id = self._last_id_before = self.rows.agg(or_zero(F.max("response_id"))).first()[0]
+    With ``save_every`` set to None, all responses of a step are saved together.
+    """
+
+    def __init__(self, workspace: Workspace, fetch: Fetch, save_every: int | None = SAVE_EVERY):
+        self._table = workspace.table("lookup_responses")
+        self._fetch = fetch
+        self._save_every = save_every
+        self.rows, self._last_id = empty_table(workspace.spark, SCHEMAS["lookup_responses"]), 0
+        if self._table.exists():
+            self.rows = self._table.read()
+            self._last_id = self.rows.agg(or_zero(F.max("response_id"))).first()[0]
+        self._last_id_of_earlier_crawls = self._last_id
 
     def request(self, requests: DataFrame) -> None:
-        """Fetch and log those requests that have no final answer yet and were not tried in this crawl."""
-        is_done = ~F.col("http_status").isin(*TRANSIENT_STATUSES) | (F.col("response_id") > self._last_id_before)
-        pending = requests.toDF(*REQUEST).groupBy(REQUEST).count().join(self.rows.filter(is_done), REQUEST, "left")
-        responses = self._fetch(pending.filter(F.col("response_id").isNull()).select(REQUEST))
+        """Fetch and log those pairs of kind and key that have no final answer and were not tried in this crawl."""
+        is_final = ~F.col("http_status").isin(*TRANSIENT_STATUSES)
+        was_tried = F.col("response_id") > self._last_id_of_earlier_crawls
+        pending = keys_not_in(requests.toDF(*REQUEST).distinct(), self.rows.filter(is_final | was_tried), REQUEST)
+        for portion in self._portions(pending):
+            self._append(self._fetch(portion))
+        self.rows = self._table.read()
+
+    def _portions(self, pending: DataFrame) -> Iterator[DataFrame]:
+        if self._save_every is None:
+            yield pending
+            return
+        pending = checkpoint(pending)
+        count = max(1, math.ceil(pending.count() / self._save_every))
+        for number in range(count):
+            yield pending.filter(F.pmod(F.xxhash64(*REQUEST), count) == number)
+
+    def _append(self, responses: DataFrame) -> None:
         numbered = responses.select((F.monotonically_increasing_id() + self._last_id + 1).alias("response_id"), "*")
         logged = Observation()
         self._table.add(numbered.observe(logged, F.max("response_id").alias("last_id")))
         self._last_id = logged.get["last_id"] or self._last_id
-        self.rows = self._table.read()
 
 
-def crawl(models: DataFrame, cache: DataFrame, log: ResponseLog, type_lists: Sequence[tuple[str, str]] = ()) -> None:
-    """Log the type lists and, for each model that the cache does not date, only what its lookup reads.
+def fetch_type_lists(log: ResponseLog) -> None:
+    """Log the :data:`TYPE_LISTS`."""
+    log.request(log.rows.sparkSession.createDataFrame(TYPE_LISTS, REQUEST))
+
+
+def crawl(models: DataFrame, cache: DataFrame, log: ResponseLog) -> None:
+    """For each model that the cache does not date, log only what its lookup reads.
 
     A search text is requested only if those before it found nothing, an entity only if it was
     matched, and an article only if its entity gave no year.
     """
-    if type_lists:
-        log.request(models.sparkSession.createDataFrame(type_lists, REQUEST))
     probed = probe_cache(distinct_names(models).select("model_name"), cache)
     uncached = checkpoint(probed.filter(F.col("cache_state") == "miss").select("model_name", "model_name_norm"))
     undecided = uncached
@@ -65,15 +93,19 @@ def crawl(models: DataFrame, cache: DataFrame, log: ResponseLog, type_lists: Seq
 
 
 def metadata_live_fetch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, user_agent: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fetch: Fetch | None = None
 ) -> DataFrame:
-    """Fetch what is needed to date the uncached models into a response log, and return that log.
+    """Fetch the type lists and what dates the catalogue's uncached models into a response log, and return it.
 
-    The public services are contacted only if a ``user_agent`` is given. Without one this is a dry
-    run, answered from the responses recorded in the data folder.
+    The public services are contacted only through a ``fetch`` such as an ``HttpFetcher``. Without
+    one this is a dry run, answered from the responses that are recorded in the data folder.
     """
-    models, cache = read_table(spark, data_dir, "aircraft_models"), read_optional_table(spark, data_dir, "year_cache")
-    fetch = HttpFetcher(user_agent) if user_agent else replay(read_optional_table(spark, data_dir, "lookup_responses"))
-    log = ResponseLog(Workspace(spark, out_dir), fetch)
-    crawl(models, cache, log, TYPE_LISTS if user_agent else ())
+    models, workspace = read_table(spark, data_dir, "aircraft_models"), Workspace(spark, out_dir)
+    cache, recorded = read_optional_tables(spark, data_dir, "year_cache", "lookup_responses")
+    if fetch:
+        log = ResponseLog(workspace, fetch)
+        fetch_type_lists(log)
+    else:
+        log = ResponseLog(workspace, replay(recorded), save_every=None)
+    crawl(models, cache, log)
     return log.rows

@@ -41,6 +41,11 @@ def flag_excluded(inventory: DataFrame, exclusions: DataFrame) -> DataFrame:
     return matched.withColumn("is_excluded", F.col("excluded_code").isNotNull()).drop("excluded_code")
 
 
+def drop_excluded(inventory: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The inventory without the types that :func:`flag_excluded` flags."""
+    return flag_excluded(inventory, exclusions).filter(~F.col("is_excluded")).drop("is_excluded")
+
+
 def list_unnamed_models(models: DataFrame) -> DataFrame:
     """The catalogue's types whose name is blank, numbered in ascending order by ``line_no``."""
     require_columns(models, ["aircraft_type", "model_name"], "The model table")

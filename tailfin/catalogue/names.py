@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailfin.catalogue.inventory import count_types, flag_excluded
+from tailfin.catalogue.inventory import count_types, drop_excluded
 from tailfin.catalogue.patches import patch_lines
 from tailfin.functions.json_values import json_array, json_string, with_json
 from tailfin.functions.rules import contains_any
@@ -15,6 +15,7 @@ from tailfin.operators.columns import evaluate_once, require_columns
 from tailfin.operators.dedupe import keep_first
 from tailfin.session import checkpoint, concurrently
 from tailfin.sources.delimited import lines, loose_fields
+from tailfin.sources.html_tables import page_tables
 from tailfin.sources.tables import read_optional_table, read_optional_tables, read_table
 from tailfin.sources.workspace import Workspace
 
@@ -22,6 +23,8 @@ from tailfin.sources.workspace import Workspace
 CODE_HEADING_WORDS = ("icao", "designator")
 NAME_HEADING_WORDS = ("aircraft", "model", "type", "name")
 
+_LAST_ID = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class NameSources:
@@ -36,6 +39,20 @@ class NameSources:
         """The sources of a data folder; those it lacks are empty."""
         return cls(*read_optional_tables(spark, data_dir, "type_patches", "type_name_files", "type_web_tables"))
 
+    def with_downloads(self, responses: DataFrame) -> "NameSources":
+        """These sources and, ranking after their own files and pages, the type lists in a response log."""
+        fetched, kind = responses.filter(F.col("http_status") == 200), F.col("lookup_kind")
+        document_id, text = _LAST_ID - F.col("response_id"), F.col("response_text")
+        files = fetched.filter(kind.isin("json", "lines")).select(
+            document_id.alias("file_id"), kind.alias("file_kind"), text.alias("file_text")
+        )
+        pages = fetched.filter(kind == "page").select(document_id.alias("page_id"), text.alias("html"))
+        return NameSources(
+            self.patch,
+            self.files.unionByName(files, allowMissingColumns=True),
+            self.web_tables.unionByName(page_tables(pages), allowMissingColumns=True),
+        )
+
 
 def json_entries(files: DataFrame) -> DataFrame:
     """Every usable element of the JSON files: a well-formed ``icaoCode`` with a ``description``."""
@@ -145,5 +162,5 @@ def type_names_from_web_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_names_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each of the fleet's types that is not excluded one name: manual before JSON, lines and web."""
     inventory = count_types(read_table(spark, data_dir, "fleet_records"))
-    types = flag_excluded(inventory, read_optional_table(spark, data_dir, "type_exclusions"))
-    return name_types(types.filter(~F.col("is_excluded")).select("aircraft_type"), NameSources.read(spark, data_dir))
+    types = drop_excluded(inventory, read_optional_table(spark, data_dir, "type_exclusions"))
+    return name_types(types.select("aircraft_type"), NameSources.read(spark, data_dir))

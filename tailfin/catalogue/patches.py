@@ -9,7 +9,7 @@ from tailfin.functions.rules import first_match
 from tailfin.functions.text import has_text, strip
 from tailfin.operators.columns import require_columns, with_defaults
 from tailfin.operators.dedupe import keep_first, keep_last
-from tailfin.operators.joins import lookup_join
+from tailfin.operators.joins import keys_not_in, lookup_join
 from tailfin.operators.ranking import most_rows_first
 from tailfin.session import checkpoint, concurrently
 from tailfin.sources.tables import read_table
@@ -132,9 +132,7 @@ def patch_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def types_still_unnamed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List and export the types whose aircraft would still lack a name after the hand-written patch."""
     unnamed = count_unnamed(read_table(spark, data_dir, "fleet_records"))
-    patched = patch_lines(read_table(spark, data_dir, "type_patches")).groupBy("aircraft_type").count()
-    # Spark would push an anti join below the count and shuffle every aircraft by its type.
-    left = unnamed.join(patched, "aircraft_type", "left").filter(F.col("count").isNull()).drop("count")
+    left = keys_not_in(unnamed, patch_lines(read_table(spark, data_dir, "type_patches")), ["aircraft_type"])
     return Workspace(spark, out_dir).publish("types_still_unnamed", left, most_rows_first("aircraft_type"))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.catalogue.cache import label_changes, probe_cache, upsert_cache
-from tailfin.catalogue.inventory import flag_excluded, read_inventory
+from tailfin.catalogue.crawl import ResponseLog, crawl, fetch_type_lists
+from tailfin.catalogue.inventory import drop_excluded, flag_excluded, read_inventory
 from tailfin.catalogue.lookup import add_claim_years, add_lead_years, match_entities
 from tailfin.catalogue.names import NameSources, name_types
 from tailfin.functions.numbers import or_zero
@@ -15,6 +16,7 @@ from tailfin.operators.dedupe import keep_first
 from tailfin.operators.joins import lookup_join
 from tailfin.session import checkpoint, concurrently
 from tailfin.sources.tables import read_optional_table, read_table
+from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace
 
 CACHE_TABLE = "year_cache"
@@ -34,23 +36,26 @@ _SUMMARY_COUNTS = {
 
 @dataclass(frozen=True)
 class ResolutionInputs:
-    """Everything that resolution consults. Only the response log is required to exist."""
+    """Everything that resolution consults. With a ``fetch``, a crawl takes the place of the recorded responses."""
 
     names: NameSources
     exclusions: DataFrame
     cache: DataFrame
     responses: DataFrame
+    fetch: Fetch | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "ResolutionInputs":
+    def read(cls, spark: SparkSession, data_dir: str, fetch: Fetch | None = None) -> "ResolutionInputs":
+        """The inputs of a data folder. All are optional, except the responses if none can be fetched."""
+        read_responses = read_optional_table if fetch else read_table
         tables = concurrently(
             spark,
             lambda: NameSources.read(spark, data_dir),
             lambda: read_optional_table(spark, data_dir, "type_exclusions"),
             lambda: read_optional_table(spark, data_dir, "year_cache"),
-            lambda: read_table(spark, data_dir, "lookup_responses"),
+            lambda: read_responses(spark, data_dir, "lookup_responses"),
         )
-        return cls(*tables)
+        return cls(*tables, fetch)
 
 
 @dataclass(frozen=True)
@@ -130,11 +135,21 @@ def resolve_and_save(inventory: DataFrame, inputs: ResolutionInputs, workspace:
     stored = workspace.table(CACHE_TABLE)
     if stored.exists():
         inputs = replace(inputs, cache=upsert_cache(inputs.cache, stored.read().dropna(subset="entry_year")))
+    if inputs.fetch:
+        inventory = checkpoint(inventory)
+        inputs = _after_crawl(inventory, inputs, ResponseLog(workspace, inputs.fetch))
     resolution = resolve_types(inventory, inputs, lambda findings: stored.replace(upsert_cache(inputs.cache, findings)))
     workspace.report("type_resolution", resolution.summary().first().asDict())
     return resolution
 
 
+def _after_crawl(inventory: DataFrame, inputs: ResolutionInputs, log: ResponseLog) -> ResolutionInputs:
+    fetch_type_lists(log)
+    names = inputs.names.with_downloads(log.rows)
+    crawl(name_types(drop_excluded(inventory, inputs.exclusions), names), inputs.cache, log)
+    return replace(inputs, names=names, responses=log.rows)
+
+
 def _first_per_name(looked_up: DataFrame) -> DataFrame:
     years = looked_up.select("model_name_norm", "turn", "entry_year", "source")
     return keep_first(years, ["model_name_norm"], ["turn"])
@@ -149,13 +164,16 @@ def _share_findings(looked_up: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def type_metadata_resolve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def type_metadata_resolve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fetch: Fetch | None = None
+) -> DataFrame:
     """Give every type in use a model name and an entry year, and export the model table.
 
-    Run again with the same ``out_dir`` after a stop, it keeps every year that was already saved.
+    Lookups are answered by ``fetch``, else from the data folder's recorded responses. Run again
+    with the same ``out_dir`` after a stop, it keeps every year and response that was already saved.
     """
     inventory, workspace = read_inventory(spark, data_dir), Workspace(spark, out_dir)
-    models = resolve_and_save(inventory, ResolutionInputs.read(spark, data_dir), workspace).models()
+    models = resolve_and_save(inventory, ResolutionInputs.read(spark, data_dir, fetch), workspace).models()
     workspace.export_csv("aircraft_models", models.drop("outcome"))
     return models
 

@@ -3,16 +3,32 @@
 Only a view that is defined by text is resolved anew at every query and so follows its table.
 """
 
+import unicodedata
 from collections.abc import Iterable
 
 from tailfin.functions.text import ICU_NORMALIZER
 
+# Each lower-case Latin letter with accents, and the plain letter under them.
+_PLAIN_LETTERS = {
+    letter: plain
+    for letter in map(chr, range(0x80, 0x2000))
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
+}
+
 
 def folded(text: str) -> str:
     """``text`` without case and accents: lower-cased, decomposed, combining marks removed."""
     decomposed = f"java_method('{ICU_NORMALIZER}', 'decompose', lower({text}), false)"
-    is_beyond_ascii = f"octet_length({text}) > length({text})"
-    return rf"if({is_beyond_ascii}, regexp_replace({decomposed}, r'\pM', ''), lower({text}))"
+    return _without_marks(text, decomposed)
+
+
+def folded_latin(text: str) -> str:
+    """Like :func:`folded` for Latin letters, which is all that a comparison with ASCII words needs.
+
+    It uses built-in functions only, so Spark compiles it and pushes filters past it.
+    """
+    accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    return _without_marks(text, f"translate(lower({text}), '{accented}', '{plain}')")
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int, times: int = 1) -> str:
@@ -35,3 +51,8 @@ def first_match(rules: Iterable[tuple[str, str | int]], default: str | None = No
     """The value of the first ``(condition, value)`` whose condition is true, else ``default``."""
     branches = " ".join(f"WHEN {condition} THEN {value!r}" for condition, value in rules)
     return f"CASE {branches} ELSE {'NULL' if default is None else repr(default)} END"
+
+
+def _without_marks(text: str, unaccented: str) -> str:
+    """ASCII text in lower case; for any other text, ``unaccented`` without its combining marks."""
+    return rf"if(octet_length({text}) > length({text}), regexp_replace({unaccented}, r'\pM', ''), lower({text}))"

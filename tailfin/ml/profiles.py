@@ -117,3 +117,17 @@ def segment_new_airlines(spark: SparkSession, data_dir: str, out_dir: str | None
     if train:
         train_classifier(profiles, workspace)
     return classify_unassigned(profiles, SegmentClassifier.load(workspace))
+
+
+def predict_segment(
+    spark: SparkSession,
+    out_dir: str,
+    fleet_size: float,
+    diversity_score: float,
+    modernity_index: float,
+    new_gen_share: float,
+) -> DataFrame:
+    """Say which segment the model saved in ``out_dir`` gives an airline with these features."""
+    values = (fleet_size, diversity_score, modernity_index, new_gen_share)
+    airline = spark.createDataFrame([tuple(map(float, values))], FEATURES)
+    return SegmentClassifier.load(Workspace(spark, out_dir)).predict(airline, *FEATURES)

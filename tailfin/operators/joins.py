@@ -1,7 +1,7 @@
 """Joins from many rows to a lookup table that may be too large to broadcast."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataF
     return rows.join(lookup, [key, SALT], "left").drop(SALT)
 
 
+def keys_not_in(groups: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those rows of an aggregation by ``keys`` whose keys do not occur in ``others``.
+
+    Spark would move an anti join below the aggregation and shuffle every copy of a hot key. With
+    an outer join, both sides are reduced to one row per key first.
+    """
+    present = others.groupBy(*keys).agg(F.lit(True).alias("_is_present"))
+    return groups.join(present, list(keys), "left").filter(F.col("_is_present").isNull()).drop("_is_present")
+
+
 def salt(rows: DataFrame, partners: DataFrame, key: Column, lanes: Mapping[int, int]) -> tuple[DataFrame, DataFrame]:
     """Add a :data:`SALT` column that splits each hot value of the integer ``key`` into ``lanes[value]`` groups.
 

@@ -1,63 +1,86 @@
-"""The three entry points: preparation, analysis, and both in one.
+"""The entry points: preparation, analysis, both in one, and the dashboard of their result.
 
-Given the same ``out_dir`` after a stop, a run goes on from its last finished stage.
+Given the same ``out_dir`` after a stop, a run goes on from its last finished stage. Given a
+``fetch``, preparation looks types up live instead of in the recorded responses.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tailfin.analytics.dashboard import Regions, export_dashboard
 from tailfin.ml.points import FEATURES
 from tailfin.ml.segmentation import CLUSTERS_TABLE
 from tailfin.plans.progress import run_stages
 from tailfin.plans.stages import ENRICHED_FLEET, Stages
-from tailfin.settings import SEED
+from tailfin.settings import MIN_FLEET_SIZE, SEED
+from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace
 
+_PREPARATION = ("clean", "inventory", "resolve", "enrich")
 
-def _preparation(stages: Stages) -> dict[str, Callable[[], None]]:
-    return {"clean": stages.clean, "inventory": stages.inventory, "resolve": stages.resolve, "enrich": stages.enrich}
-
-
-def _analysis(stages: Stages) -> dict[str, Callable[[], None]]:
-    return {"features": stages.features_of_records, "scores": stages.scores, "segments": stages.segments}
-
-
-def _full_refresh(stages: Stages) -> dict[str, Callable[[], None]]:
-    return {**_preparation(stages), **_analysis(stages), "features": stages.features_of_enriched}
-
-
-RUNS = {"preparation": _preparation, "analysis": _analysis, "full_refresh": _full_refresh}
+# Each run's stages in order, by their names in Stages.
+RUNS = {
+    "preparation": _PREPARATION,
+    "analysis": ("features_of_records", "scores", "segments"),
+    "full_refresh": (*_PREPARATION, "features_of_enriched", "scores", "segments"),
+}
 
 
-def run_stage(spark: SparkSession, data_dir: str, out_dir: str, run: str, stage: str, seed: int = SEED) -> None:
-    """Run one stage of one of :data:`RUNS` alone, on the stored output of the stages before it."""
-    stages = Stages(data_dir, Workspace(spark, out_dir), seed)
-    run_stages(run, RUNS[run](stages), stages.workspace, only=stage)
+def _run(run: str, stages: Stages, resume: bool = True, only: str | None = None) -> None:
+    run_stages(run, {name: getattr(stages, name) for name in RUNS[run]}, stages.workspace, resume, only)
 
 
-def _run(run: str, stages: Stages, resume: bool, result: str) -> DataFrame:
-    run_stages(run, RUNS[run](stages), stages.workspace, resume)
-    return stages.stored(result)
+def run_stage(
+    spark: SparkSession, data_dir: str, out_dir: str, run: str, stage: str, seed: int = SEED, fetch: Fetch | None = None
+) -> None:
+    """Run one stage of a run alone, on the stored output of the stages before it."""
+    _run(run, Stages(data_dir, Workspace(spark, out_dir), seed, fetch), only=stage)
 
 
-def preparation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True) -> DataFrame:
+def preparation_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True, fetch: Fetch | None = None
+) -> DataFrame:
     """Clean the scraped list, resolve its types afresh, and add models and regions."""
-    enriched = _run("preparation", Stages(data_dir, Workspace(spark, out_dir)), resume, ENRICHED_FLEET)
-    return enriched.drop("cleaned_at", "manufacturer")
+    stages = Stages(data_dir, Workspace(spark, out_dir), fetch=fetch)
+    _run("preparation", stages, resume)
+    return stages.stored(ENRICHED_FLEET).drop("cleaned_at", "manufacturer")
 
 
 def analysis_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True, seed: int = SEED
 ) -> DataFrame:
     """Go from the consolidated fleet through features and scores to segments and saved models."""
-    clustered = _run("analysis", Stages(data_dir, Workspace(spark, out_dir), seed), resume, CLUSTERS_TABLE)
-    return clustered.select("airline_name", "region", *FEATURES, "cluster", "pca_1", "pca_2")
+    stages = Stages(data_dir, Workspace(spark, out_dir), seed)
+    _run("analysis", stages, resume)
+    return stages.stored(CLUSTERS_TABLE).select("airline_name", "region", *FEATURES, "cluster", "pca_1", "pca_2")
 
 
 def full_refresh_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resume: bool = True,
+    seed: int = SEED,
+    fetch: Fetch | None = None,
 ) -> DataFrame:
     """Refresh everything, from scraped rows to scored and segmented airlines."""
-    clustered = _run("full_refresh", Stages(data_dir, Workspace(spark, out_dir), seed), resume, CLUSTERS_TABLE)
-    return clustered.drop("new_gen_share", "pca_1", "pca_2")
+    stages = Stages(data_dir, Workspace(spark, out_dir), seed, fetch)
+    _run("full_refresh", stages, resume)
+    return stages.stored(CLUSTERS_TABLE).drop("new_gen_share", "pca_1", "pca_2")
+
+
+def dashboard_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    regions: Regions = None,
+    min_fleet: int = MIN_FLEET_SIZE,
+) -> DataFrame:
+    """Export the dashboard's tables for the last analysis or refresh, and describe its segments.
+
+    If ``out_dir`` holds no segmented airlines yet, the analysis is run first.
+    """
+    workspace = Workspace(spark, out_dir)
+    clusters = workspace.table(CLUSTERS_TABLE)
+    if not clusters.exists():
+        _run("analysis", Stages(data_dir, workspace))
+    return export_dashboard(clusters.read(), workspace, regions, min_fleet)

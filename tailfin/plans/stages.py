@@ -13,6 +13,7 @@ from tailfin.fleet.enrichment import countries_without_region, enrich_fleet
 from tailfin.ml.segmentation import segment_airlines
 from tailfin.settings import SEED
 from tailfin.sources.tables import read_table
+from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace
 
 CLEAN_FLEET = "fleet_clean"
@@ -31,6 +32,7 @@ class Stages:
     data_dir: str
     workspace: Workspace
     seed: int = SEED
+    fetch: Fetch | None = None
 
     def clean(self) -> None:
         listing = standard_columns(self._input("fleet_raw"))
@@ -40,7 +42,7 @@ class Stages:
         self.workspace.table(TYPE_INVENTORY).replace(count_types(self.stored(CLEAN_FLEET)))
 
     def resolve(self) -> None:
-        inputs = ResolutionInputs.read(self.workspace.spark, self.data_dir)
+        inputs = ResolutionInputs.read(self.workspace.spark, self.data_dir, self.fetch)
         resolution = resolve_and_save(self.stored(TYPE_INVENTORY), inputs, self.workspace)
         self.workspace.table(MODELS).replace(resolution.models())
 

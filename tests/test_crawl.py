@@ -1,6 +1,7 @@
 """The crawl and its HTTP fetcher. No test touches a network; all answers are made up or replayed."""
 
 import io
+import json
 import urllib.error
 import urllib.request
 
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tailfin.catalogue import crawl, lookup
 from tailfin.catalogue.cache import probe_cache
+from tailfin.catalogue.check_sql import TYPE_METADATA_RESOLVE
+from tailfin.catalogue.resolution import type_metadata_resolve
 from tailfin.sources.tables import read_table
-from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, HttpFetcher, http_get
-from tests.support import assert_same_rows, tuples
+from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, HttpFetcher, http_get, replay
+from tailfin.sources.workspace import Workspace
+from tests.support import assert_matches_sql, assert_same_rows, tuples, write_tables
 
 
 def test_the_log_holds_just_what_dates_the_uncached_models(spark, data_dir):
@@ -39,6 +43,50 @@ def test_a_second_crawl_repeats_only_requests_without_a_final_answer(spark, samp
     assert_same_rows(added.select(REQUEST), unanswered.select(REQUEST))
 
 
+def test_a_stopped_crawl_keeps_the_portions_it_has_saved(spark, out_dir):
+    requests = spark.range(40).select(F.lit("page"), F.col("id").cast("string"))
+    calls = []
+
+    def fetch(portion):
+        calls.append(portion.count())
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        answer = {"http_status": F.lit(200), "fetched_at": F.current_timestamp(), "response_text": F.lit("")}
+        return portion.withColumns(answer)
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        crawl.ResponseLog(Workspace(spark, out_dir), fetch, save_every=10).request(requests)
+    log = crawl.ResponseLog(Workspace(spark, out_dir), fetch, save_every=10)
+    assert log.rows.count() == sum(calls[:2]) > 0
+    log.request(requests)
+    assert sum(calls) - calls[2] == 40
+    assert log.rows.count() == log.rows.select("response_id").distinct().count() == 40
+
+
+def test_live_resolution_equals_that_from_the_recorded_responses(spark, odd_dir):
+    fetch = replay(read_table(spark, odd_dir, "lookup_responses"))
+    assert_matches_sql(type_metadata_resolve(spark, odd_dir, fetch=fetch), TYPE_METADATA_RESOLVE, odd_dir)
+
+
+def test_live_resolution_names_types_from_the_downloaded_lists(spark, tmp_path):
+    (_, lines_url), (_, page_url) = crawl.TYPE_LISTS
+    claims = {"P606": [{"mainsnak": {"datavalue": {"value": {"time": "+1997-07-31"}}}}]}
+    documents = {
+        lines_url: '"Jet","738","B738"',
+        page_url: "<table><tr><th>ICAO<th>Model<tr><td>B738<td>Other<tr><td>AT72<td>Prop</table>",
+        "search:Jet": '{"search": [{"id": "E1"}]}',
+        "entity:E1": json.dumps({"entities": {"E1": {"claims": claims}}}),
+    }
+    services = {kind: kind + ":{}" for kind in ("search", "entity", "summary")}
+    fetch = HttpFetcher("tests", 1000, services=services, get=lambda url, *_: (200, documents.get(url, "{}")))
+    data_dir = write_tables(tmp_path, type_inventory=[{"aircraft_type": code} for code in ("AT72", "B738", "ZZZZ")])
+    assert tuples(type_metadata_resolve(spark, data_dir, fetch=fetch).drop("manufacturer", "source")) == [
+        ("AT72", "Prop", None, "no_entity"),
+        ("B738", "Jet", 1997, "found_claim"),
+        ("ZZZZ", None, None, "no_model"),
+    ]
+
+
 def test_fetcher_encodes_keys_retries_and_logs_failures(spark):
     attempts = {}
 

@@ -52,6 +52,8 @@ def test_folding_agrees_with_unicode_tables(check):
 
     values = [chr(code) for code in range(0x20, 0x500)] + ["ΟΔΟΣ", "한글", "Ｚé ", "Straße"]
     check(F.expr(sql_text.folded("x")), {None: None, **{value: fold(value) for value in values}})
+    latin = [letter for letter in map(chr, range(0xD800)) if fold(letter).isascii() and fold(letter).isalnum()]
+    check(F.expr(sql_text.folded_latin("x")), {value: fold(value) for value in [*latin, "E\N{COMBINING CARON}"]})
 
 
 def test_lenient_number(check):

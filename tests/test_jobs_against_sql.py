@@ -3,17 +3,17 @@
 import pytest
 
 from tailfin.analytics import check_sql as analytics_sql
-from tailfin.analytics import dashboard, features, quality, reports, sketches, views
+from tailfin.analytics import dashboard, features, quality, reports, rule_usage, views
 from tailfin.catalogue import check_sql as catalogue_sql
-from tailfin.catalogue import cache, classification, crawl, inventory, lookup, names, patches, resolution, responses
+from tailfin.catalogue import cache, classification, inventory, lookup, names, patches, resolution, responses
 from tailfin.fleet import check_sql as fleet_sql
-from tailfin.fleet import cleaning, enrichment, loading, sheets
+from tailfin.fleet import cleaning, enrichment
 from tailfin.ml import check_sql as ml_sql
 from tailfin.ml import profiles
 from tailfin.plans import check_sql as plans_sql
 from tailfin.plans import runs
 from tailfin.streaming import check_sql as streaming_sql
-from tailfin.streaming import entities, intake, modernity, segments
+from tailfin.streaming import entities, intake, modernity
 from tests.support import assert_matches_sql, job_name
 
 JOBS = [
@@ -74,6 +74,7 @@ JOBS = [
     (views.modernity_score_by_airline, analytics_sql.MODERNITY_SCORE_BY_AIRLINE),
     (views.top_scored_airlines, analytics_sql.TOP_SCORED_AIRLINES),
     (views.view_suite_publish, analytics_sql.VIEW_SUITE_PUBLISH),
+    (rule_usage.view_rule_usage, analytics_sql.VIEW_RULE_USAGE),
     (profiles.feature_standardise, ml_sql.FEATURE_STANDARDISE),
     (runs.preparation_run, plans_sql.PREPARED_FLEET),
     (entities.stream_entity_years, streaming_sql.LIVE_ENTITY_YEARS),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tailfin.errors import MissingColumnsError
 from tailfin.operators.columns import evaluate_once, require_columns, select_present, with_defaults
 from tailfin.operators.dedupe import keep_first, keep_last
-from tailfin.operators.joins import lookup_join
+from tailfin.operators.joins import keys_not_in, lookup_join
 from tailfin.operators.ranking import number_rows, top_rows
+from tailfin.operators.sizes import broadcast_limit
 from tailfin.session import session_conf
 from tests.support import LARGE_CLUSTER, assert_same_rows, plan_of, tuples
 
@@ -45,6 +46,29 @@ def test_lookup_join_spreads_a_hot_key_and_loses_no_row(spark, hot_key):
     assert max(sizes) < 3 * sum(sizes) / len(sizes)
 
 
+@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("300b", 300), ("2k", 2048), ("10MB", 10 << 20)])
+def test_broadcast_limit_is_read_in_any_unit(spark, setting, limit):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == limit
+
+
+@pytest.mark.parametrize(("n_entries", "is_broadcast"), [(100, True), (50_000, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, n_entries, is_broadcast):
+    lookup = spark.range(100_000).filter(F.col("id") < n_entries).withColumn("value", -F.col("id"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        joined = lookup_join(spark.range(100_000), lookup, "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+        assert tuples(joined.agg(F.count("*"), F.count("value"))) == [(100_000, n_entries)]
+
+
+def test_absent_keys_are_found_after_aggregating(spark):
+    counts = spark.range(100).groupBy((F.col("id") % 4).alias("key")).count()
+    with session_conf(spark, LARGE_CLUSTER):
+        absent = keys_not_in(counts, spark.range(100).select((F.col("id") % 2).alias("key")), ["key"])
+        assert plan_of(absent).index("Join") < plan_of(absent).index("Aggregate")
+        assert tuples(absent) == [(2, 25), (3, 25)]
+
+
 def test_a_costly_column_is_not_copied_into_filters(spark):
     frame = evaluate_once(spark.range(3), "digest", F.when(F.col("id") > 0, F.md5(F.col("id").cast("string"))))
     assert frame.count() == 3

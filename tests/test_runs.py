@@ -7,12 +7,13 @@ import pytest
 
 from tailfin.errors import MissingInputError, StageError
 from tailfin.ml.classifier import SegmentClassifier
+from tailfin.ml.points import FEATURES
 from tailfin.plans import check_sql, runs
 from tailfin.plans.progress import run_stages
 from tailfin.plans.stages import Stages
 from tailfin.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, read_report
+from tests.support import assert_matches_sql, assert_same_rows, read_export, read_report
 
 
 def points_of(airlines) -> np.ndarray:
@@ -50,6 +51,25 @@ def test_full_refresh(spark, data_dir, out_dir):
     }
 
 
+def test_dashboard_shows_the_airlines_of_the_last_analysis(spark, sample_dir, out_dir, tmp_path):
+    profiles = runs.dashboard_run(spark, sample_dir, out_dir).toArrow().sort_by("cluster_label").to_pandas()
+    airlines = Workspace(spark, out_dir).table("airline_clusters").read().toArrow().to_pandas()
+    assert profiles.n_airlines.tolist() == airlines.groupby("cluster").size().tolist()
+    assert np.allclose(profiles.iloc[:, 2:], airlines.groupby("cluster")[list(FEATURES)].mean())
+
+    # The stored airlines suffice for another selection: this data folder has no tables.
+    region = airlines.region.mode()[0]
+    runs.dashboard_run(spark, str(tmp_path), out_dir, regions=[region], min_fleet=10)
+    selected = airlines[(airlines.region == region) & (airlines.fleet_size >= 10)]
+    names = selected.sort_values(["modernity_index", "airline_name"], ascending=[False, True]).airline_name.tolist()
+    assert [row[1] for row in read_export(out_dir, "dashboard_airline_list")[1]] == names
+    assert sorted(row[0] for row in read_export(out_dir, "dashboard_cluster_map")[1]) == sorted(names)
+    [(count, _, _, most_modern, _)] = read_export(out_dir, "dashboard_kpis")[1]
+    assert (int(count), most_modern) == (len(names), names[0])
+    assert [row[0] for row in read_export(out_dir, "dashboard_region_ranking")[1]] == [region]
+    assert [region, "10", count] in [row[:3] for row in read_export(out_dir, "dashboard_kpi_grid")[1]]
+
+
 def test_a_stopped_refresh_goes_on_without_repeating_lookups(spark, tiny_dir, out_dir, monkeypatch):
     def stop(_):
         raise RuntimeError("stopped")

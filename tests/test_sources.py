@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailfin.errors import MissingInputError
 from tailfin.session import shared_folder
 from tailfin.sources.files import SharedPath
+from tailfin.sources.html_tables import page_tables
 from tailfin.sources.stored import StoredTable, newest_wins
 from tailfin.sources.tables import read_csv, read_optional_table, read_table
 from tailfin.sources.workspace import Workspace
@@ -39,6 +40,23 @@ def test_rows_without_an_order_column_are_numbered_in_file_order(spark, tmp_path
     assert tuples(patch) == list(enumerate(sum(codes.values(), []), start=1))
 
 
+def test_tables_are_lifted_from_web_pages(spark):
+    # Pages made up for the test; the third is cut off.
+    marked_up = """<script>"<table><tr><td>code</table>"</script><!-- <table><tr><td>note</table> -->
+        <TABLE class="list"><caption>Types</caption><thead><tr><th>ICAO<br>code</th><th colspan="2">Model</th></tr>
+        <tbody><tr><td> <a href="#">B738</a>
+        </td><td>A&amp;B&#160;&lt;800&gt;<td></tr></TABLE>
+        <table><tr><td>outer<table><tr><td>inner</td></tr></table></td></tr></table><table></table>"""
+    long = "<table><tr><th>h" + "<tr><td><b>x</b>" * 50_000 + "</table>"
+    pages = spark.createDataFrame(enumerate([marked_up, None, "<table><tr><td>a", long]), "page_id long, html string")
+    assert page_tables(pages).collect() == [
+        (1, 0, ["ICAO code", "Model", "Model"], [["B738", "A&B <800>", ""]]),
+        (2, 0, ["inner"], []),
+        (3, 0, None, []),
+        (1, 3, ["h"], [["x"]] * 50_000),
+    ]
+
+
 def test_csv_export_round_trips_and_replaces(spark, out_dir):
     workspace = Workspace(spark, out_dir)
     workspace.export_csv("names", spark.range(100, numPartitions=5))
