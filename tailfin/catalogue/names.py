@@ -11,7 +11,7 @@ from tailfin.catalogue.patches import patch_lines
 from tailfin.functions.json_values import json_array, json_string, with_json
 from tailfin.functions.rules import contains_any
 from tailfin.functions.text import is_type_code, strip
-from tailfin.operators.columns import evaluate_once, require_columns
+from tailfin.operators.columns import evaluate_once, require_columns, select_present
 from tailfin.operators.dedupe import keep_first
 from tailfin.session import checkpoint, concurrently
 from tailfin.sources.delimited import lines, loose_fields
@@ -67,8 +67,8 @@ def json_entries(files: DataFrame) -> DataFrame:
 
 
 def unreadable_json_files(files: DataFrame) -> DataFrame:
-    """The ``file_id`` of each JSON file that is null, broken or not an array."""
-    return _json_files(files).filter(json_array("json").isNull()).select("file_id")
+    """The ``file_id``, and ``path`` if known, of each JSON file that is null, broken or not an array."""
+    return select_present(_json_files(files).filter(json_array("json").isNull()), ["file_id", "path"])
 
 
 def line_entries(files: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ from tailfin.fleet.headings import (
     heading_meanings,
     normal_heading,
 )
+from tailfin.functions.text import null_if_in
 from tailfin.operators.columns import evaluate_once, require_columns, select_present
 from tailfin.session import checkpoint, concurrently
 from tailfin.sources.delimited import csv_fields, csv_records, first_csv_record, unquote
 from tailfin.sources.tables import NULL_FIELDS, read_table
-from tailfin.sources.workbooks import read_workbooks
+from tailfin.sources.whole_files import numbered_files
+from tailfin.sources.workbooks import first_worksheet
 from tailfin.sources.workspace import Workspace
 
 
@@ -63,10 +65,11 @@ def ingest_sheets(sheets: DataFrame, workspace: Workspace, forced: Forced = None
     return _ingest(layouts, _standard_records(records, unquote), workspace)
 
 
-def ingest_worksheets(records: DataFrame, workspace: Workspace, forced: Forced = None) -> DataFrame:
-    """Clean the rows that :func:`tailfin.sources.workbooks.worksheet_records` gives into one fleet."""
-    records = _with_positions(checkpoint(records), forced)
-    layouts = records.filter(F.col("record_no") == 0)
+def ingest_workbooks(workbooks: DataFrame, workspace: Workspace, forced: Forced = None) -> DataFrame:
+    """Clean the first worksheets of whole .xlsx files (``sheet_id``, binary ``content``) into one fleet."""
+    sheets = checkpoint(workbooks.withColumn("rows", first_worksheet("content")).drop("content"))
+    layouts = _with_positions(sheets.withColumn("headings", F.get("rows", 0)), forced)
+    records = layouts.select("sheet_id", "positions", F.posexplode("rows").alias("record_no", "fields"))
     return _ingest(layouts, _standard_records(records, lambda field: field), workspace)
 
 
@@ -99,8 +102,7 @@ def _position(column: str) -> Column:
 
 def _standard_records(records: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
     def value(column: str) -> Column:
-        field = decode(F.get("fields", _position(column) - 1))
-        return F.when(~field.isin(*NULL_FIELDS), field).alias(column)
+        return null_if_in(decode(F.get("fields", _position(column) - 1)), NULL_FIELDS).alias(column)
 
     data = records.filter(F.col("record_no") > 0)
     return data.select("sheet_id", F.col("record_no").cast("long"), *map(value, STANDARD_COLUMNS))
@@ -127,5 +129,5 @@ def fleet_workbook_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, forced: Forced = None
 ) -> DataFrame:
     """Merge the first worksheets of the .xlsx files in ``fleet_workbooks/`` into one clean fleet."""
-    records = read_workbooks(spark, f"{data_dir}/fleet_workbooks")
-    return ingest_worksheets(records, Workspace(spark, out_dir), forced)
+    workbooks = numbered_files(spark, f"{data_dir}/fleet_workbooks", "sheet_id", "*.xlsx")
+    return ingest_workbooks(workbooks, Workspace(spark, out_dir), forced)

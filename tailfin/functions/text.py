@@ -1,5 +1,7 @@
 """Tidying text. White space always means Unicode white space, no-break spaces included."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,10 +43,15 @@ def squeeze(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
+def null_if_in(text: Column | str, words: Iterable[str]) -> Column:
+    """Null in place of text that is exactly one of the words."""
+    text = as_column(text)
+    return F.when(~text.isin(*words), text)
+
+
 def missing_as_null(squeezed: Column | str) -> Column:
     """Null in place of empty text and the words for a missing value."""
-    squeezed = as_column(squeezed)
-    return F.when(~squeezed.isin("", *MISSING_WORDS), squeezed)
+    return null_if_in(squeezed, ["", *MISSING_WORDS])
 
 
 def has_value(text: Column | str) -> Column:

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailfin.ml.cell_search import TIE_MARGIN
 from tailfin.ml.kdtree import KdTree
-from tailfin.ml.points import FEATURES, POINT, as_lists, as_matrix
+from tailfin.ml.points import as_lists, as_matrix, coordinates
 
 # Cells are not made smaller than this merely to occupy more cores.
 _SMALLEST_CELL = 1_000
@@ -41,8 +42,9 @@ class Extent:
 
     @staticmethod
     def aggregates() -> list[Column]:
-        axes = [F.col(POINT)[axis] for axis in range(len(FEATURES))]
-        low, high = F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
+        """The aggregates over a frame of points that give these fields."""
+        low = F.array(*map(F.min, coordinates()))
+        high = F.array(*map(F.max, coordinates()))
         return [F.count("*").alias("count"), low.alias("low"), high.alias("high")]
 
 
@@ -60,7 +62,8 @@ class Cells:
         cores = points.sparkSession.sparkContext.defaultParallelism
         wanted = max(1, math.ceil(extent.count / limits.cell_rows), min(cores, extent.count // _SMALLEST_CELL))
         shards = math.ceil(wanted / limits.max_leaves)
-        leaves, overlapping = math.ceil(wanted / shards), overlapping and shards == 1
+        leaves = math.ceil(wanted / shards)
+        overlapping = overlapping and shards == 1
         low, high = np.array(extent.low, dtype=float), np.array(extent.high, dtype=float)
         sample = np.zeros((1, len(low)))
         if leaves > 1:
@@ -100,7 +103,7 @@ class Cells:
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a point's index and a cell that comes within its radius, ordered by point."""
-        index, leaf = self.tree.leaves_within(points, radius)
+        index, leaf = self.tree.leaves_within(points, radius + TIE_MARGIN)
         return np.repeat(index, self.shards), (self._first_cell(leaf)[:, None] + np.arange(self.shards)).ravel()
 
     def _first_cell(self, leaf: np.ndarray) -> np.ndarray:

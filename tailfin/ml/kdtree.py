@@ -1,18 +1,11 @@
-"""A k-d tree in arrays. It cuts space into the cells that Spark shuffles by, and searches within one cell."""
+"""A k-d tree in arrays. It cuts space into the cells that Spark shuffles by, and one cell into small leaves."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-# Distances are compared at nine decimals, so a search reaches this far beyond its radius for ties.
-_DECIMALS = 1e9
-_TIE_MARGIN = 2 / _DECIMALS
-
-_LEAF_SIZE = 24
-_QUERIES_AT_ONCE = 2048
-_PAIRS_AT_ONCE = 1_000_000
-
 
 @dataclass(frozen=True)
 class KdTree:
@@ -33,144 +26,123 @@ class KdTree:
 
     @classmethod
     def build(cls, points: np.ndarray, leaf_size: float, min_size: int = 1) -> "KdTree":
-        """Halve nodes of more than ``leaf_size`` points, level by level, never leaving fewer than ``min_size``."""
-        ranked = [np.unique(values, return_inverse=True) for values in points.T]
-        order, levels, n_nodes = np.arange(len(points)), [], 1
+        """Halve nodes of more than ``leaf_size`` points, a level at a time, never leaving fewer than ``min_size``."""
+        ranked_axes = [np.unique(values, return_inverse=True) for values in points.T]
+        order = np.arange(len(points))
         start, size = np.array([0]), np.array([len(points)])
+        levels, n_nodes = [], 1
         while len(start):
-            node, slots = _ranges(start, size)
+            node, slots = expand_ranges(start, size)
             rows = order[slots]
-            cuts = [_median_cuts(values, ranks[rows], node, size, min_size) for values, ranks in ranked]
-            merit, thresholds, low, high = (np.column_stack(part) for part in zip(*cuts))
-            splits = (size > leaf_size) & (merit.max(axis=1) > 0)
-            axis = np.where(splits, merit.argmax(axis=1), -1)
-            threshold = thresholds[np.arange(len(axis)), axis]
-            levels.append((axis, threshold, n_nodes + 2 * (np.cumsum(splits) - 1), start, size, low, high))
-            n_nodes += 2 * splits.sum()
 
+            # Each node of this level is cut along its best axis, or becomes a leaf.
+            by_axis = [_median_cuts(values, ranks[rows], node, size, min_size) for values, ranks in ranked_axes]
+            cuts = _Cuts(*map(np.column_stack, zip(*by_axis)))
+            is_cut = (size > leaf_size) & (cuts.merit.max(axis=1) > 0)
+            axis = np.where(is_cut, cuts.merit.argmax(axis=1), -1)
+            threshold = cuts.threshold[np.arange(len(axis)), axis]
+            left = n_nodes + 2 * (np.cumsum(is_cut) - 1)
+            levels.append((axis, threshold, left, start, size, cuts.low, cuts.high))
+            n_nodes += 2 * is_cut.sum()
+
+            # The halves become the next level, each with its points side by side.
             goes_right = points[rows, axis[node]] > threshold[node]
             order[slots] = rows[np.argsort(2 * node + goes_right, kind="stable")]
             n_left = np.bincount(node[~goes_right], minlength=len(size))
-            start = np.column_stack([start, start + n_left])[splits].ravel()
-            size = np.column_stack([n_left, size - n_left])[splits].ravel()
-        return cls(*(np.concatenate(part) for part in zip(*levels)), order)
+            start = np.column_stack([start, start + n_left])[is_cut].ravel()
+            size = np.column_stack([n_left, size - n_left])[is_cut].ravel()
+        return cls(*map(np.concatenate, zip(*levels)), order)
 
-    def as_cells(
-        self, points: np.ndarray, low: np.ndarray, high: np.ndarray, overlap: Callable[[int], int]
-    ) -> "KdTree":
+    def as_cells(self, points: np.ndarray, low: np.ndarray, high: np.ndarray, overlap: Callable[[int], int]) -> "KdTree":
         """The tree of a sample, its boxes widened to fill all space from ``low`` to ``high``.
 
         Each half of a node of ``size`` sample points also covers ``overlap(size)`` of the other's.
         """
-        lows, highs = np.tile(low, (len(self.axis), 1)), np.tile(high, (len(self.axis), 1))
+        lows = np.tile(low, (len(self.axis), 1))
+        highs = np.tile(high, (len(self.axis), 1))
         for node in np.flatnonzero(self.axis >= 0):
-            axis, left, threshold = self.axis[node], self.left[node], self.threshold[node]
-            lows[left : left + 2], highs[left : left + 2] = lows[node], highs[node]
-            highs[left, axis] = lows[left + 1, axis] = threshold
+            axis, threshold = self.axis[node], self.threshold[node]
+            left, right = self.left[node], self.left[node] + 1
+            lows[[left, right]] = lows[node]
+            highs[[left, right]] = highs[node]
+            highs[left, axis] = lows[right, axis] = threshold
             if extra := overlap(self.size[node]):
-                values = np.sort(points[self.order[self.start[node] :][: self.size[node]], axis])
-                below, above = values.take([self.size[left] - 1 - extra, self.size[left] + extra], mode="clip")
-                lows[left + 1, axis], highs[left, axis] = np.nextafter([below, above], threshold)
-        return replace(self, low=lows, high=highs, order=self.order[:0].copy())
+                rows = self.order[self.start[node] : self.start[node] + self.size[node]]
+                first_outside = [self.size[left] - 1 - extra, self.size[left] + extra]
+                limits = np.sort(points[rows, axis]).take(first_outside, mode="clip")
+                lows[right, axis], highs[left, axis] = np.nextafter(limits, threshold)
+        return replace(self, low=lows, high=highs, order=np.zeros(0, dtype=np.int64))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf into which each point falls."""
-        node, inner = np.zeros(len(points), dtype=np.int64), np.arange(len(points))
-        while len(inner := inner[self.axis[node[inner]] >= 0]):
-            at = node[inner]
-            node[inner] = self.left[at] + (points[inner, self.axis[at]] > self.threshold[at])
+        node = np.zeros(len(points), dtype=np.int64)
+        descending = np.arange(len(points))
+        while len(descending := descending[self.axis[node[descending]] >= 0]):
+            parent = node[descending]
+            node[descending] = self.left[parent] + (points[descending, self.axis[parent]] > self.threshold[parent])
         return node
 
     def leaves_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a point's index and a leaf whose box comes within its radius, ordered by point."""
-        point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        limit, found = (radius + _TIE_MARGIN) ** 2, [(point[:0], node[:0])]
-        while len(point):
-            at = points[point]
-            near = _squared_lengths(at - np.minimum(np.maximum(at, self.low[node]), self.high[node])) <= limit[point]
-            point, node = point[near], node[near]
+        index = np.arange(len(points))
+        node = np.zeros(len(points), dtype=np.int64)
+        found = [(index[:0], node[:0])]
+        while len(index):
+            position = points[index]
+            nearest_in_box = np.minimum(np.maximum(position, self.low[node]), self.high[node])
+            is_reached = squared_lengths(position - nearest_in_box) <= radius[index] ** 2
+            index, node = index[is_reached], node[is_reached]
             is_leaf = self.axis[node] < 0
-            found.append((point[is_leaf], node[is_leaf]))
-            point, node = np.repeat(point[~is_leaf], 2), (self.left[node[~is_leaf], None] + [0, 1]).ravel()
-        point, leaf = (np.concatenate(part) for part in zip(*found))
-        by_point = np.argsort(point, kind="stable")
-        return point[by_point], leaf[by_point]
+            found.append((index[is_leaf], node[is_leaf]))
+            index = np.repeat(index[~is_leaf], 2)
+            node = (self.left[node[~is_leaf], None] + [0, 1]).ravel()
+        index, leaf = map(np.concatenate, zip(*found))
+        by_point = np.argsort(index, kind="stable")
+        return index[by_point], leaf[by_point]
+
+
+def expand_ranges(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position in each of the ranges, with the index of its range first."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return owner, np.arange(len(owner)) + (start - np.cumsum(size) + size)[owner]
 
 
-def distance_rank(distance: np.ndarray) -> np.ndarray:
-    """What neighbours are ordered by: the distance at nine decimals, so that rounding noise breaks no tie."""
-    return np.floor(distance * _DECIMALS + 0.5)
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The sum of squares along the last axis."""
+    return np.einsum("...i,...i->...", vectors, vectors)
 
 
-def nearest_points(points: np.ndarray, queries: np.ndarray, k: int, radius: np.ndarray) -> list[np.ndarray]:
-    """The ``k`` points nearest to each query within its radius, as arrays of query, point and distance.
+class _Cuts(NamedTuple):
+    """Per node: how good a cut is and where it lies, and the least and greatest value."""
 
-    They are ordered by query, then by :func:`distance_rank`, then by the point's index.
-    """
-    if len(points) == 0 or len(queries) == 0:
-        return [np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)]
-    tree = KdTree.build(points, _LEAF_SIZE)
-    arranged, found = points[tree.order], []
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        chunk = slice(first, first + _QUERIES_AT_ONCE)
-        reach = np.minimum(radius[chunk], _sufficient_radius(tree, arranged, queries[chunk], k))
-        for query, slot in _candidates(tree, queries[chunk], reach):
-            distance = np.sqrt(_squared_lengths(queries[chunk][query] - arranged[slot]))
-            close = distance <= reach[query] + _TIE_MARGIN
-            query, point, distance = query[close], tree.order[slot[close]], distance[close]
-            best_first = np.lexsort((point, distance_rank(distance), query))
-            best = best_first[np.arange(len(query)) - np.searchsorted(query, query) < k]
-            found.append((query[best] + first, point[best], distance[best]))
-    return [np.concatenate(part) for part in zip(*found)]
-
-
-def _sufficient_radius(tree: KdTree, arranged: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """A radius that surely holds ``k`` points: the k-th distance among those in and beside the query's leaf."""
-    if len(arranged) < k:
-        return np.full(len(queries), np.inf)
-    width, leaf = min(len(arranged), _LEAF_SIZE + 2 * k), tree.leaf_of(queries)
-    first = np.clip(tree.start[leaf] + (tree.size[leaf] - width) // 2, 0, len(arranged) - width)
-    squares = _squared_lengths(arranged[first[:, None] + np.arange(width)] - queries[:, None])
-    return np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1])
-
-
-def _candidates(tree: KdTree, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Queries paired with the slots of the leaves they reach, in portions that hold whole queries."""
-    query, leaf = tree.leaves_within(queries, reach)
-    portion = (np.cumsum(tree.size[leaf]) // _PAIRS_AT_ONCE)[np.searchsorted(query, query)]
-    for visits in np.split(np.arange(len(query)), np.flatnonzero(np.diff(portion)) + 1):
-        visit, slot = _ranges(tree.start[leaf[visits]], tree.size[leaf[visits]])
-        yield query[visits][visit], slot
-
-
-def _median_cuts(
-    values: np.ndarray, ranks: np.ndarray, node: np.ndarray, size: np.ndarray, min_size: int
-) -> tuple[np.ndarray, ...]:
-    """Per node, along one axis: the merit and threshold of a cut, and the least and greatest value.
+    merit: np.ndarray
+    threshold: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _median_cuts(values: np.ndarray, ranks: np.ndarray, node: np.ndarray, size: np.ndarray, min_size: int) -> _Cuts:
+    """The best cut of each node along one axis, on which its points have ``values[ranks]``.
 
     Counts make many values equal, so the cut lies in the gap between two values that is nearest
     to the median. Its merit grows with the distance between the halves and with their balance.
     """
     keys = np.sort(node * len(values) + ranks)
     end = np.cumsum(size)
-    first, middle = end - size, end - (size + 1) // 2
+    first = end - size
 
     def value_at(position: np.ndarray) -> np.ndarray:
         return values[keys.take(position, mode="clip") % len(values)]
 
-    before, after = (np.searchsorted(keys, keys[middle], side) for side in ("left", "right"))
+    median = keys[end - (size + 1) // 2]
+    before, after = np.searchsorted(keys, median, "left"), np.searchsorted(keys, median, "right")
     cut = np.where(before - first >= end - after, before, after)
-    smaller = np.minimum(cut - first, end - cut)
-    merit = np.where(smaller >= min_size, (value_at((cut + end) // 2) - value_at((first + cut) // 2)) * smaller, 0)
+    smaller_half = np.minimum(cut - first, end - cut)
+    between_halves = value_at((cut + end) // 2) - value_at((first + cut) // 2)
     below, above = value_at(cut - 1), value_at(cut)
-    return merit, np.minimum((below + above) / 2, np.nextafter(above, below)), value_at(first), value_at(end - 1)
-
-
-def _ranges(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position in each of the ranges, with the index of its range."""
-    owner = np.repeat(np.arange(len(size)), size)
-    return owner, np.arange(len(owner)) + (start - np.cumsum(size) + size)[owner]
-
-
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("...i,...i->...", vectors, vectors)
+    return _Cuts(
+        merit=np.where(smaller_half >= min_size, between_halves * smaller_half, 0),
+        threshold=np.minimum((below + above) / 2, np.nextafter(above, below)),
+        low=value_at(first),
+        high=value_at(end - 1),
+    )

@@ -1,21 +1,22 @@
 """k-means for several k and several starts at once.
 
-An elbow curve of nine values with ten starts each is ninety clusterings. Here they all advance
-together: one pass over the points does a Lloyd step for every one that is still moving, and each
-task passes on only a few sums per centre.
+An elbow curve of nine values with ten starts each is ninety clusterings, which Spark's own KMeans
+would fit one after the other. Here they advance together: one pass over the points does a Lloyd
+step for every one that is still moving, and each task passes on only a few sums per centre.
 """
 
 import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.ml.points import POINT, as_matrix
+from tailfin.ml.points import FEATURES, POINT, WEIGHT, as_matrix, coordinates, distinct_points
 from tailfin.ml.starts import MAX_CELLS, Summary
 from tailfin.session import checkpoint
 from tailfin.settings import SEED
@@ -27,15 +28,32 @@ _MAX_PASSES = 300
 # Centres that move less than this have not moved.
 _NOISE = 1e-12
 
+# What a pass sums per centre: its points, those that were elsewhere before, their squared
+# distances from it, and their offsets from it along each axis.
+_SUMS = ("size", "moved", "squares", *(f"offset_{name}" for name in FEATURES))
+
 
 @dataclass(frozen=True)
 class Clustering:
-    """A point belongs to the nearest of ``centres``; ``means`` and ``inertia`` describe the clusters so formed."""
+    """A point belongs to the nearest of ``centres``; the other fields describe the clusters so formed.
+
+    ``moved_share`` is the share of the points that were in another cluster one step earlier.
+    """
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
-    inertia: float
+    inertia: float = 0.0
+    moved_share: float = 0.0
+
+    @classmethod
+    def of_sums(cls, centres: np.ndarray, sums: np.ndarray) -> "Clustering":
+        """The clustering that a pass has measured, from one row of sums per centre."""
+        sizes, moved, squares = sums[:, :3].T
+        shifts = sums[:, 3:] / np.maximum(sizes, 1)[:, None]
+        # Squares about the mean are those about the centre, less the squared shift for every point.
+        inertia = float(squares.sum() - sizes @ (shifts**2).sum(axis=1))
+        return cls(centres, centres + shifts, sizes, max(0.0, inertia), moved.sum() / sizes.sum())
 
     def transform(self, points: DataFrame) -> DataFrame:
         """Add ``cluster`` and ``centre_distance``, the distance to the cluster's mean.
@@ -52,83 +70,81 @@ class Clustering:
         return points.withColumn("_to_centres", to_centres).withColumns(columns).drop("_to_centres")
 
 
+class _Step(NamedTuple):
+    """The centres to assign the points to, and those of the step before, if there was one."""
+
+    centres: np.ndarray
+    earlier: np.ndarray | None = None
+
+
 def fit_kmeans(
     points: DataFrame, ks: Iterable[int], starts: int = STARTS, seed: int = SEED, max_cells: int = MAX_CELLS
 ) -> dict[int, Clustering]:
     """For each k, the clustering of all points with the least inertia among ``starts`` converged runs."""
     ks = sorted(ks)
-    points = points.select(POINT)
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    points = checkpoint(points)
-    if points.rdd.getNumPartitions() < parallelism:
-        points = checkpoint(points.repartition(parallelism))
-    summary = Summary.of(points, max_cells)
+    weighted = checkpoint(distinct_points(points))
+    summary = Summary.of(weighted, max_cells)
     if len(summary.weights) == 0:
-        return dict.fromkeys(ks, Clustering(np.zeros((1, 1)), np.zeros((1, 1)), np.zeros(1), 0.0))
+        origin = np.zeros((1, len(FEATURES)))
+        return dict.fromkeys(ks, Clustering(origin, origin, np.zeros(1)))
 
     runs = [(k, centres) for k in ks for centres in summary.starts(k, starts, seed)]
-    results = _converge(points, [centres for _, centres in runs])
+    results = _converge(weighted, [centres for _, centres in runs])
     best = {}
     for k in ks:
         candidates = [result for (run_k, _), result in zip(runs, results) if run_k == k]
         fewer = best.get(k - 1)
         if fewer and all(candidate.inertia > fewer.inertia for candidate in candidates):
             # All starts were unlucky. Adding a centre to the best smaller clustering cannot do worse than it.
-            candidates = _converge(points, [summary.extend(fewer.means)])
+            candidates = _converge(weighted, [summary.extend(fewer.means)])
         best[k] = min(candidates, key=lambda result: (-np.count_nonzero(result.sizes), result.inertia))
     return best
 
 
-def _converge(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
+def _converge(weighted: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
     """Run Lloyd steps over all points from every start until each has converged."""
-    current = [clustering for clustering, _ in _lloyd_pass(points, [(centres, None) for centres in starts])]
-    moving = [run for run, result in enumerate(current) if np.abs(result.means - result.centres).max() > _NOISE]
+    results = _lloyd_pass(weighted, [_Step(centres) for centres in starts])
+    moving = [run for run, result in enumerate(results) if np.abs(result.means - result.centres).max() > _NOISE]
     for _ in range(_MAX_PASSES):
         if not moving:
             break
-        stepped = _lloyd_pass(points, [(current[run].means, current[run].centres) for run in moving])
-        advanced = {run: result for run, (result, moved) in zip(moving, stepped) if moved > _TOLERANCE}
-        current = [advanced.get(run, result) for run, result in enumerate(current)]
+        stepped = _lloyd_pass(weighted, [_Step(results[run].means, results[run].centres) for run in moving])
+        advanced = {run: result for run, result in zip(moving, stepped) if result.moved_share > _TOLERANCE}
+        results = [advanced.get(run, result) for run, result in enumerate(results)]
         moving = list(advanced)
-    return current
+    return results
 
 
-def _lloyd_pass(
-    points: DataFrame, runs: list[tuple[np.ndarray, np.ndarray | None]]
-) -> list[tuple[Clustering, float]]:
-    """For each ``(centres, earlier centres)``: the clustering it gives, and the share of points that moved."""
-    bounds = np.cumsum([len(centres) for centres, _ in runs])
-    sums = ["size", "moved", "squares", *[f"offset_{axis}" for axis in range(runs[0][0].shape[1])]]
+def _lloyd_pass(weighted: DataFrame, steps: list[_Step]) -> list[Clustering]:
+    """The clustering that each step gives, all from one Spark job over the points."""
+    ends = np.cumsum([len(step.centres) for step in steps])
+    n_centres = ends[-1]
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(sums), bounds[-1]))
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(_SUMS), n_centres))
         for batch in batches:
             axes = np.ascontiguousarray(as_matrix(batch[POINT]).T)
-            totals += np.hstack([_cluster_sums(axes, centres, earlier) for centres, earlier in runs])
-        yield pa.record_batch([np.arange(bounds[-1]), *totals], names=["centre", *sums])
-
-    partial = points.mapInArrow(tally, "centre long, " + ", ".join(f"{name} double" for name in sums))
-    totals = np.array(sorted(partial.groupBy("centre").sum(*sums).collect()))[:, 1:]
-    return [_step_result(centres, part) for (centres, _), part in zip(runs, np.split(totals, bounds[:-1]))]
-
+            weights = batch[WEIGHT].to_numpy().astype(float)
+            sums += np.hstack([_sums_per_centre(axes, weights, step) for step in steps])
+        yield pa.record_batch([np.arange(n_centres), *sums], names=["centre", *_SUMS])
 
-def _cluster_sums(axes: np.ndarray, centres: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:
-    labels, squares = _nearest_centre(axes, centres)
-    moved = np.zeros(len(labels)) if earlier is None else labels != _nearest_centre(axes, earlier)[0]
-    offsets = [values - coordinates[labels] for values, coordinates in zip(axes, centres.T)]
-    return np.array([np.bincount(labels, values, len(centres)) for values in (None, moved, squares, *offsets)])
+    per_task = weighted.mapInArrow(sum_partition, "centre long, " + ", ".join(f"{name} double" for name in _SUMS))
+    sums = np.array(sorted(per_task.groupBy("centre").sum(*_SUMS).collect()))[:, 1:]
+    return [Clustering.of_sums(step.centres, part) for step, part in zip(steps, np.split(sums, ends[:-1]))]
 
 
-def _step_result(centres: np.ndarray, totals: np.ndarray) -> tuple[Clustering, float]:
-    sizes, moved, squares = totals.T[:3]
-    shifts = totals[:, 3:] / np.maximum(sizes, 1)[:, None]
-    inertia = max(0.0, float(squares.sum() - sizes @ (shifts**2).sum(axis=1)))
-    return Clustering(centres, centres + shifts, sizes, inertia), moved.sum() / sizes.sum()
+def _sums_per_centre(axes: np.ndarray, weights: np.ndarray, step: _Step) -> np.ndarray:
+    labels, squares = _nearest_centre(axes, step.centres)
+    moved = 0 if step.earlier is None else labels != _nearest_centre(axes, step.earlier)[0]
+    offsets = [values - origins[labels] for values, origins in zip(axes, step.centres.T)]
+    terms = (1, moved, squares, *offsets)
+    return np.array([np.bincount(labels, weights * term, len(step.centres)) for term in terms])
 
 
 def _nearest_centre(axes: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's cluster and squared distance, by the same arithmetic as :func:`_squared_distance`."""
-    labels, least = np.zeros(axes.shape[1], dtype=np.intp), np.full(axes.shape[1], np.inf)
+    labels = np.zeros(axes.shape[1], dtype=np.intp)
+    least = np.full(axes.shape[1], np.inf)
     for label, centre in enumerate(centres):
         squares = np.square(axes - centre[:, None]).sum(axis=0)
         np.putmask(labels, squares < least, label)
@@ -137,5 +153,5 @@ def _nearest_centre(axes: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray,
 
 
 def _squared_distance(centre: np.ndarray) -> Column:
-    offsets = [F.col(POINT)[axis] - value for axis, value in enumerate(centre.tolist())]
+    offsets = [value - origin for value, origin in zip(coordinates(), centre.tolist())]
     return reduce(operator.add, [offset * offset for offset in offsets])

@@ -15,12 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 
+from tailfin.ml.cell_search import distance_rank, nearest_points
 from tailfin.ml.cells import Cells, Extent, Limits
-from tailfin.ml.kdtree import distance_rank, nearest_points
-from tailfin.ml.points import POINT, as_lists, as_matrix
+from tailfin.ml.points import POINT, as_lists, as_matrix, coordinates
 from tailfin.operators.joins import SALT, salt
+from tailfin.operators.sizes import estimated_bytes
 from tailfin.session import checkpoint
 
+# A cell is split among several tasks once it has this many times the usual number of queries.
+_BUSY_FACTOR = 2
+
 
 class NeighbourIndex:
     """Known points, prepared for finding the ``k`` nearest to any number of queries.
@@ -29,11 +33,13 @@ class NeighbourIndex:
     """
 
     def __init__(self, known: DataFrame, key: str, k: int, exact: bool = True, limits: Limits = Limits()):
-        self._k, self._limits = k, limits
+        self._k = k
+        self._limits = limits
         self._details = ["neighbour_id", *(name for name in known.columns if name not in (key, POINT))]
         # Of equal points only the k with the least keys can be neighbours. Spark applies this
         # limit before the shuffle too, so a point with a billion copies is no burden.
-        copy_no, extent = F.row_number().over(Window.partitionBy(POINT).orderBy(key)), Observation()
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(POINT), *coordinates()).orderBy(key))
+        extent = Observation()
         self._known = checkpoint(
             known.withColumn("_copy_no", copy_no)
             .filter(F.col("_copy_no") <= k)
@@ -49,25 +55,24 @@ class NeighbourIndex:
         Its elements hold ``neighbour_id``, ``distance`` and the details, nearest first and
         smaller key first on ties.
         """
-        cells, carried = self._cells, [name for name in queries.columns if name != POINT]
-        if cells.overlapping:
-            known = self._known.withColumn("cell", F.explode_outer(cells.covering("known_point")))
-        else:
-            known = self._known.withColumn("cell", cells.home("known_point", F.xxhash64("neighbour_id")))
+        cells = self._cells
+        carried = [name for name in queries.columns if name != POINT]
+        # Every query takes at least a byte, so a small frame needs no look at how it is spread.
+        may_crowd = estimated_bytes(queries) > _BUSY_FACTOR * self._limits.cell_rows
         at_home = queries.withColumns({"cell": cells.home(POINT, F.xxhash64(*carried)), "radius": F.lit(math.inf)})
         if cells.overlapping or cells.count == 1:
-            return self._search_cells(at_home, known).select(*carried, "neighbours")
+            return self._search_cells(at_home, may_crowd).select(*carried, "neighbours")
 
-        first = checkpoint(self._search_cells(at_home, known, look_beyond=True))
+        first = checkpoint(self._search_cells(at_home, may_crowd, look_beyond=True))
         is_settled = F.array_size("other_cells") == 0
         visits = first.select(*queries.columns, F.explode("other_cells").alias("cell"), "radius")
-        offers = first.filter(~is_settled).unionByName(self._search_cells(visits, known))
+        offers = first.filter(~is_settled).unionByName(self._search_cells(visits, may_crowd))
         # Each visited cell offers at most k neighbours; the elements sort by rank, then by key.
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self._k)
         merged = offers.groupBy(*carried).agg(best.alias("neighbours"))
         return first.filter(is_settled).select(*carried, "neighbours").union(merged)
 
-    def _search_cells(self, probes: DataFrame, known: DataFrame, look_beyond: bool = False) -> DataFrame:
+    def _search_cells(self, probes: DataFrame, may_crowd: bool, look_beyond: bool = False) -> DataFrame:
         """Search each probe's ``cell`` within its ``radius``, which shrinks to the k-th neighbour.
 
         With ``look_beyond``, ``other_cells`` lists the cells that the radius still reaches.
@@ -81,18 +86,26 @@ class NeighbourIndex:
             results = {"radius": radius, "neighbours": neighbours, "other_cells": others}
             return pa.table({**{name: queries[name] for name in passed_on}, **results})
 
-        neighbour = f"struct<rank double, {_ddl(known, details)}, distance double>"
+        neighbour = f"struct<rank double, {_ddl(self._known, details)}, distance double>"
         schema = f"{_ddl(probes, passed_on)}, radius double, neighbours array<{neighbour}>, other_cells array<bigint>"
-        probe_groups, known_groups = self._group_by_cell(probes, known)
+        probe_groups, known_groups = self._group_by_cell(probes, self._lanes_of_busy_cells(probes) if may_crowd else {})
         return probe_groups.cogroup(known_groups).applyInArrow(search_cell, schema)
 
-    def _group_by_cell(self, probes: DataFrame, known: DataFrame) -> list[GroupedData]:
-        """One task per cell; a cell with too many probes gets several, each with a copy of its points."""
-        cell_rows, n_cells = self._limits.cell_rows, self._cells.count
-        busy = probes.groupBy("cell").count().filter(F.col("count") > 2 * cell_rows).collect()
-        lanes = {cell: math.ceil(count / cell_rows) for cell, count in busy}
-        n_tasks = n_cells + sum(lanes.values()) - len(lanes)
-        task = F.pmod(F.col("cell") * (n_tasks // n_cells) + F.col(SALT), n_tasks).cast("int")
+    def _lanes_of_busy_cells(self, probes: DataFrame) -> dict[int, int]:
+        """How many tasks each cell with too many probes needs."""
+        cell_rows = self._limits.cell_rows
+        busy = probes.groupBy("cell").count().filter(F.col("count") > _BUSY_FACTOR * cell_rows)
+        return {cell: math.ceil(count / cell_rows) for cell, count in busy.collect()}
+
+    def _group_by_cell(self, probes: DataFrame, lanes: dict[int, int]) -> list[GroupedData]:
+        """Probes and known points, one task per cell. A busy cell gets several, each with a copy of its points."""
+        cells = self._cells
+        if cells.overlapping:
+            known = self._known.withColumn("cell", F.explode_outer(cells.covering("known_point")))
+        else:
+            known = self._known.withColumn("cell", cells.home("known_point", F.xxhash64("neighbour_id")))
+        n_tasks = cells.count + sum(lanes.values()) - len(lanes)
+        task = F.pmod(F.col("cell") * (n_tasks // cells.count) + F.col(SALT), n_tasks).cast("int")
         return [
             side.withColumn("_task", task).repartitionById(n_tasks, "_task").groupBy("_task", "cell", SALT)
             for side in salt(probes, known, F.col("cell"), lanes)
@@ -110,14 +123,18 @@ def nearest_peers(points: DataFrame, key: str, k: int, exact: bool = True, limit
 
 
 def _nearest_rows(queries: pa.Table, known: pa.Table, details: list[str], k: int) -> tuple[pa.Array, np.ndarray]:
-    """Each query's neighbours among one cell's rows, and its radius afterwards."""
-    known, radius = known.sort_by("neighbour_id"), queries["radius"].to_numpy().copy()
-    query, row, distance = nearest_points(as_matrix(known["known_point"]), as_matrix(queries[POINT]), k, radius)
-    found = np.bincount(query, minlength=len(queries))
-    radius[found == k] = distance[np.cumsum(found)[found == k] - 1]
+    """Each query's neighbours among one cell's rows, and its radius afterwards. Equal queries are searched once."""
+    known = known.sort_by("neighbour_id")
+    spheres = np.column_stack([as_matrix(queries[POINT]), queries["radius"].to_numpy()])
+    spheres, sphere_of_query = np.unique(spheres, axis=0, return_inverse=True)
+    centres, radius = spheres[:, :-1].copy(), spheres[:, -1].copy()
+    sphere, row, distance = nearest_points(as_matrix(known["known_point"]), centres, k, radius)
+
+    n_found = np.bincount(sphere, minlength=len(spheres))
+    radius[n_found == k] = distance[np.cumsum(n_found)[n_found == k] - 1]
     picked = [known[name].take(row).combine_chunks() for name in details]
     rows = pa.StructArray.from_arrays([distance_rank(distance), *picked, distance], ["rank", *details, "distance"])
-    return as_lists(len(queries), query, rows), radius
+    return as_lists(len(spheres), sphere, rows).take(sphere_of_query), radius[sphere_of_query]
 
 
 def _other_cells(queries: pa.Table, radius: np.ndarray, cells: Cells) -> pa.Array:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.ml.points import POINT, Moments
+from tailfin.ml.points import Moments, coordinates
 
 # Variances and differences of weights below these are rounding noise.
 _NO_VARIANCE = 1e-12
@@ -39,8 +39,8 @@ class Projection:
 
     def transform(self, points: DataFrame) -> DataFrame:
         """Add each point's coordinates as ``pca_1``, ``pca_2`` and so on."""
-        coordinates = [
-            reduce(operator.add, [F.col(POINT)[axis] * weight for axis, weight in enumerate(weights)], F.lit(0.0))
+        projections = [
+            reduce(operator.add, [value * weight for value, weight in zip(coordinates(), weights)], F.lit(0.0))
             for weights in self.directions.tolist()
         ]
-        return points.withColumns({f"pca_{number}": value for number, value in enumerate(coordinates, start=1)})
+        return points.withColumns({f"pca_{number}": value for number, value in enumerate(projections, start=1)})

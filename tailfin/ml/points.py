@@ -17,6 +17,8 @@ FEATURES = ("fleet_size", "diversity_score", "modernity_index", "new_gen_share")
 
 # The array column that holds an airline's standardised features.
 POINT = "point"
+# The column that says how many airlines share a point.
+WEIGHT = "weight"
 
 _SCALER_FILE = "models/scaler"
 _NOTHING = np.zeros(0, dtype=np.int64)
@@ -36,6 +38,17 @@ def feature_values(airlines: DataFrame) -> list[Column]:
     return [or_zero(finite(values[name])) if name in values else index for name in FEATURES]
 
 
+def coordinates() -> list[Column]:
+    """The elements of the :data:`POINT` column."""
+    return [F.col(POINT)[axis] for axis in range(len(FEATURES))]
+
+
+def distinct_points(points: DataFrame) -> DataFrame:
+    """Each distinct point with its :data:`WEIGHT`. Small fleets are much alike, so these are far fewer."""
+    counted = points.groupBy(*[value.alias(name) for value, name in zip(coordinates(), FEATURES)]).count()
+    return counted.select(F.array(*FEATURES).alias(POINT), F.col("count").alias(WEIGHT))
+
+
 def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of points as a matrix with one row each."""
     points = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points

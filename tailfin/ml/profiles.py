@@ -9,7 +9,7 @@ from tailfin.ml.classifier import NEIGHBOURS, Confusion, SegmentClassifier, hold
 from tailfin.ml.kmeans import fit_kmeans
 from tailfin.ml.neighbours import nearest_peers
 from tailfin.ml.pca import Projection
-from tailfin.ml.points import FEATURES, POINT, fit_moments
+from tailfin.ml.points import FEATURES, coordinates, fit_moments
 from tailfin.ml.segmentation import ELBOW_RANGE, SEGMENTS, save_elbow
 from tailfin.ml.split import split_by_label
 from tailfin.operators.columns import select_present
@@ -49,7 +49,7 @@ def feature_standardise(spark: SparkSession, data_dir: str, out_dir: str | None
     scored = _read_scored(spark, data_dir)
     scaler = fit_moments(scored).scaler
     scaler.save(Workspace(spark, out_dir))
-    columns = [F.col(POINT)[axis].alias(f"z_{name}") for axis, name in enumerate(FEATURES)]
+    columns = [value.alias(f"z_{name}") for value, name in zip(coordinates(), FEATURES)]
     return scaler.transform(scored).select("profile_id", *columns)
 
 

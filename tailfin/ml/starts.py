@@ -12,13 +12,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.ml.points import POINT
+from tailfin.ml.points import FEATURES, POINT, WEIGHT, coordinates
 
 MAX_CELLS = 4096
 # Seedings tried per start; the best distinct results become the starts.
 _SEEDINGS_PER_START = 2
 _MAX_STEPS = 100
-_FINEST_GRID = 2.0**52
+# Grid cells per standard deviation: the first try, and the most that doubles can tell apart.
+_FIRST_RESOLUTION = 4.0
+_FINEST_RESOLUTION = 2.0**52
 
 
 @dataclass(frozen=True)
@@ -29,27 +31,24 @@ class Summary:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, points: DataFrame, max_cells: int = MAX_CELLS) -> "Summary":
-        """Summarise on a grid that is as fine as ``max_cells`` allows; few distinct points stay as they are."""
-        distinct, width = points.agg(F.approx_count_distinct(POINT), F.max(F.array_size(POINT))).first()
-        axes = [F.col(POINT)[axis] for axis in range(width or 0)]
+    def of(cls, weighted: DataFrame, max_cells: int = MAX_CELLS) -> "Summary":
+        """Summarise distinct points on a grid that is as fine as ``max_cells`` allows; a few stay as they are."""
 
         def occupied(cell: Column) -> np.ndarray:
-            cells = points.groupBy(cell.alias("cell")).agg(F.count("*"), *map(F.avg, axes))
-            rows = sorted(cells.limit(max_cells + 1).collect())
-            return np.array([row[1:] for row in rows], dtype=float).reshape(len(rows), len(axes) + 1)
-
-        def on_grid(resolution: float) -> np.ndarray:
-            # Cells widen with the distance from the mean, so long tails take few of them.
-            return occupied(F.array(*[F.floor(F.asinh(axis) * resolution) for axis in axes]))
-
-        if distinct > max_cells or len(cells := occupied(F.col(POINT))) > max_cells:
-            resolution = 4.0
-            while len(cells := on_grid(resolution)) > max_cells:
-                resolution /= 1.5
-            while len(cells) * 2**width <= max_cells and resolution < _FINEST_GRID:
-                resolution *= 2
-                cells = on_grid(resolution)
+            """The weight and centre of each cell; one more than ``max_cells`` shows that there are too many."""
+            centre = [F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT) for value in coordinates()]
+            rows = weighted.groupBy(cell).agg(F.sum(WEIGHT), *centre).limit(max_cells + 1).collect()
+            return np.array([row[1:] for row in sorted(rows)], dtype=float)
+
+        points = sorted(weighted.limit(max_cells + 1).collect())
+        if len(points) <= max_cells:
+            return cls(np.array([row[POINT] for row in points]), np.array([row[WEIGHT] for row in points], dtype=float))
+        resolution = _FIRST_RESOLUTION
+        while len(cells := occupied(_grid_cell(resolution))) > max_cells:
+            resolution /= 1.5
+        while len(cells) * 2 ** len(FEATURES) <= max_cells and resolution < _FINEST_RESOLUTION:
+            resolution *= 2
+            cells = occupied(_grid_cell(resolution))
         return cls(cells[:, 1:], cells[:, 0])
 
     def starts(self, k: int, count: int, seed: int) -> list[np.ndarray]:
@@ -82,13 +81,20 @@ class Summary:
         return self.centres[chosen]
 
     def _settle(self, centres: np.ndarray) -> tuple[float, np.ndarray]:
-        """Weighted Lloyd steps until no cell changes its cluster."""
-        moments, labels = self.centres.T * self.weights, None
+        """Weighted Lloyd steps until no cell changes its cluster; the inertia and centres at the end."""
+        moments = self.centres.T * self.weights
+        earlier = None
         for _ in range(_MAX_STEPS):
-            before, labels = labels, np.argmax(self.centres @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
-            if np.array_equal(labels, before):
+            labels = np.argmax(self.centres @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
+            if np.array_equal(labels, earlier):
                 break
             mass = np.bincount(labels, self.weights, len(centres))[:, None]
             sums = np.column_stack([np.bincount(labels, moment, len(centres)) for moment in moments])
             centres = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+            earlier = labels
         return self._squared_distances(centres).min(axis=0) @ self.weights, centres
+
+
+def _grid_cell(resolution: float) -> Column:
+    """Each point's cell. Cells widen with the distance from the mean, so long tails take few of them."""
+    return F.array(*[F.floor(F.asinh(value) * resolution) for value in coordinates()])

@@ -1,4 +1,7 @@
-"""Input tables: ``<name>.parquet`` or ``<name>.csv`` in a data folder, each a file or a folder of files."""
+"""Input tables: ``<name>.parquet`` or ``<name>.csv`` in a data folder, each a file or a folder of files.
+
+The tables that hold one whole file per row may also be a folder ``<name>`` of those files.
+"""
 
 from functools import partial
 
@@ -7,21 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailfin.errors import MissingInputError
+from tailfin.functions.text import null_if_in
 from tailfin.operators.columns import conform, named
 from tailfin.operators.ranking import number_rows
 from tailfin.schemas import ORDER_COLUMNS, SCHEMAS
 from tailfin.session import concurrently
 from tailfin.sources.files import SharedPath
+from tailfin.sources.whole_files import read_name_files, read_sheet_files
 
 # Fields that spreadsheets and databases write for a missing value.
 NULL_FIELDS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null")
 # Fields that data-frame tools write for one.
 NAN_FIELDS = ("nan", "NaN", "None", "<NA>")
 
+_FOLDER_READERS = {"fleet_sheets": read_sheet_files, "type_name_files": read_name_files}
+
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> SharedPath | None:
     """Where the table is stored; Parquet is preferred to CSV."""
-    candidates = (SharedPath(spark, data_dir) / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
+    suffixes = [".parquet", ".csv", ""] if name in _FOLDER_READERS else [".parquet", ".csv"]
+    candidates = (SharedPath(spark, data_dir) / f"{name}{suffix}" for suffix in suffixes)
     return next((path for path in candidates if path.exists()), None)
 
 
@@ -38,8 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Absent columns stay absent, so that each job can say which of them it cannot do without.
     """
-    path = require_table(spark, data_dir, name)
-    frame = read_csv(spark, str(path)) if str(path).endswith(".csv") else spark.read.parquet(str(path))
+    path = str(require_table(spark, data_dir, name))
+    if path.endswith(".parquet"):
+        frame = spark.read.parquet(path)
+    elif path.endswith(".csv"):
+        frame = read_csv(spark, path)
+    else:
+        frame = _FOLDER_READERS[name](spark, path)
     if name in ORDER_COLUMNS and ORDER_COLUMNS[name] not in frame.columns:
         frame = with_file_order(frame, ORDER_COLUMNS[name])
     return conform(frame, SCHEMAS[name])
@@ -64,10 +77,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with headings, all columns as text and the usual words for a missing value as null."""
-    frame = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    missing = NULL_FIELDS + NAN_FIELDS
-    return frame.select(*[F.when(~named(name).isin(*missing), named(name)).alias(name) for name in frame.columns])
+    """CSV files with headings, all columns as text and the usual words for a missing value as null.
+
+    A file whose headings differ from the others' is an error; by default Spark would mix up its columns.
+    """
+    frame = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    return frame.select(*[null_if_in(named(name), NULL_FIELDS + NAN_FIELDS).alias(name) for name in frame.columns])
 
 
 def with_file_order(scanned: DataFrame, name: str) -> DataFrame:

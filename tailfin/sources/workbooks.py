@@ -10,50 +10,29 @@ from functools import reduce
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tailfin.errors import MissingInputError
-from tailfin.operators.ranking import number_rows
-from tailfin.sources.files import SharedPath
-
-_CELLS = pa.list_(pa.string())
+_ROWS = pa.list_(pa.list_(pa.string()))
 # How a workbook spells characters that XML does not allow, such as a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError)
-
-
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`worksheet_records` of all .xlsx files in a folder; ``sheet_id`` follows their paths."""
-    if not SharedPath(spark, folder).exists():
-        raise MissingInputError(f"There is no workbook folder {folder}")
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.xlsx")
-    sheet_ids = number_rows(files.select("path"), ["path"], "sheet_id")
-    return worksheet_records(files, key="path").join(sheet_ids, "path")
+# A cell's name, such as AB12, starts with at most three letters.
+_COLUMN_LETTERS = re.compile("[A-Z]{0,3}")
+# What reading a damaged, incomplete or encrypted workbook raises.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
 
 
-def worksheet_records(workbooks: DataFrame, key: str = "sheet_id") -> DataFrame:
-    """One row per non-empty row of the first worksheet in each workbook's binary ``content``.
+def first_worksheet(content: Column | str) -> Column:
+    """The non-empty rows of the first worksheet in a workbook's bytes, each an array of texts.
 
-    The columns are ``key``, ``record_no``, ``headings`` and ``fields``. Record 0 is the heading
-    row. An empty or damaged workbook gives only that record, with null headings.
+    A damaged workbook has no rows.
     """
-    source = workbooks.select(key, "content")
-    key_type = source.schema[key].dataType.simpleString()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch[key], batch["content"]):
-                rows = _first_worksheet(content.as_py() or b"") or [None]
-                yield pa.record_batch(
-                    {
-                        key: pa.repeat(name, len(rows)),
-                        "record_no": pa.array(range(len(rows)), pa.int64()),
-                        "headings": pa.repeat(pa.scalar(rows[0], _CELLS), len(rows)),
-                        "fields": pa.array(rows, _CELLS),
-                    }
-                )
+    @F.arrow_udf("array<array<string>>")
+    def read(workbooks: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([_first_worksheet(book.as_py() or b"")], _ROWS) for book in workbooks])
 
-    return source.mapInArrow(read, f"{key} {key_type}, record_no long, headings array<string>, fields array<string>")
+    return read(content)
 
 
 def _first_worksheet(content: bytes) -> list[list[str | None]]:
@@ -89,10 +68,10 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 
 def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None]:
-    """The row's values by column. The file leaves out empty cells and names the others like ``AB12``."""
+    """The row's values by column. The file leaves out empty cells, so the others are placed by their names."""
     values, column = {}, 0
     for cell in row.iterfind("{*}c"):
-        letters = cell.get("r", "").rstrip("0123456789")
+        letters = _COLUMN_LETTERS.match(cell.get("r", ""))[0]
         column = reduce(lambda number, letter: 26 * number + ord(letter) - ord("@"), letters, 0) or column + 1
         if (inline := cell.find("{*}is")) is not None:
             values[column] = _rich_text(inline)

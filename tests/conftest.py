@@ -14,14 +14,17 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # The tests run thousands of tiny jobs, for which quick compilation beats thorough optimisation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", conf)
+    # Like a cluster, the session tries a failed task again.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

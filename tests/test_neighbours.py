@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tailfin.errors import MissingInputError
 from tailfin.ml import profiles
+from tailfin.ml.cell_search import nearest_points
 from tailfin.ml.cells import Limits
-from tailfin.ml.kdtree import KdTree, nearest_points
+from tailfin.ml.kdtree import KdTree
 from tailfin.ml.neighbours import NeighbourIndex, nearest_peers
 from tailfin.ml.points import FEATURES
 from tests import brute_force
@@ -77,6 +78,13 @@ def test_join_is_exact_when_cells_are_sharded(spark, max_leaves):
     assert_true_peers(found, np.arange(600), points)
 
 
+def test_a_crowd_of_equal_queries_is_spread_over_tasks(spark):
+    index = NeighbourIndex(as_frame(spark, cloud("normal", 400)), "id", 5, exact=False, limits=Limits(100))
+    found = index.search(as_frame(spark, cloud("one hot point", 3000)))
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 400
+
+
 def test_queries_far_outside_the_known_points(spark):
     known, queries = cloud("long tails", 800), cloud("normal", 50) * 1000
     found = NeighbourIndex(as_frame(spark, known), "id", 3, limits=Limits(50)).search(as_frame(spark, queries))

@@ -13,7 +13,7 @@ from tailfin.errors import MissingColumnsError
 from tailfin.ml import profiles
 from tailfin.ml.classifier import SegmentClassifier
 from tailfin.ml.kmeans import fit_kmeans
-from tailfin.ml.points import Scaler
+from tailfin.ml.points import Scaler, distinct_points
 from tailfin.ml.segmentation import airline_segmentation, segment_airlines
 from tailfin.ml.split import allot_test_places, split_by_label
 from tailfin.ml.starts import Summary
@@ -57,7 +57,7 @@ def test_passes_over_all_points_make_up_for_a_coarse_summary(spark, shape):
 
 def test_summary_is_bounded_and_resolves_a_clump_beside_an_outlier(spark):
     points = brute_force.standardise(np.vstack([cloud("normal", 3000), [[1e7] * 4]]))
-    summary = Summary.of(as_frame(spark, points), max_cells=256)
+    summary = Summary.of(distinct_points(as_frame(spark, points)), max_cells=256)
     assert 16 <= len(summary.weights) <= 256
     assert summary.weights.sum() == len(points)
     assert np.allclose(summary.centres[-1], points[-1])

@@ -40,6 +40,30 @@ def test_rows_without_an_order_column_are_numbered_in_file_order(spark, tmp_path
     assert tuples(patch) == list(enumerate(sum(codes.values(), []), start=1))
 
 
+def test_csv_files_with_other_headings_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("country,region\nElan,North\n")
+    (tmp_path / "2.csv").write_text("region,country\nSouth,Ost\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_whole_files_can_be_delivered_as_a_folder(spark, tmp_path):
+    files = {
+        "fleet_sheets/b.csv": b"airline\r\nA\xff",
+        "fleet_sheets/a.csv": b"type",
+        "fleet_sheets/notes.txt": b"no sheet",
+        "type_name_files/names.json": b"[]",
+        "type_name_files/planes.dat": b'"Jet","738","B738"',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    sheets = read_table(spark, str(tmp_path), "fleet_sheets")
+    assert tuples(sheets.drop("path")) == [(1, "type"), (2, "airline\r\nA\N{REPLACEMENT CHARACTER}")]
+    names = read_table(spark, str(tmp_path), "type_name_files")
+    assert tuples(names.drop("path")) == [(1, "json", "[]"), (2, "lines", '"Jet","738","B738"')]
+
+
 def test_tables_are_lifted_from_web_pages(spark):
     # Pages made up for the test; the third is cut off.
     marked_up = """<script>"<table><tr><td>code</table>"</script><!-- <table><tr><td>note</table> -->
