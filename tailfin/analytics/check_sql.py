@@ -93,7 +93,8 @@ def _top(rows: str, order: str, n: int) -> str:
 TOP_SCORED_AIRLINES = _top(MODERNITY_SCORE_BY_AIRLINE, "modernity_score DESC, airline_name, region, country", 20)
 
 VIEW_SUITE_PUBLISH = " UNION ALL ".join(
-    f"SELECT '{name}' AS view_name, count(*) AS n_rows, coalesce(sum({aircraft}), 0)::BIGINT AS n_aircraft FROM ({rows})"
+    f"SELECT '{name}' AS view_name, count(*) AS n_rows, "
+    f"coalesce(sum({aircraft}), 0)::BIGINT AS n_aircraft FROM ({rows})"
     for name, rows, aircraft in (
         ("v_fleet_base", FLEET_BASE, "1"),
         ("v_fleet_base_estimated", FLEET_BASE_ESTIMATED, "1"),
@@ -182,7 +183,8 @@ def features_of(fleet: str, first: str) -> str:
     return f"""
 SELECT {trimmed("f.airline_name")} AS airline_name, first({trimmed("f.country")} ORDER BY {first}) AS country,
     first({trimmed("f.region")} ORDER BY {first}) AS region, sum(entry_year) / count(*) AS avg_entry_year,
-    count(*) FILTER (entry_year >= 2015) AS modern_count_2015, count(*) FILTER (entry_year >= 2010) AS modern_count_2010,
+    count(*) FILTER (entry_year >= 2015) AS modern_count_2015,
+    count(*) FILTER (entry_year >= 2010) AS modern_count_2010,
     count(DISTINCT aircraft_type) AS diversity_score, count(*) AS fleet_size,
     100 * modern_count_2015 / fleet_size AS pct_modern_2015, 100 * modern_count_2010 / fleet_size AS pct_modern_2010,
     modern_count_2015 / fleet_size AS modernity_index
@@ -211,14 +213,16 @@ UNION ALL SELECT 4, 'has_airline', count(*), count(DISTINCT airline) FROM s4
 UNION ALL SELECT 5, 'min_fleet', count(*), count(DISTINCT airline) FROM s5"""
 
 _PLAUSIBLE = "coalesce(entry_year BETWEEN 1950 AND 2026, false)"
-_AIRLINE_ROWS = "SELECT coalesce(airline_name, 'Unknown') AS airline_name, count(*) AS n_rows FROM fleet_records GROUP BY 1"
+_AIRLINE_ROWS = """
+SELECT coalesce(airline_name, 'Unknown') AS airline_name, count(*) AS n_rows FROM fleet_records GROUP BY 1"""
 
 QUALITY_REPORT = f"""
 SELECT count(*) AS n_rows, count(*) - count(entry_year) AS year_null, count(entry_year) AS year_numeric,
     count(*) FILTER ({_PLAUSIBLE}) AS year_plausible, (min(entry_year) FILTER ({_PLAUSIBLE}))::INT AS year_min,
     (max(entry_year) FILTER ({_PLAUSIBLE}))::INT AS year_max, (SELECT count(*) FROM ({_AIRLINE_ROWS})) AS n_airlines,
     (SELECT count(*) FROM ({_AIRLINE_ROWS}) a WHERE a.n_rows >= 5) AS n_airlines_min_fleet,
-    count(DISTINCT aircraft_type) AS n_types, count(DISTINCT aircraft_type) FILTER (NOT {_PLAUSIBLE}) AS n_types_lacking_year,
+    count(DISTINCT aircraft_type) AS n_types,
+    count(DISTINCT aircraft_type) FILTER (NOT {_PLAUSIBLE}) AS n_types_lacking_year,
     avg((entry_year IS NULL)::INT) AS share_year_null, avg({_PLAUSIBLE}::INT) AS share_year_plausible,
     avg((coalesce(region, 'Unknown') = 'Unknown')::INT) AS share_unknown_region
 FROM fleet_records"""

@@ -67,7 +67,8 @@ def headline_grid(profiles: DataFrame) -> DataFrame:
 
 def rank_regions(selected: DataFrame) -> DataFrame:
     """Per region: its airlines' mean index and its ``place``, the least modern first."""
-    means = selected.groupBy("region").agg(F.count("*").alias("n_airlines"), F.avg("modernity_index").alias("mean_index"))
+    mean_index = F.avg("modernity_index").alias("mean_index")
+    means = selected.groupBy("region").agg(F.count("*").alias("n_airlines"), mean_index)
     # Rounding keeps the order of equal means from depending on the order of summation.
     ranked = number_rows(means, [F.round("mean_index", 9), "region"], "place")
     return ranked.select("region", F.col("place").cast("int"), "n_airlines", "mean_index")
@@ -115,7 +116,8 @@ def export_dashboard(
 
 def _tallies() -> list[Column]:
     sums = [F.count("*"), F.sum("modernity_index"), F.sum("fleet_size")]
-    most_modern = F.min(F.struct((-F.col("modernity_index")).alias("rank"), "profile_id", "airline_name", "modernity_index"))
+    rank = (-F.col("modernity_index")).alias("rank")
+    most_modern = F.min(F.struct(rank, "profile_id", "airline_name", "modernity_index"))
     return [*[total.alias(name) for total, name in zip(sums, _SUMS)], most_modern.alias("top")]
 
 

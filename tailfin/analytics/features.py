@@ -5,11 +5,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
-from tailfin.functions.numbers import clamp_to_unit, lenient_number, or_zero, sum_if
+from tailfin.functions.numbers import clamp_to_unit, or_zero, sum_if
 from tailfin.functions.text import has_text, strip
-from tailfin.operators.columns import first_present, lenient_cast, require_columns
+from tailfin.operators.columns import as_number, first_present, require_columns
 from tailfin.session import Store, checkpoint
 from tailfin.settings import MIN_FLEET_SIZE, MODERN_SINCE
 from tailfin.sources.tables import read_table
@@ -29,9 +28,9 @@ def staged_aircraft(fleet: DataFrame, order: Sequence[str] = ("id",)) -> DataFra
     :data:`KEPT`. ``home`` holds its country and region behind ``order``, so the least is the first.
     """
     require_columns(fleet, ["airline_name", "country", "region", "entry_year", *order], "The fleet")
-    if isinstance(fleet.schema["entry_year"].dataType, StringType):
-        fleet = fleet.withColumn("entry_year", lenient_number("entry_year"))
-    kind, is_kept = first_present(fleet, ["aircraft_type", "model_key"]), F.col("stage_no") == KEPT
+    fleet = fleet.withColumn("entry_year", as_number(fleet, "entry_year"))
+    kind = first_present(fleet, ["aircraft_type", "model_key"])
+    is_kept = F.col("stage_no") == KEPT
     position = [F.col(name).alias(f"order_{index}") for index, name in enumerate(order)]
     return fleet.withColumn("stage_no", _stage_no()).select(
         "stage_no",
@@ -85,7 +84,8 @@ def build_features(
         F.count("kind").alias("diversity_score"),
     )
     fates = {_READ: "dropped_no_year", _DATED: "dropped_no_geography", _PLACED: "dropped_no_airline", KEPT: "rows_kept"}
-    stage_no, counts = F.col("stage_no"), Observation()
+    stage_no = F.col("stage_no")
+    counts = Observation()
     per_airline = per_airline.observe(
         counts, *[sum_if(stage_no == stage, "n_rows").alias(fate) for stage, fate in fates.items()]
     )
@@ -97,10 +97,8 @@ def build_features(
 def score_airlines(features: DataFrame, min_fleet: int = MIN_FLEET_SIZE) -> DataFrame:
     """The airlines with at least ``min_fleet`` aircraft, their index forced into 0..1."""
     require_columns(features, ["fleet_size", "modernity_index"], "The feature table")
-    size, index = (lenient_cast(features, name, DoubleType()) for name in ("fleet_size", "modernity_index"))
-    if not isinstance(features.schema["fleet_size"].dataType, StringType):
-        size = F.col("fleet_size")
-    return features.filter(size >= min_fleet).withColumn("modernity_index", clamp_to_unit(index))
+    index = clamp_to_unit(as_number(features, "modernity_index"))
+    return features.filter(as_number(features, "fleet_size") >= min_fleet).withColumn("modernity_index", index)
 
 
 def build_scores(
@@ -148,7 +146,8 @@ def _stage_no() -> Column:
 
 def airline_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and export one row of size, age, diversity and modernity features per airline."""
-    fleet, workspace = read_table(spark, data_dir, "fleet_records"), Workspace(spark, out_dir)
+    fleet = read_table(spark, data_dir, "fleet_records")
+    workspace = Workspace(spark, out_dir)
     return build_features(fleet, workspace, store=partial(workspace.publish, "airline_features"))
 
 
@@ -156,8 +155,9 @@ def airline_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_fleet: int = MIN_FLEET_SIZE
 ) -> DataFrame:
     """Turn airline profiles into the score table and export it: no small fleets, every index in range."""
-    profiles, workspace = read_table(spark, data_dir, "airline_profiles"), Workspace(spark, out_dir)
-    return build_scores(profiles.drop("cluster_label"), workspace, min_fleet, partial(workspace.publish, "airline_scores"))
+    profiles = read_table(spark, data_dir, "airline_profiles").drop("cluster_label")
+    workspace = Workspace(spark, out_dir)
+    return build_scores(profiles, workspace, min_fleet, store=partial(workspace.publish, "airline_scores"))
 
 
 def feature_filter_counts(spark: SparkSession, data_dir: str, min_fleet: int = MIN_FLEET_SIZE) -> DataFrame:

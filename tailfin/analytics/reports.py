@@ -44,7 +44,8 @@ def export_reports(workspace: Workspace) -> DataFrame:
     spark = workspace.spark
     views = {name: spark.table(name) for name in (REGIONS, CATEGORIES, OEMS, AIRLINES)}
     views[REGIONS] = views[REGIONS].filter(has_text("region"))
-    regions, categories, oems, airlines = concurrently(spark, *[partial(workspace.publish, *view) for view in views.items()])
+    exports = [partial(workspace.publish, name, rows) for name, rows in views.items()]
+    regions, categories, oems, airlines = concurrently(spark, *exports)
     oems = oems.withColumns({"coverage_pct": year_coverage_pct(), "aircraft_count": F.col("aircraft_count_total")})
     extracts = [
         rows.withColumnRenamed(label, "label").withColumn("report", F.lit(report))

@@ -20,7 +20,11 @@ _COUNTERS = 8192
 # Types are reported from this estimated share on: safely all above 1% and none below 0.5%.
 _REPORTED_SHARE = 0.0075
 
-_PROFILED = {"airlines_estimate": "airline_name", "types_estimate": "aircraft_type", "registrations_estimate": "registration"}
+_PROFILED = {
+    "airlines_estimate": "airline_name",
+    "types_estimate": "aircraft_type",
+    "registrations_estimate": "registration",
+}
 
 
 def distinct_sketch(column: str) -> Column:

@@ -66,7 +66,8 @@ PATCH_APPLY = f"""
 SELECT id, f.aircraft_type, if(is_nameless, coalesce(name, model_name), model_name) AS model_name,
     is_nameless AND name IS NOT NULL AS was_filled
 FROM (SELECT *, {is_blank("model_name")} AS is_nameless, {_TYPE} AS code FROM fleet_records) f
-LEFT JOIN (SELECT aircraft_type AS code, arg_min(name, line_no) AS name FROM ({_PATCH_LINES}) GROUP BY 1) USING (code)"""
+LEFT JOIN (SELECT aircraft_type AS code, arg_min(name, line_no) AS name FROM ({_PATCH_LINES}) GROUP BY 1)
+    USING (code)"""
 
 PATCH_CYCLE_RUN = f"""
 SELECT aircraft_type, n_rows, missing_before, if(origin IS NULL, 0, missing_before) AS n_filled,
@@ -96,7 +97,8 @@ QUALIFY row_number() OVER (PARTITION BY aircraft_type ORDER BY file_id, place) =
 
 TYPE_NAMES_FROM_LINES = rf"""
 WITH files AS (
-    SELECT file_id, regexp_split_to_array(file_text, '\r\n|\r|\n') AS lines FROM type_name_files WHERE file_kind = 'lines'
+    SELECT file_id, regexp_split_to_array(file_text, '\r\n|\r|\n') AS lines
+    FROM type_name_files WHERE file_kind = 'lines'
 ), lines AS (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM files
 ), split AS (
     SELECT file_id, place, string_split(array_to_string(
@@ -117,7 +119,8 @@ WITH coded AS (
         [regexp_matches(lower(h), 'aircraft|model|type|name') AND i <> code_at FOR h, i IN headings], true) AS name_at
     FROM coded
 ), usable AS (
-    SELECT page_id, table_id, place, {trimmed("line[code_at]")} AS aircraft_type, {trimmed("line[name_at]")} AS model_name
+    SELECT page_id, table_id, place, {trimmed("line[code_at]")} AS aircraft_type,
+        {trimmed("line[name_at]")} AS model_name
     FROM (SELECT *, unnest(cells) AS line, generate_subscripts(cells, 1) AS place FROM named)
     WHERE regexp_full_match(aircraft_type, '[A-Z0-9]{{3,4}}') AND model_name IS NOT NULL
 ), chosen AS (
@@ -159,13 +162,21 @@ WITH documents AS (
     SELECT request_key AS entity_id, coalesce(json_type(body, '$.entities') = 'OBJECT', false) AS is_readable,
         json_extract(body, '/entities/' || replace(replace(request_key, '~', '~0'), '/', '~1')) AS entity
     FROM ({_latest("entity")})
-), years AS (SELECT *, {_claim("P606")} AS flight, {_claim("P729")} AS service, {_claim("P571")} AS inception FROM documents)
+), years AS (
+    SELECT *, {_claim("P606")} AS flight, {_claim("P729")} AS service, {_claim("P571")} AS inception FROM documents
+)
 SELECT entity_id, is_readable, coalesce(flight, service, inception) AS entry_year,
     CASE WHEN flight > 0 THEN 'P606' WHEN service > 0 THEN 'P729' WHEN inception > 0 THEN 'P571' END AS claim_property,
     if(is_readable, coalesce({trimmed(_string("entity", "$.sitelinks.enwiki.title"))}, ''), NULL) AS title
 FROM years"""
 
-_PHRASES = ("entered service in", "introduced in", "first flight(?: was)? in", "first flew in", "maiden flight(?: was)? in")
+_PHRASES = (
+    "entered service in",
+    "introduced in",
+    "first flight(?: was)? in",
+    "first flew in",
+    "maiden flight(?: was)? in",
+)
 _ANNOUNCED = ", ".join(_year("opening", rf"(?i){phrase} (19\d\d|20\d\d)") for phrase in _PHRASES)
 
 SUMMARY_LEAD_YEARS = f"""
@@ -212,7 +223,8 @@ QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY verdict IS NULL, can
 def _years(models: str) -> str:
     return f"""
 SELECT model_name, entity_id, coalesce(e.entry_year, s.entry_year) AS entry_year,
-    CASE WHEN e.entry_year > 0 THEN 'wikidata:' || claim_property WHEN s.entry_year > 0 THEN 'wikipedia:lead' END AS source,
+    CASE WHEN e.entry_year > 0 THEN 'wikidata:' || claim_property
+        WHEN s.entry_year > 0 THEN 'wikipedia:lead' END AS source,
     CASE WHEN m.outcome <> 'matched' THEN m.outcome WHEN is_readable IS NOT TRUE THEN 'error'
         WHEN e.entry_year > 0 THEN 'found_claim' WHEN s.entry_year > 0 THEN 'found_lead' ELSE 'no_year' END AS outcome
 FROM ({_matches(models)}) m
@@ -257,7 +269,8 @@ TYPE_METADATA_RESOLVE = resolved_models("FROM fleet_records")
 
 YEAR_CACHE_UPSERT = f"""
 SELECT model_name_norm, coalesce(f.entry_year, c.entry_year) AS entry_year, coalesce(f.source, c.source) AS source,
-    CASE WHEN f.entry_year IS NULL THEN 'kept' WHEN c.model_name_norm IS NULL THEN 'inserted' ELSE 'updated' END AS change_kind
+    CASE WHEN f.entry_year IS NULL THEN 'kept'
+        WHEN c.model_name_norm IS NULL THEN 'inserted' ELSE 'updated' END AS change_kind
 FROM year_cache c
 FULL JOIN (
     SELECT {_normal_name("model_name")} AS model_name_norm, entry_year, source
@@ -281,7 +294,8 @@ WITH types AS (
 ), guessed AS (
     SELECT * EXCLUDE (name, code), CASE
         WHEN regexp_matches(name, 'airbus a3|boeing 7|embraer e|atr |dash 8|bombardier|comac|sukhoi') THEN 'airliner'
-        WHEN regexp_matches(name, 'cessna|piper|beech|cirrus|diamond|gulfstream|learjet|citation') THEN 'general_aviation'
+        WHEN regexp_matches(name, 'cessna|piper|beech|cirrus|diamond|gulfstream|learjet|citation')
+            THEN 'general_aviation'
         WHEN regexp_matches(name, 'helicopt|eurocopter|bell |robinson') THEN 'helicopter'
         WHEN regexp_matches(name, 'military|air force|navy|army|lockheed|northrop|grumman') THEN 'military'
         WHEN regexp_matches(code, '^(R44|R66|(EC|AS|H)\d\d|(UH|MI)\d)') THEN 'helicopter'

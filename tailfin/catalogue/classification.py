@@ -46,7 +46,8 @@ def guess_category(aircraft_type: Column | str, model_name: Column | str) -> Col
 
 def suggested_action() -> Column:
     """What to do about a classified type."""
-    is_common, is_non_core = F.col("n_rows") >= PRIORITY_ROWS, F.col("guess_category").isin(*NON_CORE_CATEGORIES)
+    is_common = F.col("n_rows") >= PRIORITY_ROWS
+    is_non_core = F.col("guess_category").isin(*NON_CORE_CATEGORIES)
     no_name, no_year = ~F.col("has_model_name"), ~F.col("has_entry_year")
     actions = (
         (no_name & is_common, "PRIORITY: find model_name (manual mapping or alt source)"),
@@ -108,8 +109,10 @@ def _read_classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_classification(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every type; export the classification, the unnamed types and a form for naming them."""
-    classified, workspace = checkpoint(_read_classified(spark, data_dir)), Workspace(spark, out_dir)
-    unnamed, order = _unnamed(classified), most_rows_first("aircraft_type")
+    classified = checkpoint(_read_classified(spark, data_dir))
+    workspace = Workspace(spark, out_dir)
+    unnamed = _unnamed(classified)
+    order = most_rows_first("aircraft_type")
     template = _as_form(unnamed, "aircraft_type", "n_rows", "guess_category")
     concurrently(
         spark,

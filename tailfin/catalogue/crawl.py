@@ -36,7 +36,8 @@ class ResponseLog:
         self._table = workspace.table("lookup_responses")
         self._fetch = fetch
         self._save_every = save_every
-        self.rows, self._last_id = empty_table(workspace.spark, SCHEMAS["lookup_responses"]), 0
+        self.rows = empty_table(workspace.spark, SCHEMAS["lookup_responses"])
+        self._last_id = 0
         if self._table.exists():
             self.rows = self._table.read()
             self._last_id = self.rows.agg(or_zero(F.max("response_id"))).first()[0]
@@ -100,7 +101,8 @@ def metadata_live_fetch(
     The public services are contacted only through a ``fetch`` such as an ``HttpFetcher``. Without
     one this is a dry run, answered from the responses that are recorded in the data folder.
     """
-    models, workspace = read_table(spark, data_dir, "aircraft_models"), Workspace(spark, out_dir)
+    workspace = Workspace(spark, out_dir)
+    models = read_table(spark, data_dir, "aircraft_models")
     cache, recorded = read_optional_tables(spark, data_dir, "year_cache", "lookup_responses")
     if fetch:
         log = ResponseLog(workspace, fetch)

@@ -72,10 +72,11 @@ def types_to_resolve(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def models_missing_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the catalogue's types without a model name, and export them as CSV and as plain text."""
     unnamed = list_unnamed_models(read_table(spark, data_dir, "aircraft_models"))
+    codes = unnamed.select("aircraft_type")
     workspace = Workspace(spark, out_dir)
     concurrently(
         spark,
-        lambda: workspace.export_csv("models_missing_name", unnamed.select("aircraft_type"), ["aircraft_type"]),
-        lambda: workspace.export_lines("models_missing_name", unnamed, "aircraft_type"),
+        lambda: workspace.export_csv("models_missing_name", codes),
+        lambda: workspace.export_lines("models_missing_name", codes),
     )
     return unnamed

@@ -41,8 +41,10 @@ class NameSources:
 
     def with_downloads(self, responses: DataFrame) -> "NameSources":
         """These sources and, ranking after their own files and pages, the type lists in a response log."""
-        fetched, kind = responses.filter(F.col("http_status") == 200), F.col("lookup_kind")
-        document_id, text = _LAST_ID - F.col("response_id"), F.col("response_text")
+        fetched = responses.filter(F.col("http_status") == 200)
+        kind, text = F.col("lookup_kind"), F.col("response_text")
+        # Counting down from the last id puts downloads behind other documents, and the newest first.
+        document_id = _LAST_ID - F.col("response_id")
         files = fetched.filter(kind.isin("json", "lines")).select(
             document_id.alias("file_id"), kind.alias("file_kind"), text.alias("file_text")
         )
@@ -140,7 +142,8 @@ def _first_entries(entries: DataFrame, document: str) -> DataFrame:
 
 def type_names_from_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read one model name per type code from the JSON files, and export the ids of unreadable files."""
-    files, workspace = read_table(spark, data_dir, "type_name_files"), Workspace(spark, out_dir)
+    files = read_table(spark, data_dir, "type_name_files")
+    workspace = Workspace(spark, out_dir)
     names, _ = concurrently(
         spark,
         lambda: checkpoint(_first_entries(json_entries(files), "file_id")),

@@ -12,7 +12,7 @@ from tailfin.operators.dedupe import keep_first, keep_last
 from tailfin.operators.joins import keys_not_in, lookup_join
 from tailfin.operators.ranking import most_rows_first
 from tailfin.session import checkpoint, concurrently
-from tailfin.sources.tables import read_table
+from tailfin.sources.tables import read_table, read_tables
 from tailfin.sources.workspace import Workspace
 
 # Well-known type codes, as LIKE patterns, and the name proposed for each.
@@ -94,8 +94,30 @@ def _with_model_name(fleet: DataFrame) -> DataFrame:
     return with_defaults(fleet, {"model_name": F.lit(None).cast("string")})
 
 
+def _count_missing_names(fleet: DataFrame) -> DataFrame:
+    return (
+        _with_model_name(fleet)
+        .filter(has_text("aircraft_type"))
+        .groupBy(strip("aircraft_type").alias("aircraft_type"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(~has_text("model_name")).alias("missing_before"))
+    )
+
+
+def _effect_of_patch(types: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per type with nameless aircraft: how many a merged patch fills, which is all or none, and how many are left."""
+    n_filled = F.when(F.col("origin").isNotNull(), F.col("missing_before")).otherwise(0)
+    return (
+        types.filter(F.col("missing_before") > 0)
+        .join(merged, "aircraft_type", "left")
+        .withColumns({"n_filled": n_filled, "missing_after": F.col("missing_before") - n_filled})
+        .select(*types.columns, "n_filled", "missing_after", "model_name_manual", "origin")
+    )
+
+
 def _store_patched(fleet: DataFrame, names: DataFrame, workspace: Workspace) -> DataFrame:
-    counts, filled, left = Observation(), F.count_if("was_filled"), F.count_if(~has_text("model_name"))
+    filled = F.count_if("was_filled")
+    left = F.count_if(~has_text("model_name"))
+    counts = Observation()
     patched = fill_names(fleet, names).observe(
         counts, (filled + left).alias("missing_before"), filled.alias("fillable"), left.alias("missing_after")
     )
@@ -112,9 +134,8 @@ def patch_autogen(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def patch_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the hand-written and the proposed patch and export the result; the hand-written one wins."""
-    manual = read_table(spark, data_dir, "type_patches")
-    merged = merge_patches(manual, propose_names(read_table(spark, data_dir, "fleet_records")))
-    return Workspace(spark, out_dir).publish("patch_merged", merged)
+    fleet, manual = read_tables(spark, data_dir, "fleet_records", "type_patches")
+    return Workspace(spark, out_dir).publish("patch_merged", merge_patches(manual, propose_names(fleet)))
 
 
 def patch_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,7 +143,7 @@ def patch_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Stores the patched fleet as a new version, reports the gain and exports the types left unnamed.
     """
-    fleet, patch = read_table(spark, data_dir, "fleet_records"), read_table(spark, data_dir, "type_patches")
+    fleet, patch = read_tables(spark, data_dir, "fleet_records", "type_patches")
     workspace = Workspace(spark, out_dir)
     patched = _store_patched(fleet, first_names(patch), workspace)
     workspace.export_csv("types_still_unnamed", count_unnamed(patched), most_rows_first("aircraft_type"))
@@ -131,14 +152,14 @@ def patch_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def types_still_unnamed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List and export the types whose aircraft would still lack a name after the hand-written patch."""
-    unnamed = count_unnamed(read_table(spark, data_dir, "fleet_records"))
-    left = keys_not_in(unnamed, patch_lines(read_table(spark, data_dir, "type_patches")), ["aircraft_type"])
+    fleet, patch = read_tables(spark, data_dir, "fleet_records", "type_patches")
+    left = keys_not_in(count_unnamed(fleet), patch_lines(patch), ["aircraft_type"])
     return Workspace(spark, out_dir).publish("types_still_unnamed", left, most_rows_first("aircraft_type"))
 
 
 def patch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find types with conflicting patch lines: applying a patch takes the first line, merging the last."""
-    return find_conflicts(read_table(spark, data_dir, "type_patches"), read_table(spark, data_dir, "fleet_records"))
+    return find_conflicts(*read_tables(spark, data_dir, "type_patches", "fleet_records"))
 
 
 def patch_cycle_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,23 +167,12 @@ def patch_cycle_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     The export of the types that stay unnamed can serve as the exclusion list of type resolution.
     """
-    fleet = _with_model_name(read_table(spark, data_dir, "fleet_records"))
-    manual = read_table(spark, data_dir, "type_patches")
+    fleet, manual = read_tables(spark, data_dir, "fleet_records", "type_patches")
     workspace = Workspace(spark, out_dir)
-    types = checkpoint(
-        fleet.filter(has_text("aircraft_type"))
-        .groupBy(strip("aircraft_type").alias("aircraft_type"))
-        .agg(F.count("*").alias("n_rows"), F.count_if(~has_text("model_name")).alias("missing_before"))
-    )
+    types = checkpoint(_count_missing_names(fleet))
     proposed = propose_names(types)
     merged = checkpoint(merge_patches(manual, proposed))
-    n_filled = F.when(F.col("origin").isNotNull(), F.col("missing_before")).otherwise(0)
-    progress = (
-        types.filter(F.col("missing_before") > 0)
-        .join(merged, "aircraft_type", "left")
-        .withColumns({"n_filled": n_filled, "missing_after": F.col("missing_before") - n_filled})
-        .select(*types.columns, "n_filled", "missing_after", "model_name_manual", "origin")
-    )
+    progress = _effect_of_patch(types, merged)
     left = progress.filter(F.col("missing_after") > 0).select("aircraft_type", F.col("missing_after").alias("n_rows"))
     concurrently(
         spark,

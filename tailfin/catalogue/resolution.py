@@ -172,7 +172,8 @@ def type_metadata_resolve(
     Lookups are answered by ``fetch``, else from the data folder's recorded responses. Run again
     with the same ``out_dir`` after a stop, it keeps every year and response that was already saved.
     """
-    inventory, workspace = read_inventory(spark, data_dir), Workspace(spark, out_dir)
+    inventory = read_inventory(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
     models = resolve_and_save(inventory, ResolutionInputs.read(spark, data_dir, fetch), workspace).models()
     workspace.export_csv("aircraft_models", models.drop("outcome"))
     return models
@@ -180,7 +181,8 @@ def type_metadata_resolve(
 
 def year_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve the types and return the stored cache, each row marked as inserted, updated or kept."""
-    inputs, workspace = ResolutionInputs.read(spark, data_dir), Workspace(spark, out_dir)
+    inputs = ResolutionInputs.read(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
     resolve_and_save(read_inventory(spark, data_dir), inputs, workspace)
     return label_changes(workspace.table(CACHE_TABLE).read(), inputs.cache)
 

@@ -51,7 +51,8 @@ LEFT JOIN r ON r.country = f.country"""
 FLEET_ENRICH = enriched(FLEET_CLEAN)
 
 UNMAPPED_COUNTRIES = f"""
-SELECT country, count(*) AS n_rows FROM ({FLEET_ENRICH}) WHERE region IS NULL AND country IS NOT NULL GROUP BY country"""
+SELECT country, count(*) AS n_rows FROM ({FLEET_ENRICH})
+WHERE region IS NULL AND country IS NOT NULL GROUP BY country"""
 
 COUNTRY_MAPPING_REPEATS = f"""
 WITH mapped AS (

@@ -73,7 +73,8 @@ def clean_and_report(
     """
     keyed = _with_unregistered_type(tidy_values(rows)).withColumn("_is_usable", _is_usable())
     groups = keep_first(keyed, [*_SAME_AIRCRAFT, "_is_usable"], order, _copies=F.count("*"))
-    is_usable, copies, counts = F.col("_is_usable"), F.col("_copies"), Observation()
+    is_usable, copies = F.col("_is_usable"), F.col("_copies")
+    counts = Observation()
     groups = groups.observe(
         counts,
         or_zero(F.sum(copies)).alias("rows_read"),
@@ -141,5 +142,5 @@ def fleet_dropped_rows(spark: SparkSession, data_dir: str, forced: Forced = None
 def country_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List and export the countries of the clean fleet, which the region map has to cover."""
     countries = list_countries(clean_fleet_countries(read_table(spark, data_dir, "fleet_raw")))
-    Workspace(spark, out_dir).export_csv("countries", countries.select("country"), ["country"])
+    Workspace(spark, out_dir).export_csv("countries", countries.select("country"))
     return countries

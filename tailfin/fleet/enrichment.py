@@ -11,7 +11,7 @@ from tailfin.operators.joins import lookup_join
 from tailfin.operators.ranking import most_rows_first, value_counts
 from tailfin.schemas import SCHEMAS
 from tailfin.session import checkpoint, concurrently
-from tailfin.sources.tables import read_table
+from tailfin.sources.tables import read_tables
 from tailfin.sources.workspace import Workspace
 
 # Names under which a fleet may carry its country, in order of preference.
@@ -71,8 +71,8 @@ def find_mapping_repeats(fleet: DataFrame, regions: DataFrame) -> DataFrame:
 
 def read_enriched_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped list of a data folder, cleaned and enriched from the folder's catalogue and region map."""
-    usable = usable_rows(read_table(spark, data_dir, "fleet_raw"))
-    models, regions = read_table(spark, data_dir, "aircraft_models"), read_table(spark, data_dir, "country_regions")
+    listing, models, regions = read_tables(spark, data_dir, "fleet_raw", "aircraft_models", "country_regions")
+    usable = usable_rows(listing)
     return enrich_fleet(drop_repeats(usable), models, regions, key_profile=usable)
 
 
@@ -102,12 +102,12 @@ def fleet_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def unmapped_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report and export the countries that get no region, with the number of aircraft affected."""
-    fleet = clean_fleet_countries(read_table(spark, data_dir, "fleet_raw"))
-    unmapped = find_unmapped(fleet, read_table(spark, data_dir, "country_regions"))
+    listing, regions = read_tables(spark, data_dir, "fleet_raw", "country_regions")
+    unmapped = find_unmapped(clean_fleet_countries(listing), regions)
     return Workspace(spark, out_dir).publish("unmapped_countries", unmapped, most_rows_first("country"))
 
 
 def country_mapping_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find countries that the region map lists more than once, since enrichment multiplies their aircraft."""
-    fleet = clean_fleet_countries(read_table(spark, data_dir, "fleet_raw"))
-    return find_mapping_repeats(fleet, read_table(spark, data_dir, "country_regions"))
+    listing, regions = read_tables(spark, data_dir, "fleet_raw", "country_regions")
+    return find_mapping_repeats(clean_fleet_countries(listing), regions)

@@ -4,18 +4,22 @@ _SPACE = r"[\t-\r\x{85}\pZ]"
 
 
 def trimmed(text: str) -> str:
+    """Without white space at the ends."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def squeezed(text: str) -> str:
+    """Trimmed, with one space for each run of white space."""
     return f"trim(regexp_replace({text}, '{_SPACE}+', ' ', 'g'))"
 
 
 def is_blank(text: str) -> str:
+    """Null, or nothing but white space."""
     return f"(coalesce({trimmed(text)}, '') = '')"
 
 
 def folded(text: str) -> str:
+    """Without case and accents."""
     return f"strip_accents(lower({text}))"
 
 
@@ -28,5 +32,6 @@ def normal_label(text: str) -> str:
 
 
 def half_up(numerator: str, denominator: str, places: int) -> str:
+    """The exact ratio of two whole numbers, rounded half up."""
     scale = 10**places
     return f"((2 * {scale} * ({numerator})::HUGEINT + {denominator}) // nullif(2 * {denominator}, 0) / {scale}::DOUBLE)"

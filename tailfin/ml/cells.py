@@ -80,6 +80,7 @@ class Cells:
 
     @property
     def count(self) -> int:
+        """The number of cells."""
         return int(np.count_nonzero(self.tree.axis < 0)) * self.shards
 
     def home(self, point: str, row_hash: Column) -> Column:

@@ -4,12 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.functions.numbers import or_zero
 from tailfin.ml.neighbours import NeighbourIndex
-from tailfin.ml.points import FEATURES, POINT, Scaler, feature_values
+from tailfin.ml.points import POINT, Scaler, feature_values
 from tailfin.sources.workspace import Workspace
 
 NEIGHBOURS = 5
@@ -24,15 +24,18 @@ class SegmentClassifier:
     """
 
     def __init__(self, scaler: Scaler, examples: DataFrame, k: int = NEIGHBOURS):
-        self.scaler, self.examples, self.k = scaler, examples, k
+        self.scaler = scaler
+        self.examples = examples
+        self.k = k
 
     @classmethod
     def fit(cls, airlines: DataFrame, scaler: Scaler, key: str, label: str) -> "SegmentClassifier":
         """Take labelled airlines as examples; ``key`` decides between equally near ones."""
-        features = [value.alias(name) for name, value in zip(FEATURES, feature_values(airlines))]
+        features = feature_values(airlines)
         return cls(scaler, airlines.select(F.col(key).alias("example_id"), F.col(label).alias("segment"), *features))
 
     def save(self, workspace: Workspace) -> None:
+        """Store the examples and the scaler, for another run to load."""
         workspace.table(_EXAMPLES_TABLE).replace(self.examples)
         self.scaler.save(workspace)
 
@@ -45,11 +48,11 @@ class SegmentClassifier:
         """The given columns of each airline, a unique key among them, with ``predicted`` and its ``votes``."""
         found = self._index.search(self.scaler.transform(airlines).select(*columns, POINT))
         segments = F.col("neighbours.segment")
-        dissent = F.transform(
-            segments,
-            lambda segment: F.struct(F.array_size(F.array_remove(segments, segment)).alias("against"), segment.alias("segment")),
-        )
-        return found.withColumn("winner", F.array_min(dissent)).select(
+
+        def dissent(segment: Column) -> Column:
+            return F.struct(F.array_size(F.array_remove(segments, segment)).alias("against"), segment.alias("segment"))
+
+        return found.withColumn("winner", F.array_min(F.transform(segments, dissent))).select(
             *columns,
             F.col("winner.segment").alias("predicted"),
             or_zero(F.array_size(segments) - F.col("winner.against")).alias("votes"),
@@ -88,10 +91,12 @@ class Confusion:
 
     @property
     def accuracy(self) -> float | None:
+        """The share of the test rows that were predicted right; None without any."""
         right = sum(row[index] for index, row in enumerate(self.matrix))
         return right / sum(self.totals) if any(self.totals) else None
 
     def save(self, workspace: Workspace) -> None:
+        """Report the accuracy and the matrix as JSON."""
         figures = {"accuracy": self.accuracy, "labels": self.labels, "confusion_matrix": self.matrix}
         workspace.report("classifier_metrics", figures)
 

@@ -53,7 +53,9 @@ class KdTree:
             size = np.column_stack([n_left, size - n_left])[is_cut].ravel()
         return cls(*map(np.concatenate, zip(*levels)), order)
 
-    def as_cells(self, points: np.ndarray, low: np.ndarray, high: np.ndarray, overlap: Callable[[int], int]) -> "KdTree":
+    def as_cells(
+        self, points: np.ndarray, low: np.ndarray, high: np.ndarray, overlap: Callable[[int], int]
+    ) -> "KdTree":
         """The tree of a sample, its boxes widened to fill all space from ``low`` to ``high``.
 
         Each half of a node of ``size`` sample points also covers ``overlap(size)`` of the other's.

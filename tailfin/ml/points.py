@@ -1,7 +1,8 @@
 """Airlines as points: four features, standardised to mean 0 and population deviation 1."""
 
 from dataclasses import asdict, dataclass
-from itertools import combinations
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ POINT = "point"
 WEIGHT = "weight"
 
 _SCALER_FILE = "models/scaler"
+# Sums of squares stay within the range of doubles for features up to this size, and down to its inverse.
+_SAFE_MAGNITUDE = 1e100
 _NOTHING = np.zeros(0, dtype=np.int64)
 
 
@@ -33,9 +36,9 @@ def with_all_features(airlines: DataFrame) -> DataFrame:
 def feature_values(airlines: DataFrame) -> list[Column]:
     """The :data:`FEATURES` as finite doubles: the index is limited to 0..1 and missing values are 0."""
     require_columns(airlines, FEATURES[:3], "The airline table")
-    values = {name: lenient_cast(airlines, name, DoubleType()) for name in FEATURES if name in airlines.columns}
-    index = clamp_to_unit(values.pop("modernity_index"))
-    return [or_zero(finite(values[name])) if name in values else index for name in FEATURES]
+    numbers = {name: lenient_cast(airlines, name, DoubleType()) for name in FEATURES if name in airlines.columns}
+    index = clamp_to_unit(numbers.pop("modernity_index"))
+    return [(or_zero(finite(numbers[name])) if name in numbers else index).alias(name) for name in FEATURES]
 
 
 def coordinates() -> list[Column]:
@@ -73,10 +76,12 @@ class Scaler:
         return airlines.withColumn(POINT, F.array(*[(value - mean) / deviation for value, mean, deviation in scaled]))
 
     def save(self, workspace: Workspace) -> None:
+        """Keep the scaler as JSON among the workspace's models."""
         workspace.write_json(_SCALER_FILE, {"features": FEATURES, **asdict(self)})
 
     @classmethod
     def load(cls, workspace: Workspace) -> "Scaler":
+        """The saved scaler. Stops if there is none."""
         saved = workspace.read_json(_SCALER_FILE)
         return cls(saved["means"], saved["deviations"])
 
@@ -90,19 +95,40 @@ class Moments:
 
 
 def fit_moments(airlines: DataFrame) -> Moments:
-    """Measure means and covariances in one aggregation."""
-    pairs = list(combinations(range(len(FEATURES)), 2))
-    values = airlines.select(*[value.alias(name) for name, value in zip(FEATURES, feature_values(airlines))])
-    measured = values.agg(
-        *[F.array(*map(aggregate, FEATURES)) for aggregate in (F.min, F.max, F.avg, F.var_pop)],
-        F.array(*[F.covar_pop(FEATURES[row], FEATURES[column]) for row, column in pairs]),
-    ).first()
-    least, greatest, means, variances, covariances = (np.array([x or 0.0 for x in part]) for part in measured)
+    """Measure means and covariances in one aggregation; features of extreme size take a second, in other units."""
+    values = airlines.select(*feature_values(airlines))
+    measured = _measure(values)
+    magnitudes = np.maximum(-measured.least, measured.greatest)
+    is_extreme = (magnitudes > _SAFE_MAGNITUDE) | ((0 < magnitudes) & (magnitudes < 1 / _SAFE_MAGNITUDE))
+    units = np.where(is_extreme, magnitudes, 1.0)
+    if is_extreme.any():
+        measured = _measure(values.withColumns({name: F.col(name) / unit for name, unit in zip(FEATURES, units)}))
+
     # Sums of equal doubles are inexact, so a constant feature is recognised by its range.
-    varies = (least < greatest) & (variances > 0)
+    variances = measured.covariance.diagonal()
+    varies = (measured.least < measured.greatest) & (variances > 0)
     deviations = np.sqrt(np.where(varies, variances, 1.0))
-    covariance = np.diag(variances)
-    for (row, column), value in zip(pairs, covariances):
-        covariance[row, column] = covariance[column, row] = value
-    scaler = Scaler(np.where(varies, means, least).tolist(), deviations.tolist())
-    return Moments(scaler, covariance * np.outer(varies / deviations, varies / deviations))
+    scaler = Scaler(
+        means=(np.where(varies, measured.means, measured.least) * units).tolist(),
+        deviations=np.where(varies, deviations * units, 1.0).tolist(),
+    )
+    return Moments(scaler, measured.covariance * np.outer(varies / deviations, varies / deviations))
+
+
+class _Measured(NamedTuple):
+    least: np.ndarray
+    greatest: np.ndarray
+    means: np.ndarray
+    covariance: np.ndarray
+
+
+def _measure(values: DataFrame) -> _Measured:
+    """The statistics of the feature columns; all are 0 if there are no rows."""
+    per_feature = [F.array(*map(aggregate, FEATURES)) for aggregate in (F.min, F.max, F.avg)]
+    per_pair = F.array(*[F.covar_pop(*pair) for pair in combinations_with_replacement(FEATURES, 2)])
+    row = values.agg(*per_feature, per_pair).first()
+    least, greatest, means, upper_triangle = (np.array([value or 0.0 for value in part]) for part in row)
+    covariance = np.zeros((len(FEATURES), len(FEATURES)))
+    rows, columns = np.triu_indices(len(FEATURES))
+    covariance[rows, columns] = covariance[columns, rows] = upper_triangle
+    return _Measured(least, greatest, means, covariance)

@@ -24,17 +24,17 @@ def labelled(scored: DataFrame) -> DataFrame:
     return scored.filter(F.col("cluster_label") >= 0)
 
 
+def unassigned(profiles: DataFrame) -> DataFrame:
+    """The airlines that have no segment yet, whatever their size."""
+    return profiles.filter(F.col("cluster_label").isNull())
+
+
 def train_classifier(profiles: DataFrame, workspace: Workspace) -> None:
     """Fit a scaler and a classifier on all scored, labelled profiles and save them."""
     examples = labelled(score_airlines(profiles))
     SegmentClassifier.fit(examples, fit_moments(examples).scaler, "profile_id", "cluster_label").save(workspace)
 
 
-def classify_unassigned(profiles: DataFrame, classifier: SegmentClassifier) -> DataFrame:
-    """``predicted`` and ``votes`` for each profile that has no segment yet, whatever its size."""
-    return classifier.predict(profiles.filter(F.col("cluster_label").isNull()), "profile_id")
-
-
 def _read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_airlines(read_table(spark, data_dir, "airline_profiles"))
 
@@ -107,16 +107,19 @@ def knn_confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     return confusion.to_frame(spark)
 
 
-def segment_new_airlines(spark: SparkSession, data_dir: str, out_dir: str | None = None, train: bool = True) -> DataFrame:
+def segment_new_airlines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, train: bool = True
+) -> DataFrame:
     """Assign a segment to every airline that has none, with the saved scaler and classifier.
 
     With ``train`` they are first fitted on the labelled airlines and saved; without, they must
     already be in ``out_dir``.
     """
-    profiles, workspace = read_table(spark, data_dir, "airline_profiles"), Workspace(spark, out_dir)
+    profiles = read_table(spark, data_dir, "airline_profiles")
+    workspace = Workspace(spark, out_dir)
     if train:
         train_classifier(profiles, workspace)
-    return classify_unassigned(profiles, SegmentClassifier.load(workspace))
+    return SegmentClassifier.load(workspace).predict(unassigned(profiles), "profile_id")
 
 
 def predict_segment(

@@ -54,6 +54,11 @@ def evaluate_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(costly)))
 
 
+def as_number(frame: DataFrame, name: str) -> Column:
+    """A column of text read leniently as numbers; any other column as it is, so that filters reach the scan."""
+    return lenient_number(name) if isinstance(frame.schema[name].dataType, StringType) else F.col(name)
+
+
 def lenient_cast(frame: DataFrame, name: str, wanted: DataType) -> Column:
     """The column as the wanted type; values that cannot be read become null."""
     column, actual = F.col(name), frame.schema[name].dataType

@@ -17,6 +17,8 @@ SALT = "_salt"
 _PROFILED_SHARE = 0.02
 _MAX_HOT_KEYS = 2_000
 _SKETCH_SIZE = 16_384
+# Spark holds its broadcast limit against compressed file sizes; measured rows take about this many times more.
+_COMPRESSION = 8
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataFrame | None = None) -> DataFrame:
@@ -32,9 +34,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataF
     limit = broadcast_limit(rows.sparkSession)
     if estimated_bytes(lookup) <= limit or estimated_bytes(rows) <= limit:
         return rows.join(lookup, key, "left")
-    lookup, size = measure(lookup)
-    if size <= limit:
-        return rows.join(F.broadcast(lookup), key, "left")
+    if limit > 0:
+        lookup, size = measure(lookup)
+        if size <= _COMPRESSION * limit:
+            return rows.join(F.broadcast(lookup), key, "left")
     if key_profile is None:
         rows = key_profile = checkpoint(rows)
     key_hash = F.xxhash64(key)

@@ -34,6 +34,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
 
     The rows are sorted into ranges and numbered within each. One count per range then gives the
     offsets. The checkpoint pins the ranges, so that counts and rows agree even if tasks are rerun.
+    The result stays in that order and can be exported without sorting it again.
     """
     ranked = checkpoint(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _INDEX_BITS).cast("int")

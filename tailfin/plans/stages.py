@@ -35,18 +35,22 @@ class Stages:
     fetch: Fetch | None = None
 
     def clean(self) -> None:
+        """The scraped list with tidy values and one row per aircraft."""
         listing = standard_columns(self._input("fleet_raw"))
         clean_and_report(listing, self.workspace, store=self.workspace.table(CLEAN_FLEET).replace)
 
     def inventory(self) -> None:
+        """The clean fleet's types with their numbers of aircraft."""
         self.workspace.table(TYPE_INVENTORY).replace(count_types(self.stored(CLEAN_FLEET)))
 
     def resolve(self) -> None:
+        """A model name and an entry year for each type; also brings the year cache up to date."""
         inputs = ResolutionInputs.read(self.workspace.spark, self.data_dir, self.fetch)
         resolution = resolve_and_save(self.stored(TYPE_INVENTORY), inputs, self.workspace)
         self.workspace.table(MODELS).replace(resolution.models())
 
     def enrich(self) -> None:
+        """The clean fleet with models and regions, and the countries that got no region."""
         enriched = enrich_fleet(self.stored(CLEAN_FLEET), self.stored(MODELS), self._input("country_regions"))
         enriched = self.workspace.table(ENRICHED_FLEET).replace(enriched)
         self.workspace.table(UNMAPPED_COUNTRIES).replace(countries_without_region(enriched))
@@ -60,12 +64,15 @@ class Stages:
         self._features(self.stored(ENRICHED_FLEET), ["row_id", "region"])
 
     def scores(self) -> None:
+        """The features of the airlines that are large enough to be scored."""
         build_scores(self.stored(FEATURES), self.workspace, store=self.workspace.table(SCORES).replace)
 
     def segments(self) -> None:
+        """The scored airlines with segments and map coordinates; also saves the models and their metrics."""
         segment_airlines(self.stored(SCORES), "airline_name", self.workspace, seed=self.seed)
 
     def stored(self, table: str) -> DataFrame:
+        """What an earlier stage has stored. Stops if that stage has never finished."""
         return self.workspace.table(table).read()
 
     def _input(self, table: str) -> DataFrame:

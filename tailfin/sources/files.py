@@ -17,18 +17,15 @@ class SharedPath:
         return self.location
 
     def exists(self) -> bool:
+        """True if a file or a folder is there."""
         system, path = self._resolve()
         return system.exists(path)
 
     def is_file(self) -> bool:
+        """True if a file is there."""
         system, path = self._resolve()
         return system.isFile(path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        system, path = self._resolve()
-        return system.getFileStatus(path).getLen()
-
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self._resolve()
@@ -37,6 +34,7 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def read_text(self) -> str:
+        """The whole file as UTF-8 text."""
         system, path = self._resolve()
         stream = system.open(path)
         try:
@@ -45,6 +43,7 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or replace the file, and any folders above it."""
         system, path = self._resolve()
         stream = system.create(path, True)
         try:

@@ -36,6 +36,7 @@ class StoredTable:
         self.compact_after = compact_after
 
     def exists(self) -> bool:
+        """True once anything complete has been stored."""
         return bool(self.current_folders())
 
     def read(self) -> DataFrame:

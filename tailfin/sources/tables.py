@@ -58,6 +58,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(frame, SCHEMAS[name])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, their files listed at the same time."""
+    return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
+
+
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but an absent table reads as an empty one."""
     try:

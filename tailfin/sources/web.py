@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailfin.operators.dedupe import keep_last
 
@@ -62,7 +61,8 @@ class HttpFetcher:
     get: Callable[[str, str, float], tuple[int | None, str | None]] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return requests.select(REQUEST).repartition(self.connections, *REQUEST).mapInPandas(self._fetch_all, _RESPONSE_SCHEMA)
+        per_connection = requests.select(REQUEST).repartition(self.connections, *REQUEST)
+        return per_connection.mapInPandas(self._fetch_all, _RESPONSE_SCHEMA)
 
     def _fetch_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

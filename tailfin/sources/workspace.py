@@ -51,11 +51,12 @@ class Workspace:
         rows = rows.orderBy(*order) if order else rows
         rows.write.csv(self.export_path(f"{name}.csv"), mode="overwrite", **_CSV_OPTIONS)
 
-    def export_lines(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the text export ``name``: the column's values in ascending order, one per line."""
-        rows.select(column).orderBy(column).write.mode("overwrite").text(self.export_path(f"{name}.txt"))
+    def export_lines(self, name: str, values: DataFrame) -> None:
+        """Replace the text export ``name``: the values of a single column in their order, one per line."""
+        values.write.mode("overwrite").text(self.export_path(f"{name}.txt"))
 
     def export_path(self, file_name: str) -> str:
+        """The folder that holds the part files of an export."""
         return str(self.root / "exports" / file_name)
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
@@ -64,9 +65,11 @@ class Workspace:
         self.write_json(f"reports/{name}", figures)
 
     def write_json(self, name: str, document: Mapping[str, Any]) -> None:
+        """Replace the small document ``<name>.json``."""
         (self.root / f"{name}.json").write_text(json.dumps(document, ensure_ascii=False, indent=2) + "\n")
 
     def read_json(self, name: str) -> dict[str, Any]:
+        """The document ``<name>.json``. Stops if it has not been saved."""
         path = self.root / f"{name}.json"
         if not path.exists():
             raise MissingInputError(f"{path} has not been saved")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailfin.catalogue.responses import LOG_ORDER, parse_entities
 from tailfin.operators.dedupe import keep_last
 from tailfin.sources.workspace import Workspace
-from tailfin.streaming.feeds import arrivals, feed_table
+from tailfin.streaming.feeds import Feed
 
 
 def _latest(entities: DataFrame) -> DataFrame:
@@ -14,6 +14,6 @@ def _latest(entities: DataFrame) -> DataFrame:
 
 def stream_entity_years(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save entry years as entity documents come in; the latest fetch counts, whenever it arrives."""
-    workspace = Workspace(spark, out_dir)
-    entities = parse_entities(arrivals(workspace, data_dir, "lookup_responses"))
-    return feed_table(entities, workspace, "live_entity_years", per_batch=_latest, merge=_latest).drop("fetched_at")
+    feed = Feed(Workspace(spark, out_dir), "live_entity_years")
+    entities = parse_entities(feed.arrivals(data_dir, "lookup_responses"))
+    return feed.store_changes(entities, per_batch=_latest, merge=_latest).drop("fetched_at")

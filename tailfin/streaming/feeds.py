@@ -1,10 +1,13 @@
 """Reading a table's files as a stream, and writing each batch exactly once to a stored table."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from tailfin.operators.columns import with_nulls
 from tailfin.schemas import SCHEMAS
 from tailfin.session import session_conf
 from tailfin.sources.stored import Merge
@@ -22,6 +25,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Every state partition is committed in every batch, and totals per day or region need only a few.
 _FEW_KEYS = {"spark.sql.shuffle.partitions": "4"}
@@ -31,71 +35,69 @@ _SMALLEST_SLICE = 20_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def arrivals(workspace: Workspace, data_dir: str, table: str) -> DataFrame:
-    """The rows of an input table as a stream with the declared schema.
-
-    A folder of Parquet files is watched in place. A table in any other form, such as one single
-    file, is first cut into several files in the workspace, once.
-    """
-    spark, schema = workspace.spark, SCHEMAS[table]
-    path = require_table(spark, data_dir, table)
-    folder = str(path)
-    if path.is_file() or not folder.endswith(".parquet"):
-        inbox = workspace.table(f"inbox_{table}")
+@dataclass(frozen=True)
+class Feed:
+    """One stream from arriving files to the workspace's table ``name``, with a checkpoint of the same name."""
+
+    workspace: Workspace
+    name: str
+
+    def arrivals(self, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows of an input table as a stream with the declared schema, or with some ``columns`` of it.
+
+        A folder of Parquet files is watched in place. A table in any other form, such as one single
+        file, is first cut into several files in the workspace, once.
+        """
+        spark = self.workspace.spark
+        schema = StructType([field for field in SCHEMAS[table] if columns is None or field.name in columns])
+        path = require_table(spark, data_dir, table)
+        is_watchable = str(path).endswith(".parquet") and not path.is_file()
+        folder = str(path) if is_watchable else self._sliced(data_dir, table, schema)
+        n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        files_per_batch = min(max(1, math.ceil(n_files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+    def store_changes(
+        self,
+        stream: DataFrame,
+        per_batch: Transform,
+        merge: Merge | None = None,
+        conf: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Store ``per_batch`` of every waiting batch, and return the table.
+
+        Batches are merged into the table by ``merge``, or else appended. Each is stored under its
+        number, so one that is replayed after a stop replaces itself. ``conf`` applies to this stream.
+        """
+        table = self.workspace.table(self.name, merge)
+        self._work_off(stream, "update", lambda batch, number: table.add(per_batch(batch), number), conf or {})
+        return table.read() if table.exists() else per_batch(empty_table(self.workspace.spark, stream.schema))
+
+    def store_totals(self, totals: DataFrame, finish: Transform = lambda totals: totals) -> DataFrame:
+        """After every waiting batch, replace the table by ``finish`` of an aggregation with few keys; return it."""
+        table = self.workspace.table(self.name)
+        self._work_off(totals, "complete", lambda batch, _: table.replace(finish(batch)), _FEW_KEYS)
+        return table.read() if table.exists() else finish(empty_table(self.workspace.spark, totals.schema))
+
+    def _sliced(self, data_dir: str, table: str, schema: StructType) -> str:
+        """A folder with the table in enough files for every batch to keep the cores busy, but no tiny ones."""
+        spark = self.workspace.spark
+        inbox = self.workspace.table(f"{self.name}_inbox")
         if not inbox.exists():
-            rows = read_table(spark, data_dir, table)
-            inbox.replace(rows, maxRecordsPerFile=_rows_per_slice(rows.count(), spark.sparkContext.defaultParallelism))
+            rows = with_nulls(read_table(spark, data_dir, table), schema).select(schema.names)
+            rows_per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)
+            files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // _SMALLEST_SLICE)
+            inbox.replace(rows, maxRecordsPerFile=math.ceil(rows_per_batch / files_per_batch))
         [folder] = inbox.current_folders()
-    n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    files_per_batch = min(max(1, math.ceil(n_files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def feed_table(
-    stream: DataFrame,
-    workspace: Workspace,
-    name: str,
-    per_batch: Transform = lambda batch: batch,
-    merge: Merge | None = None,
-    conf: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Store ``per_batch`` of every waiting batch in the table ``name``, and return the table.
-
-    Batches are merged into the table by ``merge``, or else appended. Each is stored under its
-    number, so one that is replayed after a stop replaces itself. ``conf`` applies to this stream.
-    """
-    table = workspace.table(name, merge)
-    _work_off(stream, "update", lambda batch, number: table.add(per_batch(batch), number), workspace, name, conf)
-    return table.read() if table.exists() else per_batch(empty_table(workspace.spark, stream.schema))
-
-
-def refresh_table(
-    totals: DataFrame, workspace: Workspace, name: str, finish: Transform = lambda totals: totals
-) -> DataFrame:
-    """After every waiting batch, replace the table ``name`` by ``finish`` of an aggregation with few keys."""
-    table = workspace.table(name)
-    _work_off(totals, "complete", lambda batch, _: table.replace(finish(batch)), workspace, name, _FEW_KEYS)
-    return table.read() if table.exists() else finish(empty_table(workspace.spark, totals.schema))
-
-
-def _rows_per_slice(n_rows: int, cores: int) -> int:
-    """Enough slices for every batch to keep the cores busy, but no tiny ones."""
-    per_batch = min(cores, 1 + n_rows // (BACKLOG_BATCHES * _SMALLEST_SLICE))
-    return math.ceil(n_rows / (BACKLOG_BATCHES * per_batch))
-
-
-def _work_off(
-    stream: DataFrame,
-    mode: str,
-    store: Callable[[DataFrame, int], object],
-    workspace: Workspace,
-    name: str,
-    conf: Mapping[str, str] | None,
-) -> None:
-    writer = stream.writeStream.outputMode(mode).trigger(availableNow=True).foreachBatch(store)
-    with session_conf(workspace.spark, conf or {}):
-        query = writer.start(checkpointLocation=str(workspace.root / "streams" / name))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        return folder
+
+    def _work_off(
+        self, stream: DataFrame, mode: str, store: Callable[[DataFrame, int], object], conf: Mapping[str, str]
+    ) -> None:
+        writer = stream.writeStream.outputMode(mode).trigger(availableNow=True).foreachBatch(store)
+        with session_conf(self.workspace.spark, conf):
+            query = writer.start(checkpointLocation=str(self.workspace.root / "streams" / self.name))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

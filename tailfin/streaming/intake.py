@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from tailfin.fleet.cleaning import drop_repeats, usable_rows
 from tailfin.fleet.enrichment import enrich_fleet
 from tailfin.functions.text import has_value
-from tailfin.sources.tables import read_table
+from tailfin.sources.tables import read_tables
 from tailfin.sources.workspace import Workspace
-from tailfin.streaming.feeds import arrivals, feed_table, refresh_table
+from tailfin.streaming.feeds import Feed
+
+# The columns of the scraped list that cleaning reads, and those that the daily monitor reads.
+_CLEANED = ("row_id", "carrier", "country_name", "aircraft_model", "tail_number", "serial_number", "nb_aircraft")
+_MONITORED = ("carrier", "country_name", "aircraft_model", "tail_number", "scraped_at")
 
 
 def count_intake(listing: DataFrame) -> DataFrame:
@@ -27,21 +31,20 @@ def count_intake(listing: DataFrame) -> DataFrame:
 
 def stream_fleet_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the clean fleet up to date; a row that arrives late replaces its repeat with a greater ``row_id``."""
-    workspace = Workspace(spark, out_dir)
-    usable = usable_rows(arrivals(workspace, data_dir, "fleet_raw"))
-    return feed_table(usable, workspace, "live_fleet_clean", per_batch=drop_repeats, merge=drop_repeats)
+    feed = Feed(Workspace(spark, out_dir), "live_fleet_clean")
+    usable = usable_rows(feed.arrivals(data_dir, "fleet_raw", _CLEANED))
+    return feed.store_changes(usable, per_batch=drop_repeats, merge=drop_repeats)
 
 
 def stream_fleet_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append every usable arriving row, cleaned and with its model and region, to the enriched feed."""
-    workspace = Workspace(spark, out_dir)
-    models, regions = read_table(spark, data_dir, "aircraft_models"), read_table(spark, data_dir, "country_regions")
-    usable = usable_rows(arrivals(workspace, data_dir, "fleet_raw"))
-    return feed_table(usable, workspace, "live_fleet_enriched", lambda batch: enrich_fleet(batch, models, regions))
+    feed = Feed(Workspace(spark, out_dir), "live_fleet_enriched")
+    models, regions = read_tables(spark, data_dir, "aircraft_models", "country_regions")
+    usable = usable_rows(feed.arrivals(data_dir, "fleet_raw", _CLEANED))
+    return feed.store_changes(usable, per_batch=lambda batch: enrich_fleet(batch, models, regions))
 
 
 def stream_intake_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor how many rows each scrape day brought, and how many are unusable or incomplete."""
-    workspace = Workspace(spark, out_dir)
-    counts = count_intake(arrivals(workspace, data_dir, "fleet_raw"))
-    return refresh_table(counts, workspace, "live_intake_by_day")
+    feed = Feed(Workspace(spark, out_dir), "live_intake_by_day")
+    return feed.store_totals(count_intake(feed.arrivals(data_dir, "fleet_raw", _MONITORED)))

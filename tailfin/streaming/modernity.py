@@ -11,7 +11,7 @@ from tailfin.analytics.view_definitions import Year, region_figures, select_from
 from tailfin.settings import REPORTING_YEAR
 from tailfin.sources.stored import newest_wins
 from tailfin.sources.workspace import Workspace
-from tailfin.streaming.feeds import LARGE_STATE, arrivals, feed_table, refresh_table
+from tailfin.streaming.feeds import LARGE_STATE, Feed
 
 
 def running_airline_tallies(fleet: DataFrame) -> DataFrame:
@@ -41,21 +41,18 @@ def stream_modernity_by_region(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, current_year: Year = REPORTING_YEAR
 ) -> DataFrame:
     """Keep the regional modernity figures current as fleet rows are loaded."""
-    workspace = Workspace(spark, out_dir)
-    fleet = arrivals(workspace, data_dir, "fleet_records")
+    feed = Feed(Workspace(spark, out_dir), "live_modernity_by_region")
+    fleet = feed.arrivals(data_dir, "fleet_records", ["id", "region", "entry_year"])
     tallies = select_from(fleet, lambda table: tallies_by_spelling(table, ["region"], current_year))
-    return refresh_table(
-        tallies, workspace, "live_modernity_by_region", lambda totals: select_from(totals, region_figures)
-    )
+    return feed.store_totals(tallies, finish=lambda totals: select_from(totals, region_figures))
 
 
 def stream_airline_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the airline score table current, rewriting only the airlines that a batch changes."""
-    workspace = Workspace(spark, out_dir)
-    return feed_table(
-        running_airline_tallies(arrivals(workspace, data_dir, "fleet_records")),
-        workspace,
-        "live_airline_scores",
+    feed = Feed(Workspace(spark, out_dir), "live_airline_scores")
+    columns = ["id", "airline_name", "country", "region", "aircraft_type", "entry_year"]
+    return feed.store_changes(
+        running_airline_tallies(feed.arrivals(data_dir, "fleet_records", columns)),
         per_batch=lambda changed: score_airlines(features_from_tallies(changed)),
         merge=newest_wins(["airline_name"]),
         conf=LARGE_STATE,

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailfin.errors import MissingInputError
 from tailfin.ml.classifier import SegmentClassifier
-from tailfin.ml.profiles import classify_unassigned, train_classifier
+from tailfin.ml.points import FEATURES
+from tailfin.ml.profiles import train_classifier, unassigned
 from tailfin.sources.tables import read_table
 from tailfin.sources.workspace import Workspace
-from tailfin.streaming.feeds import arrivals, feed_table
+from tailfin.streaming.feeds import Feed
 
 
 def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,5 +23,6 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     except MissingInputError:
         train_classifier(read_table(spark, data_dir, "airline_profiles"), workspace)
         classifier = SegmentClassifier.load(workspace)
-    profiles = arrivals(workspace, data_dir, "airline_profiles")
-    return feed_table(profiles, workspace, "live_segments", lambda batch: classify_unassigned(batch, classifier))
+    feed = Feed(workspace, "live_segments")
+    profiles = feed.arrivals(data_dir, "airline_profiles", ["profile_id", *FEATURES, "cluster_label"])
+    return feed.store_changes(unassigned(profiles), per_batch=lambda batch: classifier.predict(batch, "profile_id"))

@@ -24,19 +24,22 @@ AIRLINES += ['Sky, "Q"', "航空 🛫", "航空 ｚ", "L" * 256, "🛫" * 255, *
 COUNTRIES = ["Élan", f"E{ACUTE}lan", "Elan", "élan", "Nord-Sud", "Nord–Sud", " Nord—Sud", "Ｏst", "Ost", "Twice"]
 COUNTRIES += ["Both", "Regionless", "Unlisted", "C" * 121]
 REGIONS = ["Zéphyr", "Zéphyr", "ZEPHYR", "zéphyr ", "North", "North", "Unknown", "", " ", None]
-TYPES = ["B738"] * 6 + ["b738", " B738\t", "A320", "C130", "P28A", "pa31", "BE36", "UH1", "MA60", "MA600", "C421", "R44"]
-TYPES += ["E190", "F16", "B738-X", "ZZZZ", "\\N", "T" * 33, *(f"Q{number:02d}" for number in range(40))]
+TYPES = ["B738"] * 6 + ["b738", " B738\t", "A320", "C130", "P28A", "pa31", "BE36", "UH1", "MA60", "MA600"]
+TYPES += ["C421", "R44", "E190", "F16", "B738-X", "ZZZZ", "\\N", "T" * 33, *(f"Q{number:02d}" for number in range(40))]
 SIZES = ["12", " 12.5 ", "-2.5", "+3", ".5", "7.", "1e3", "1e999", "2147483647.5", "1,204", "9d", "0x10", "١٢", "inf"]
-MODEL_KEYS = ["A21N", "a319", "Aïrbus A320", " B738", "B739", "B734", "B748", "crj9", "ATR 72-600", "U2", "U2\n", "HAWKER"]
-MODEL_KEYS += ["EC35", "C172", "C5", "E195", "DH8D", "Learjet 75", "Ｂ738", "", None]
+MODEL_KEYS = ["A21N", "a319", "Aïrbus A320", " B738", "B739", "B734", "B748", "crj9", "ATR 72-600"]
+MODEL_KEYS += ["U2", "U2\n", "HAWKER", "EC35", "C172", "C5", "E195", "DH8D", "Learjet 75", "Ｂ738", "", None]
 MAKERS = ["Airbus", "AÍRBUS Hélicopters", " Airbus", "boeing co", "Atrium", "Embraer", "Bombardier", "Other", "", None]
 YEARS = [None, None, -1, 0, 1899, 1900, 1949, 1950, 2009, 2010, 2014, 2015, 2015, 2026, 2027, 9999]
-NAMES = ["Boeing 737-800", "Boeing 737-800 (winglets)", f" Boeing 737-800{NBSP}(a)(b) ", "Boeing 7 - - 7", "(remark only)"]
-NAMES += ["Airbus A330-900", "Open (bracket", "Bell ", "Bell 206", "Navy Cessna", "Lockheed X"]
+NAMES = ["Boeing 737-800", "Boeing 737-800 (winglets)", f" Boeing 737-800{NBSP}(a)(b) ", "Boeing 7 - - 7"]
+NAMES += ["(remark only)", "Airbus A330-900", "Open (bracket", "Bell ", "Bell 206", "Navy Cessna", "Lockheed X"]
 NAMES += [f"Model {number}{remark}" for number in range(12) for remark in ("", " (early)", " (late)")]
-TIMES = ["+1994-05-00T00:00:00Z", "+2016-01-01T00:00:00Z", "+1850-00-00T00:00:00Z", "+12001-00-00", "é1999 _1998 2003", 1994]
-LEADS = ["Built 1950; FIRST FLEW IN 19876, reintroduced in 1990.", "Its maiden flight was in 2001. First flight in 2002."]
-LEADS += ["It entered service in 1899 and entered service in  2004.", "K1894, é1999 and 2002s; then 2011.", "", "None.", 2020]
+TIMES = ["+1994-05-00T00:00:00Z", "+2016-01-01T00:00:00Z", "+1850-00-00T00:00:00Z"]
+TIMES += ["+12001-00-00", "é1999 _1998 2003", 1994]
+LEADS = ["Built 1950; FIRST FLEW IN 19876, reintroduced in 1990."]
+LEADS += ["Its maiden flight was in 2001. First flight in 2002."]
+LEADS += ["It entered service in 1899 and entered service in  2004."]
+LEADS += ["K1894, é1999 and 2002s; then 2011.", "", "None.", 2020]
 ENTITY_IDS = [f"E{number}" for number in range(30)] + ["a.b", "x'\"[0]", "7"]
 TITLES = [f"Article {number}" for number in range(12)]
 
@@ -120,7 +123,8 @@ class _Maker(random.Random):
         return [{"aircraft_type": code, "entry_year": next(years), **row} for code, row in zip(types, details)]
 
     def type_patches(self) -> list[dict]:
-        return self.rows(45, "line_no", aircraft_type=[*TYPES, "NOBODY", *BLANKS[:4]], model_name_manual=NAMES + BLANKS[:4])
+        codes = [*TYPES, "NOBODY", *BLANKS[:4]]
+        return self.rows(45, "line_no", aircraft_type=codes, model_name_manual=NAMES + BLANKS[:4])
 
     def type_exclusions(self) -> list[dict]:
         return [{"aircraft_type": code} for code in ["zzzz ", "ZZZZ", "PA31", None, ""]]
@@ -139,7 +143,8 @@ class _Maker(random.Random):
             ["who", "what"],
             ["airline"],
         ]
-        values = [*AIRLINES[7:18], "B738", "12.0", "NA", "null", " NA", "nan", "", "two\r\nlines", '"', 'say ""hi""', "a\\"]
+        values = [*AIRLINES[7:18], "B738", "12.0", "NA", "null", " NA", "nan", ""]
+        values += ["two\r\nlines", '"', 'say ""hi""', "a\\"]
         texts = [None, "", BOM, "\n\r\n", '""', "airline,type", 'airline,type\n6" Air,B738\n \n""\nLast,"A320"']
         for _ in range(40):
             stream = io.StringIO()
@@ -155,17 +160,20 @@ class _Maker(random.Random):
             elements = self.rows(5, icaoCode=[*TYPES, " q07 ", "AB", 737, None], description=[*NAMES, *BLANKS[:4], 5])
             files.append(("json", self.damaged([*elements, "text", None, [elements[0]], {}])))
         for _ in range(8):
-            shapes = ['"{}","S","{}"', "{} , S,{},more", '"{}, mark ""2""",S,"{}', '"{}","{}"', '{},"S,{}', '"",,{1}', ""]
+            shapes = ['"{}","S","{}"', "{} , S,{},more", '"{}, mark ""2""",S,"{}']
+            shapes += ['"{}","{}"', '{},"S,{}', '"",,{1}', ""]
             lines = [self.choice(shapes).format(self.choice(NAMES), self.choice([*TYPES, ""])) for _ in range(6)]
             files.append(("lines", self.choice(["\n", "\r\n", "\r"]).join(lines)))
         ids = self.rows(len(files), "file_id")
         return [{**row, "file_kind": kind, "file_text": text} for row, (kind, text) in zip(ids, files)]
 
     def type_web_tables(self) -> list[dict]:
-        headings = [["ICAO type", "Model"], ["Type Designator", "Name", "ICAO"], [None, "icao", "aircraft"], ["ICAO", "Seats"]]
-        tables = self.rows(40, "table_id", page_id=[*range(12), 2**40], headings=[*headings, ["Code", "Name"], [], None])
+        headings = [["ICAO type", "Model"], ["Type Designator", "Name", "ICAO"], [None, "icao", "aircraft"]]
+        headings += [["ICAO", "Seats"], ["Code", "Name"], [], None]
+        tables = self.rows(40, "table_id", page_id=[*range(12), 2**40], headings=headings)
+        names = [*NAMES, *TYPES[-9:], *BLANKS[:4]]
         for table in tables:
-            rows = [[self.choice([*TYPES, None]), self.choice([*NAMES, *TYPES[-9:], *BLANKS[:4]]), "Third"] for _ in range(5)]
+            rows = [[self.choice([*TYPES, None]), self.choice(names), "Third"] for _ in range(5)]
             table["cells"] = self.choice([None, [], *[[None, *(row[: self.randint(1, 4)] for row in rows)]] * 8])
         return tables
 
@@ -180,7 +188,8 @@ class _Maker(random.Random):
 
         def entity(key: str) -> dict:
             title = self.choice([*TITLES, f" {TITLES[0]}{NBSP}", "", 5, None])
-            body = {"claims": {name: claim() for name in ("P571", "P729", "P606")}, "sitelinks": {"enwiki": {"title": title}}}
+            claims = {name: claim() for name in ("P571", "P729", "P606")}
+            body = {"claims": claims, "sitelinks": {"enwiki": {"title": title}}}
             return {"entities": self.choice([*[{key: body}] * 16, {"other": body}, {key: None}, [], "{}"])}
 
         def summary(_: str) -> dict:

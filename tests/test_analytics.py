@@ -50,7 +50,12 @@ def test_published_views_follow_the_table(spark, tiny_dir, odd_dir, out_dir, tem
 
 def test_each_report_view_is_exported_with_its_own_columns(spark, odd_dir, out_dir):
     sizes = dict(reports.report_extracts(spark, odd_dir, out_dir).groupBy("report").count().collect())
-    exported = {"region": reports.REGIONS, "category": reports.CATEGORIES, "oem": reports.OEMS, "airline": reports.AIRLINES}
+    exported = {
+        "region": reports.REGIONS,
+        "category": reports.CATEGORIES,
+        "oem": reports.OEMS,
+        "airline": reports.AIRLINES,
+    }
     for report, view in exported.items():
         headings, rows = read_export(out_dir, view)
         assert headings == spark.table(view).columns and len(rows) == sizes[report]
@@ -79,8 +84,9 @@ def test_features_report_the_rows_that_do_not_count(spark, data_dir, out_dir):
 
 
 def test_diversity_falls_back_to_the_model_key_and_then_to_zero(spark, out_dir):
-    rows = [(1, "A", "C", "R", "2015.0", "T", "k1"), (2, "A", "C", "R", "1999", "T", "k2"), (3, "A", "C", "R", "?", "U", "k3")]
-    fleet = spark.createDataFrame(rows, ["id", "airline_name", "country", "region", "entry_year", "aircraft_type", "model_key"])
+    rows = [(1, "2015.0", "T", "k1"), (2, "1999", "T", "k2"), (3, "?", "U", "k3")]
+    labels = dict.fromkeys(["airline_name", "country", "region"], F.lit("A"))
+    fleet = spark.createDataFrame(rows, ["id", "entry_year", "aircraft_type", "model_key"]).withColumns(labels)
     workspace = Workspace(spark, out_dir)
     variants = [fleet, fleet.drop("aircraft_type"), fleet.drop("aircraft_type", "model_key")]
     assert [features.build_features(variant, workspace).first().diversity_score for variant in variants] == [1, 2, 0]
@@ -101,7 +107,12 @@ def test_scores_read_text_leniently_and_are_stable(spark, out_dir):
 
 def test_quality_report_exports_its_details(spark, odd_dir, out_dir):
     quality.quality_report(spark, odd_dir, out_dir)
-    details = [quality.top_airlines_by_volume, quality.region_row_counts, quality.year_coverage_by_type, quality.year_coverage_by_airline]
+    details = [
+        quality.top_airlines_by_volume,
+        quality.region_row_counts,
+        quality.year_coverage_by_type,
+        quality.year_coverage_by_airline,
+    ]
     for job in details:
         expected = [list(map(str, row)) for row in job(spark, odd_dir).collect()]
         assert sorted(read_export(out_dir, job.__name__)[1]) == sorted(expected)

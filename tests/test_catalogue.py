@@ -145,7 +145,11 @@ def test_applying_takes_the_first_line_and_merging_the_last(spark):
     filled = patches.fill_names(fleet, patches.first_names(patch))
     assert tuples(filled) == [("H25B", "First", True), ("UH1", None, False), ("be36", None, False)]
     merged = patches.merge_patches(patch, patches.propose_names(fleet))
-    assert tuples(merged) == [("BE36", "Bonanza", "manual"), ("H25B", "Last", "manual"), ("UH1", "Bell helicopter", "autogen")]
+    assert tuples(merged) == [
+        ("BE36", "Bonanza", "manual"),
+        ("H25B", "Last", "manual"),
+        ("UH1", "Bell helicopter", "autogen"),
+    ]
     assert_same_rows(patches.merge_patches(patch, merged), merged)
 
 

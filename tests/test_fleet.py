@@ -87,7 +87,8 @@ def test_loading_twice_leaves_the_rows_that_fit_once(spark, data_dir, out_dir):
     loading.fleet_table_load(spark, data_dir, out_dir)
     loaded = loading.fleet_table_load(spark, data_dir, out_dir)
     assert dict(loaded.dtypes) == loading.COLUMN_TYPES
-    assert_matches_sql(spark.table(loading.FLEET_TABLE).drop("id", "cleaned_at"), check_sql.FLEET_TABLE_VALUES, data_dir)
+    values = spark.table(loading.FLEET_TABLE).drop("id", "cleaned_at")
+    assert_matches_sql(values, check_sql.FLEET_TABLE_VALUES, data_dir)
     rows = tuples(loaded.select("id", "cleaned_at"))
     assert len({key for key, _ in rows if key > 0}) == len(rows)
     assert all(stamp == rows[0][1] and re.fullmatch(STAMP, stamp) for _, stamp in rows)

@@ -89,6 +89,13 @@ def test_few_distinct_points_and_constant_features(spark, tmp_path, out_dir):
     assert {row[2] for row in tuples(profiles.pca_projection(spark, data_dir))} == {0.0}
 
 
+@pytest.mark.parametrize("size", [1e308, -1e200, 1e-200])
+def test_features_of_extreme_size_are_standardised(spark, tmp_path, size):
+    rows = [{"profile_id": key, "fleet_size": 5, "new_gen_share": size * (key % 2)} for key in range(4)]
+    scaled = tuples(profiles.feature_standardise(spark, write_tables(tmp_path, airline_profiles=rows)))
+    assert [row[-1] * np.sign(size) for row in scaled] == pytest.approx([-1, 1, -1, 1])
+
+
 def test_principal_components(spark, data_dir):
     projected = by_id(profiles.pca_projection(spark, data_dir))[["pca_1", "pca_2"]].to_numpy()
     expected = brute_force.principal_coordinates(brute_force.scored_points(data_dir)[1])

@@ -75,10 +75,12 @@ def test_ingest(spark, data_dir, out_dir):
 
 
 def test_forced_headings_claim_their_columns_first(spark, tmp_path):
-    headings, forced = ["Airline", "Type", "Owner", "Model", "Keeper"], {"Keeper": "airline_name", "Owner": "airline_name", "Type": "msn"}
+    headings = ["Airline", "Type", "Owner", "Model", "Keeper"]
+    forced = {"Keeper": "airline_name", "Owner": "airline_name", "Type": "msn"}
     data_dir = write_tables(tmp_path, fleet_sheets=[{"sheet_id": 1, "csv_text": ",".join(headings)}])
     mapped = {row[4]: row[2] for row in tuples(sheets.sheet_column_mapping(spark, data_dir, forced)) if row[4]}
-    assert mapped == find_columns(headings, forced) == {"airline_name": "Owner", "msn": "Type", "aircraft_type": "Model"}
+    assert mapped == find_columns(headings, forced)
+    assert mapped == {"airline_name": "Owner", "msn": "Type", "aircraft_type": "Model"}
     with pytest.raises(ValueError, match="colour"):
         find_columns(headings, {"Owner": "colour"})
 
@@ -119,7 +121,9 @@ def test_workbooks(spark, tmp_path, out_dir):
     folder.mkdir()
     texts = ["<t>Operator</t>", "<t>Model</t>", "<t>Fleet</t>", "<r><t>Aéro_x000D_</t></r><r><t>&amp; Co</t></r>"]
     headings = '<row><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="AB1" t="s"><v>2</v></c></row>'
-    aircraft = '<row><c t="s"><v>3</v></c><c s="1"/><c t="inlineStr"><is><t>{}</t></is></c><c r="AB3"><v>12</v></c></row>'
+    aircraft = (
+        '<row><c t="s"><v>3</v></c><c s="1"/><c t="inlineStr"><is><t>{}</t></is></c><c r="AB3"><v>12</v></c></row>'
+    )
     write_workbook(folder / "a.xlsx", texts, headings + '<row><c r="A2"/></row>' + aircraft.format("B738"))
     write_workbook(folder / "c.xlsx", texts, headings + "".join(map(aircraft.format, ["B738", "#N/A", "A320"])))
     # Made up for the test: a file that is no workbook at all.
