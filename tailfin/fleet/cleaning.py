@@ -14,10 +14,12 @@ from tailfin.operators.columns import named, require_columns
 from tailfin.operators.dedupe import keep_first
 from tailfin.operators.joins import lookup_join
 from tailfin.operators.ranking import number_rows
-from tailfin.session import Store, checkpoint
+from tailfin.session import checkpoint
 from tailfin.sources.tables import read_table
 from tailfin.sources.workspace import Workspace
 
+CLEAN_FLEET = "fleet_clean"
+
 # What makes two tidy rows the same aircraft: the airline with the registration or, for lack of one, the type.
 _SAME_AIRCRAFT = ("airline_name", "registration", "_unregistered_type")
 
@@ -63,10 +65,8 @@ def clean_fleet_countries(listing: DataFrame) -> DataFrame:
     return drop_repeats(usable_rows(listing).drop("total_fleet_size", "msn")).select("country")
 
 
-def clean_and_report(
-    rows: DataFrame, workspace: Workspace, order: Sequence[str] = ("row_id",), store: Store = checkpoint
-) -> DataFrame:
-    """Clean rows that have the standard columns, ``store`` the fleet and report what was dropped.
+def clean_and_store(rows: DataFrame, workspace: Workspace, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Clean rows that have the standard columns, store them as :data:`CLEAN_FLEET` and report what was dropped.
 
     The counts travel with the rows through the one shuffle, so they cost no second scan and stay
     exact when tasks are rerun. The fleet is stamped with ``cleaned_at``.
@@ -82,9 +82,10 @@ def clean_and_report(
         sum_if(is_usable, copies - 1).alias("dropped_repeats"),
         F.count_if(is_usable).alias("rows_kept"),
     )
-    fleet = store(groups.filter(is_usable).select(rows.columns).withColumn("cleaned_at", utc_stamp()))
-    workspace.report("fleet_clean", counts.get)
-    return fleet
+    fleet = groups.filter(is_usable).select(rows.columns).withColumn("cleaned_at", utc_stamp())
+    stored = workspace.table(CLEAN_FLEET).replace(fleet)
+    workspace.report(CLEAN_FLEET, counts.get)
+    return stored
 
 
 def dropped_rows(listing: DataFrame, forced: Forced = None) -> DataFrame:
@@ -127,10 +128,10 @@ def _with_unregistered_type(tidy: DataFrame) -> DataFrame:
 
 
 def fleet_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, forced: Forced = None) -> DataFrame:
-    """Clean the scraped list, export the fleet as CSV and report how many rows were dropped and why."""
+    """Clean the scraped list, store and export the fleet, and report how many rows were dropped and why."""
     workspace = Workspace(spark, out_dir)
-    fleet = clean_and_report(standard_columns(read_table(spark, data_dir, "fleet_raw"), forced), workspace)
-    workspace.export_csv("fleet_clean", fleet)
+    fleet = clean_and_store(standard_columns(read_table(spark, data_dir, "fleet_raw"), forced), workspace)
+    workspace.export_csv(CLEAN_FLEET, fleet)
     return fleet.drop("cleaned_at")
 
 

@@ -10,10 +10,12 @@ from tailfin.operators.columns import first_present, named, require_columns, wit
 from tailfin.operators.joins import lookup_join
 from tailfin.operators.ranking import most_rows_first, value_counts
 from tailfin.schemas import SCHEMAS
-from tailfin.session import checkpoint, concurrently
+from tailfin.session import concurrently
 from tailfin.sources.tables import read_tables
 from tailfin.sources.workspace import Workspace
 
+ENRICHED_FLEET = "fleet_enriched"
+
 # Names under which a fleet may carry its country, in order of preference.
 COUNTRY_HEADINGS = ("country", "pays", "Country", "COUNTRY")
 MODEL_COLUMNS = ("model_name", "manufacturer", "entry_year")
@@ -88,13 +90,13 @@ def _aircraft_per_country(fleet: DataFrame) -> DataFrame:
 
 
 def fleet_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and enrich the scraped list; export the fleet and the countries that got no region."""
+    """Clean and enrich the scraped list; store the fleet, and export it and the countries that got no region."""
     workspace = Workspace(spark, out_dir)
-    enriched = checkpoint(read_enriched_fleet(spark, data_dir))
+    enriched = workspace.table(ENRICHED_FLEET).replace(read_enriched_fleet(spark, data_dir))
     unmapped = countries_without_region(enriched)
     concurrently(
         spark,
-        lambda: workspace.export_csv("fleet_enriched", enriched),
+        lambda: workspace.export_csv(ENRICHED_FLEET, enriched),
         lambda: workspace.export_csv("unmapped_countries", unmapped, most_rows_first("country")),
     )
     return enriched

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailfin.fleet.cleaning import clean_and_report
+from tailfin.fleet.cleaning import CLEAN_FLEET, clean_and_store
 from tailfin.fleet.headings import (
     ESSENTIAL_COLUMNS,
     EXPECTED_COLUMNS,
@@ -77,10 +77,10 @@ def _ingest(layouts: DataFrame, records: DataFrame, workspace: Workspace) -> Dat
     unrecognised = select_present(layouts.filter(F.array_max("positions").isNull()), ["sheet_id", "path"])
     fleet, _ = concurrently(
         workspace.spark,
-        lambda: clean_and_report(records, workspace, order=["sheet_id", "record_no"]),
+        lambda: clean_and_store(records, workspace, order=["sheet_id", "record_no"]),
         lambda: workspace.export_csv("sheets_unrecognised", unrecognised),
     )
-    workspace.export_csv("fleet_clean", fleet)
+    workspace.export_csv(CLEAN_FLEET, fleet)
     return fleet.drop("cleaned_at")
 
 

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tailfin.functions.text import as_column
+from tailfin.functions.text import as_column, strip
 
-_DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+_DECIMAL_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
 def finite(number: Column | str) -> Column:
@@ -18,9 +18,9 @@ def finite(number: Column | str) -> Column:
 def lenient_number(text: Column | str) -> Column:
     """Text that is wholly a finite decimal number as a double, anything else as null.
 
-    A plain cast would also accept ``9d``, ``0x1p3`` and ``NaN``.
+    A plain cast would also accept ``9d``, ``0x1p3`` and ``NaN``, and pay for an exception on every other word.
     """
-    return finite(F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double"))
+    return finite(F.when(as_column(text).rlike(_DECIMAL_NUMBER), strip(text).try_cast("double")))
 
 
 def or_zero(number: Column | str) -> Column:

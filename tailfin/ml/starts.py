@@ -40,8 +40,8 @@ class Summary:
             rows = weighted.groupBy(cell).agg(F.sum(WEIGHT), *centre).limit(max_cells + 1).collect()
             return np.array([row[1:] for row in sorted(rows)], dtype=float)
 
-        points = sorted(weighted.limit(max_cells + 1).collect())
-        if len(points) <= max_cells:
+        if weighted.count() <= max_cells:
+            points = sorted(weighted.collect())
             return cls(np.array([row[POINT] for row in points]), np.array([row[WEIGHT] for row in points], dtype=float))
         resolution = _FIRST_RESOLUTION
         while len(cells := occupied(_grid_cell(resolution))) > max_cells:

@@ -67,8 +67,10 @@ def lenient_cast(frame: DataFrame, name: str, wanted: DataType) -> Column:
     if not (isinstance(actual, StringType) and isinstance(wanted, NumericType)):
         return column.try_cast(wanted)
     number = lenient_number(column).try_cast(wanted)
-    # Whole numbers are tried directly first, since a double cannot hold every 64-bit id.
-    return F.coalesce(column.try_cast(wanted), number) if isinstance(wanted, IntegralType) else number
+    if not isinstance(wanted, IntegralType):
+        return number
+    # Plain whole numbers are cast directly, since a double cannot hold every 64-bit id.
+    return F.when(column.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z"), column.try_cast(wanted)).otherwise(number)
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:

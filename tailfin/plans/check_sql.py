@@ -3,6 +3,7 @@
 from tailfin.analytics.check_sql import AIRLINE_FEATURES, features_of
 from tailfin.catalogue.check_sql import resolved_models
 from tailfin.fleet.check_sql import FLEET_CLEAN, enriched
+from tailfin.functions.check_sql import trimmed
 
 PREPARED_FLEET = f"SELECT * EXCLUDE (manufacturer) FROM ({enriched(FLEET_CLEAN, resolved_models(FLEET_CLEAN))})"
 
@@ -10,4 +11,5 @@ ANALYSED_AIRLINES = f"""
 SELECT airline_name, region, fleet_size, diversity_score, modernity_index, modernity_index AS new_gen_share
 FROM ({AIRLINE_FEATURES}) WHERE fleet_size >= 5"""
 
-REFRESHED_AIRLINES = f"SELECT * FROM ({features_of(PREPARED_FLEET, 'row_id, f.region')}) WHERE fleet_size >= 5"
+_FIRST_ROW = f"row_id, {trimmed('f.region')}"
+REFRESHED_AIRLINES = f"SELECT * FROM ({features_of(PREPARED_FLEET, _FIRST_ROW)}) WHERE fleet_size >= 5"

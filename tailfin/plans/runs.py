@@ -7,10 +7,11 @@ Given the same ``out_dir`` after a stop, a run goes on from its last finished st
 from pyspark.sql import DataFrame, SparkSession
 
 from tailfin.analytics.dashboard import Regions, export_dashboard
+from tailfin.fleet.enrichment import ENRICHED_FLEET
 from tailfin.ml.points import FEATURES
 from tailfin.ml.segmentation import CLUSTERS_TABLE
 from tailfin.plans.progress import run_stages
-from tailfin.plans.stages import ENRICHED_FLEET, Stages
+from tailfin.plans.stages import Stages
 from tailfin.settings import MIN_FLEET_SIZE, SEED
 from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from tailfin.analytics.features import build_features, build_scores
 from tailfin.catalogue.inventory import count_types
 from tailfin.catalogue.resolution import ResolutionInputs, resolve_and_save
-from tailfin.fleet.cleaning import clean_and_report, standard_columns
-from tailfin.fleet.enrichment import countries_without_region, enrich_fleet
+from tailfin.fleet.cleaning import CLEAN_FLEET, clean_and_store, standard_columns
+from tailfin.fleet.enrichment import ENRICHED_FLEET, countries_without_region, enrich_fleet
+from tailfin.functions.text import strip
 from tailfin.ml.segmentation import segment_airlines
 from tailfin.settings import SEED
 from tailfin.sources.tables import read_table
 from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace
 
-CLEAN_FLEET = "fleet_clean"
 TYPE_INVENTORY = "type_inventory"
 MODELS = "aircraft_models"
-ENRICHED_FLEET = "fleet_enriched"
 UNMAPPED_COUNTRIES = "unmapped_countries"
 FEATURES = "airline_features"
 SCORES = "airline_scores"
@@ -36,8 +35,7 @@ class Stages:
 
     def clean(self) -> None:
         """The scraped list with tidy values and one row per aircraft."""
-        listing = standard_columns(self._input("fleet_raw"))
-        clean_and_report(listing, self.workspace, store=self.workspace.table(CLEAN_FLEET).replace)
+        clean_and_store(standard_columns(self._input("fleet_raw")), self.workspace)
 
     def inventory(self) -> None:
         """The clean fleet's types with their numbers of aircraft."""
@@ -61,7 +59,8 @@ class Stages:
 
     def features_of_enriched(self) -> None:
         """Features of the fleet that this workspace has prepared, in which a row can appear in two regions."""
-        self._features(self.stored(ENRICHED_FLEET), ["row_id", "region"])
+        fleet = self.stored(ENRICHED_FLEET).withColumn("region", strip("region"))
+        self._features(fleet, ["row_id", "region"])
 
     def scores(self) -> None:
         """The features of the airlines that are large enough to be scored."""

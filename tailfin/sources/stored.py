@@ -63,7 +63,8 @@ class StoredTable:
         """
         version = self._next_version() if version is None else version
         self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), version, "changes")
-        if self.merge and len(self.current_folders()) > self.compact_after:
+        # Full rewrites become rarer as the table grows, so that their cost per change stays about the same.
+        if self.merge and len(self.current_folders()) > max(self.compact_after, version // 4):
             self._write(self.read(), version, "full")
 
     def current_folders(self) -> list[str]:

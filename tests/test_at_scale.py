@@ -11,6 +11,7 @@ from tailfin.catalogue import patches, resolution, responses
 from tailfin.fleet import check_sql as fleet_sql
 from tailfin.fleet import cleaning, enrichment
 from tailfin.session import checkpoint, session_conf
+from tailfin.sources.stored import StoredTable
 from tailfin.sources.tables import read_table
 from tailfin.sources.workspace import Workspace
 from tests.support import LARGE_CLUSTER, assert_matches_sql, job_name, plan_of, read_report
@@ -63,7 +64,7 @@ def test_cleaning_and_document_parsing_take_one_shuffle_and_no_python(spark, tin
         assert "Python" not in plan and "remarks" not in plan
 
 
-def test_rows_and_reported_counts_survive_failing_tasks(spark, odd_dir, tmp_path):
+def test_rows_and_reported_counts_survive_failing_tasks(spark, odd_dir, tmp_path, monkeypatch):
     @F.arrow_udf("boolean")
     def survives(ids: pa.Array) -> pa.Array:
         if TaskContext.get().attemptNumber() == 0:
@@ -75,7 +76,10 @@ def test_rows_and_reported_counts_survive_failing_tasks(spark, odd_dir, tmp_path
 
     steady_dir, shaky_dir = str(tmp_path / "steady"), str(tmp_path / "shaky")
     cleaning.fleet_clean(spark, odd_dir, steady_dir)
+    # Every task fails once, both before the shuffle and after it.
+    replace = StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda table, rows: replace(table, shaky(rows)))
     listing = cleaning.standard_columns(shaky(read_table(spark, odd_dir, "fleet_raw")))
-    fleet = cleaning.clean_and_report(listing, Workspace(spark, shaky_dir), store=lambda rows: checkpoint(shaky(rows)))
+    fleet = cleaning.clean_and_store(listing, Workspace(spark, shaky_dir))
     assert_matches_sql(fleet.drop("cleaned_at"), fleet_sql.FLEET_CLEAN, odd_dir)
     assert read_report(shaky_dir, "fleet_clean") == read_report(steady_dir, "fleet_clean")

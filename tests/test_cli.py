@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tailfin import cli
+from tailfin.analytics.check_sql import MODERNITY_BY_REGION
+from tailfin.analytics.views import modernity_by_region
 from tailfin.ml.points import FEATURES
 from tailfin.sources.web import HttpFetcher
-from tests.support import read_report, run_sql, tuples
+from tests.support import assert_matches_sql, read_report, run_sql, tuples
 
 
 def test_every_command_explains_itself(capsys):
@@ -38,6 +40,14 @@ def test_views_can_be_queried(spark, tiny_dir, capsys):
     assert "Embraer" in capsys.readouterr().out
 
 
+def test_a_loaded_fleet_can_be_saved_as_the_input_of_the_views(spark, tiny_dir, out_dir, tmp_path):
+    records = str(tmp_path / "fleet_records.parquet")
+    assert cli.main(["fleet_table_load", tiny_dir, "--out-dir", out_dir, "--save", records]) == 0
+    regions = modernity_by_region(spark, str(tmp_path))
+    assert not regions.isEmpty()
+    assert_matches_sql(regions, MODERNITY_BY_REGION, str(tmp_path))
+
+
 def test_a_saved_model_answers_for_single_airlines(spark, sample_dir, out_dir, tmp_path):
     everyone, one = str(tmp_path / "everyone"), str(tmp_path / "one")
     cli.main(["segment_new_airlines", sample_dir, "--out-dir", out_dir, "--save", everyone])

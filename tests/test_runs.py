@@ -51,6 +51,15 @@ def test_full_refresh(spark, data_dir, out_dir):
     }
 
 
+def test_an_airline_in_two_regions_gets_the_least_trimmed_one(spark, tmp_path, out_dir):
+    rows = [(1, "Air", "Both", region, 2000) for region in (" West", "East")]
+    enriched = spark.createDataFrame(rows, ["row_id", "airline_name", "country", "region", "entry_year"])
+    workspace = Workspace(spark, out_dir)
+    workspace.table("fleet_enriched").replace(enriched)
+    runs.run_stage(spark, str(tmp_path), out_dir, "full_refresh", "features_of_enriched")
+    assert workspace.table("airline_features").read().first().region == "East"
+
+
 def test_dashboard_shows_the_airlines_of_the_last_analysis(spark, sample_dir, out_dir, tmp_path):
     profiles = runs.dashboard_run(spark, sample_dir, out_dir).toArrow().sort_by("cluster_label").to_pandas()
     airlines = Workspace(spark, out_dir).table("airline_clusters").read().toArrow().to_pandas()
