@@ -17,6 +17,7 @@ from tailfin.session import checkpoint, concurrently
 from tailfin.sources.delimited import lines, loose_fields
 from tailfin.sources.html_tables import page_tables
 from tailfin.sources.tables import read_optional_table, read_optional_tables, read_table
+from tailfin.sources.whole_files import read_page_files
 from tailfin.sources.workspace import Workspace
 
 # Words by which the headings of a web table give away its code column and its name column.
@@ -107,6 +108,11 @@ def web_entries(tables: DataFrame) -> DataFrame:
     return rows.select("entry.*", "table_id", "page_id", "entry_no")
 
 
+def names_from_pages(pages: DataFrame) -> DataFrame:
+    """One model name per type code from whole web pages (``page_id``, ``html``), with the first page that has it."""
+    return _first_entries(web_entries(page_tables(pages)).drop("table_id"), "page_id")
+
+
 def name_types(types: DataFrame, sources: NameSources) -> DataFrame:
     """Add ``model_name`` and ``name_source`` from the most trusted source that lists a type.
 
@@ -162,6 +168,11 @@ def type_names_from_web_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_entries(web_entries(read_table(spark, data_dir, "type_web_tables")), "page_id").drop("page_id")
 
 
+def type_names_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read one model name per type code from the tables of the saved web pages in ``type_pages/``."""
+    return names_from_pages(read_page_files(spark, f"{data_dir}/type_pages"))
+
+
 def type_names_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each of the fleet's types that is not excluded one name: manual before JSON, lines and web."""
     inventory = count_types(read_table(spark, data_dir, "fleet_records"))

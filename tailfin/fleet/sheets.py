@@ -24,6 +24,10 @@ from tailfin.sources.whole_files import numbered_files
 from tailfin.sources.workbooks import first_worksheet
 from tailfin.sources.workspace import Workspace
 
+# The records of sheets beyond this size are dealt out over many tasks instead of being cleaned in one.
+GIANT_CSV_BYTES = 8 << 20
+GIANT_WORKSHEET_ROWS = 100_000
+
 
 def map_headings(sheets: DataFrame, forced: Forced = None) -> DataFrame:
     """One row per heading of each CSV file, with the standard column it supplies as ``target``."""
@@ -59,18 +63,16 @@ def check_sheets(sheets: DataFrame, forced: Forced = None) -> DataFrame:
 def ingest_sheets(sheets: DataFrame, workspace: Workspace, forced: Forced = None) -> DataFrame:
     """Clean whole CSV files (``sheet_id``, ``csv_text``) into one fleet; the earliest record of an aircraft wins."""
     layouts = _with_csv_layout(sheets, forced)
-    records = layouts.select(
-        "sheet_id", "positions", F.posexplode(csv_records("csv_text")).alias("record_no", "record")
-    ).withColumn("fields", csv_fields("record"))
-    return _ingest(layouts, _standard_records(records, unquote), workspace)
+    records = _data_records(layouts, csv_records("csv_text"), is_giant=F.octet_length("csv_text") > GIANT_CSV_BYTES)
+    return _ingest(layouts, _standard_values(records.withColumn("record", csv_fields("record")), unquote), workspace)
 
 
 def ingest_workbooks(workbooks: DataFrame, workspace: Workspace, forced: Forced = None) -> DataFrame:
     """Clean the first worksheets of whole .xlsx files (``sheet_id``, binary ``content``) into one fleet."""
     sheets = checkpoint(workbooks.withColumn("rows", first_worksheet("content")).drop("content"))
     layouts = _with_positions(sheets.withColumn("headings", F.get("rows", 0)), forced)
-    records = layouts.select("sheet_id", "positions", F.posexplode("rows").alias("record_no", "fields"))
-    return _ingest(layouts, _standard_records(records, lambda field: field), workspace)
+    records = _data_records(layouts, F.col("rows"), is_giant=F.array_size("rows") > GIANT_WORKSHEET_ROWS)
+    return _ingest(layouts, _standard_values(records), workspace)
 
 
 def _ingest(layouts: DataFrame, records: DataFrame, workspace: Workspace) -> DataFrame:
@@ -100,12 +102,22 @@ def _position(column: str) -> Column:
     return F.col("positions")[STANDARD_COLUMNS.index(column)]
 
 
-def _standard_records(records: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
+def _data_records(layouts: DataFrame, all_records: Column, is_giant: Column) -> DataFrame:
+    """One row per ``record`` after the headings. Only the records of giant sheets are shuffled."""
+
+    def split(sheets: DataFrame) -> DataFrame:
+        records = sheets.select("sheet_id", "positions", F.posexplode(all_records).alias("record_no", "record"))
+        return records.filter(F.col("record_no") > 0)
+
+    dealt_out = split(layouts.filter(is_giant)).repartition("sheet_id", "record_no")
+    return split(layouts.filter(~is_giant)).union(dealt_out)
+
+
+def _standard_values(records: DataFrame, decode: Callable[[Column], Column] = lambda field: field) -> DataFrame:
     def value(column: str) -> Column:
-        return null_if_in(decode(F.get("fields", _position(column) - 1)), NULL_FIELDS).alias(column)
+        return null_if_in(decode(F.get("record", _position(column) - 1)), NULL_FIELDS).alias(column)
 
-    data = records.filter(F.col("record_no") > 0)
-    return data.select("sheet_id", F.col("record_no").cast("long"), *map(value, STANDARD_COLUMNS))
+    return records.select("sheet_id", F.col("record_no").cast("long"), *map(value, STANDARD_COLUMNS))
 
 
 def sheet_column_mapping(spark: SparkSession, data_dir: str, forced: Forced = None) -> DataFrame:

@@ -11,7 +11,8 @@ MAX_CANDIDATES = 4
 
 def normal_model_name(name: Column | str) -> Column:
     """The name without bracketed remarks: ``E175 (short wing)`` and ``E175`` are one model."""
-    return squeeze(F.regexp_replace(name, r"\([^)]*+\)", " "))
+    # Each match starts where the last one ended, so the first unclosed bracket ends the search.
+    return squeeze(F.regexp_replace(name, r"\G([^(]*+)\([^)]*+\)", "$1 "))
 
 
 def search_candidates(name: Column, normal_name: Column) -> Column:

@@ -33,6 +33,7 @@ JOBS = {
         names.type_names_from_json,
         names.type_names_from_lines,
         names.type_names_from_web_tables,
+        names.type_names_from_pages,
         names.type_names_resolved,
         cache.year_cache_probe,
         crawl.metadata_live_fetch,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailfin.functions.text import squeeze
 
-_NOT_SHOWN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*+>"
+_NOT_SHOWN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*+>|\z)"
 _TABLE = r"(?i)<table\b((?:[^<]++|<(?!/?table\b))*+)</table"
 _ROW = r"(?i)<tr\b((?:[^<]++|<(?!/?tr\b))*+)"
 _CELL = r"(?i)(<t[dh]\b(?:[^<]++|<(?!/?t[dh]\b))*+)"
@@ -42,7 +42,7 @@ def _all(html: Column | str, pattern: str) -> Column:
 
 def _spanned_texts(cell: Column) -> Column:
     """A cell's text, once for every column that it spans."""
-    without_tags = F.regexp_replace(F.regexp_replace(cell, r"(?i)<br\b[^>]*+>", " "), "<[^>]*+>", "")
+    without_tags = F.regexp_replace(F.regexp_replace(cell, r"(?i)<br\b[^<>]*+>", " "), "<[^<>]*+>", "")
     text = squeeze(F.java_method(F.lit(_HTML_ESCAPES), F.lit("unescapeHtml4"), without_tags))
     span = F.nullif(F.regexp_extract(cell, _COLUMN_SPAN, 1), F.lit("")).cast("int")
     return F.array_repeat(text, F.coalesce(span, F.lit(1)))

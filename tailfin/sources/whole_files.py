@@ -29,5 +29,10 @@ def read_name_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("file_id", kind.alias("file_kind"), _text().alias("file_text"), "path")
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of saved web pages as ``page_id`` and ``html``."""
+    return numbered_files(spark, folder, "page_id", "*.{html,htm}").select("page_id", _text().alias("html"))
+
+
 def _text() -> Column:
     return F.make_valid_utf8(F.col("content").cast("string"))

@@ -123,6 +123,16 @@ def test_unreadable_name_files_are_reported(spark, tmp_path, out_dir):
     assert sorted(read_export(out_dir, "name_files_unreadable")[1]) == [["1"], ["2"], ["3"], ["4"]]
 
 
+def test_saved_pages_give_the_names_of_their_most_useful_table(spark, tmp_path):
+    table = "<table><tr><th>ICAO<th>Model{}</table>".format
+    folder = tmp_path / "type_pages"
+    folder.mkdir()
+    (folder / "a.html").write_text(table("<tr><td>A320<td>Aside") + table("<tr><td>B738<td>Jet<tr><td>AT72<td>Prop"))
+    (folder / "b.htm").write_text(table("<tr><td>B738<td>Later<tr><td>R44<td>Rotor"))
+    found = names.type_names_from_pages(spark, str(tmp_path))
+    assert tuples(found) == [("AT72", "Prop", 1), ("B738", "Jet", 1), ("R44", "Rotor", 2)]
+
+
 def test_applying_a_patch_stores_the_fleet_and_reports_the_gain(spark, odd_dir, out_dir):
     filled = sum(row[3] for row in tuples(patches.patch_apply(spark, odd_dir, out_dir)))
     fleet = read_table(spark, odd_dir, "fleet_records")

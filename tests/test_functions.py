@@ -97,6 +97,11 @@ def test_search_candidates(check):
     check(candidates, expected)
 
 
+def test_a_million_unclosed_brackets_are_passed_over_in_one_go(check):
+    brackets = "(" * 1_000_000
+    check(model_names.normal_model_name("x"), {f"Jet(a)(b)Two{brackets}": f"Jet Two{brackets}"})
+
+
 def test_category_rules_apply_in_order(check):
     by_code = {"C130": "general_aviation", "c17": "military_or_special", "B738": "airliner", "B738-X": "unknown"}
     check(guess_category("x", F.lit(None).cast("string")), by_code)

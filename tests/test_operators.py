@@ -52,9 +52,9 @@ def test_broadcast_limit_is_read_in_any_unit(spark, setting, limit):
         assert broadcast_limit(spark) == limit
 
 
-@pytest.mark.parametrize(("n_entries", "is_broadcast"), [(100, True), (50_000, False)])
+@pytest.mark.parametrize(("n_entries", "is_broadcast"), [(0, True), (100, True), (50_000, False)])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, n_entries, is_broadcast):
-    lookup = spark.range(100_000).filter(F.col("id") < n_entries).withColumn("value", -F.col("id"))
+    lookup = spark.range(100_000).filter(F.col("id") < n_entries).groupBy("id").agg(F.count("*").alias("value"))
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         joined = lookup_join(spark.range(100_000), lookup, "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast

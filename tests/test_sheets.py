@@ -74,6 +74,12 @@ def test_ingest(spark, data_dir, out_dir):
     assert read_report(out_dir, "fleet_clean")["rows_read"] == n_records
 
 
+def test_dealing_out_the_records_of_giant_sheets_changes_nothing(spark, odd_dir, monkeypatch):
+    in_place = tuples(sheets.fleet_sheets_ingest(spark, odd_dir))
+    monkeypatch.setattr(sheets, "GIANT_CSV_BYTES", 300)
+    assert tuples(sheets.fleet_sheets_ingest(spark, odd_dir)) == in_place
+
+
 def test_forced_headings_claim_their_columns_first(spark, tmp_path):
     headings = ["Airline", "Type", "Owner", "Model", "Keeper"]
     forced = {"Keeper": "airline_name", "Owner": "airline_name", "Type": "msn"}
