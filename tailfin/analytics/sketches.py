@@ -13,12 +13,17 @@ from tailfin.functions.numbers import or_zero
 from tailfin.functions.text import has_text, strip
 from tailfin.sources.tables import read_table
 
-# A sketch keeps 2**14 hashes: it is exact up to that many values, with a standard error of 0.8% beyond.
-_LOG_SKETCH_SIZE = 14
+# A sketch of size n keeps 2**n hashes and is exact up to that many values. Beyond, the standard
+# error is 0.8% for a region and 1.6% for an airline, of which there are far more.
+_REGION_SKETCH_SIZE = 14
+_AIRLINE_SKETCH_SIZE = 12
 # A frequent-items sketch of this many counters errs by less than 0.1% of all rows.
 _COUNTERS = 8192
 # Types are reported from this estimated share on: safely all above 1% and none below 0.5%.
 _REPORTED_SHARE = 0.0075
+# Where there are few groups, the tasks' sketches are first merged in this many lanes, so that no
+# single task receives one sketch from every part of the scan.
+_LANES = 512
 
 _PROFILED = {
     "airlines_estimate": "airline_name",
@@ -27,52 +32,59 @@ _PROFILED = {
 }
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a mergeable sketch of a column's distinct non-null values."""
-    # Sketches skip empty text, which is a value here; its hash is not skipped.
-    return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _LOG_SKETCH_SIZE)
-
-
 def estimate_diversity(fleet: DataFrame) -> DataFrame:
     """Per airline, over the aircraft that count for its features: their number and about how many types."""
+    diversity = F.theta_sketch_estimate(_distinct_sketch("kind", _AIRLINE_SKETCH_SIZE))
     return (
         staged_aircraft(fleet, order=())
         .filter(F.col("stage_no") == KEPT)
         .groupBy("airline_name")
-        .agg(
-            F.count("*").alias("fleet_size"),
-            F.theta_sketch_estimate(distinct_sketch("kind")).alias("diversity_estimate"),
-        )
+        .agg(F.count("*").alias("fleet_size"), diversity.alias("diversity_estimate"))
     )
 
 
 def estimate_distinct_counts(fleet: DataFrame) -> DataFrame:
-    """Rows and distinct airlines, types and registrations per region; the total merges the regions' sketches."""
-    regions = fleet.groupBy(F.lit("region").alias("scope"), or_unknown("region")).agg(
-        F.count("*").alias("n_rows"), *[distinct_sketch(column).alias(name) for name, column in _PROFILED.items()]
-    )
-    overall = regions.agg(
-        F.lit("all").alias("scope"),
-        F.lit(None).cast("string").alias("region"),
+    """Rows and distinct airlines, types and registrations per region and overall, from one scan."""
+    sketches = [_distinct_sketch(column, _REGION_SKETCH_SIZE).alias(name) for name, column in _PROFILED.items()]
+    lanes = fleet.withColumn("lane", _lane()).groupBy(or_unknown("region"), "lane")
+    per_lane = lanes.agg(F.count("*").alias("n_rows"), *sketches)
+    merged = [
         or_zero(F.sum("n_rows")).alias("n_rows"),
-        *[F.theta_union_agg(name, _LOG_SKETCH_SIZE).alias(name) for name in _PROFILED],
-    )
-    return regions.union(overall).withColumns({name: F.theta_sketch_estimate(name) for name in _PROFILED})
+        *[F.theta_sketch_estimate(F.theta_union_agg(name, _REGION_SKETCH_SIZE)).alias(name) for name in _PROFILED],
+    ]
+    regions = per_lane.groupBy(F.lit("region").alias("scope"), "region").agg(*merged)
+    overall = per_lane.agg(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("region"), *merged)
+    return regions.union(overall)
 
 
 def estimate_undated_types(fleet: DataFrame) -> DataFrame:
     """The types that hold about 1% or more of the rows without a plausible year, with their estimated rows."""
-    undated = fleet.filter(~has_plausible_year() & has_text("aircraft_type"))
-    frequent = F.expr(f"approx_top_k(aircraft_type, {int(2 / _REPORTED_SHARE)}, {_COUNTERS})")
+    sketch = F.expr(f"approx_top_k_accumulate(aircraft_type, {_COUNTERS})")
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {int(2 / _REPORTED_SHARE)})")
     return (
-        undated.select(strip("aircraft_type").alias("aircraft_type"))
-        .agg(F.count("*").alias("total"), frequent.alias("frequent"))
-        .select("total", F.inline("frequent").alias("aircraft_type", "rows_estimate"))
+        fleet.filter(~has_plausible_year() & has_text("aircraft_type"))
+        .select(strip("aircraft_type").alias("aircraft_type"), _lane().alias("lane"))
+        .groupBy("lane")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        # A constant key gives no row for an empty input; Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n_rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"))
+        .select("total", F.inline(frequent).alias("aircraft_type", "rows_estimate"))
         .filter(F.col("rows_estimate") >= _REPORTED_SHARE * F.col("total"))
         .drop("total")
     )
 
 
+def _distinct_sketch(column: str, size: int) -> Column:
+    """Aggregate: a mergeable sketch of a column's distinct non-null values."""
+    # Sketches skip empty text, which is a value here; its hash is not skipped.
+    return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), size)
+
+
+def _lane() -> Column:
+    return F.spark_partition_id() % _LANES
+
+
 def approx_airline_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each airline's number of distinct aircraft types."""
     return estimate_diversity(read_table(spark, data_dir, "fleet_records"))

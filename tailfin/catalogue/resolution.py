@@ -21,6 +21,9 @@ from tailfin.sources.workspace import Workspace
 
 CACHE_TABLE = "year_cache"
 
+# Receives newly found years, one per normal model name, to keep them safe from a stop.
+Save = Callable[[DataFrame], object]
+
 # The figures of a run's summary, and the outcomes that each of them counts.
 _SUMMARY_COUNTS = {
     "n_excluded": ("excluded",),
@@ -86,9 +89,7 @@ class Resolution:
         )
 
 
-def resolve_types(
-    inventory: DataFrame, inputs: ResolutionInputs, save: Callable[[DataFrame], object] = lambda findings: None
-) -> Resolution:
+def resolve_types(inventory: DataFrame, inputs: ResolutionInputs, save: Save = lambda findings: None) -> Resolution:
     """Name every type, date it from the cache if possible, and look up the rest.
 
     Types take turns, the most common first: the first type that finds a year for a normal name
@@ -96,24 +97,9 @@ def resolve_types(
     compared afterwards. ``save`` receives the years that are final, once after the entities have
     been read and again after the articles.
     """
-    types = name_types(flag_excluded(inventory, inputs.exclusions), inputs.names).select(
-        "aircraft_type",
-        "is_excluded",
-        F.when(~F.col("is_excluded"), F.col("model_name")).alias("model_name"),
-        F.struct((-F.col("n_rows")).alias("rarity"), "aircraft_type").alias("turn"),
-    )
-    types = checkpoint(probe_cache(types, inputs.cache))
+    types = checkpoint(probe_cache(_named_in_turn(inventory, inputs), inputs.cache))
     is_miss = F.col("cache_state") == "miss"
-
-    misses = types.filter(is_miss).select("aircraft_type", "turn", "model_name", "model_name_norm")
-    claims = checkpoint(add_claim_years(match_entities(misses, inputs.responses), inputs.responses))
-    # A claim's year is not final while an earlier type of the same name may still find one in its article.
-    contenders = claims.filter(F.col("entry_year").isNotNull() | F.col("title_key").isNotNull())
-    _, looked_up = concurrently(
-        inventory.sparkSession,
-        lambda: save(_first_per_name(contenders).dropna(subset="entry_year")),
-        lambda: checkpoint(add_lead_years(claims, inputs.responses)),
-    )
+    looked_up = _look_up(types.filter(is_miss), inputs.responses, save)
     findings = _first_per_name(looked_up.dropna(subset="entry_year"))
 
     without_lookup = (
@@ -150,12 +136,37 @@ def _after_crawl(inventory: DataFrame, inputs: ResolutionInputs, log: ResponseLo
     return replace(inputs, names=names, responses=log.rows)
 
 
+def _named_in_turn(inventory: DataFrame, inputs: ResolutionInputs) -> DataFrame:
+    """Each type with its ``turn``, which sorts the most common first, and its name unless it is excluded."""
+    return name_types(flag_excluded(inventory, inputs.exclusions), inputs.names).select(
+        "aircraft_type",
+        "is_excluded",
+        F.when(~F.col("is_excluded"), F.col("model_name")).alias("model_name"),
+        F.struct((-F.col("n_rows")).alias("rarity"), "aircraft_type").alias("turn"),
+    )
+
+
+def _look_up(misses: DataFrame, responses: DataFrame, save: Save) -> DataFrame:
+    """What each type finds on its own. The years from claims are saved while the articles are read."""
+    names = misses.select("aircraft_type", "turn", "model_name", "model_name_norm")
+    claims = checkpoint(add_claim_years(match_entities(names, responses), responses))
+    # A claim's year is not final while an earlier type of the same name may still find one in its article.
+    contenders = claims.filter(F.col("entry_year").isNotNull() | F.col("title_key").isNotNull())
+    _, looked_up = concurrently(
+        misses.sparkSession,
+        lambda: save(_first_per_name(contenders).dropna(subset="entry_year")),
+        lambda: checkpoint(add_lead_years(claims, responses)),
+    )
+    return looked_up
+
+
 def _first_per_name(looked_up: DataFrame) -> DataFrame:
     years = looked_up.select("model_name_norm", "turn", "entry_year", "source")
     return keep_first(years, ["model_name_norm"], ["turn"])
 
 
 def _share_findings(looked_up: DataFrame, findings: DataFrame) -> DataFrame:
+    """Make each type whose turn comes after the finding for its name a cache hit of that finding."""
     firsts = findings.select("model_name_norm", F.struct("turn", "entry_year", "source").alias("first"))
     is_later = F.col("turn") > F.col("first.turn")
     shared = {"entry_year": F.col("first.entry_year"), "source": F.col("first.source"), "outcome": "cache_hit"}

@@ -1,6 +1,5 @@
 """Joins from many rows to a lookup table that may be too large to broadcast."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -13,10 +12,8 @@ from tailfin.session import checkpoint
 
 SALT = "_salt"
 
-# Hot keys are spotted by a frequent-items sketch of this share of the rows. All rows are joined.
+# Hot keys are spotted by counting this share of the rows. All rows are joined.
 _PROFILED_SHARE = 0.02
-_MAX_HOT_KEYS = 2_000
-_SKETCH_SIZE = 16_384
 # Spark holds its broadcast limit against compressed file sizes; measured rows take about this many times more.
 _COMPRESSION = 8
 
@@ -77,12 +74,12 @@ def salt(rows: DataFrame, partners: DataFrame, key: Column, lanes: Mapping[int,
 
 
 def _hot_key_lanes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key that fills more than a quarter of a shuffle partition, the number of quarters it fills."""
+    """For each key that fills more than a quarter of a shuffle partition, the number of quarters it fills.
+
+    There can be no more such keys than quarters, however many rows there are.
+    """
     quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, frequent = (
-        rows.sample(_PROFILED_SHARE, seed=0)
-        .select(key_hash.alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})"))
-        .first()
-    )
-    return {key: math.ceil(quarters * count / total) for key, count in frequent if count > max(1, total / quarters)}
+    counts = rows.sample(_PROFILED_SHARE, seed=0).groupBy(key_hash.alias("key")).count()
+    filled = F.ceil(quarters * F.col("count") / counts.agg(F.sum("count")).scalar())
+    lanes = counts.filter(F.col("count") > 1).select("key", filled.alias("lanes"))
+    return dict(lanes.filter(F.col("lanes") > 1).collect())

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tailfin.operators.columns import with_nulls
+from tailfin.operators.columns import require_columns
 from tailfin.schemas import SCHEMAS
 from tailfin.session import session_conf
 from tailfin.sources.stored import Merge
@@ -46,7 +46,8 @@ class Feed:
         """The rows of an input table as a stream with the declared schema, or with some ``columns`` of it.
 
         A folder of Parquet files is watched in place. A table in any other form, such as one single
-        file, is first cut into several files in the workspace, once.
+        file, is first cut into several files in the workspace, once. Stops if the files that are
+        already there lack a column, which the stream would silently read as null.
         """
         spark = self.workspace.spark
         schema = StructType([field for field in SCHEMAS[table] if columns is None or field.name in columns])
@@ -54,6 +55,8 @@ class Feed:
         is_watchable = str(path).endswith(".parquet") and not path.is_file()
         folder = str(path) if is_watchable else self._sliced(data_dir, table, schema)
         n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        if n_files and is_watchable:
+            require_columns(spark.read.parquet(folder), schema.names, table)
         files_per_batch = min(max(1, math.ceil(n_files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -84,7 +87,7 @@ class Feed:
         spark = self.workspace.spark
         inbox = self.workspace.table(f"{self.name}_inbox")
         if not inbox.exists():
-            rows = with_nulls(read_table(spark, data_dir, table), schema).select(schema.names)
+            rows = require_columns(read_table(spark, data_dir, table), schema.names, table).select(schema.names)
             rows_per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)
             files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // _SMALLEST_SLICE)
             inbox.replace(rows, maxRecordsPerFile=math.ceil(rows_per_batch / files_per_batch))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailfin.analytics.check_sql import MODERNITY_BY_REGION
+from tailfin.errors import MissingColumnsError
 from tailfin.fleet.check_sql import FLEET_CLEAN
 from tailfin.ml.profiles import segment_new_airlines
 from tailfin.sources.stored import StoredTable
@@ -71,6 +72,14 @@ def test_a_model_is_trained_if_none_is_saved(spark, data_dir):
     assert_same_rows(segments.stream_segment_scoring(spark, data_dir), segment_new_airlines(spark, data_dir))
 
 
+@pytest.mark.parametrize("file", ["fleet_records.parquet", "fleet_records.parquet/first.parquet"])
+def test_a_stream_names_the_columns_that_its_files_lack(spark, tiny_dir, tmp_path, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    pq.write_table(pq.read_table(f"{tiny_dir}/fleet_records.parquet").drop_columns("region"), tmp_path / file)
+    with pytest.raises(MissingColumnsError, match="region"):
+        modernity.stream_modernity_by_region(spark, str(tmp_path))
+
+
 def test_a_single_file_is_read_in_several_batches_and_only_once(spark, tiny_dir, out_dir):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     for _ in range(2):
