@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tailfin.analytics import check_sql, dashboard, features, quality, reports, sketches, views
+from tailfin.analytics import check_sql, dashboard, features, quality, reports, rule_usage, sketches, views
 from tailfin.errors import MissingColumnsError
 from tailfin.fleet.loading import fleet_table_load
 from tailfin.functions.check_sql import trimmed
@@ -48,6 +48,17 @@ def test_published_views_follow_the_table(spark, tiny_dir, odd_dir, out_dir, tem
         assert_same_rows(session.table(name), views.view_of(session.table("followed"), name))
 
 
+def test_a_hidden_rule_matches_aircraft_but_decides_none(spark, tmp_path):
+    data_dir = fleet_of(tmp_path, [2000, None], model_key="A319", manufacturer="Airbus Hélicopters")
+    used = rule_usage.view_rule_usage(spark, data_dir).filter("n_matched > 0")
+    assert tuples(used.drop("rule_no", "pattern")) == [
+        ("category", "Commercial Jet", 2, 0),
+        ("category", "Helicopter", 2, 2),
+        ("family_year", "1988", 2, 2),
+        ("oem", "Airbus", 2, 2),
+    ]
+
+
 def test_each_report_view_is_exported_with_its_own_columns(spark, odd_dir, out_dir):
     sizes = dict(reports.report_extracts(spark, odd_dir, out_dir).groupBy("report").count().collect())
     exported = {

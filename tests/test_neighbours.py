@@ -13,6 +13,7 @@ from tailfin.errors import MissingInputError
 from tailfin.ml import profiles
 from tailfin.ml.cell_search import nearest_points
 from tailfin.ml.cells import Limits
+from tailfin.ml.classifier import Confusion
 from tailfin.ml.kdtree import KdTree
 from tailfin.ml.neighbours import NeighbourIndex, nearest_peers
 from tailfin.ml.points import FEATURES
@@ -136,6 +137,11 @@ def test_held_out_predictions_and_their_confusion_matrix(spark, data_dir, out_di
     assert read_report(out_dir, "classifier_metrics") == saved
 
 
+def test_accuracy_is_the_diagonal_over_all_test_rows():
+    matrix = [[137, 0, 0, 0], [1, 13, 0, 0], [1, 0, 27, 0], [0, 0, 1, 1]]
+    assert Confusion([0, 1, 2, 3], matrix, list(map(sum, matrix))).accuracy == 178 / 181
+
+
 def test_classifier_beats_guessing_the_largest_segment(spark, sample_dir):
     cells = profiles.knn_confusion_matrix(spark, sample_dir).collect()
     majority = max(cell.actual_total for cell in cells) / sum(cell.n_airlines for cell in cells)

@@ -30,6 +30,11 @@ def test_csv_input_gets_declared_types_and_nulls(spark, tmp_path):
     assert models.collect() == [("B738", 1997, 'x,\n"y"'), ("A320", None, None), (None, 2001, None)]
 
 
+def test_ids_from_csv_keep_all_their_bits(spark, tmp_path):
+    (tmp_path / "type_patches.csv").write_text(f"line_no,aircraft_type\n{2**63 - 1},A\n{2**63},B\n7.0,C\n")
+    assert read_table(spark, str(tmp_path), "type_patches").collect() == [(2**63 - 1, "A"), (None, "B"), (7, "C")]
+
+
 def test_rows_without_an_order_column_are_numbered_in_file_order(spark, tmp_path):
     folder = tmp_path / "type_patches.csv"
     folder.mkdir()
