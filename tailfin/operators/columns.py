@@ -1,5 +1,6 @@
 """Checking and shaping the columns of a frame."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A nested Python value as a single literal; ``F.lit`` would build one expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> DataFrame:
     """Return ``frame``, or stop with the names of the missing and the available columns."""
     missing = [name for name in names if name not in frame.columns]

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.operators.columns import named
+from tailfin.operators.columns import constant, named
 from tailfin.operators.sizes import broadcast_limit, estimated_bytes, measure
 from tailfin.session import checkpoint
 
@@ -36,10 +35,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataF
         if size <= _COMPRESSION * limit:
             return rows.join(F.broadcast(lookup), key, "left")
     if key_profile is None:
-        rows = key_profile = checkpoint(rows)
+        rows = checkpoint(rows)
+    return salted_join(rows, lookup, key, "left", key_profile)
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, key: str, how: str = "inner", key_profile: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join in which each key of ``rows`` that would overfill a partition is spread over several.
+
+    Finding those keys takes an extra scan of ``key_profile`` or, without one, of ``rows``.
+    """
     key_hash = F.xxhash64(key)
-    rows, lookup = salt(rows, lookup, key_hash, _hot_key_lanes(key_profile, key_hash))
-    return rows.join(lookup, [key, SALT], "left").drop(SALT)
+    lanes = _hot_key_lanes(rows if key_profile is None else key_profile, key_hash)
+    rows, partners = salt(rows, partners, key_hash, lanes)
+    return rows.join(partners, [key, SALT], how).drop(SALT)
 
 
 def keys_not_in(groups: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,9 +70,10 @@ def salt(rows: DataFrame, partners: DataFrame, key: Column, lanes: Mapping[int,
     """
     if not lanes:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-    hot_keys = pa.table({"_hot": list(lanes), "_lanes": list(lanes.values())})
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-    width = F.coalesce("_lanes", F.lit(1)).cast("int")
+    hot_keys = [{"_hot": value, "_lanes": width} for value, width in lanes.items()]
+    hot_rows = F.inline(constant(hot_keys, "array<struct<_hot: bigint, _lanes: int>>"))
+    hot = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(hot_rows))
+    width = F.coalesce("_lanes", F.lit(1))
 
     def salted(frame: DataFrame, lane: Column) -> DataFrame:
         return frame.join(hot, key == F.col("_hot"), "left").withColumn(SALT, lane).drop("_hot", "_lanes")

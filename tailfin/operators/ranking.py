@@ -1,12 +1,12 @@
 """Counting, ordering and numbering rows without sending a table through one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailfin.operators.columns import constant
 from tailfin.session import checkpoint
 
 # monotonically_increasing_id holds the partition above, and the row's index within, this many bits.
@@ -40,5 +40,5 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     part = F.shiftright(name, _INDEX_BITS).cast("int")
     sizes = dict(ranked.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_numbers = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")
+    first_numbers = constant(list(starts), "array<bigint>")
     return ranked.withColumn(name, F.get(first_numbers, part) + F.col(name) % (1 << _INDEX_BITS))
