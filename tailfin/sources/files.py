@@ -16,6 +16,11 @@ class SharedPath:
     def __str__(self) -> str:
         return self.location
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, for libraries that do not know Spark's default file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """True if a file or a folder is there."""
         system, path = self._resolve()
