@@ -1,10 +1,14 @@
 """Arrow batches inside tasks: cutting them to a bounded size, and moving NumPy arrays in and out of them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tailfin.llm.corpus import or_empty
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -16,6 +20,17 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 4 << 20) -
             yield batch.slice(start, size)
 
 
+def per_text(documents: DataFrame, compute: Callable[[pa.Array], object], name: str, data_type: str) -> DataFrame:
+    """``doc_id`` and the column ``name``, which ``compute`` makes as an array from a chunk of texts without nulls."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield pa.record_batch({"doc_id": chunk["doc_id"], name: compute(chunk["text"])})
+
+    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    return texts.mapInArrow(apply, f"doc_id long, {name} {data_type}")
+
+
 def to_blobs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """A binary column whose rows hold ``counts`` consecutive items of ``values`` each."""
     item_bytes = values[:1].nbytes

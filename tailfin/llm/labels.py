@@ -1,5 +1,6 @@
 """Labelled examples for the classifiers, and the fifth of the corpus that is held out from them."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int, *colu
     return checkpoint(examples.select("doc_id", "label", "example.*"))
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The probability of label 1, in a form that cannot overflow."""
+    return (1 + np.tanh(logits / 2)) / 2
+
+
 def score_report(scores: DataFrame, threshold: float) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 from the threshold on."""
     predicted = (F.col("score") >= threshold).cast("int")
