@@ -5,11 +5,11 @@ each other are not counted twice. Expectation-maximisation fits the tree (Chow a
 the class balance. It needs only the number of documents with each combination of votes.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-_MAX_STEPS = 100
+_INDEPENDENT_STEPS, _MAX_STEPS = 2, 200
 _TOLERANCE = 1e-6
 # Before any evidence, a voter is taken to flag this share of the clean and of the positive documents.
 _ASSUMED_RATES = np.array([0.01, 0.5])
@@ -17,8 +17,11 @@ _ASSUMED_RATES = np.array([0.01, 0.5])
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``prior[y]`` is the share of class ``y``, and ``joint[y, i, j, a, b]`` how often voters ``i`` and ``j`` vote ``a``
-    and ``b`` in it. Voter ``j`` depends on ``parents[j]``, except for the first."""
+    """The share ``prior[y]`` of each class, and how its documents are voted on.
+
+    ``joint[y, i, j, a, b]`` is how often voters ``i`` and ``j`` vote ``a`` and ``b`` in class ``y``. Voter ``j``
+    depends on ``parents[j]``, or on none if that is itself.
+    """
 
     prior: np.ndarray
     joint: np.ndarray
@@ -26,13 +29,19 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> "LabelModel":
-        """From rows of 0/1 ``votes``, the ``counts`` of their documents, and their label where ``known``, else NaN."""
+        """Fit rows of 0/1 ``votes``, the ``counts`` of their documents, and their label where ``known``, else NaN.
+
+        The first steps take the voters to be independent. Agreement is thus put down to the label first, and only what
+        the label leaves unexplained to their echoing each other.
+        """
         is_known = ~np.isnan(known)
         positive = np.where(is_known, known, 1 - 0.5 ** votes.sum(axis=1))
-        for _ in range(_MAX_STEPS):
+        for step in range(_MAX_STEPS):
             model = cls._estimate(votes, np.array([1 - positive, positive]) * counts)
+            if step < _INDEPENDENT_STEPS:
+                model = replace(model, parents=np.arange(votes.shape[1]))
             before, positive = positive, np.where(is_known, known, model.posterior(votes))
-            if np.abs(positive - before).max(initial=0) < _TOLERANCE:
+            if step >= _INDEPENDENT_STEPS and np.abs(positive - before).max(initial=0) < _TOLERANCE:
                 break
         return model
 
@@ -57,10 +66,10 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of votes."""
         single = np.einsum("yiiaa->yia", self.joint)
-        likelihood = self.prior[:, None] * single[:, 0, votes[:, 0]]
-        for voter, parent in enumerate(self.parents[1:], start=1):
-            both = self.joint[:, parent, voter, votes[:, parent], votes[:, voter]]
-            likelihood = likelihood * both / single[:, parent, votes[:, parent]]
+        likelihood = self.prior[:, None]
+        for voter, parent in enumerate(self.parents):
+            given = 1 if parent == voter else single[:, parent, votes[:, parent]]
+            likelihood = likelihood * self.joint[:, parent, voter, votes[:, parent], votes[:, voter]] / given
         return likelihood[1] / likelihood.sum(axis=0)
 
     @classmethod
