@@ -31,16 +31,17 @@ BASE_RULES_SQL = r"""
         SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
                regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
                list_filter(string_split(coalesce(text, ''), chr(10)),
-                           line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                           lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
         FROM documents),
     windows AS (
-        SELECT row_no, unnest(range(1, len(words) - 3)) AS place,
-               unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' '))) AS phrase
-        FROM texts),
+        SELECT row_no, place, word || ' ' || lead(word, 1) OVER later || ' ' || lead(word, 2) OVER later
+               || ' ' || lead(word, 3) OVER later || ' ' || lead(word, 4) OVER later AS phrase
+        FROM (SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts)
+        WINDOW later AS (PARTITION BY row_no ORDER BY place)),
     repeats AS (
         SELECT row_no, count(DISTINCT word_no) AS n_repeat_words
         FROM (SELECT row_no, unnest(range(place, place + 5)) AS word_no
-              FROM (SELECT *, count(*) OVER (PARTITION BY row_no, phrase) AS found FROM windows) WHERE found > 1)
+              FROM (SELECT *, count(phrase) OVER (PARTITION BY row_no, phrase) AS found FROM windows) WHERE found > 1)
         GROUP BY row_no)
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
