@@ -35,7 +35,8 @@ def to_blobs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """A binary column whose rows hold ``counts`` consecutive items of ``values`` each."""
     item_bytes = values[:1].nbytes
     offsets = (np.concatenate([[0], np.cumsum(counts)]) * item_bytes).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
 def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from tailfin.llm import golomb
 from tailfin.llm.corpus import or_empty, read_corpus_table
-from tailfin.llm.groups import seniority, survivors
+from tailfin.llm.groups import seniority, survivors, with_tags
 from tailfin.operators.joins import salted_join
-from tailfin.session import checkpoint
 
 FINGERPRINTS_PER_OWNER = 2_000_000
 
@@ -91,7 +90,7 @@ def screen_for_copies(documents: DataFrame, precision_bits: int = 10) -> DataFra
     About one unique text in ``2 ** precision_bits`` is suspected wrongly, which costs time and nothing else.
     """
     spark = documents.sparkSession
-    schema = "doc_id long, digest binary, suspect_text binary"
+    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, digest binary, suspect_text binary"
     n_rows = documents.count()
     if not n_rows:
         return spark.createDataFrame([], schema)
@@ -115,10 +114,10 @@ def find_exact_duplicates(documents: DataFrame, precision_bits: int = 10) -> Dat
     A null text is the empty text, and texts of any length are compared whole. Exactly one row of each group is kept:
     that with the least id, a null id ranking last, and one of them if the row is repeated. No rows give no rows.
     """
-    screened = checkpoint(screen_for_copies(documents, precision_bits).withColumn("tag", F.monotonically_increasing_id()))
+    screened = with_tags(screen_for_copies(documents, precision_bits))
     is_suspect = F.col("suspect_text").isNotNull()
     suspects = screened.filter(is_suspect)
-    # The bytes form the groups, and each task combines its copies before the shuffle. The digest takes the verdict back.
+    # The bytes form the groups, and each task combines its copies before the shuffle. The digest returns the verdict.
     groups = suspects.groupBy("digest", "suspect_text").agg(
         F.min(seniority()).alias("keeper"), F.count("*").alias("group_size")
     )

@@ -36,8 +36,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("parent", "component")
 
 
+def with_tags(rows: DataFrame) -> DataFrame:
+    """The rows with a unique number ``tag``, checkpointed so that a task which is run again cannot change it."""
+    return checkpoint(rows.withColumn("tag", F.monotonically_increasing_id()))
+
+
 def seniority() -> Column:
-    """Orders the members of a group: by ``doc_id`` with null last, then by the unique row number ``tag``."""
+    """Orders the members of a group: by ``doc_id`` with null last, then by ``tag``."""
     return F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "tag")
 
 

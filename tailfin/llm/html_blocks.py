@@ -22,7 +22,7 @@ _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # Words in an element's class, id or role that mark it as furniture, and names that mark it as the article.
 _FURNITURE_NAMES = re.compile(
     r"""(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent
-    |contentinfo|cookies?|footer|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notice|pagination|popup|promo|related
+    |contentinfo|cookies?|footer|masthead|menu|modal|nav(bar|igation)?|newsletter|notice|pagination|popup|promo|related
     |replies|reply|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""",
     re.VERBOSE,
 )
@@ -92,7 +92,8 @@ class _BlockReader(HTMLParser):
             self.handle_endtag(enclosing)
         parent, depth = self._open[-1], len(self._open)
         self._depths[tag].append(depth)
-        self._open.append(_Element(tag, _zone_of(tag, attrs, parent.zone), depth if tag in _BLOCKS else parent.block_depth))
+        block_depth = depth if tag in _BLOCKS else parent.block_depth
+        self._open.append(_Element(tag, _zone_of(tag, attrs, parent.zone), block_depth))
 
     def handle_endtag(self, tag: str) -> None:
         depths = self._depths[tag]

@@ -30,7 +30,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int, *colu
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", F.struct(or_empty("text").alias("text"), *columns).alias("example"))
-    examples = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max("example").alias("example"))
+    matched = texts.join(F.broadcast(drawn), "doc_id")
+    examples = matched.groupBy("doc_id", "label").agg(F.max("example").alias("example"))
     return checkpoint(examples.select("doc_id", "label", "example.*"))
 
 

@@ -53,7 +53,7 @@ LANGUAGE_MIXTURE = Mixture({"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15})
 
 
 def mixing_rates(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens``, its likeliest ``domain``, ``posteriors``, ``rate`` and ``copies``.
+    """Per document: ``doc_id``, ``n_tokens``, its likeliest ``domain``, ``posteriors``, ``rate`` and ``copies``.
 
     ``copies`` is the rate, rounded up or down by a hash of id, text and seed so that its mean is the rate. Texts are
     read whole; a null or empty one has no tokens and the priors as posteriors. Of equally likely domains the first by
@@ -64,7 +64,8 @@ def mixing_rates(documents: DataFrame, classifier: DomainClassifier, mixture: Mi
     names = constant(classifier.domains, "array<string>")
     likeliest = F.get(names, (F.array_position("shares", F.array_max("shares")) - 1).cast("int"))
     posteriors = F.map_from_arrays(names, "shares")
-    return rated.select("doc_id", "n_tokens", likeliest.alias("domain"), posteriors.alias("posteriors"), "rate", "copies")
+    described = rated.withColumns({"domain": likeliest, "posteriors": posteriors})
+    return described.select("doc_id", "n_tokens", "domain", "posteriors", "rate", "copies")
 
 
 def mix(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -74,7 +75,7 @@ def mix(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture) ->
 
 
 def language_classifier(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DomainClassifier:
-    """Learn the domains of :data:`LANGUAGE_MIXTURE` from the ``lang`` of at most ``max_examples`` labelled documents."""
+    """Learn the domains of :data:`LANGUAGE_MIXTURE` from the ``lang`` of up to ``max_examples`` labelled documents."""
     tagged = with_defaults(documents, {"lang": F.lit(None).cast("string")})
     examples = labelled_texts(tagged, labels.select("doc_id", F.lit(1).alias("label")), max_examples, "lang")
     return DomainClassifier.fit(examples.withColumnRenamed("lang", "domain"), list(LANGUAGE_MIXTURE.weights))
@@ -136,7 +137,8 @@ def _descend(members: DataFrame, domains: list[str], mixture: Mixture) -> list[l
         if len(steps) == mixture.max_steps or moved <= mixture.tolerance * sample / mixture.max_steps:
             log.warning("Mixing %s: %s tokens are expected, %s were wanted", domains, expected, targets)
             break
-        steps.append([(got - wanted) / tokens if tokens else 0.0 for got, wanted, tokens in zip(expected, targets, supply)])
+        misses = [got - wanted for got, wanted in zip(expected, targets)]
+        steps.append([miss / tokens if tokens else 0.0 for miss, tokens in zip(misses, supply)])
         before, expected = expected, totals(_rate(steps, mixture))
         moved = math.dist(before, expected)
     return steps

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.llm.corpus import or_empty, read_corpus_table
-from tailfin.llm.groups import connected_components, seniority, survivors, with_group_totals
+from tailfin.llm.groups import connected_components, seniority, survivors, with_group_totals, with_tags
 from tailfin.llm.shingles import ShingleWeigher
 from tailfin.llm.weighted_minhash import WeightedSet, band_keys, signature, weighted_jaccard
 from tailfin.operators.joins import salted_join
@@ -58,9 +58,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     No rows give no rows.
     """
     texts = documents.select("doc_id", _digest().alias("digest"), or_empty("text").alias("text"))
-    ledger = checkpoint(
-        texts.select("doc_id", "digest", F.octet_length("text").alias("size"), F.monotonically_increasing_id().alias("tag"))
-    )
+    ledger = with_tags(texts.select("doc_id", "digest", F.octet_length("text").alias("size")))
     n_texts, n_bytes = ledger.select("digest", "size").distinct().agg(F.count("*"), F.sum("size")).first()
     # A similarity is at most the share of a text's weight that lies in shingles which other texts have too.
     weigher = ShingleWeigher(n_texts, n_bytes or 0, similarity.shingle_words, similarity.idf_floor, similarity.least)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tailfin.llm.batches import text_chunks
 from tailfin.llm.corpus import or_empty, read_corpus_table
+from tailfin.llm.groups import with_tags
 from tailfin.llm.tokens import Encoder
-from tailfin.session import checkpoint
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 50_000
@@ -107,8 +107,7 @@ def pack_documents(
     Every row is tokenised whole and packed, also one that is repeated or has a null id. A null or empty text is the
     end-of-document token alone. Pieces of equal length are placed in the order they were read. No rows give no rows.
     """
-    cut = cut_into_pieces(documents, encoder, capacity, with_ids)
-    pieces = checkpoint(cut.withColumn("tag", F.monotonically_increasing_id()))
+    pieces = with_tags(cut_into_pieces(documents, encoder, capacity, with_ids))
     is_full = F.col("length") == capacity
     full = pieces.filter(is_full).withColumns({"sequence_id": F.col("tag"), "offset": F.lit(0)})
     short = pieces.filter(~is_full)

@@ -46,7 +46,7 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Linear ``weights`` on a text's inputs less their ``centre``, the last one the bias, and the estimated ``prior``."""
+    """Linear ``weights`` on a text's inputs less their ``centre``, ending in the bias, and the estimated ``prior``."""
 
     centre: np.ndarray
     weights: np.ndarray

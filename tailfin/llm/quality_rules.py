@@ -148,7 +148,8 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     # Spark applies this limit in every task before the window's shuffle, so no task sorts a whole language.
     common = counts.withColumn("rank", rank).filter(F.col("rank") <= rules.common_words)
-    return common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("vocabulary"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return common.groupBy("lang").agg(in_order["word"].alias("vocabulary"))
 
 
 def _profiles(texts: DataFrame, carried: str, rules: QualityRules) -> DataFrame:
@@ -221,7 +222,8 @@ def _word_counts(words: Column, vocabulary: Column, rules: QualityRules) -> Colu
     every_rank = F.sequence(F.lit(1).cast("long"), F.lit(rules.common_words + 1))
 
     def histogram(starts: Column) -> Column:
-        counts = F.slice(F.zip_with(starts, after(starts, 1), lambda start, end: end - start - 1), 1, rules.common_words)
+        run_lengths = F.zip_with(starts, after(starts, 1), lambda start, end: end - start - 1)
+        counts = F.slice(run_lengths, 1, rules.common_words)
         return F.array_append(counts, F.size(words) - F.array_max(starts) + rules.common_words + 1)
 
     return let(
@@ -240,7 +242,8 @@ def _repeated_words(words: Column, width: int) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, start + 1, width)).alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        return array_sum(F.zip_with(starts, after(starts, 1), lambda start, later: F.least(later - start, F.lit(width))))
+        advances = F.zip_with(starts, after(starts, 1), lambda start, later: F.least(later - start, F.lit(width)))
+        return array_sum(advances)
 
     def count(hashes: Column) -> Column:
         # A window's hash and its start share one number, since plain numbers sort fastest.
@@ -258,7 +261,9 @@ def _window_hashes(items: Column, width: int, reached: int = 1) -> Column:
     """A hash of the ``width`` items from each position on, by doubling windows that have ``reached`` some width."""
     step = min(reached, width - reached)
     wider = F.zip_with(items, after(items, step), lambda first, second: F.hash(first, second))
-    return wider if reached + step == width else let(wider, lambda hashes: _window_hashes(hashes, width, reached + step))
+    if reached + step == width:
+        return wider
+    return let(wider, lambda hashes: _window_hashes(hashes, width, reached + step))
 
 
 def _twins(

@@ -44,7 +44,8 @@ def telling_terms(examples: DataFrame, max_terms: int, min_precision: float, min
     A term needs a mean label of ``min_precision`` and a label sum of ``min_positives`` over the texts that have it.
     Terms are ranked by how far that sum exceeds chance, in standard deviations; on ties the narrower comes first.
     """
-    counts = examples.select("text", F.col("label").cast("double")).mapInArrow(_count, "term string, n long, hits double")
+    examples = examples.select("text", F.col("label").cast("double"))
+    counts = examples.mapInArrow(_count, "term string, n long, hits double")
     totals = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
     surprise = (F.col("hits") - F.col("n") * examples.agg(F.avg("label")).scalar()) / F.sqrt("n")
     precise = totals.filter(F.col("hits") >= F.greatest(min_precision * F.col("n"), F.lit(min_positives)))
@@ -58,7 +59,7 @@ def telling_terms(examples: DataFrame, max_terms: int, min_precision: float, min
             per_text = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(chunk) + 1)), found)
             yield pa.record_batch({"label": chunk["label"], "found": per_text})
 
-    located = examples.select("text", F.col("label").cast("double")).mapInArrow(locate, "label double, found array<long>")
+    located = examples.mapInArrow(locate, "label double, found array<long>")
     table = located.toArrow().combine_chunks()
     rows, found = pc.list_parent_indices(table["found"]).to_numpy(), pc.list_flatten(table["found"]).to_numpy()
     per_term = np.split(rows[np.argsort(found, kind="stable")], np.cumsum(np.bincount(found, minlength=len(terms))))

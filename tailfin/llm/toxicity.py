@@ -69,14 +69,16 @@ def fit_toxicity(
     labels is toxic. With nothing to learn from, every text gets the same low score.
     """
     known = labels.dropna().groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
-    examples = telling_terms(labelled_texts(documents, known, max_examples), max_terms, min_precision=0.9, min_positives=3)
+    labelled = labelled_texts(documents, known, max_examples)
+    examples = telling_terms(labelled, max_terms, min_precision=0.9, min_positives=3)
     mined = mine_lexicons(examples, min_gain=max(2, examples.labels.sum() / 200))
     voters = Voters({**voters.lexicons, **mined}, voters.patterns)
 
     cast = per_text(documents, voters.ballots, "ballot", "long").groupBy("doc_id", "ballot").count()
     ballots = checkpoint(cast.join(known, "doc_id", "left"))
     tally = ballots.groupBy("ballot", "label").agg(F.sum("count").alias("count")).toArrow()
-    kinds, given, counts = (column.to_numpy() for column in tally.sort_by([("ballot", "ascending"), ("label", "ascending")]))
+    tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
+    kinds, given, counts = (column.to_numpy() for column in tally.columns)
     label_model = LabelModel.fit(voters.votes(kinds), counts, given)
 
     @F.arrow_udf("double")

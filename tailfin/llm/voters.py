@@ -15,7 +15,7 @@ LEXICONS = {
     "belittling": "stupid dumb pathetic worthless useless brainless ignorant incompetent ugly".split(),
     "contempt": "scum scumbag trash garbage filth vermin parasite disgusting repulsive vile".split(),
     "profanity": "fuck* shit shitty bullshit bitch* asshole* bastard* crap".split(),
-    "foreign_abuse": "connard* salope abruti* merde arschloch scheiße trottel dummkopf gilipollas cabrón mierda".split(),
+    "foreign": "connard* salope abruti* merde arschloch scheiße trottel dummkopf gilipollas cabrón mierda".split(),
 }
 
 # Turns of phrase, in the syntax of RE2.

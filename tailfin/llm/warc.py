@@ -1,4 +1,4 @@
-"""Archiving web pages as WARC 1.1 records, with each repeated payload stored once, and listing what an archive holds."""
+"""Archiving web pages as WARC 1.1 records, each repeated payload stored once, and listing what an archive holds."""
 
 import uuid
 from datetime import UTC, datetime
@@ -61,7 +61,8 @@ def list_archived_pages(spark: SparkSession, archive_dir: str) -> DataFrame:
     responses = records.filter(F.col("record_type") == "response")
     payloads = responses.select("response_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     revisits = records.filter(F.col("record_type") == "revisit").select("page_id", "record_type", "url", "response_id")
-    return responses.unionByName(lookup_join(revisits, payloads.distinct(), "response_id", revisits)).drop("response_id")
+    resolved = lookup_join(revisits, payloads.distinct(), "response_id", revisits)
+    return responses.unionByName(resolved).drop("response_id")
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

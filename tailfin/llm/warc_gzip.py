@@ -69,10 +69,11 @@ def normalise_archives(spark: SparkSession, in_dir: str, out_dir: str, level: in
 
 
 def read_index(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Per record: ``archive``, its member's ``offset`` and ``length``, ``record_type``, ``record_id``, ``target_uri``."""
+    """Per record: its ``archive``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``target_uri``."""
     schema = "offset long, length long, " + ", ".join(f"{name} string" for name in _INDEXED_FIELDS)
     index = spark.read.json(archive_dir, schema, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
-    return index.select(F.regexp_replace("_metadata.file_path", f"{re.escape(INDEX_SUFFIX)}$", "").alias("archive"), "*")
+    archive = F.regexp_replace("_metadata.file_path", f"{re.escape(INDEX_SUFFIX)}$", "")
+    return index.select(archive.alias("archive"), "*")
 
 
 def read_records(index: DataFrame) -> DataFrame:

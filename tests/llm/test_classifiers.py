@@ -34,7 +34,8 @@ def test_examples_are_bounded_and_never_held_out(spark):
 
 
 def test_terms_are_found_through_case_and_punctuation():
-    texts, terms = ["skipped", "“Idiots”, IDIOT!", "", "idiom—clown's", "ÉTÉ id"], ["idiot", "idi*", "clown", "été*", "id"]
+    texts = ["skipped", "“Idiots”, IDIOT!", "", "idiom—clown's", "ÉTÉ id"]
+    terms = ["idiot", "idi*", "clown", "été*", "id"]
     found = set(zip(*find_terms(pa.array(texts)[1:], terms)))
     assert found == {
         (row, index)
@@ -65,8 +66,10 @@ def test_toxicity_learns_slurs_that_no_lexicon_has(spark, with_labels):
     known = [[""]] if with_labels else [LEXICONS[name] for name in ("insults", "belittling", "contempt")]
     rows = [(n, " ".join([prose(n), *map(draw.choice, [slurs, *known] if n % 6 == 0 else [])])) for n in range(240)]
     labels = [(n, int(n % 6 == 0)) for n in range(150)] + [(None, 1), (9005, None)] if with_labels else []
-    model = toxicity.fit_toxicity(frame_of(spark, rows + odd_rows()), spark.createDataFrame(labels, "doc_id long, label int"))
-    unseen = [(1, f"{prose(500)} Kwyjib!"), (2, f"{prose(501, 30_000)} zorblat"), (3, prose(502)), (4, junk(0)), *odd_rows()]
+    labels = spark.createDataFrame(labels, "doc_id long, label int")
+    model = toxicity.fit_toxicity(frame_of(spark, rows + odd_rows()), labels)
+    unseen = [(1, f"{prose(500)} Kwyjib!"), (2, f"{prose(501, 30_000)} zorblat"), (3, prose(502)), (4, junk(0))]
+    unseen += odd_rows()
     scores = model.score(frame_of(spark, unseen)).collect()
     assert Counter(row.doc_id for row in scores) == Counter(row[0] for row in unseen)
     assert {row.doc_id for row in scores if row.score >= 0.5} == {1, 2}

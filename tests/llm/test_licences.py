@@ -48,7 +48,8 @@ def test_wording_is_recognised_through_its_formatting(spark):
         "Licensed under the GNU General Public License, version 2.": "GPL-2.0",
         "The pilot was licensed under the rules of the time, and studied at MIT.": None,
     }
-    found = dict(licences.scan_licences(frame_of(spark, list(enumerate(expected)))).select("doc_id", "licence").collect())
+    scanned = licences.scan_licences(frame_of(spark, list(enumerate(expected))))
+    found = dict(scanned.select("doc_id", "licence").collect())
     assert found == dict(enumerate(expected.values()))
 
 

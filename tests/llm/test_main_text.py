@@ -80,7 +80,8 @@ def test_inside_an_article_only_site_wide_text_goes():
 
 @pytest.mark.parametrize("shard_bytes", [1 << 30, 40_000])
 def test_odd_pages_and_a_large_host(spark, shard_bytes):
-    cases = [(n, f"https://{'aAAb'[n % 4]}.example/{n}", unlabelled_page(prose(n), n % 4 // 3), prose(n)) for n in range(160)]
+    urls = [f"https://{'aAAb'[n % 4]}.example/{n}" for n in range(160)]
+    cases = [(n, url, unlabelled_page(prose(n), site=n % 4 // 3), prose(n)) for n, url in enumerate(urls)]
     cases += [
         cases[0],
         (None, None, None, ""),

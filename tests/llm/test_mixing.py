@@ -21,7 +21,8 @@ def classifier(spark):
 
 def token_shares(rows) -> dict[str, float]:
     total = sum(row.n_tokens for row in rows)
-    return {name: sum(row.rate * row.n_tokens * row.posteriors[name] for row in rows) / total for name in rows[0].posteriors}
+    names = rows[0].posteriors
+    return {name: sum(row.rate * row.n_tokens * row.posteriors[name] for row in rows) / total for name in names}
 
 
 def test_unseen_texts_are_classified_and_targets_met(spark, classifier):
@@ -51,7 +52,8 @@ def test_odd_rows_are_copied_as_their_rates_say(spark, classifier):
     assert [row.posteriors["en"] for row in rated if row.doc_id == 9001] == pytest.approx([0.75], abs=1e-3)
     mixed = mixing.mix(documents.repartition(5), classifier, mixture)
     assert mixed.dtypes == documents.dtypes
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in rated for _ in range(row.copies))
+    expected = Counter(row.doc_id for row in rated for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
 @pytest.mark.parametrize(("examples", "domains"), [([], []), ([(1, "some words", "xx")], [OTHER])])

@@ -35,7 +35,7 @@ def true_classes(rows: list[tuple]) -> list[tuple]:
         for shingle in shingles:
             holders[shingle].append(text)
     idf = {shingle: 1 - 0.5 * math.log(len(texts), len(counts)) for shingle, texts in holders.items()}
-    weights = {text: Counter({s: (1 + math.log(n)) * idf[s] for s, n in found.items()}) for text, found in counts.items()}
+    weights = {text: Counter({s: (1 + math.log(n)) * idf[s] for s, n in counts[text].items()}) for text in counts}
     pairs = {pair for texts in holders.values() for pair in combinations(texts, 2)}
     links = [(a, b) for a, b in pairs if (weights[a] & weights[b]).total() >= 0.8 * (weights[a] | weights[b]).total()]
     label, classes = least_connected(counts, links), defaultdict(list)

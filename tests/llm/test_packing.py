@@ -46,7 +46,8 @@ def test_every_item_goes_where_the_sum_of_squares_is_least(lengths):
         return sum(count**2 for fill, count in Counter(fills.values()).items() if fill < 12)
 
     fills = Counter()
-    for item, (length, opener, offset) in enumerate(zip(lengths, *packing.pack_by_sum_of_squares(np.array(lengths), 12))):
+    openers, offsets = packing.pack_by_sum_of_squares(np.array(lengths), 12)
+    for item, (length, opener, offset) in enumerate(zip(lengths, openers, offsets)):
         choices = [bin for bin in [*fills, item] if fills[bin] + length <= 12]
         least = min(sum_of_squares(fills + Counter({bin: length})) for bin in choices)
         assert opener in choices and offset == fills[opener]

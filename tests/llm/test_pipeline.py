@@ -24,7 +24,7 @@ def run_on(spark, folder, rows: list[tuple]) -> dict[str, Counter]:
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     sound = [(n, prose(n, 200, lang), lang) for n in range(100) for lang in ["en" if n % 8 else "de"]]
-    planted = [(100, junk(0), "en"), (101, prose(1, 200).replace(" ", "  "), "en"), (102, prose(2, 200) + " End.", "en")]
+    planted = [(100, junk(0), "en"), (101, sound[1][1].replace(" ", "  "), "en"), (102, f"{sound[2][1]} End.", "en")]
     ids = run_on(spark, tmp_path, [*sound, *planted, *odd_rows()])
     distinct = Counter([*range(100), None, 9005, 9005, 2**62])
     assert ids["quality_rules"] == distinct + Counter([101, 102, 9005])
