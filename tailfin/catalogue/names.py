@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tailfin.catalogue.inventory import count_types, drop_excluded
 from tailfin.catalogue.patches import patch_lines
-from tailfin.functions.json_values import json_array, json_string, with_json
 from tailfin.functions.rules import contains_any
 from tailfin.functions.text import is_type_code, strip
 from tailfin.operators.columns import evaluate_once, require_columns, select_present
 from tailfin.operators.dedupe import keep_first
-from tailfin.session import checkpoint, concurrently
+from tailfin.session import checkpoint
 from tailfin.sources.delimited import lines, loose_fields
 from tailfin.sources.html_tables import page_tables
+from tailfin.sources.json_arrays import string_members
 from tailfin.sources.tables import read_optional_table, read_optional_tables, read_table
 from tailfin.sources.whole_files import read_page_files
 from tailfin.sources.workspace import Workspace
@@ -25,6 +25,8 @@ CODE_HEADING_WORDS = ("icao", "designator")
 NAME_HEADING_WORDS = ("aircraft", "model", "type", "name")
 
 _LAST_ID = 2**63 - 1
+# The elements of a giant JSON file are dealt out to the tasks in runs of this many.
+_ELEMENTS_PER_RUN = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,19 +61,7 @@ class NameSources:
 
 def json_entries(files: DataFrame) -> DataFrame:
     """Every usable element of the JSON files: a well-formed ``icaoCode`` with a ``description``."""
-    elements = _json_files(files).select("file_id", F.posexplode(json_array("json")).alias("entry_no", "element"))
-    entries = elements.select(
-        F.upper(strip(json_string("element", "$.icaoCode"))).alias("aircraft_type"),
-        strip(json_string("element", "$.description")).alias("model_name"),
-        "file_id",
-        "entry_no",
-    )
-    return entries.filter(is_type_code("aircraft_type") & (F.col("model_name") != ""))
-
-
-def unreadable_json_files(files: DataFrame) -> DataFrame:
-    """The ``file_id``, and ``path`` if known, of each JSON file that is null, broken or not an array."""
-    return select_present(_json_files(files).filter(json_array("json").isNull()), ["file_id", "path"])
+    return _usable_elements(_json_files(files))
 
 
 def line_entries(files: DataFrame) -> DataFrame:
@@ -139,7 +129,17 @@ def _files_of_kind(files: DataFrame, kind: str) -> DataFrame:
 
 
 def _json_files(files: DataFrame) -> DataFrame:
-    return with_json(_files_of_kind(files, "json"), "json", F.col("file_text"))
+    """The JSON files with the code and name of their ``elements``; null if a file is null, broken or not an array."""
+    return _files_of_kind(files, "json").withColumn("elements", string_members("file_text", "icaoCode", "description"))
+
+
+def _usable_elements(json_files: DataFrame) -> DataFrame:
+    elements = json_files.select("file_id", F.posexplode_outer("elements").alias("entry_no", "element"))
+    dealt_out = elements.repartition("file_id", F.floor(F.col("entry_no") / _ELEMENTS_PER_RUN))
+    code, name = (strip(F.get("element", index)) for index in range(2))
+    tidy = F.struct(F.upper(code).alias("aircraft_type"), name.alias("model_name"))
+    entries = evaluate_once(dealt_out, "entry", tidy).select("entry.*", "file_id", "entry_no")
+    return entries.filter(is_type_code("aircraft_type") & (F.col("model_name") != ""))
 
 
 def _first_entries(entries: DataFrame, document: str) -> DataFrame:
@@ -148,14 +148,10 @@ def _first_entries(entries: DataFrame, document: str) -> DataFrame:
 
 def type_names_from_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read one model name per type code from the JSON files, and export the ids of unreadable files."""
-    files = read_table(spark, data_dir, "type_name_files")
-    workspace = Workspace(spark, out_dir)
-    names, _ = concurrently(
-        spark,
-        lambda: checkpoint(_first_entries(json_entries(files), "file_id")),
-        lambda: workspace.export_csv("name_files_unreadable", unreadable_json_files(files)),
-    )
-    return names
+    files = checkpoint(_json_files(read_table(spark, data_dir, "type_name_files")).drop("file_text"))
+    unreadable = select_present(files.filter(F.col("elements").isNull()), ["file_id", "path"])
+    Workspace(spark, out_dir).export_csv("name_files_unreadable", unreadable)
+    return _first_entries(_usable_elements(files), "file_id")
 
 
 def type_names_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:

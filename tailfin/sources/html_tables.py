@@ -1,34 +1,32 @@
-"""The tables of fetched web pages, lifted out with Spark's string functions.
+"""The tables of fetched web pages, each as the grid of texts that a browser shows."""
 
-This reads plain data tables. Of nested tables only the innermost count, and a cell that spans
-several rows stands only in the first. All quantifiers over a page are possessive or lazy, so a
-long page does not exhaust the stack.
-"""
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from html.parser import HTMLParser
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.functions.text import squeeze
-
-_NOT_SHOWN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*+>|\z)"
-_TABLE = r"(?i)<table\b((?:[^<]++|<(?!/?table\b))*+)</table"
-_ROW = r"(?i)<tr\b((?:[^<]++|<(?!/?tr\b))*+)"
-_CELL = r"(?i)(<t[dh]\b(?:[^<]++|<(?!/?t[dh]\b))*+)"
-_COLUMN_SPAN = r"""(?i)\A[^>]*?\scolspan\s*+=\s*+["']?([1-9][0-9]{0,2})"""
-
-# Spark has no function for character references such as &amp;, but ships a library that has.
-_HTML_ESCAPES = "org.apache.commons.text.StringEscapeUtils"
+# The HTML standard reads greater spans as these.
+_WIDEST_SPAN, _TALLEST_SPAN = 1000, 65534
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
     """One row per table in each page's ``html``, with the first table row as ``headings`` and the rest as ``cells``.
 
-    ``page_id`` is kept, and ``table_id`` counts a page's tables from 1.
+    ``page_id`` is kept, and ``table_id`` counts a page's tables from 1 as they begin. A cell stands in every row and
+    column that it spans. A table inside a cell is a table of its own and no part of that cell's text. Of a table that
+    is cut off, the last row is left out, since it may be incomplete.
     """
-    shown = F.regexp_replace("html", _NOT_SHOWN, "")
-    tables = pages.select("page_id", F.posexplode(_all(shown, _TABLE)).alias("index", "table"))
-    rows = F.transform(_all("table", _ROW), lambda row: F.flatten(F.transform(_all(row, _CELL), _spanned_texts)))
-    return tables.withColumn("rows", rows).select(
+
+    @F.arrow_udf("array<array<array<string>>>")
+    def grids(htmls: pa.Array) -> pa.Array:
+        per_page = [_TableReader.read(html.as_py() or "") for html in htmls]
+        return pa.array(per_page, pa.list_(pa.list_(pa.list_(pa.string()))))
+
+    return pages.select("page_id", F.posexplode(grids("html")).alias("index", "rows")).select(
         (F.col("index") + 1).cast("long").alias("table_id"),
         "page_id",
         F.get("rows", 0).alias("headings"),
@@ -36,13 +34,87 @@ def page_tables(pages: DataFrame) -> DataFrame:
     )
 
 
-def _all(html: Column | str, pattern: str) -> Column:
-    return F.regexp_extract_all(html, F.lit(pattern))
+@dataclass
+class _Cell:
+    width: int
+    height: int
+    pieces: list[str] = field(default_factory=list)
+
+
+@dataclass
+class _Table:
+    """Rows of cells in groups, such as the head and the body, which no cell spans out of."""
+
+    groups: list[list[list[_Cell]]] = field(default_factory=lambda: [[]])
+    row: list[_Cell] | None = None
+    cell: _Cell | None = None
+
+    def grid(self) -> Iterator[list[str | None]]:
+        for rows in self.groups:
+            placed = {}
+            for row_no, row in enumerate(rows):
+                placed, column = {at: (text, end) for at, (text, end) in placed.items() if end > row_no}, 0
+                for cell in row:
+                    while column in placed:
+                        column += 1
+                    text = " ".join("".join(cell.pieces).split())
+                    placed |= dict.fromkeys(range(column, column + cell.width), (text, row_no + cell.height))
+                yield [placed[at][0] if at in placed else None for at in range(max(placed, default=-1) + 1)]
+
+
+class _TableReader(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self._tables, self._open = [], []
+
+    @classmethod
+    def read(cls, html: str) -> list[list[list[str | None]]]:
+        reader = cls()
+        reader.feed(html)
+        for table in reader._open:
+            if table.row is not None:
+                table.groups[-1].pop()
+        return [list(table.grid()) for table in reader._tables]
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "table":
+            self._open.append(_Table())
+            self._tables.append(self._open[-1])
+        elif tag in ("br", "p", "div", "li"):
+            self.handle_data(" ")
+        elif self._open:
+            table = self._open[-1]
+            self.handle_endtag(tag)
+            if tag in ("tr", "td", "th") and table.row is None:
+                table.row = []
+                table.groups[-1].append(table.row)
+            if tag in ("td", "th"):
+                width, height = _span(attrs, "colspan", _WIDEST_SPAN), _span(attrs, "rowspan", _TALLEST_SPAN)
+                table.cell = _Cell(width or 1, height or _TALLEST_SPAN)
+                table.row.append(table.cell)
+
+    def handle_endtag(self, tag: str) -> None:
+        if not self._open:
+            return
+        table = self._open[-1]
+        if tag == "table":
+            self._open.pop()
+        elif tag in ("td", "th"):
+            table.cell = None
+        elif tag in ("tr", "thead", "tbody", "tfoot"):
+            table.row = table.cell = None
+            if tag != "tr":
+                table.groups.append([])
+
+    def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1].cell and not self.cdata_elem:
+            self._open[-1].cell.pieces.append(data)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...]>`` for a comment; the base class stops at those it does not know."""
+        return self.parse_bogus_comment(i, report)
 
 
-def _spanned_texts(cell: Column) -> Column:
-    """A cell's text, once for every column that it spans."""
-    without_tags = F.regexp_replace(F.regexp_replace(cell, r"(?i)<br\b[^<>]*+>", " "), "<[^<>]*+>", "")
-    text = squeeze(F.java_method(F.lit(_HTML_ESCAPES), F.lit("unescapeHtml4"), without_tags))
-    span = F.nullif(F.regexp_extract(cell, _COLUMN_SPAN, 1), F.lit("")).cast("int")
-    return F.array_repeat(text, F.coalesce(span, F.lit(1)))
+def _span(attrs: list[tuple[str, str | None]], name: str, most: int) -> int:
+    digits = re.match(r"\s*([0-9]+)", dict(attrs).get(name) or "")
+    return int(min(float(digits[1]), most)) if digits else 1

@@ -80,12 +80,21 @@ def test_tables_are_lifted_from_web_pages(spark):
     pages = spark.createDataFrame(enumerate([marked_up, None, "<table><tr><td>a", long]), "page_id long, html string")
     assert page_tables(pages).collect() == [
         (1, 0, ["ICAO code", "Model", "Model"], [["B738", "A&B <800>", ""]]),
-        (2, 0, ["inner"], []),
-        (3, 0, None, []),
+        (2, 0, ["outer"], []),
+        (3, 0, ["inner"], []),
+        (4, 0, None, []),
+        (1, 2, None, []),
         (1, 3, ["h"], [["x"]] * 50_000),
     ]
 
 
+def test_spans_end_with_their_group_of_rows_and_may_be_wide(spark):
+    # A page made up for the test.
+    page = "<table><thead><th rowspan=9>h<tbody><tr><td>a<td rowspan=0>b<tr><tr><td>c<tfoot><td colspan=1000>d</table>"
+    [table] = page_tables(spark.createDataFrame([(1, page)], "page_id long, html string")).collect()
+    assert [table.headings, *table.cells] == [["h"], ["a", "b"], [None, "b"], ["c", "b"], ["d"] * 1000]
+
+
 def test_csv_export_round_trips_and_replaces(spark, out_dir):
     workspace = Workspace(spark, out_dir)
     workspace.export_csv("names", spark.range(100, numPartitions=5))
