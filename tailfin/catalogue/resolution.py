@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailfin.catalogue.cache import label_changes, probe_cache, upsert_cache
+from tailfin.catalogue.cache import CACHE_COLUMNS, label_changes, probe_cache, upsert_cache
 from tailfin.catalogue.crawl import ResponseLog, crawl, fetch_type_lists
 from tailfin.catalogue.inventory import drop_excluded, flag_excluded, read_inventory
 from tailfin.catalogue.lookup import add_claim_years, add_lead_years, match_entities
@@ -15,6 +15,7 @@ from tailfin.functions.numbers import or_zero
 from tailfin.operators.dedupe import keep_first
 from tailfin.operators.joins import lookup_join
 from tailfin.session import checkpoint, concurrently
+from tailfin.sources.stored import StoredTable, newest_wins
 from tailfin.sources.tables import read_optional_table, read_table
 from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace
@@ -112,19 +113,28 @@ def resolve_types(inventory: DataFrame, inputs: ResolutionInputs, save: Save = l
     return Resolution(outcomes)
 
 
+def stored_cache(workspace: Workspace) -> StoredTable:
+    """The workspace's year cache. Findings are appended to it as changes, at a cost that depends on their number."""
+    return workspace.table(CACHE_TABLE, newest_wins(["model_name_norm"]))
+
+
 def resolve_and_save(inventory: DataFrame, inputs: ResolutionInputs, workspace: Workspace) -> Resolution:
     """Resolve types against the workspace's stored cache, keep that cache up to date and report the outcomes.
 
     The stored cache starts out as ``inputs.cache``, which itself is never changed. Years saved by
     an earlier or interrupted run are cache hits and are not looked up again.
     """
-    stored = workspace.table(CACHE_TABLE)
+    stored = stored_cache(workspace)
     if stored.exists():
-        inputs = replace(inputs, cache=upsert_cache(inputs.cache, stored.read().dropna(subset="entry_year")))
+        saved = stored.read()
+        inputs = replace(inputs, cache=upsert_cache(inputs.cache, saved.dropna(subset="entry_year")))
+        stored.add(inputs.cache.subtract(saved))
+    else:
+        stored.add(upsert_cache(inputs.cache, inputs.cache.limit(0)))
     if inputs.fetch:
         inventory = checkpoint(inventory)
         inputs = _after_crawl(inventory, inputs, ResponseLog(workspace, inputs.fetch))
-    resolution = resolve_types(inventory, inputs, lambda findings: stored.replace(upsert_cache(inputs.cache, findings)))
+    resolution = resolve_types(inventory, inputs, lambda findings: stored.add(findings.select(*CACHE_COLUMNS)))
     workspace.report("type_resolution", resolution.summary().first().asDict())
     return resolution
 
@@ -195,7 +205,7 @@ def year_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = ResolutionInputs.read(spark, data_dir)
     workspace = Workspace(spark, out_dir)
     resolve_and_save(read_inventory(spark, data_dir), inputs, workspace)
-    return label_changes(workspace.table(CACHE_TABLE).read(), inputs.cache)
+    return label_changes(stored_cache(workspace).read(), inputs.cache)
 
 
 def resolve_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_years_saved_before_a_stop_are_reused(spark, family_dir, out_dir, monkey
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(resolution, "add_lead_years", stop)
         resolution.type_metadata_resolve(spark, family_dir, out_dir)
-    cache = Workspace(spark, out_dir).table(resolution.CACHE_TABLE)
+    cache = resolution.stored_cache(Workspace(spark, out_dir))
     assert tuples(cache.read()) == [("Prop", 2016, "wikidata:P729")]
 
     resumed = years_of(resolution.type_metadata_resolve(spark, family_dir, out_dir))
@@ -123,6 +123,28 @@ def test_unreadable_name_files_are_reported(spark, tmp_path, out_dir):
     assert sorted(read_export(out_dir, "name_files_unreadable")[1]) == [["1"], ["2"], ["3"], ["4"]]
 
 
+def test_an_outsized_element_costs_no_other(spark, tmp_path):
+    # Made up for the test: valid elements that exceed the usual limits of JSON parsers, and two invalid ones.
+    outsized = [f'"{"x" * 21_000_000}"', "9" * 5000, "[" * 50_000 + "]" * 50_000, f'{{"{"k" * 60_000}": 1}}']
+    outsized += [",".join(["{}"] * 50_000), "NaN", "[" * 50_000]
+    files = [
+        {"file_id": n, "file_kind": "json", "file_text": f'[{text}, {{"icaoCode": "A0{n}", "description": "Jet"}}]'}
+        for n, text in enumerate(outsized)
+    ]
+    found = names.type_names_from_json(spark, write_tables(tmp_path, type_name_files=files))
+    assert tuples(found) == [(f"A0{number}", "Jet", number) for number in range(5)]
+
+
+def test_spanned_and_nested_cells_do_not_shift_the_names(spark):
+    # A page made up for the test.
+    page = """<table><tr><th>Maker<th>ICAO<th>Model<th>Notes
+        <tr><td rowspan=3>One<td>A318<td rowspan="2">Small jet<td><table><tr><td>flag</table>
+        <tr><td>A319<td>retired
+        <tr><td>B738<td>Large jet</table>"""
+    found = names.names_from_pages(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    assert tuples(found) == [("A318", "Small jet", 1), ("A319", "Small jet", 1), ("B738", "Large jet", 1)]
+
+
 def test_saved_pages_give_the_names_of_their_most_useful_table(spark, tmp_path):
     table = "<table><tr><th>ICAO<th>Model{}</table>".format
     folder = tmp_path / "type_pages"
