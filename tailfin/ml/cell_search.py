@@ -7,9 +7,10 @@ import numpy as np
 
 from tailfin.ml.kdtree import KdTree, expand_ranges, squared_lengths
 
-# Distances are compared at nine decimals, so a search reaches this far beyond its radius for ties.
+# Distances are compared at nine decimals.
 _DECIMALS = 1e9
-TIE_MARGIN = 2 / _DECIMALS
+# A query's bound is tightened once it has reached this many nodes at a time per wanted neighbour.
+CROWD = 2
 
 _LEAF_SIZE = 24
 # These two bound the memory of a search, not its result.
@@ -25,6 +26,27 @@ class Matches(NamedTuple):
     distance: np.ndarray
 
 
+class Bounds(NamedTuple):
+    """Per query, the rank of a distance and the index of a point that its k-th neighbour is no worse than."""
+
+    rank: np.ndarray
+    point: np.ndarray
+
+    @classmethod
+    def of(cls, radius: np.ndarray) -> "Bounds":
+        return cls(distance_rank(radius), np.full(len(radius), np.iinfo(np.int64).max))
+
+    def admit(self, matches: Matches) -> np.ndarray:
+        """Which matches are at least as good as their query's bound."""
+        rank, limit = distance_rank(matches.distance), self.rank[matches.query]
+        return (rank < limit) | (rank == limit) & (matches.point <= self.point[matches.query])
+
+    def tighten(self, matches: Matches, k: int) -> None:
+        """Lower the bound of each query that has ``k`` better matches."""
+        kth = _placed(_take(matches, self.admit(matches)), range(k - 1, k))
+        self.rank[kth.query], self.point[kth.query] = distance_rank(kth.distance), kth.point
+
+
 def distance_rank(distance: np.ndarray) -> np.ndarray:
     """What neighbours are ordered by: the distance at nine decimals, so that rounding noise breaks no tie."""
     return np.floor(distance * _DECIMALS + 0.5)
@@ -43,15 +65,31 @@ def nearest_points(points: np.ndarray, queries: np.ndarray, k: int, radius: np.n
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         chunk = queries[first : first + _QUERIES_AT_ONCE]
         allowed = radius[first : first + _QUERIES_AT_ONCE]
-        reach = np.minimum(allowed, _sufficient_radius(tree, arranged, chunk, k)) + TIE_MARGIN
-        for query, slot in _candidates(tree, chunk, reach):
-            distance = np.sqrt(squared_lengths(chunk[query] - arranged[slot]))
-            is_close = distance <= reach[query]
-            close = Matches(query[is_close] + first, tree.order[slot[is_close]], distance[is_close])
-            found.append(_best(close, k))
+        bounds = Bounds.of(np.minimum(allowed, _sufficient_radius(tree, arranged, chunk, k)))
+        for query, slot in _candidates(tree, *promising_leaves(tree, points, chunk, k, bounds)):
+            matches = _measured(chunk, query, points, tree.order[slot])
+            best = _placed(_take(matches, bounds.admit(matches)), range(k))
+            found.append(best._replace(query=best.query + first))
     return Matches(*map(np.concatenate, zip(*found)))
 
 
+def promising_leaves(
+    tree: KdTree, points: np.ndarray, queries: np.ndarray, k: int, bounds: Bounds
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a query's index and a leaf that may hold one of its ``k`` neighbours, ordered by query.
+
+    No point of a node is nearer than the node's box, or has a lower index than its ``least``. Where a query reaches
+    many nodes, as in a clump of points that tie, their least points tighten its bound, and all but a few drop out.
+    """
+
+    def is_promising(query: np.ndarray, node: np.ndarray) -> np.ndarray:
+        is_crowded = np.bincount(query)[query] > CROWD * k
+        bounds.tighten(_measured(queries, query[is_crowded], points, tree.least[node[is_crowded]]), k)
+        return bounds.admit(Matches(query, tree.least[node], tree.gaps(queries[query], node)))
+
+    return tree.descend(len(queries), is_promising)
+
+
 def _sufficient_radius(tree: KdTree, arranged: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """A radius that surely holds ``k`` points: the k-th distance among those in and beside the query's leaf."""
     if len(arranged) < k:
@@ -63,17 +101,24 @@ def _sufficient_radius(tree: KdTree, arranged: np.ndarray, queries: np.ndarray,
     return np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1])
 
 
-def _candidates(tree: KdTree, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Queries paired with the slots of the leaves they reach, in portions that hold whole queries."""
-    query, leaf = tree.leaves_within(queries, reach)
+def _candidates(tree: KdTree, query: np.ndarray, leaf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Queries paired with the slots of their leaves, in portions that hold whole queries."""
     portion = (np.cumsum(tree.size[leaf]) // _PAIRS_AT_ONCE)[np.searchsorted(query, query)]
     for visits in np.split(np.arange(len(query)), np.flatnonzero(np.diff(portion)) + 1):
         visit, slot = expand_ranges(tree.start[leaf[visits]], tree.size[leaf[visits]])
         yield query[visits][visit], slot
 
 
-def _best(matches: Matches, k: int) -> Matches:
-    """The ``k`` nearest matches of each query, of matches that are ordered by query."""
+def _measured(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> Matches:
+    return Matches(query, point, np.sqrt(squared_lengths(queries[query] - points[point])))
+
+
+def _placed(matches: Matches, places: range) -> Matches:
+    """Those at the given places, counted from the nearest, of each query's matches, which are ordered by query."""
     nearest_first = np.lexsort((matches.point, distance_rank(matches.distance), matches.query))
     place = np.arange(len(matches.query)) - np.searchsorted(matches.query, matches.query)
-    return Matches(*(values[nearest_first[place < k]] for values in matches))
+    return _take(matches, nearest_first[(places.start <= place) & (place < places.stop)])
+
+
+def _take(matches: Matches, chosen: np.ndarray) -> Matches:
+    return Matches(*(values[chosen] for values in matches))

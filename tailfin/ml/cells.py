@@ -5,14 +5,14 @@ spread; every point is still assigned to a cell and searched.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.ml.cell_search import TIE_MARGIN
+from tailfin.ml.cell_search import CROWD, Bounds, promising_leaves
 from tailfin.ml.kdtree import KdTree
 from tailfin.ml.points import as_lists, as_matrix, coordinates
 
@@ -50,25 +50,28 @@ class Extent:
 
 @dataclass(frozen=True)
 class Cells:
-    """Cells numbered from 0. Each leaf of the tree is one cell, or ``shards`` of them once leaves run out."""
+    """Cells numbered from 0. Each leaf of the tree is one cell, or ``shards`` of them once leaves run out.
+
+    ``firsts`` are the points that the tree's ``least`` indices stand for.
+    """
 
     tree: KdTree
     shards: int
     overlapping: bool
+    firsts: np.ndarray
 
     @classmethod
     def cut(cls, points: DataFrame, extent: Extent, k: int, limits: Limits, overlapping: bool) -> "Cells":
-        """Cells of at least ``k`` of the points. They can be ``overlapping`` only while no leaf is sharded."""
+        """Cells of at least ``k`` of the points, a frame of a point and a key column."""
         cores = points.sparkSession.sparkContext.defaultParallelism
         wanted = max(1, math.ceil(extent.count / limits.cell_rows), min(cores, extent.count // _SMALLEST_CELL))
         shards = math.ceil(wanted / limits.max_leaves)
         leaves = math.ceil(wanted / shards)
-        overlapping = overlapping and shards == 1
         low, high = np.array(extent.low, dtype=float), np.array(extent.high, dtype=float)
         sample = np.zeros((1, len(low)))
         if leaves > 1:
             share = min(1.0, min(leaves * _SAMPLE_PER_CELL, _MAX_SAMPLE) / extent.count)
-            sample = as_matrix(points.sample(share, seed=0).toArrow()[0])
+            sample = as_matrix(points.select(points.columns[0]).sample(share, seed=0).toArrow()[0])
 
         def overlap(sampled: int) -> int:
             in_node = sampled * extent.count / len(sample)
@@ -76,7 +79,9 @@ class Cells:
 
         # Halving stops between 0.7 and 1.4 times the wanted size.
         tree = KdTree.build(sample, 1.4 * len(sample) / leaves, min_size=k)
-        return cls(tree.as_cells(sample, low, high, overlap), shards, overlapping)
+        cells = cls(tree.as_cells(sample, low, high, overlap), shards, overlapping, sample[:0])
+        # Among few leaves no query can be crowded, so there is no need to measure them.
+        return cells if overlapping or cells.count // shards <= CROWD * k else cells._measured(points)
 
     @property
     def count(self) -> int:
@@ -94,18 +99,31 @@ class Cells:
         return shard if self.count == self.shards else first_cell(point) + shard
 
     def covering(self, point: str) -> Column:
-        """All cells that hold each row's point."""
+        """The first cell of every leaf that holds each row's point."""
 
         @F.arrow_udf("array<bigint>")
-        def cells(points: pa.Array) -> pa.Array:
-            return as_lists(len(points), *self.within(as_matrix(points), np.zeros(len(points))))
+        def first_cells(points: pa.Array) -> pa.Array:
+            matrix = as_matrix(points)
+            index, leaf = self.tree.descend(len(points), lambda index, node: self.tree.gaps(matrix[index], node) == 0)
+            return as_lists(len(points), index, self._first_cell(leaf))
 
-        return cells(point)
+        return first_cells(point)
 
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a point's index and a cell that comes within its radius, ordered by point."""
-        index, leaf = self.tree.leaves_within(points, radius + TIE_MARGIN)
+    def within(self, points: np.ndarray, radius: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a point's index and a cell that may hold one of its ``k`` neighbours, ordered by point."""
+        index, leaf = promising_leaves(self.tree, self.firsts, points, k, Bounds.of(radius))
         return np.repeat(index, self.shards), (self._first_cell(leaf)[:, None] + np.arange(self.shards)).ravel()
 
+    def _measured(self, points: DataFrame) -> "Cells":
+        """The cells with each leaf's true box and its point of the least key, by which queries skip leaves that tie."""
+        point, key = points.columns
+        axes = [F.col(point)[axis] for axis in range(self.firsts.shape[1])]
+        low, high = F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
+        leaves = points.groupBy(self.home(point, F.lit(0))).agg(low, high, F.min(key), F.min_by(point, key))
+        _, lows, highs, keys, firsts = zip(*sorted(leaves.collect()))
+        by_key = sorted(range(len(keys)), key=keys.__getitem__)
+        tree = self.tree.with_leaves(np.array(lows), np.array(highs), np.argsort(by_key))
+        return replace(self, tree=tree, firsts=np.array(firsts)[by_key])
+
     def _first_cell(self, leaf: np.ndarray) -> np.ndarray:
         return (np.cumsum(self.tree.axis < 0)[leaf] - 1) * self.shards

@@ -1,20 +1,24 @@
 """The nearest-neighbour classifier of airline segments, and its evaluation on held-out airlines."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict
 from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tailfin.functions.numbers import or_zero
+from tailfin.errors import MissingInputError
+from tailfin.functions.numbers import or_zero, sum_if
 from tailfin.ml.neighbours import NeighbourIndex
 from tailfin.ml.points import POINT, Scaler, feature_values
+from tailfin.operators.ranking import number_rows
+from tailfin.session import checkpoint
 from tailfin.sources.workspace import Workspace
 
 NEIGHBOURS = 5
 
-_EXAMPLES_TABLE = "classifier_examples"
+# The names of the saved classifiers that learn the k-means clusters, and the labels assigned earlier.
+CLUSTER_MODEL, LABEL_MODEL = "cluster_classifier", "label_classifier"
 
 
 class SegmentClassifier:
@@ -34,15 +38,21 @@ class SegmentClassifier:
         features = feature_values(airlines)
         return cls(scaler, airlines.select(F.col(key).alias("example_id"), F.col(label).alias("segment"), *features))
 
-    def save(self, workspace: Workspace) -> None:
-        """Store the examples and the scaler, for another run to load."""
-        workspace.table(_EXAMPLES_TABLE).replace(self.examples)
-        self.scaler.save(workspace)
+    def save(self, workspace: Workspace, name: str) -> None:
+        """Store a new version of the model ``name``.
+
+        The scaler is metadata of the examples' files, so a stop can never leave one without the other.
+        """
+        scaler = {"scaler": json.dumps(asdict(self.scaler))}
+        workspace.model(name).replace(self.examples.withMetadata("example_id", scaler))
 
     @classmethod
-    def load(cls, workspace: Workspace) -> "SegmentClassifier":
-        """The saved model. Stops if the scaler or the examples are missing."""
-        return cls(Scaler.load(workspace), workspace.table(_EXAMPLES_TABLE).read())
+    def load(cls, workspace: Workspace, name: str) -> "SegmentClassifier":
+        """The last complete version of the model ``name``. Stops if there is none."""
+        if not workspace.model(name).exists():
+            raise MissingInputError(f"No scaler and classifier have been saved as {name} in {workspace.root}")
+        examples = workspace.model(name).read()
+        return cls(Scaler(**json.loads(examples.schema["example_id"].metadata["scaler"])), examples)
 
     def predict(self, airlines: DataFrame, *columns: str) -> DataFrame:
         """The given columns of each airline, a unique key among them, with ``predicted`` and its ``votes``."""
@@ -72,49 +82,30 @@ def hold_out(split: DataFrame, scaler: Scaler, key: str, label: str) -> tuple[Se
     return classifier, tested.unionByName(split.filter(~is_test), allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class Confusion:
-    """How the test rows of each label were predicted: ``matrix[actual][predicted]``, in the order of ``labels``."""
-
-    labels: list[int]
-    matrix: list[list[int]]
-    totals: list[int]
+def evaluate(predictions: DataFrame, label: str, workspace: Workspace) -> DataFrame:
+    """Count the rows of :func:`hold_out`: ``n_airlines`` tested per ``actual`` and ``predicted`` label that occur.
 
-    @classmethod
-    def of(cls, predictions: DataFrame, label: str) -> "Confusion":
-        """Count the rows that :func:`hold_out` returns. Labels without test rows are included."""
-        counted = predictions.groupBy(label, "predicted").agg(F.count_if(F.col("split") == "test")).collect()
-        cells = {(actual, predicted): count for actual, predicted, count in counted}
-        labels = sorted({actual for actual, _ in cells})
-        matrix = [[cells.get((actual, predicted), 0) for predicted in labels] for actual in labels]
-        return cls(labels, matrix, [sum(row) + cells.get((actual, None), 0) for actual, row in zip(labels, matrix)])
-
-    @property
-    def accuracy(self) -> float | None:
-        """The share of the test rows that were predicted right; None without any."""
-        right = sum(row[index] for index, row in enumerate(self.matrix))
-        return right / sum(self.totals) if any(self.totals) else None
-
-    def save(self, workspace: Workspace) -> None:
-        """Report the accuracy and the matrix as JSON."""
-        figures = {"accuracy": self.accuracy, "labels": self.labels, "confusion_matrix": self.matrix}
-        workspace.report("classifier_metrics", figures)
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per cell of the matrix."""
-        schema = pa.schema(
-            {
-                "actual": pa.int32(),
-                "predicted": pa.int32(),
-                "n_airlines": pa.int64(),
-                "actual_total": pa.int64(),
-                "accuracy": pa.float64(),
-            }
-        )
-        accuracy = self.accuracy
-        cells = [
-            dict(zip(schema.names, (actual, predicted, count, total, accuracy)))
-            for actual, row, total in zip(self.labels, self.matrix, self.totals)
-            for predicted, count in zip(self.labels, row)
-        ]
-        return spark.createDataFrame(pa.Table.from_pylist(cells, schema))
+    Every row has the ``accuracy``, which is null without test rows. It is also reported, and the cells that are not
+    empty are exported as JSON.
+    """
+    totals, is_right = Observation(), F.col("actual") == F.col("predicted")
+    counts = predictions.groupBy(F.col(label).alias("actual"), "predicted").agg(
+        F.count_if(F.col("split") == "test").alias("n_airlines")
+    )
+    figures = sum_if(is_right, "n_airlines").alias("right"), F.sum("n_airlines").alias("all")
+    counts = checkpoint(counts.observe(totals, *figures))
+    accuracy = totals.get["right"] / totals.get["all"] if totals.get["all"] else None
+    workspace.report("classifier_metrics", {"accuracy": accuracy, "tested": totals.get["all"] or 0})
+    workspace.export_json("confusion_matrix", counts.dropna(subset="predicted"))
+    return counts.withColumn("accuracy", F.lit(accuracy).cast("double"))
+
+
+def confusion_matrix(counts: DataFrame) -> DataFrame:
+    """The counts of :func:`evaluate` with a row for every pair of labels, and each label's ``actual_total``."""
+    totals = counts.groupBy("actual", "accuracy").agg(F.sum("n_airlines").alias("actual_total"))
+    labels = number_rows(totals, ["actual"], "label_no")
+    cells = labels.withColumn("label_no", F.explode(F.sequence(F.lit(1), F.lit(labels.count()))))
+    cells = cells.join(labels.select("label_no", F.col("actual").alias("predicted")), "label_no")
+    return cells.join(counts.drop("accuracy"), ["actual", "predicted"], "left").select(
+        "actual", "predicted", or_zero("n_airlines").alias("n_airlines"), "actual_total", "accuracy"
+    )

@@ -12,7 +12,8 @@ class KdTree:
     """One entry per node; node 0 is the root and a node's right child follows its ``left`` one.
 
     A node holds ``order[start:start + size]`` of the points, inside the box from ``low`` to
-    ``high``. Points above ``threshold`` on ``axis`` go right. Leaves have a negative axis.
+    ``high``, and ``least`` is their lowest index. Points above ``threshold`` on ``axis`` go right.
+    Leaves have a negative axis.
     """
 
     axis: np.ndarray
@@ -22,6 +23,7 @@ class KdTree:
     size: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    least: np.ndarray
     order: np.ndarray
 
     @classmethod
@@ -42,10 +44,10 @@ class KdTree:
             axis = np.where(is_cut, cuts.merit.argmax(axis=1), -1)
             threshold = cuts.threshold[np.arange(len(axis)), axis]
             left = n_nodes + 2 * (np.cumsum(is_cut) - 1)
-            levels.append((axis, threshold, left, start, size, cuts.low, cuts.high))
+            levels.append((axis, threshold, left, start, size, cuts.low, cuts.high, order[start]))
             n_nodes += 2 * is_cut.sum()
 
-            # The halves become the next level, each with its points side by side.
+            # The halves become the next level, each with its points side by side and still in ascending order.
             goes_right = points[rows, axis[node]] > threshold[node]
             order[slots] = rows[np.argsort(2 * node + goes_right, kind="stable")]
             n_left = np.bincount(node[~goes_right], minlength=len(size))
@@ -73,7 +75,7 @@ class KdTree:
                 first_outside = [self.size[left] - 1 - extra, self.size[left] + extra]
                 limits = np.sort(points[rows, axis]).take(first_outside, mode="clip")
                 lows[right, axis], highs[left, axis] = np.nextafter(limits, threshold)
-        return replace(self, low=lows, high=highs, order=np.zeros(0, dtype=np.int64))
+        return replace(self, low=lows, high=highs, least=np.zeros_like(self.least), order=np.zeros(0, dtype=np.int64))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf into which each point falls."""
@@ -84,23 +86,35 @@ class KdTree:
             node[descending] = self.left[parent] + (points[descending, self.axis[parent]] > self.threshold[parent])
         return node
 
-    def leaves_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a point's index and a leaf whose box comes within its radius, ordered by point."""
-        index = np.arange(len(points))
-        node = np.zeros(len(points), dtype=np.int64)
-        found = [(index[:0], node[:0])]
-        while len(index):
-            position = points[index]
-            nearest_in_box = np.minimum(np.maximum(position, self.low[node]), self.high[node])
-            is_reached = squared_lengths(position - nearest_in_box) <= radius[index] ** 2
-            index, node = index[is_reached], node[is_reached]
+    def descend(
+        self, n_queries: int, enters: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a query and a leaf that it gets to, ordered by query. ``enters`` judges a level's pairs."""
+        query, node = np.arange(n_queries), np.zeros(n_queries, dtype=np.int64)
+        found = [(query[:0], node[:0])]
+        while len(query):
+            is_entered = enters(query, node)
+            query, node = query[is_entered], node[is_entered]
             is_leaf = self.axis[node] < 0
-            found.append((index[is_leaf], node[is_leaf]))
-            index = np.repeat(index[~is_leaf], 2)
-            node = (self.left[node[~is_leaf], None] + [0, 1]).ravel()
-        index, leaf = map(np.concatenate, zip(*found))
-        by_point = np.argsort(index, kind="stable")
-        return index[by_point], leaf[by_point]
+            found.append((query[is_leaf], node[is_leaf]))
+            query, node = np.repeat(query[~is_leaf], 2), (self.left[node[~is_leaf], None] + [0, 1]).ravel()
+        query, leaf = map(np.concatenate, zip(*found))
+        by_query = np.argsort(query, kind="stable")
+        return query[by_query], leaf[by_query]
+
+    def gaps(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The distance from each point to the box of its node."""
+        return np.sqrt(squared_lengths(points - np.minimum(np.maximum(points, self.low[node]), self.high[node])))
+
+    def with_leaves(self, low: np.ndarray, high: np.ndarray, least: np.ndarray) -> "KdTree":
+        """The tree with these boxes and least indices for its leaves, and those that follow for the other nodes."""
+        fitted = replace(self, low=self.low.copy(), high=self.high.copy(), least=self.least.copy())
+        fitted.low[self.axis < 0], fitted.high[self.axis < 0], fitted.least[self.axis < 0] = low, high, least
+        for node in np.flatnonzero(self.axis >= 0)[::-1]:
+            halves = slice(self.left[node], self.left[node] + 2)
+            fitted.low[node], fitted.high[node] = fitted.low[halves].min(axis=0), fitted.high[halves].max(axis=0)
+            fitted.least[node] = fitted.least[halves].min()
+        return fitted
 
 
 def expand_ranges(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +124,8 @@ def expand_ranges(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    """The sum of squares along the last axis."""
-    return np.einsum("...i,...i->...", vectors, vectors)
+    """The sum of squares along the last axis, always added in the same order, so that bounds hold exactly."""
+    return sum(np.square(vectors[..., axis]) for axis in range(vectors.shape[-1]))
 
 
 class _Cuts(NamedTuple):

@@ -5,9 +5,10 @@ would fit one after the other. Here they advance together: one pass over the poi
 step for every one that is still moving, and each task passes on only a few sums per centre.
 """
 
+import logging
 import operator
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from tailfin.ml.starts import MAX_CELLS, Summary
 from tailfin.session import checkpoint
 from tailfin.settings import SEED
 
+log = logging.getLogger(__name__)
+
 STARTS = 10
 # A clustering has converged when a further step would move at most this share of the points.
 _TOLERANCE = 0.005
@@ -38,6 +41,7 @@ class Clustering:
     """A point belongs to the nearest of ``centres``; the other fields describe the clusters so formed.
 
     ``moved_share`` is the share of the points that were in another cluster one step earlier.
+    ``converged`` is false if points were still moving after the last pass that is allowed.
     """
 
     centres: np.ndarray
@@ -45,6 +49,7 @@ class Clustering:
     sizes: np.ndarray
     inertia: float = 0.0
     moved_share: float = 0.0
+    converged: bool = True
 
     @classmethod
     def of_sums(cls, centres: np.ndarray, sums: np.ndarray) -> "Clustering":
@@ -112,7 +117,9 @@ def _converge(weighted: DataFrame, starts: list[np.ndarray]) -> list[Clustering]
         advanced = {run: result for run, result in zip(moving, stepped) if result.moved_share > _TOLERANCE}
         results = [advanced.get(run, result) for run, result in enumerate(results)]
         moving = list(advanced)
-    return results
+    if moving:
+        log.warning("%d of %d k-means runs have not converged in %d passes", len(moving), len(starts), _MAX_PASSES)
+    return [replace(result, converged=run not in moving) for run, result in enumerate(results)]
 
 
 def _lloyd_pass(weighted: DataFrame, steps: list[_Step]) -> list[Clustering]:

@@ -47,7 +47,8 @@ class NeighbourIndex:
             .withColumnsRenamed({key: "neighbour_id", POINT: "known_point"})
             .select("known_point", *self._details)
         )
-        self._cells = Cells.cut(self._known.select("known_point"), Extent(**extent.get), k, limits, not exact)
+        points = self._known.select("known_point", "neighbour_id")
+        self._cells = Cells.cut(points, Extent(**extent.get), k, limits, not exact)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The queries, which need a unique key, with an array ``neighbours`` in place of their point.
@@ -60,6 +61,11 @@ class NeighbourIndex:
         # Every query takes at least a byte, so a small frame needs no look at how it is spread.
         may_crowd = estimated_bytes(queries) > _BUSY_FACTOR * self._limits.cell_rows
         at_home = queries.withColumns({"cell": cells.home(POINT, F.xxhash64(*carried)), "radius": F.lit(math.inf)})
+        if cells.overlapping and cells.shards > 1:
+            first_shard = F.col("cell") - F.col("cell") % cells.shards
+            every_shard = F.sequence(first_shard, first_shard + cells.shards - 1)
+            in_every_shard = at_home.withColumn("cell", F.explode(every_shard))
+            return self._merge(self._search_cells(in_every_shard, may_crowd), carried)
         if cells.overlapping or cells.count == 1:
             return self._search_cells(at_home, may_crowd).select(*carried, "neighbours")
 
@@ -67,10 +73,12 @@ class NeighbourIndex:
         is_settled = F.array_size("other_cells") == 0
         visits = first.select(*queries.columns, F.explode("other_cells").alias("cell"), "radius")
         offers = first.filter(~is_settled).unionByName(self._search_cells(visits, may_crowd))
-        # Each visited cell offers at most k neighbours; the elements sort by rank, then by key.
+        return first.filter(is_settled).select(*carried, "neighbours").union(self._merge(offers, carried))
+
+    def _merge(self, offers: DataFrame, carried: list[str]) -> DataFrame:
+        """Each visited cell offers a query at most k neighbours; the elements sort by rank, then by key."""
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self._k)
-        merged = offers.groupBy(*carried).agg(best.alias("neighbours"))
-        return first.filter(is_settled).select(*carried, "neighbours").union(merged)
+        return offers.groupBy(*carried).agg(best.alias("neighbours"))
 
     def _search_cells(self, probes: DataFrame, may_crowd: bool, look_beyond: bool = False) -> DataFrame:
         """Search each probe's ``cell`` within its ``radius``, which shrinks to the k-th neighbour.
@@ -82,7 +90,7 @@ class NeighbourIndex:
 
         def search_cell(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             neighbours, radius = _nearest_rows(queries, candidates, details, k)
-            others = _other_cells(queries, radius, cells) if look_beyond else as_lists(len(queries))
+            others = _other_cells(queries, radius, cells, k) if look_beyond else as_lists(len(queries))
             results = {"radius": radius, "neighbours": neighbours, "other_cells": others}
             return pa.table({**{name: queries[name] for name in passed_on}, **results})
 
@@ -102,6 +110,7 @@ class NeighbourIndex:
         cells = self._cells
         if cells.overlapping:
             known = self._known.withColumn("cell", F.explode_outer(cells.covering("known_point")))
+            known = known.withColumn("cell", F.col("cell") + F.pmod(F.xxhash64("neighbour_id"), cells.shards))
         else:
             known = self._known.withColumn("cell", cells.home("known_point", F.xxhash64("neighbour_id")))
         n_tasks = cells.count + sum(lanes.values()) - len(lanes)
@@ -137,8 +146,8 @@ def _nearest_rows(queries: pa.Table, known: pa.Table, details: list[str], k: int
     return as_lists(len(spheres), sphere, rows).take(sphere_of_query), radius[sphere_of_query]
 
 
-def _other_cells(queries: pa.Table, radius: np.ndarray, cells: Cells) -> pa.Array:
-    query, cell = cells.within(as_matrix(queries[POINT]), radius)
+def _other_cells(queries: pa.Table, radius: np.ndarray, cells: Cells, k: int) -> pa.Array:
+    query, cell = cells.within(as_matrix(queries[POINT]), radius, k)
     is_other = cell != queries["cell"].to_numpy()[query]
     return as_lists(len(queries), query[is_other], cell[is_other])
 

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.analytics.features import score_airlines
-from tailfin.ml.classifier import NEIGHBOURS, Confusion, SegmentClassifier, hold_out
+from tailfin.ml.classifier import (
+    CLUSTER_MODEL,
+    LABEL_MODEL,
+    NEIGHBOURS,
+    SegmentClassifier,
+    confusion_matrix,
+    evaluate,
+    hold_out,
+)
 from tailfin.ml.kmeans import fit_kmeans
 from tailfin.ml.neighbours import nearest_peers
 from tailfin.ml.pca import Projection
@@ -29,10 +37,10 @@ def unassigned(profiles: DataFrame) -> DataFrame:
     return profiles.filter(F.col("cluster_label").isNull())
 
 
-def train_classifier(profiles: DataFrame, workspace: Workspace) -> None:
-    """Fit a scaler and a classifier on all scored, labelled profiles and save them."""
+def train_classifier(profiles: DataFrame) -> SegmentClassifier:
+    """Fit a scaler and a classifier on all scored, labelled profiles."""
     examples = labelled(score_airlines(profiles))
-    SegmentClassifier.fit(examples, fit_moments(examples).scaler, "profile_id", "cluster_label").save(workspace)
+    return SegmentClassifier.fit(examples, fit_moments(examples).scaler, "profile_id", "cluster_label")
 
 
 def _read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +110,8 @@ def knn_holdout_predictions(spark: SparkSession, data_dir: str, seed: int = SEED
 
 def knn_confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Evaluate the classifier on the held-out airlines, and save its accuracy and confusion matrix."""
-    confusion = Confusion.of(knn_holdout_predictions(spark, data_dir, seed), "cluster_label")
-    confusion.save(Workspace(spark, out_dir))
-    return confusion.to_frame(spark)
+    predictions = knn_holdout_predictions(spark, data_dir, seed)
+    return confusion_matrix(evaluate(predictions, "cluster_label", Workspace(spark, out_dir)))
 
 
 def segment_new_airlines(
@@ -118,8 +125,8 @@ def segment_new_airlines(
     profiles = read_table(spark, data_dir, "airline_profiles")
     workspace = Workspace(spark, out_dir)
     if train:
-        train_classifier(profiles, workspace)
-    return SegmentClassifier.load(workspace).predict(unassigned(profiles), "profile_id")
+        train_classifier(profiles).save(workspace, LABEL_MODEL)
+    return SegmentClassifier.load(workspace, LABEL_MODEL).predict(unassigned(profiles), "profile_id")
 
 
 def predict_segment(
@@ -129,8 +136,14 @@ def predict_segment(
     diversity_score: float,
     modernity_index: float,
     new_gen_share: float,
+    model: str | None = None,
 ) -> DataFrame:
-    """Say which segment the model saved in ``out_dir`` gives an airline with these features."""
+    """Say which segment a model saved in ``out_dir`` gives an airline with these features.
+
+    By default that is the classifier of the k-means clusters or, if there is none, that of the assigned labels.
+    """
+    workspace = Workspace(spark, out_dir)
+    model = model or (CLUSTER_MODEL if workspace.model(CLUSTER_MODEL).exists() else LABEL_MODEL)
     values = (fleet_size, diversity_score, modernity_index, new_gen_share)
     airline = spark.createDataFrame([tuple(map(float, values))], FEATURES)
-    return SegmentClassifier.load(Workspace(spark, out_dir)).predict(airline, *FEATURES)
+    return SegmentClassifier.load(workspace, model).predict(airline, *FEATURES)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tailfin.analytics.features import score_airlines
-from tailfin.ml.classifier import Confusion, hold_out
+from tailfin.ml.classifier import CLUSTER_MODEL, evaluate, hold_out
 from tailfin.ml.kmeans import Clustering, fit_kmeans
 from tailfin.ml.pca import Projection
 from tailfin.ml.points import POINT, fit_moments, with_all_features
@@ -49,10 +49,10 @@ def segment_airlines(
     predictions, *_ = concurrently(
         workspace.spark,
         lambda: checkpoint(predictions),
-        lambda: classifier.save(workspace),
+        lambda: classifier.save(workspace, CLUSTER_MODEL),
         lambda: workspace.export_csv(CLUSTERS_TABLE, clustered),
     )
-    Confusion.of(predictions, "cluster").save(workspace)
+    evaluate(predictions, "cluster", workspace)
     return predictions
 
 

@@ -1,69 +1,65 @@
-"""A train/test split that keeps the proportions of the labels exactly."""
+"""A train/test split that keeps the proportions of the labels exactly, however many labels there are."""
 
-import json
 import math
-from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tailfin.operators.columns import named
+from tailfin.operators.joins import lookup_join
+from tailfin.operators.ranking import number_rows
+from tailfin.session import checkpoint
 from tailfin.settings import SEED
 
 TEST_SHARE = Fraction(1, 5)
-# One figure per label is held in memory; a column with more values than this is not a set of classes.
-MAX_LABELS = 10_000
 
 # Tickets are grouped by their leading 16 bits.
 _BUCKET_SHIFT = 48
 
 
-def allot_test_places(sizes: Mapping[int, int], share: Fraction = TEST_SHARE) -> dict[int, int]:
-    """Test rows per label: ``share`` of all rows, rounded up, apportioned by largest remainder."""
-    total = sum(sizes.values())
-    places = math.ceil(total * share)
-    quotas = {label: size * places // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(sizes[label] * places % total), label))
-    for label in by_remainder[: places - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+def allot_test_places(sizes: DataFrame, label: str, total: int, share: Fraction = TEST_SHARE) -> DataFrame:
+    """Each label's ``quota``: ``share`` of the ``total``, rounded up, apportioned to ``size`` by largest remainder."""
+    places, divisor = math.ceil(total * share), max(total, 1)
+    claim = F.col("size").cast("decimal(19)") * places
+    remainder = claim % divisor
+    shares = sizes.select(label, ((claim - remainder) / divisor).alias("sure"), remainder.alias("remainder"))
+    ranked = number_rows(shares, [F.desc("remainder"), label], "rank")
+    gets_one_more = F.col("rank") <= places - ranked.agg(F.sum("sure")).scalar()
+    return ranked.select(label, (F.col("sure").cast("long") + gets_one_more.cast("long")).alias("quota"))
 
 
 def split_by_label(
     rows: DataFrame, key: str, label: str, seed: int = SEED, share: Fraction = TEST_SHARE
 ) -> DataFrame:
-    """Add ``split``, train or test, to rows with a unique ``key`` and a whole-number ``label``.
+    """Add ``split``, train or test, to rows with a unique ``key`` and a ``label``.
 
     Each row draws a ticket, the hash of its key, and a label's lowest tickets are tested. The
     last winning ticket is found from a histogram and one of its 65,536 buckets, so the rows are
-    neither sorted nor shuffled, however large a label is.
+    never sorted, however large a label is.
     """
-    sizes = dict(rows.groupBy(label).count().limit(MAX_LABELS + 1).collect())
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values and cannot be a class label")
-    quota = _by_label(allot_test_places(sizes, share), "bigint", label)
     hashed = F.xxhash64(F.lit(seed), key)
     ticket = F.struct(hashed.alias("hash"), F.col(key).alias("key"))
     tickets = rows.select(label, F.shiftright(hashed, _BUCKET_SHIFT).alias("bucket"), ticket.alias("ticket"))
+    counted = Observation()
+    histogram = checkpoint(tickets.groupBy(label, "bucket").count().observe(counted, F.sum("count").alias("total")))
+    sizes = histogram.groupBy(label).agg(F.sum("count").alias("size"))
+    quotas = allot_test_places(sizes, label, counted.get["total"] or 0, share)
 
     earlier = F.sum("count").over(Window.partitionBy(label).orderBy("bucket")) - F.col("count")
     last_buckets = (
-        tickets.groupBy(label, "bucket")
-        .count()
-        .withColumn("places", quota - earlier)
+        histogram.join(quotas, label)
+        .withColumn("places", F.col("quota") - earlier)
         .filter(F.col("places").between(1, F.col("count")))
+        .select(label, F.col("bucket").alias("last_bucket"), "places")
     )
     last_winners = (
-        tickets.join(F.broadcast(last_buckets), [label, "bucket"])
-        .withColumn("place", F.row_number().over(Window.partitionBy(label, "bucket").orderBy("ticket")))
+        lookup_join(tickets, last_buckets, label, rows)
+        .filter(F.col("bucket") == F.col("last_bucket"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy("ticket")))
         .filter(F.col("place") == F.col("places"))
-        .collect()
+        .select(label, F.col("ticket").alias("_last_ticket"))
     )
-    ticket_type = tickets.schema["ticket"].dataType.simpleString()
-    last = _by_label({row[label]: row["ticket"].asDict() for row in last_winners}, ticket_type, label)
-    return rows.withColumn("split", F.when(ticket <= last, "test").otherwise("train"))
-
-
-def _by_label(values: Mapping[int, object], value_type: str, label: str) -> Column:
-    table = F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")
-    return F.try_element_at(table, F.col(label).cast("string"))
+    side = F.when(ticket <= F.col("_last_ticket"), "test").otherwise("train")
+    with_last_ticket = lookup_join(rows, checkpoint(last_winners), label, rows)
+    return with_last_ticket.select(*map(named, rows.columns), side.alias("split"))

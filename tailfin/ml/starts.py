@@ -1,8 +1,8 @@
 """Good starting centres for k-means, found on a bounded summary of all points.
 
 Spark reduces the points to the weighted centres of a few thousand grid cells. Unlike a sample,
-the grid keeps every outlier, and one giant airline often deserves a segment of its own. Starts
-that have settled on this summary need only a few passes over the real points.
+the grid keeps every outlier, and one giant airline often deserves a segment of its own. The
+summary only seeds: every start then converges in passes over all points, however few they are.
 """
 
 import math
@@ -12,15 +12,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailfin.ml.points import FEATURES, POINT, WEIGHT, coordinates
+from tailfin.ml.points import FEATURES, WEIGHT, coordinates
+from tailfin.operators.columns import constant
 
 MAX_CELLS = 4096
-# Seedings tried per start; the best distinct results become the starts.
+# Seedings tried per start, and the steps on the summary after which they are compared.
 _SEEDINGS_PER_START = 2
-_MAX_STEPS = 100
-# Grid cells per standard deviation: the first try, and the most that doubles can tell apart.
-_FIRST_RESOLUTION = 4.0
-_FINEST_RESOLUTION = 2.0**52
+_TRIAL_STEPS = 15
+# Grids have 2 to these powers of cells per standard deviation; doubles can tell no finer ones apart.
+_FINENESS = range(-8, 53)
+# Cells are counted by a sketch, which may be this much short.
+_COUNT_MARGIN = 1.2
 
 
 @dataclass(frozen=True)
@@ -32,33 +34,27 @@ class Summary:
 
     @classmethod
     def of(cls, weighted: DataFrame, max_cells: int = MAX_CELLS) -> "Summary":
-        """Summarise distinct points on a grid that is as fine as ``max_cells`` allows; a few stay as they are."""
-
-        def occupied(cell: Column) -> np.ndarray:
-            """The weight and centre of each cell; one more than ``max_cells`` shows that there are too many."""
-            centre = [F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT) for value in coordinates()]
-            rows = weighted.groupBy(cell).agg(F.sum(WEIGHT), *centre).limit(max_cells + 1).collect()
-            return np.array([row[1:] for row in sorted(rows)], dtype=float)
-
-        if weighted.count() <= max_cells:
-            points = sorted(weighted.collect())
-            return cls(np.array([row[POINT] for row in points]), np.array([row[WEIGHT] for row in points], dtype=float))
-        resolution = _FIRST_RESOLUTION
-        while len(cells := occupied(_grid_cell(resolution))) > max_cells:
-            resolution /= 1.5
-        while len(cells) * 2 ** len(FEATURES) <= max_cells and resolution < _FINEST_RESOLUTION:
-            resolution *= 2
-            cells = occupied(_grid_cell(resolution))
+        """Summarise distinct points on the finest grid with at most ``max_cells``; one pass sizes up all grids."""
+        # Cells widen with the distance from the mean, so long tails take few of them.
+        warped = weighted.withColumns({name: F.asinh(value) for name, value in zip(FEATURES, coordinates())})
+        resolutions = constant([2.0**power for power in _FINENESS], "array<double>")
+        grids = warped.withColumn("resolution", F.explode(resolutions))
+        sizes = grids.groupBy("resolution").agg(F.approx_count_distinct(F.xxhash64(*_grid_cell(F.col("resolution")))))
+        fitting = [resolution for resolution, size in sizes.collect() if size * _COUNT_MARGIN <= max_cells]
+        # Rounding must not move a mean out of its points' range, or a lone point would not be its cell's centre.
+        centre = [
+            F.least(F.greatest(F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT), F.min(value)), F.max(value))
+            for value in coordinates()
+        ]
+        rows = warped.groupBy(*_grid_cell(max(fitting, default=0.0))).agg(F.sum(WEIGHT), *centre).collect()
+        cells = np.array([row[len(FEATURES) :] for row in sorted(rows)], dtype=float).reshape(-1, len(FEATURES) + 1)
         return cls(cells[:, 1:], cells[:, 0])
 
     def starts(self, k: int, count: int, seed: int) -> list[np.ndarray]:
-        """Up to ``count`` different sets of ``k`` centres, the most promising first."""
-        if len(self.centres) <= k:
-            return [self.centres]
+        """``count`` sets of ``k`` centres, or of all cells if those are fewer, the most promising first."""
         random = np.random.default_rng([seed, k])
-        settled = [self._settle(self._seed(k, random)) for _ in range(count * _SEEDINGS_PER_START)]
-        by_inertia = {float(f"{inertia:.6g}"): centres for inertia, centres in settled}
-        return [by_inertia[inertia] for inertia in sorted(by_inertia)[:count]]
+        tried = [self._try(self._seed(k, random)) for _ in range(count * _SEEDINGS_PER_START)]
+        return [centres for _, centres in sorted(tried, key=lambda trial: trial[0])[:count]]
 
     def extend(self, centres: np.ndarray) -> np.ndarray:
         """The centres and one more, placed where they serve the points worst."""
@@ -80,21 +76,20 @@ class Summary:
             nearest = outcomes[best]
         return self.centres[chosen]
 
-    def _settle(self, centres: np.ndarray) -> tuple[float, np.ndarray]:
-        """Weighted Lloyd steps until no cell changes its cluster; the inertia and centres at the end."""
-        moments = self.centres.T * self.weights
+    def _try(self, centres: np.ndarray) -> tuple[float, np.ndarray]:
+        """The inertia and the centres after a few weighted Lloyd steps on the summary."""
         earlier = None
-        for _ in range(_MAX_STEPS):
+        for _ in range(_TRIAL_STEPS):
             labels = np.argmax(self.centres @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
             if np.array_equal(labels, earlier):
                 break
             mass = np.bincount(labels, self.weights, len(centres))[:, None]
-            sums = np.column_stack([np.bincount(labels, moment, len(centres)) for moment in moments])
-            centres = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+            pulls = (self.centres - centres[labels]).T * self.weights
+            shifts = np.column_stack([np.bincount(labels, pull, len(centres)) for pull in pulls])
+            centres = centres + shifts / np.maximum(mass, 1)
             earlier = labels
         return self._squared_distances(centres).min(axis=0) @ self.weights, centres
 
 
-def _grid_cell(resolution: float) -> Column:
-    """Each point's cell. Cells widen with the distance from the mean, so long tails take few of them."""
-    return F.array(*[F.floor(F.asinh(value) * resolution) for value in coordinates()])
+def _grid_cell(resolution: Column | float) -> list[Column]:
+    return [F.floor(F.col(name) * resolution) for name in FEATURES]

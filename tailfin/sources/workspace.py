@@ -40,6 +40,10 @@ class Workspace:
         """A Parquet table for later stages and runs."""
         return StoredTable(self.root / "tables" / name, merge)
 
+    def model(self, name: str) -> StoredTable:
+        """A model that is too large for a document, in versions like a table."""
+        return StoredTable(self.root / "models" / name)
+
     def publish(self, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Compute ``rows`` once, export them as CSV and return them for further use."""
         rows = checkpoint(rows)
@@ -55,6 +59,10 @@ class Workspace:
         """Replace the text export ``name``: the values of a single column in their order, one per line."""
         values.write.mode("overwrite").text(self.export_path(f"{name}.txt"))
 
+    def export_json(self, name: str, rows: DataFrame) -> None:
+        """Replace the JSON export ``name``: one object per line."""
+        rows.write.json(self.export_path(f"{name}.json"), mode="overwrite")
+
     def export_path(self, file_name: str) -> str:
         """The folder that holds the part files of an export."""
         return str(self.root / "exports" / file_name)

@@ -2,27 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailfin.errors import MissingInputError
-from tailfin.ml.classifier import SegmentClassifier
+from tailfin.ml.classifier import LABEL_MODEL, SegmentClassifier
 from tailfin.ml.points import FEATURES
 from tailfin.ml.profiles import train_classifier, unassigned
 from tailfin.sources.tables import read_table
 from tailfin.sources.workspace import Workspace
 from tailfin.streaming.feeds import Feed
 
+_PINNED_MODEL = "live_segments_classifier"
+
 
 def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a predicted segment for each arriving profile that has none.
 
-    The workspace's saved model is used and never changed. If there is none yet, one is first
-    trained on the profiles that are there.
+    At its first start the stream takes its own copy of the workspace's classifier of assigned labels, or trains one
+    on the profiles that are there. It keeps that model through restarts, whatever other jobs save later.
     """
     workspace = Workspace(spark, out_dir)
-    try:
-        classifier = SegmentClassifier.load(workspace)
-    except MissingInputError:
-        train_classifier(read_table(spark, data_dir, "airline_profiles"), workspace)
-        classifier = SegmentClassifier.load(workspace)
+    if not workspace.model(_PINNED_MODEL).exists():
+        if workspace.model(LABEL_MODEL).exists():
+            first = SegmentClassifier.load(workspace, LABEL_MODEL)
+        else:
+            first = train_classifier(read_table(spark, data_dir, "airline_profiles"))
+        first.save(workspace, _PINNED_MODEL)
+    classifier = SegmentClassifier.load(workspace, _PINNED_MODEL)
     feed = Feed(workspace, "live_segments")
     profiles = feed.arrivals(data_dir, "airline_profiles", ["profile_id", *FEATURES, "cluster_label"])
     return feed.store_changes(unassigned(profiles), per_batch=lambda batch: classifier.predict(batch, "profile_id"))

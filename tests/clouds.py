@@ -22,5 +22,10 @@ def cloud(shape: str, count: int) -> np.ndarray:
     return points
 
 
+def near_ties(count: int, width: float) -> np.ndarray:
+    """Distinct points within about ``width`` of each other, as scaling makes them beside one huge outlier."""
+    return np.vstack([cloud("line", count) * width, [[50, 0, 0, 0]], cloud("normal", count // 50)])
+
+
 def as_frame(spark, points: np.ndarray):
     return spark.createDataFrame(pa.table({"id": range(len(points)), POINT: points.tolist()}))

@@ -81,6 +81,11 @@ def read_export(out_dir: str, name: str) -> tuple[list[str], list[list[str]]]:
     return headings, rows
 
 
+def read_json_export(out_dir: str, name: str) -> list[dict]:
+    parts = Path(out_dir, "exports", f"{name}.json").glob("part-*.json")
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
 def read_report(out_dir: str, name: str) -> dict:
     return json.loads(Path(out_dir, "reports", f"{name}.json").read_text())
 

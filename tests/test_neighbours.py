@@ -10,16 +10,17 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tailfin.errors import MissingInputError
-from tailfin.ml import profiles
+from tailfin.ml import cell_search, profiles
 from tailfin.ml.cell_search import nearest_points
 from tailfin.ml.cells import Limits
-from tailfin.ml.classifier import Confusion
+from tailfin.ml.classifier import evaluate
 from tailfin.ml.kdtree import KdTree
 from tailfin.ml.neighbours import NeighbourIndex, nearest_peers
 from tailfin.ml.points import FEATURES
+from tailfin.sources.workspace import Workspace
 from tests import brute_force
-from tests.clouds import SHAPES, as_frame, cloud
-from tests.support import assert_same_rows, read_report, run_sql, tuples, write_tables
+from tests.clouds import SHAPES, as_frame, cloud, near_ties
+from tests.support import assert_same_rows, read_json_export, read_report, run_sql, tuples, write_tables
 
 
 def true_peers(ids: np.ndarray, points: np.ndarray) -> list[tuple]:
@@ -79,6 +80,38 @@ def test_join_is_exact_when_cells_are_sharded(spark, max_leaves):
     assert_true_peers(found, np.arange(600), points)
 
 
+@pytest.mark.parametrize("width", [1e-13, 1e-8])
+def test_join_is_exact_among_near_ties(spark, width):
+    points = near_ties(1500, width)
+    found = nearest_peers(as_frame(spark, points), "id", 5, limits=Limits(30))
+    assert_true_peers(found, np.arange(len(points)), points)
+
+
+@pytest.mark.parametrize("width", [1e-13, 1e-8])
+def test_twice_the_near_ties_cost_about_twice_the_comparisons(monkeypatch, width):
+    def comparisons(count: int) -> int:
+        sizes, points = [], near_ties(count, width)
+        monkeypatch.setattr(cell_search, "_measured", lambda *pairs: sizes.append(len(pairs[1])) or measured(*pairs))
+        nearest_points(points, points, 5, np.full(len(points), np.inf))
+        return sum(sizes)
+
+    measured = cell_search._measured
+    assert comparisons(12_000) < 2.5 * comparisons(6_000)
+
+
+def test_near_ties_visit_few_of_many_cells(spark):
+    points = near_ties(8000, 1e-13)
+    cells = NeighbourIndex(as_frame(spark, points), "id", 5, limits=Limits(20))._cells
+    visits = np.bincount(cells.within(points, np.full(len(points), 100.0), 5)[0])
+    assert cells.count > 250 and visits.max() <= 60
+
+
+def test_single_pass_stays_single_when_cells_are_sharded(spark):
+    points = cloud("normal", 2000)
+    assert NeighbourIndex(as_frame(spark, points), "id", 5, exact=False, limits=Limits(200, 4))._cells.overlapping
+    assert_close_peers(nearest_peers(as_frame(spark, points), "id", 5, False, Limits(200, 4)), np.arange(2000), points)
+
+
 def test_a_crowd_of_equal_queries_is_spread_over_tasks(spark):
     index = NeighbourIndex(as_frame(spark, cloud("normal", 400)), "id", 5, exact=False, limits=Limits(100))
     found = index.search(as_frame(spark, cloud("one hot point", 3000)))
@@ -132,14 +165,16 @@ def test_held_out_predictions_and_their_confusion_matrix(spark, data_dir, out_di
         for actual in classes
         for predicted in classes
     ]
-    matrix = [[cells[actual, predicted] for predicted in classes] for actual in classes]
-    saved = {"accuracy": accuracy, "labels": classes, "confusion_matrix": matrix}
-    assert read_report(out_dir, "classifier_metrics") == saved
+    assert read_report(out_dir, "classifier_metrics") == {"accuracy": accuracy, "tested": len(test)}
+    saved = read_json_export(out_dir, "confusion_matrix")
+    assert {(cell["actual"], cell["predicted"]): cell["n_airlines"] for cell in saved} == cells
 
 
-def test_accuracy_is_the_diagonal_over_all_test_rows():
-    matrix = [[137, 0, 0, 0], [1, 13, 0, 0], [1, 0, 27, 0], [0, 0, 1, 1]]
-    assert Confusion([0, 1, 2, 3], matrix, list(map(sum, matrix))).accuracy == 178 / 181
+def test_accuracy_is_the_diagonal_over_all_test_rows(spark, out_dir):
+    matrix = np.array([[137, 0, 0, 0], [1, 13, 0, 0], [1, 0, 27, 0], [0, 0, 1, 1]])
+    rows = [(*cell, "test") for cell, count in np.ndenumerate(matrix) for _ in range(count)]
+    predictions = spark.createDataFrame(rows, "label int, predicted int, split string")
+    assert evaluate(predictions, "label", Workspace(spark, out_dir)).first().accuracy == 178 / 181
 
 
 def test_classifier_beats_guessing_the_largest_segment(spark, sample_dir):

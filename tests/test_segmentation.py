@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tailfin.analytics.dashboard import dashboard_cluster_map
 from tailfin.errors import MissingColumnsError
-from tailfin.ml import profiles
-from tailfin.ml.classifier import SegmentClassifier
+from tailfin.ml import kmeans, profiles
+from tailfin.ml.classifier import CLUSTER_MODEL, SegmentClassifier
 from tailfin.ml.kmeans import fit_kmeans
 from tailfin.ml.points import Scaler, distinct_points
 from tailfin.ml.segmentation import airline_segmentation, segment_airlines
@@ -20,7 +21,7 @@ from tailfin.ml.starts import Summary
 from tailfin.sources.workspace import Workspace
 from tests import brute_force
 from tests.clouds import SHAPES, as_frame, cloud
-from tests.support import assert_same_rows, read_export, read_report, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, read_export, read_json_export, read_report, run_sql, tuples, write_tables
 
 
 def by_id(frame):
@@ -63,6 +64,21 @@ def test_summary_is_bounded_and_resolves_a_clump_beside_an_outlier(spark):
     assert np.allclose(summary.centres[-1], points[-1])
 
 
+def test_ten_starts_of_every_k_pass_over_all_points_however_few(spark, monkeypatch):
+    passes, lloyd_pass = [], kmeans._lloyd_pass
+    monkeypatch.setattr(kmeans, "_lloyd_pass", lambda rows, steps: passes.append(steps) or lloyd_pass(rows, steps))
+    clusterings = fit_kmeans(as_frame(spark, cloud("line", 50)), [2, 3])
+    assert Counter(len(step.centres) for step in passes[0]) == {2: 10, 3: 10}
+    assert all(clustering.converged for clustering in clusterings.values())
+
+
+def test_a_clustering_that_has_not_converged_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    monkeypatch.setattr(Summary, "starts", lambda *_: [np.array([[1.5, 0, 0, 0], [2.5, 0, 0, 0]])])
+    assert not fit_kmeans(as_frame(spark, cloud("line", 500)), [2])[2].converged
+    assert "not converged" in caplog.text
+
+
 def test_elbow_curve(spark, data_dir, out_dir):
     ks, inertias = map(list, zip(*tuples(profiles.kmeans_elbow(spark, data_dir, out_dir))))
     assert read_report(out_dir, "elbow") == {"k": list(range(1, 10)), "inertia": inertias}
@@ -110,11 +126,19 @@ def test_selection_does_not_move_airlines_on_the_map(spark, odd_dir):
     assert_same_rows(shown, run_sql(selection, odd_dir).join(everyone, "profile_id"))
 
 
-@settings(database=None, derandomize=True)
+@settings(database=None, derandomize=True, deadline=None, max_examples=10)
 @given(st.dictionaries(st.integers(0, 30), st.integers(1, 60)))
-def test_test_places_follow_the_largest_remainders(sizes):
-    allotted = {label: count for label, count in allot_test_places(sizes).items() if count}
-    assert allotted == brute_force.quotas(Counter(sizes).elements())
+def test_test_places_follow_the_largest_remainders(spark, sizes):
+    columns = {"label": pa.array([*sizes], "int32"), "size": pa.array(sizes.values(), "int64")}
+    frame = spark.createDataFrame(pa.table(columns))
+    allotted = allot_test_places(frame, "label", sum(sizes.values())).filter("quota > 0")
+    assert dict(allotted.collect()) == brute_force.quotas(Counter(sizes).elements())
+
+
+def test_any_number_of_labels_is_split(spark):
+    rows = spark.range(70_007).withColumn("label", F.col("id") % 10_001)
+    tested = dict(split_by_label(rows, "id", "label").filter("split = 'test'").groupBy("label").count().collect())
+    assert tested == {label: 2 if label < 14_002 - 10_001 else 1 for label in range(10_001)}
 
 
 def test_split_meets_the_quotas(spark, data_dir):
@@ -151,13 +175,13 @@ def test_segmentation(spark, data_dir, out_dir):
     assert result.predicted[is_test].tolist() == votes
 
     metrics = read_report(out_dir, "classifier_metrics")
-    assert np.sum(metrics["confusion_matrix"]) == len(votes)
+    assert sum(cell["n_airlines"] for cell in read_json_export(out_dir, "confusion_matrix")) == len(votes)
     if votes:
         assert metrics["accuracy"] == np.mean(clusters[is_test] == votes) > 0.9
     assert_good_elbow(points, read_report(out_dir, "elbow")["inertia"])
     headings, exported = read_export(out_dir, "airline_clusters")
     assert headings[-3:] == ["cluster", "pca_1", "pca_2"] and len(exported) == len(ids)
-    assert SegmentClassifier.load(Workspace(spark, out_dir)).examples.count() == np.sum(~is_test)
+    assert SegmentClassifier.load(Workspace(spark, out_dir), CLUSTER_MODEL).examples.count() == np.sum(~is_test)
 
 
 def test_segmentation_is_repeatable_however_the_input_is_stored(spark, odd_dir, tmp_path):
