@@ -20,7 +20,6 @@ from tailfin.operators.columns import evaluate_once, require_columns, select_pre
 from tailfin.session import checkpoint, concurrently
 from tailfin.sources.delimited import csv_fields, csv_records, first_csv_record, unquote
 from tailfin.sources.tables import NULL_FIELDS, read_table
-from tailfin.sources.whole_files import numbered_files
 from tailfin.sources.workbooks import first_worksheet
 from tailfin.sources.workspace import Workspace
 
@@ -68,8 +67,14 @@ def ingest_sheets(sheets: DataFrame, workspace: Workspace, forced: Forced = None
 
 
 def ingest_workbooks(workbooks: DataFrame, workspace: Workspace, forced: Forced = None) -> DataFrame:
-    """Clean the first worksheets of whole .xlsx files (``sheet_id``, binary ``content``) into one fleet."""
-    sheets = checkpoint(workbooks.withColumn("rows", first_worksheet("content")).drop("content"))
+    """Clean the first worksheets of whole .xlsx files (``sheet_id``, binary ``content``) into one fleet.
+
+    What can be read of a damaged workbook is used, and the workbook is exported with the reason.
+    """
+    opened = workbooks.withColumn("worksheet", first_worksheet("content"))
+    sheets = checkpoint(opened.select("*", "worksheet.*").drop("content", "worksheet"))
+    damaged = select_present(sheets.dropna(subset="damage"), ["sheet_id", "path", "damage"])
+    workspace.export_csv("workbooks_damaged", damaged)
     layouts = _with_positions(sheets.withColumn("headings", F.get("rows", 0)), forced)
     records = _data_records(layouts, F.col("rows"), is_giant=F.array_size("rows") > GIANT_WORKSHEET_ROWS)
     return _ingest(layouts, _standard_values(records), workspace)
@@ -141,5 +146,4 @@ def fleet_workbook_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, forced: Forced = None
 ) -> DataFrame:
     """Merge the first worksheets of the .xlsx files in ``fleet_workbooks/`` into one clean fleet."""
-    workbooks = numbered_files(spark, f"{data_dir}/fleet_workbooks", "sheet_id", "*.xlsx")
-    return ingest_workbooks(workbooks, Workspace(spark, out_dir), forced)
+    return ingest_workbooks(read_table(spark, data_dir, "fleet_workbooks"), Workspace(spark, out_dir), forced)

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -34,6 +35,7 @@ SCHEMAS = {
         scraped_at=TIME,
     ),
     "fleet_sheets": _schema(sheet_id=LONG, csv_text=TEXT),
+    "fleet_workbooks": _schema(sheet_id=LONG, content=BinaryType()),
     "fleet_records": _schema(
         id=LONG,
         airline_name=TEXT,

@@ -1,8 +1,12 @@
 """Input tables: ``<name>.parquet`` or ``<name>.csv`` in a data folder, each a file or a folder of files.
 
 The tables that hold one whole file per row may also be a folder ``<name>`` of those files.
+
+A data folder may also be the output folder of an earlier job, which offers the tables it has stored. Several folders
+can be given with commas between them; a table comes from the first that has it.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +20,38 @@ from tailfin.operators.ranking import number_rows
 from tailfin.schemas import ORDER_COLUMNS, SCHEMAS
 from tailfin.session import concurrently
 from tailfin.sources.files import SharedPath
-from tailfin.sources.whole_files import read_name_files, read_sheet_files
+from tailfin.sources.stored import StoredTable
+from tailfin.sources.whole_files import read_name_files, read_sheet_files, read_workbook_files
 
 # Fields that spreadsheets and databases write for a missing value.
 NULL_FIELDS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null")
 # Fields that data-frame tools write for one.
 NAN_FIELDS = ("nan", "NaN", "None", "<NA>")
 
-_FOLDER_READERS = {"fleet_sheets": read_sheet_files, "type_name_files": read_name_files}
+# A file whose headings differ from the others' is an error; by default Spark would mix up its columns.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+
+_FOLDER_READERS = {
+    "fleet_sheets": read_sheet_files,
+    "fleet_workbooks": read_workbook_files,
+    "type_name_files": read_name_files,
+}
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> SharedPath | None:
     """Where the table is stored; Parquet is preferred to CSV."""
-    suffixes = [".parquet", ".csv", ""] if name in _FOLDER_READERS else [".parquet", ".csv"]
-    candidates = (SharedPath(spark, data_dir) / f"{name}{suffix}" for suffix in suffixes)
+    candidates = (path for folder in data_dir.split(",") for path in _places(SharedPath(spark, folder), name))
     return next((path for path in candidates if path.exists()), None)
 
 
+def input_identity(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A digest of the paths, sizes and modification times of the tables' files. No content is read."""
+    paths = [str(path) for name in names if (path := find_table(spark, data_dir, name))]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files} files, {digest or 0:x}"
+
+
 def require_table(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
     """Where the table is stored. Stops if there is no such table."""
     path = find_table(spark, data_dir, name)
@@ -41,18 +60,23 @@ def require_table(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
     return path
 
 
+def is_csv(path: SharedPath) -> bool:
+    """True for a table that is stored as CSV."""
+    return str(path).endswith(".csv")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with the types of its declared schema. Stops if there is no such table.
 
     Absent columns stay absent, so that each job can say which of them it cannot do without.
     """
-    path = str(require_table(spark, data_dir, name))
-    if path.endswith(".parquet"):
-        frame = spark.read.parquet(path)
-    elif path.endswith(".csv"):
-        frame = read_csv(spark, path)
+    path = require_table(spark, data_dir, name)
+    if is_csv(path):
+        frame = read_csv(spark, str(path))
+    elif str(path).endswith(f"/{name}"):
+        frame = _FOLDER_READERS[name](spark, str(path))
     else:
-        frame = _FOLDER_READERS[name](spark, path)
+        frame = spark.read.parquet(str(path))
     if name in ORDER_COLUMNS and ORDER_COLUMNS[name] not in frame.columns:
         frame = with_file_order(frame, ORDER_COLUMNS[name])
     return conform(frame, SCHEMAS[name])
@@ -82,15 +106,25 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with headings, all columns as text and the usual words for a missing value as null.
+    """CSV files with headings, all columns as text and the usual words for a missing value as null."""
+    return with_null_fields(spark.read.csv(path, **CSV_OPTIONS))
 
-    A file whose headings differ from the others' is an error; by default Spark would mix up its columns.
-    """
-    frame = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    return frame.select(*[null_if_in(named(name), NULL_FIELDS + NAN_FIELDS).alias(name) for name in frame.columns])
+
+def with_null_fields(texts: DataFrame) -> DataFrame:
+    """Columns of text, with null in place of the usual words for a missing value."""
+    return texts.select(*[null_if_in(named(name), NULL_FIELDS + NAN_FIELDS).alias(name) for name in texts.columns])
 
 
 def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
     """Number freshly read rows from 1, by file name and then by position in the file."""
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return number_rows(scanned.withColumn("_position", position), ["_position"], name).drop("_position")
+
+
+def _places(folder: SharedPath, name: str) -> Iterator[SharedPath]:
+    yield from (folder / f"{name}{suffix}" for suffix in (".parquet", ".csv"))
+    if name in _FOLDER_READERS:
+        yield folder / name
+    # A table with pending changes can only be merged by the job that keeps it.
+    if len(stored := StoredTable(folder / "tables" / name).current_folders()) == 1:
+        yield SharedPath(folder.spark, stored[0])

@@ -22,6 +22,11 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered_files(spark, folder, "sheet_id", "*.csv").select("sheet_id", _text().alias("csv_text"), "path")
 
 
+def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of spreadsheet workbooks as the table ``fleet_workbooks``."""
+    return numbered_files(spark, folder, "sheet_id", "*.xlsx")
+
+
 def read_name_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of type-name lists as the table ``type_name_files``: .json files, and lines in all others."""
     kind = F.when(F.lower("path").endswith(".json"), "json").otherwise("lines")

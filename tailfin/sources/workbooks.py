@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ROWS = pa.list_(pa.list_(pa.string()))
+_WORKSHEET = pa.struct({"rows": pa.list_(pa.list_(pa.string())), "damage": pa.string()})
 # How a workbook spells characters that XML does not allow, such as a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 # A cell's name, such as AB12, starts with at most three letters.
@@ -23,19 +23,21 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError,
 
 
 def first_worksheet(content: Column | str) -> Column:
-    """The non-empty rows of the first worksheet in a workbook's bytes, each an array of texts.
+    """The non-empty ``rows`` of the first worksheet in a workbook's bytes, each an array of texts, and its ``damage``.
 
-    A damaged workbook has no rows.
+    The damage is null or describes the first fault. A faulty cell is empty and costs no other; a file that breaks off
+    keeps the rows before the break.
     """
 
-    @F.arrow_udf("array<array<string>>")
+    @F.arrow_udf("struct<rows: array<array<string>>, damage: string>")
     def read(workbooks: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([_first_worksheet(book.as_py() or b"")], _ROWS) for book in workbooks])
+        return pa.concat_arrays([pa.array([_first_worksheet(book.as_py() or b"")], _WORKSHEET) for book in workbooks])
 
     return read(content)
 
 
-def _first_worksheet(content: bytes) -> list[list[str | None]]:
+def _first_worksheet(content: bytes) -> tuple[list[list[str | None]], str | None]:
+    rows, faults = [], []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             links = _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
@@ -44,10 +46,12 @@ def _first_worksheet(content: bytes) -> list[list[str | None]]:
             texts = []
             if "xl/sharedStrings.xml" in archive.namelist():
                 texts = [_rich_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
-            rows = (_cells(row, texts) for row in _elements(archive, parts[sheets[0]], "row"))
-            return [row for row in rows if row]
-    except _DAMAGE:
-        return []
+            for row in _elements(archive, parts[sheets[0]], "row"):
+                if cells := _cells(row, texts, faults):
+                    rows.append(cells)
+    except _DAMAGE as error:
+        faults.append(f"{type(error).__name__}: {error}")
+    return rows, next(iter(faults), None)
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -67,7 +71,7 @@ def _rich_text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None]:
+def _cells(row: ElementTree.Element, shared_texts: list[str], faults: list[str]) -> list[str | None]:
     """The row's values by column. The file leaves out empty cells, so the others are placed by their names."""
     values, column = {}, 0
     for cell in row.iterfind("{*}c"):
@@ -75,6 +79,10 @@ def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None
         column = reduce(lambda number, letter: 26 * number + ord(letter) - ord("@"), letters, 0) or column + 1
         if (inline := cell.find("{*}is")) is not None:
             values[column] = _rich_text(inline)
-        elif value := cell.findtext("{*}v"):
-            values[column] = shared_texts[int(value)] if cell.get("t") == "s" else value
+        elif (value := cell.findtext("{*}v")) and cell.get("t") != "s":
+            values[column] = value
+        elif value and value.strip().isdecimal() and int(value) < len(shared_texts):
+            values[column] = shared_texts[int(value)]
+        elif value:
+            faults.append(f"Cell {cell.get('r', 'without a name')} refers to the missing shared text {value}")
     return [values.get(column + 1) for column in range(max(values, default=0))]

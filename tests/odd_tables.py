@@ -78,6 +78,9 @@ class _Maker(random.Random):
             scraped_at=[*self.moments(), None],
         )
 
+    def fleet_workbooks(self) -> list[dict]:
+        return [{"sheet_id": 1, "content": None}, {"sheet_id": 2, "content": b""}]
+
     def fleet_records(self) -> list[dict]:
         return self.rows(
             4000,

@@ -141,3 +141,17 @@ def test_workbooks(spark, tmp_path, out_dir):
     ]
     [(sheet_id, path)] = read_export(out_dir, "sheets_unrecognised")[1]
     assert sheet_id == "2" and path.endswith("b.xlsx")
+    assert [row[0] for row in read_export(out_dir, "workbooks_damaged")[1] if "zip" in row[2]] == ["2"]
+
+
+def test_a_damaged_workbook_keeps_its_sound_rows_and_is_reported(spark, tmp_path, out_dir):
+    # Made up for the test: one workbook refers to a shared text that it lacks, and one breaks off.
+    folder, texts = tmp_path / "fleet_workbooks", [f"<t>{text}</t>" for text in ("Operator", "Model", "Air", "Sky")]
+    row = '<row><c t="s"><v>{}</v></c><c r="B9" t="s"><v>{}</v></c></row>'.format
+    folder.mkdir()
+    write_workbook(folder / "a.xlsx", texts, row(0, 1) + row(2, 1) + row(2, 99) + row(2, 3))
+    write_workbook(folder / "b.xlsx", texts, row(0, 1) + row(3, 1) + "<row><c")
+    fleet = sheets.fleet_workbook_ingest(spark, str(tmp_path), out_dir)
+    assert tuples(fleet.select("sheet_id", "record_no")) == [(1, 1), (1, 3), (2, 1)]
+    first, second = (reason for _, _, reason in sorted(read_export(out_dir, "workbooks_damaged")[1]))
+    assert "B9" in first and "99" in first and "ParseError" in second
