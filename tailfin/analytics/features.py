@@ -43,9 +43,7 @@ def staged_aircraft(fleet: DataFrame, order: Sequence[str] = ("id",)) -> DataFra
 
 def fleet_tallies() -> list[Column]:
     """Aggregates over :func:`staged_aircraft` that, with ``diversity_score``, determine all features."""
-    year = F.col("entry_year")
-    sums = [F.count(year), F.sum(year), *[F.count_if(year >= since) for since in MODERN_SINCE]]
-    return [F.min("home").alias("home"), *[total.alias(name) for total, name in zip(sums, _SUMS)]]
+    return [F.min("home").alias("home"), *_year_sums()]
 
 
 def features_from_tallies(tallies: DataFrame) -> DataFrame:
@@ -65,28 +63,32 @@ def features_from_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def build_features(
-    fleet: DataFrame, workspace: Workspace, order: Sequence[str] = ("id",), store: Store = checkpoint
-) -> DataFrame:
-    """``store`` one row of features per airline, and report how many aircraft did not count and why.
+def tally_airlines(fleet: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+    """The tallies, ``diversity_score`` and ``n_rows`` of each airline, and of the dropped aircraft of each stage.
 
-    Aircraft are summed per airline and type first. That counts distinct types exactly and spreads
-    a giant airline over many tasks. Dropped aircraft ride along as one row per reason.
+    Aircraft are first summed per airline, type and place. That spreads a giant airline over many tasks, and leaves
+    only numbers to aggregate, so the fleet is hashed and not sorted.
     """
-    per_kind = (
-        staged_aircraft(fleet, order)
-        .groupBy("airline_name", "kind", "stage_no")
-        .agg(*fleet_tallies(), F.count("*").alias("n_rows"))
+    staged = staged_aircraft(fleet, order).select("*", "home.*")
+    first, *rest = staged.schema["home"].dataType.names
+    per_place = staged.groupBy("airline_name", "kind", "stage_no", *rest).agg(
+        F.min(first).alias(first), *_year_sums(), F.count("*").alias("n_rows")
     )
-    per_airline = per_kind.groupBy("airline_name", "stage_no").agg(
-        F.min("home").alias("home"),
+    return per_place.groupBy("airline_name", "stage_no").agg(
+        F.min(F.struct(first, *rest)).alias("home"),
         *[F.sum(name).alias(name) for name in (*_SUMS, "n_rows")],
-        F.count("kind").alias("diversity_score"),
+        F.count_distinct("kind").alias("diversity_score"),
     )
+
+
+def build_features(
+    fleet: DataFrame, workspace: Workspace, order: Sequence[str] = ("id",), store: Store = checkpoint
+) -> DataFrame:
+    """``store`` one row of features per airline, and report how many aircraft did not count and why."""
     fates = {_READ: "dropped_no_year", _DATED: "dropped_no_geography", _PLACED: "dropped_no_airline", KEPT: "rows_kept"}
     stage_no = F.col("stage_no")
     counts = Observation()
-    per_airline = per_airline.observe(
+    per_airline = tally_airlines(fleet, order).observe(
         counts, *[sum_if(stage_no == stage, "n_rows").alias(fate) for stage, fate in fates.items()]
     )
     features = store(features_from_tallies(per_airline.filter(stage_no == KEPT)))
@@ -135,6 +137,12 @@ def count_survivors(fleet: DataFrame, min_fleet: int = MIN_FLEET_SIZE) -> DataFr
     return per_airline.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
+def _year_sums() -> list[Column]:
+    year = F.col("entry_year")
+    sums = [F.count(year), F.sum(year), *[F.count_if(year >= since) for since in MODERN_SINCE]]
+    return [total.alias(name) for total, name in zip(sums, _SUMS)]
+
+
 def _stage_no() -> Column:
     return (
         F.when(F.col("entry_year").isNull(), _READ)

@@ -7,7 +7,7 @@ from tailfin.fleet.cleaning import clean_fleet_countries, drop_repeats, usable_r
 from tailfin.functions.numbers import or_zero
 from tailfin.functions.text import normal_label
 from tailfin.operators.columns import first_present, named, require_columns, with_nulls
-from tailfin.operators.joins import lookup_join
+from tailfin.operators.joins import Lookup
 from tailfin.operators.ranking import most_rows_first, value_counts
 from tailfin.schemas import SCHEMAS
 from tailfin.session import concurrently
@@ -21,6 +21,22 @@ COUNTRY_HEADINGS = ("country", "pays", "Country", "COUNTRY")
 MODEL_COLUMNS = ("model_name", "manufacturer", "entry_year")
 
 
+class Enricher:
+    """The model table and the region map, prepared once for any number of fleets or batches of a stream."""
+
+    def __init__(self, models: DataFrame, regions: DataFrame):
+        require_columns(models, ["aircraft_type"], "The model table")
+        models = with_nulls(models, SCHEMAS["aircraft_models"]).select("aircraft_type", *MODEL_COLUMNS)
+        self._models, self._regions = Lookup(models, "aircraft_type"), Lookup(region_map(regions), "country")
+
+    def __call__(self, fleet: DataFrame, key_profile: DataFrame | None = None) -> DataFrame:
+        require_columns(fleet, ["aircraft_type"], "The clean fleet")
+        fleet = _with_normal_country(fleet).drop(*MODEL_COLUMNS, "region")
+        key_profile = fleet if key_profile is None else _with_normal_country(key_profile)
+        enriched = self._models.join(self._regions.join(fleet, key_profile), key_profile)
+        return enriched.select(*map(named, fleet.columns), *MODEL_COLUMNS, "region")
+
+
 def enrich_fleet(
     fleet: DataFrame, models: DataFrame, regions: DataFrame, key_profile: DataFrame | None = None
 ) -> DataFrame:
@@ -29,14 +45,7 @@ def enrich_fleet(
     No aircraft is lost; one whose country is mapped twice appears twice. ``key_profile`` is a
     cheaper frame with about the same types and countries, in which to look for hot keys.
     """
-    require_columns(fleet, ["aircraft_type"], "The clean fleet")
-    require_columns(models, ["aircraft_type"], "The model table")
-    models = with_nulls(models, SCHEMAS["aircraft_models"]).select("aircraft_type", *MODEL_COLUMNS)
-    fleet = _with_normal_country(fleet).drop(*MODEL_COLUMNS, "region")
-    key_profile = fleet if key_profile is None else _with_normal_country(key_profile)
-    enriched = lookup_join(fleet, region_map(regions), "country", key_profile)
-    enriched = lookup_join(enriched, models, "aircraft_type", key_profile)
-    return enriched.select(*map(named, fleet.columns), *MODEL_COLUMNS, "region")
+    return Enricher(models, regions)(fleet, key_profile)
 
 
 def region_map(regions: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Joins from many rows to a lookup table that may be too large to broadcast."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +19,42 @@ _PROFILED_SHARE = 0.02
 _COMPRESSION = 8
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataFrame | None = None) -> DataFrame:
-    """Left-join ``lookup`` to ``rows``, with balanced tasks however the keys are distributed.
+@dataclass(frozen=True)
+class Lookup:
+    """A table to look rows up in by ``key``. It is measured at most once, however many frames are joined to it."""
 
-    If either side is within the session's broadcast limit, by Spark's estimate or else by
-    measuring the lookup table, there is no skew to fear. Otherwise both sides are shuffled, and
-    each key that would overfill a partition, null included, is spread over several.
+    table: DataFrame
+    key: str
 
-    Such keys are looked for in ``key_profile``, a frame with about the same keys as ``rows`` that
-    is cheap to scan. Without one, ``rows`` are checkpointed so as not to be computed twice.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    if estimated_bytes(lookup) <= limit or estimated_bytes(rows) <= limit:
-        return rows.join(lookup, key, "left")
-    if limit > 0:
-        lookup, size = measure(lookup)
-        if size <= _COMPRESSION * limit:
-            return rows.join(F.broadcast(lookup), key, "left")
-    if key_profile is None:
-        rows = checkpoint(rows)
-    return salted_join(rows, lookup, key, "left", key_profile)
+    def join(self, rows: DataFrame, key_profile: DataFrame | None = None) -> DataFrame:
+        """Left-join the table to ``rows``, with balanced tasks however the keys are distributed.
+
+        If either side is within the session's broadcast limit, by Spark's estimate or else by
+        measuring the table, there is no skew to fear. Otherwise both sides are shuffled, and
+        each key that would overfill a partition, null included, is spread over several.
+
+        Such keys are looked for in ``key_profile``, a frame with about the same keys as ``rows`` that
+        is cheap to scan. Without one, ``rows`` are checkpointed so as not to be computed twice.
+        """
+        table, limit = self.table, broadcast_limit(rows.sparkSession)
+        if estimated_bytes(table) <= limit or estimated_bytes(rows) <= limit:
+            return rows.join(table, self.key, "left")
+        if limit > 0:
+            table, size = self._measured
+            if size <= _COMPRESSION * limit:
+                return rows.join(F.broadcast(table), self.key, "left")
+        if key_profile is None:
+            rows = checkpoint(rows)
+        return salted_join(rows, table, self.key, "left", key_profile)
+
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, int]:
+        return measure(self.table)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, key_profile: DataFrame | None = None) -> DataFrame:
+    """Left-join ``lookup`` to ``rows`` once, as :meth:`Lookup.join` does."""
+    return Lookup(lookup, key).join(rows, key_profile)
 
 
 def salted_join(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.fleet.cleaning import drop_repeats, usable_rows
-from tailfin.fleet.enrichment import enrich_fleet
+from tailfin.fleet.enrichment import Enricher
 from tailfin.functions.text import has_value
 from tailfin.sources.tables import read_tables
 from tailfin.sources.workspace import Workspace
@@ -41,7 +41,7 @@ def stream_fleet_enrich(spark: SparkSession, data_dir: str, out_dir: str | None
     feed = Feed(Workspace(spark, out_dir), "live_fleet_enriched")
     models, regions = read_tables(spark, data_dir, "aircraft_models", "country_regions")
     usable = usable_rows(feed.arrivals(data_dir, "fleet_raw", _CLEANED))
-    return feed.store_changes(usable, per_batch=lambda batch: enrich_fleet(batch, models, regions))
+    return feed.store_changes(usable, per_batch=Enricher(models, regions))
 
 
 def stream_intake_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

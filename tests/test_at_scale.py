@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tailfin.analytics import views
+from tailfin.analytics import features, views
 from tailfin.catalogue import check_sql as catalogue_sql
 from tailfin.catalogue import patches, resolution, responses
 from tailfin.fleet import check_sql as fleet_sql
@@ -56,6 +56,12 @@ def test_views_apply_text_rules_to_groups_rather_than_to_aircraft(spark, tiny_di
     assert "HashAggregate" in before_first_shuffle and "lower(" not in before_first_shuffle
 
 
+def test_features_do_not_sort_the_fleet(spark, tiny_dir):
+    plan = plan_of(features.tally_airlines(read_table(spark, tiny_dir, "fleet_records")))
+    before_first_shuffle = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
 def test_cleaning_and_document_parsing_take_one_shuffle_and_no_python(spark, tiny_dir):
     fleet = cleaning.clean_fleet(read_table(spark, tiny_dir, "fleet_raw"))
     for plan in map(plan_of, [fleet, responses.entity_claim_years(spark, tiny_dir)]):
