@@ -9,5 +9,9 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
+class ChangedInputError(RuntimeError):
+    """An input that a stream cannot watch has changed since the stream first read it."""
+
+
 class StageError(RuntimeError):
     """A stage of a run failed; the stages after it were not started."""

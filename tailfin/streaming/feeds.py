@@ -5,13 +5,22 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tailfin.operators.columns import require_columns
-from tailfin.schemas import SCHEMAS
+from tailfin.errors import ChangedInputError
+from tailfin.operators.columns import conform, require_columns
+from tailfin.schemas import ORDER_COLUMNS, SCHEMAS
 from tailfin.session import session_conf
 from tailfin.sources.stored import Merge
-from tailfin.sources.tables import empty_table, read_table, require_table
+from tailfin.sources.tables import (
+    CSV_OPTIONS,
+    empty_table,
+    input_identity,
+    is_csv,
+    read_table,
+    require_table,
+    with_null_fields,
+)
 from tailfin.sources.workspace import Workspace
 
 # A backlog is worked off in about this many batches, or more if they would hold too many files,
@@ -45,20 +54,27 @@ class Feed:
     def arrivals(self, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows of an input table as a stream with the declared schema, or with some ``columns`` of it.
 
-        A folder of Parquet files is watched in place. A table in any other form, such as one single
-        file, is first cut into several files in the workspace, once. Stops if the files that are
-        already there lack a column, which the stream would silently read as null.
+        A folder of Parquet or CSV files is watched in place. Stops if the files that are already
+        there lack a column, which the stream would silently read as null.
+
+        A single file cannot be watched, nor can files whose rows have to be numbered. They are cut
+        into several files in the workspace, once, and a later start stops if they have changed.
         """
         spark = self.workspace.spark
         schema = StructType([field for field in SCHEMAS[table] if columns is None or field.name in columns])
         path = require_table(spark, data_dir, table)
-        is_watchable = str(path).endswith(".parquet") and not path.is_file()
-        folder = str(path) if is_watchable else self._sliced(data_dir, table, schema)
-        n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-        if n_files and is_watchable:
-            require_columns(spark.read.parquet(folder), schema.names, table)
-        files_per_batch = min(max(1, math.ceil(n_files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        if path.is_file():
+            return self._watch(self._sliced(data_dir, table, schema), schema, format="parquet")
+        options = {"format": "csv", **CSV_OPTIONS} if is_csv(path) else {"format": "parquet"}
+        layout = StructType([StructField(name, StringType()) for name in SCHEMAS[table].names])
+        if spark.read.load(str(path), schema=layout, **options).inputFiles():
+            delivered = spark.read.load(str(path), **options)
+            if set(schema.names) - set(delivered.columns) == {ORDER_COLUMNS.get(table)}:
+                return self._watch(self._sliced(data_dir, table, schema), schema, format="parquet")
+            layout = require_columns(delivered, schema.names, table).schema
+        if is_csv(path):
+            return conform(with_null_fields(self._watch(str(path), layout, **options).select(schema.names)), schema)
+        return self._watch(str(path), schema, **options)
 
     def store_changes(
         self,
@@ -82,11 +98,24 @@ class Feed:
         self._work_off(totals, "complete", lambda batch, _: table.replace(finish(batch)), _FEW_KEYS)
         return table.read() if table.exists() else finish(empty_table(self.workspace.spark, totals.schema))
 
+    def _watch(self, folder: str, schema: StructType, **options: str | bool) -> DataFrame:
+        spark = self.workspace.spark
+        n_files = len(spark.read.load(folder, schema=schema, **options).inputFiles())
+        files_per_batch = min(max(1, math.ceil(n_files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
+        return spark.readStream.load(folder, schema=schema, maxFilesPerTrigger=files_per_batch, **options)
+
     def _sliced(self, data_dir: str, table: str, schema: StructType) -> str:
         """A folder with the table in enough files for every batch to keep the cores busy, but no tiny ones."""
         spark = self.workspace.spark
         inbox = self.workspace.table(f"{self.name}_inbox")
+        identity, origin = input_identity(spark, data_dir, [table]), inbox.path / "origin"
+        if inbox.exists() and origin.read_text() != identity:
+            raise ChangedInputError(
+                f"{table} has changed since the stream {self.name} read it. Deliver further rows, with their ids, as"
+                " new files in a folder, or start again with a new output folder."
+            )
         if not inbox.exists():
+            origin.write_text(identity)
             rows = require_columns(read_table(spark, data_dir, table), schema.names, table).select(schema.names)
             rows_per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)
             files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // _SMALLEST_SLICE)

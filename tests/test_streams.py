@@ -2,17 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailfin.analytics.check_sql import MODERNITY_BY_REGION
-from tailfin.errors import MissingColumnsError
+from tailfin.errors import ChangedInputError, MissingColumnsError
 from tailfin.fleet.check_sql import FLEET_CLEAN
-from tailfin.ml.profiles import segment_new_airlines
+from tailfin.ml.profiles import feature_standardise, segment_new_airlines
+from tailfin.plans.runs import analysis_run
 from tailfin.sources.stored import StoredTable
+from tailfin.sources.tables import read_table
 from tailfin.streaming import check_sql, entities, intake, modernity, segments
-from tests.support import assert_matches_sql, assert_same_rows, job_name
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, job_name, write_tables
 
 STREAMS = [
     (intake.stream_fleet_clean, "fleet_raw", FLEET_CLEAN),
@@ -22,23 +25,24 @@ STREAMS = [
     (modernity.stream_airline_scores, "fleet_records", check_sql.LIVE_AIRLINE_SCORES),
     (entities.stream_entity_years, "lookup_responses", check_sql.LIVE_ENTITY_YEARS),
 ]
+WRITERS = {"parquet": pq.write_table, "csv": pyarrow.csv.write_csv}
 
 
 @pytest.fixture
 def rough_ride(spark, odd_dir, tmp_path, out_dir, monkeypatch):
     """Run a stream over five files that arrive in descending id order, with a stop and a crash on the way."""
 
-    def ride(job, table: str):
+    def ride(job, table: str, form: str = "parquet"):
         for lookup in ("aircraft_models.parquet", "country_regions.parquet"):
             (tmp_path / lookup).write_bytes(Path(odd_dir, lookup).read_bytes())
-        inbox = tmp_path / f"{table}.parquet"
+        inbox = tmp_path / f"{table}.{form}"
         inbox.mkdir()
         rows = pq.read_table(f"{odd_dir}/{table}.parquet")
         rows, size = rows.sort_by([(rows.column_names[0], "descending")]), len(rows) // 5 + 1
 
         def deliver(*numbers: int):
             for number in numbers:
-                pq.write_table(rows.slice(number * size, size), inbox / f"{number}.parquet")
+                WRITERS[form](rows.slice(number * size, size), inbox / f"{number}.{form}")
             return job(spark, str(tmp_path), out_dir)
 
         write = StoredTable._write
@@ -63,11 +67,52 @@ def test_stream_neither_loses_nor_repeats_rows(rough_ride, odd_dir, job, table,
     assert_matches_sql(rough_ride(job, table), sql, odd_dir)
 
 
+@pytest.mark.parametrize(("job", "table", "sql"), STREAMS, ids=[job_name(job) for job, _, _ in STREAMS])
+def test_stream_sees_every_file_of_a_csv_folder(spark, rough_ride, tmp_path, job, table, sql):
+    streamed = rough_ride(job, table, "csv")
+    # CSV cannot tell null from the words for it, so the SQL gets the table as a batch job reads it.
+    read_table(spark, str(tmp_path), table).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_matches_sql(streamed, sql, str(tmp_path))
+
+
 def test_arriving_profiles_are_scored_by_the_saved_model(spark, rough_ride, odd_dir, out_dir):
     expected = segment_new_airlines(spark, odd_dir, out_dir)
     assert_same_rows(rough_ride(segments.stream_segment_scoring, "airline_profiles"), expected)
 
 
+def test_profiles_that_arrive_as_csv_are_scored_like_a_batch_of_them(spark, rough_ride, odd_dir, tmp_path, out_dir):
+    segment_new_airlines(spark, odd_dir, out_dir)
+    streamed = rough_ride(segments.stream_segment_scoring, "airline_profiles", "csv")
+    assert_same_rows(streamed, segment_new_airlines(spark, str(tmp_path), out_dir, train=False))
+
+
+def test_jobs_that_share_a_folder_keep_their_own_models(spark, sample_dir, tiny_dir, out_dir):
+    alone = segment_new_airlines(spark, sample_dir, out_dir).toArrow()
+    analysis_run(spark, tiny_dir, out_dir)
+    feature_standardise(spark, sample_dir, out_dir)
+    assert_same_rows(segments.stream_segment_scoring(spark, sample_dir, out_dir), alone)
+    assert_same_rows(segment_new_airlines(spark, sample_dir, out_dir, train=False), alone)
+
+
+def test_a_stream_keeps_its_model_when_another_is_saved(spark, tmp_path, out_dir):
+    def deliver(profile_id: int, label: int):
+        example = {"profile_id": 0, "fleet_size": 9, "cluster_label": label}
+        segment_new_airlines(spark, write_tables(tmp_path, airline_profiles=[example]), out_dir)
+        pq.write_table(arrow_table("airline_profiles", [{"profile_id": profile_id}]), inbox / f"{profile_id}.parquet")
+        return segments.stream_segment_scoring(spark, str(inbox.parent), out_dir)
+
+    inbox = tmp_path / "arrivals" / "airline_profiles.parquet"
+    inbox.mkdir(parents=True)
+    deliver(1, label=7)
+    assert sorted(deliver(2, label=8).collect()) == [(1, 7, 1), (2, 7, 1)]
+
+
+def test_a_changed_single_file_stops_the_stream(spark, tmp_path, out_dir):
+    intake.stream_intake_by_day(spark, write_tables(tmp_path, fleet_raw=[{"row_id": 1}]), out_dir)
+    with pytest.raises(ChangedInputError, match="fleet_raw has changed"):
+        intake.stream_intake_by_day(spark, write_tables(tmp_path, fleet_raw=[{"row_id": 1}, {"row_id": 2}]), out_dir)
+
+
 def test_a_model_is_trained_if_none_is_saved(spark, data_dir):
     assert_same_rows(segments.stream_segment_scoring(spark, data_dir), segment_new_airlines(spark, data_dir))
 
