@@ -1,6 +1,7 @@
 """The crawl that fills the response log with what is needed to date the models that the cache lacks."""
 
 import math
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,8 +14,8 @@ from tailfin.functions.numbers import or_zero
 from tailfin.operators.joins import keys_not_in
 from tailfin.schemas import SCHEMAS
 from tailfin.session import checkpoint
-from tailfin.sources.tables import empty_table, read_optional_tables, read_table
-from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, Fetch, replay
+from tailfin.sources.tables import empty_table, read_optional_table, read_table
+from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, Fetch
 from tailfin.sources.workspace import Workspace
 
 # Public lists of type codes and model names: the kind of document, and its address.
@@ -27,13 +28,12 @@ SAVE_EVERY = 5_000
 
 
 class ResponseLog:
-    """The workspace's log of responses, which a crawl extends. A stop loses one portion of responses at most.
+    """The workspace's log of responses, which a crawl extends. A stop loses one portion of responses at most."""
 
-    With ``save_every`` set to None, all responses of a step are saved together.
-    """
-
-    def __init__(self, workspace: Workspace, fetch: Fetch, save_every: int | None = SAVE_EVERY):
-        self._table = workspace.table("lookup_responses")
+    def __init__(self, workspace: Workspace, fetch: Fetch, save_every: int = SAVE_EVERY):
+        # Portions only add rows, so there is nothing to merge; having a rule gets their folders compacted.
+        self._table = workspace.table("lookup_responses", merge=lambda rows: rows)
+        self._backlogs = workspace.root / "backlogs"
         self._fetch = fetch
         self._save_every = save_every
         self.rows = empty_table(workspace.spark, SCHEMAS["lookup_responses"])
@@ -53,13 +53,18 @@ class ResponseLog:
         self.rows = self._table.read()
 
     def _portions(self, pending: DataFrame) -> Iterator[DataFrame]:
-        if self._save_every is None:
+        """The backlog is written once, a folder per portion, so that fetching a portion reads no other."""
+        pending = checkpoint(pending)
+        count = math.ceil(pending.count() / self._save_every)
+        if count <= 1:
             yield pending
             return
-        pending = checkpoint(pending)
-        count = max(1, math.ceil(pending.count() / self._save_every))
-        for number in range(count):
-            yield pending.filter(F.pmod(F.xxhash64(*REQUEST), count) == number)
+        backlog = self._backlogs / uuid.uuid4().hex
+        dealt = pending.withColumn("portion", F.pmod(F.xxhash64(*REQUEST), count)).repartition("portion")
+        dealt.write.parquet(str(backlog), partitionBy="portion")
+        for name in backlog.child_names():
+            if name.startswith("portion="):
+                yield pending.sparkSession.read.schema(pending.schema).parquet(str(backlog / name))
 
     def _append(self, responses: DataFrame) -> None:
         numbered = responses.select((F.monotonically_increasing_id() + self._last_id + 1).alias("response_id"), "*")
@@ -93,21 +98,12 @@ def crawl(models: DataFrame, cache: DataFrame, log: ResponseLog) -> None:
     log.request(add_claim_years(matches, log.rows).select(F.lit("summary"), "title_key").dropna())
 
 
-def metadata_live_fetch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fetch: Fetch | None = None
-) -> DataFrame:
+def metadata_live_fetch(spark: SparkSession, data_dir: str, fetch: Fetch, out_dir: str | None = None) -> DataFrame:
     """Fetch the type lists and what dates the catalogue's uncached models into a response log, and return it.
 
-    The public services are contacted only through a ``fetch`` such as an ``HttpFetcher``. Without
-    one this is a dry run, answered from the responses that are recorded in the data folder.
+    ``fetch``, such as an ``HttpFetcher``, contacts the public services.
     """
-    workspace = Workspace(spark, out_dir)
-    models = read_table(spark, data_dir, "aircraft_models")
-    cache, recorded = read_optional_tables(spark, data_dir, "year_cache", "lookup_responses")
-    if fetch:
-        log = ResponseLog(workspace, fetch)
-        fetch_type_lists(log)
-    else:
-        log = ResponseLog(workspace, replay(recorded), save_every=None)
-    crawl(models, cache, log)
+    log = ResponseLog(Workspace(spark, out_dir), fetch)
+    fetch_type_lists(log)
+    crawl(read_table(spark, data_dir, "aircraft_models"), read_optional_table(spark, data_dir, "year_cache"), log)
     return log.rows

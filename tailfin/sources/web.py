@@ -12,8 +12,6 @@ from datetime import UTC, datetime
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tailfin.operators.dedupe import keep_last
-
 REQUEST = ["lookup_kind", "request_key"]
 
 # Takes distinct requests and returns them with http_status, fetched_at and response_text.
@@ -79,13 +77,3 @@ class HttpFetcher:
             if status is not None and status not in TRANSIENT_STATUSES:
                 break
         return status, text
-
-
-def replay(recorded: DataFrame) -> Fetch:
-    """A :data:`Fetch` without a network: the latest recorded answer to each request that has one."""
-
-    def fetch(requests: DataFrame) -> DataFrame:
-        answers = keep_last(recorded, REQUEST, ["fetched_at", "response_id"]).join(requests, REQUEST)
-        return answers.select(*REQUEST, "http_status", "fetched_at", "response_text")
-
-    return fetch

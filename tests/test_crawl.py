@@ -12,14 +12,22 @@ from tailfin.catalogue import crawl, lookup
 from tailfin.catalogue.cache import probe_cache
 from tailfin.catalogue.check_sql import TYPE_METADATA_RESOLVE
 from tailfin.catalogue.resolution import type_metadata_resolve
+from tailfin.operators.dedupe import keep_last
 from tailfin.sources.tables import read_table
-from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, HttpFetcher, http_get, replay
+from tailfin.sources.web import REQUEST, TRANSIENT_STATUSES, Fetch, HttpFetcher, http_get
 from tailfin.sources.workspace import Workspace
 from tests.support import assert_matches_sql, assert_same_rows, tuples, write_tables
 
 
+def replay(spark, data_dir: str) -> Fetch:
+    """Stands in for the services: the latest recorded answer to each request that has one."""
+    latest = keep_last(read_table(spark, data_dir, "lookup_responses"), REQUEST, ["fetched_at", "response_id"])
+    answers = latest.select(*REQUEST, "http_status", "fetched_at", "response_text")
+    return lambda requests: answers.join(requests, REQUEST)
+
+
 def test_the_log_holds_just_what_dates_the_uncached_models(spark, data_dir):
-    log = crawl.metadata_live_fetch(spark, data_dir)
+    log = crawl.metadata_live_fetch(spark, data_dir, replay(spark, data_dir))
     names = lookup.distinct_names(read_table(spark, data_dir, "aircraft_models"))
     probed = probe_cache(names.select("model_name"), read_table(spark, data_dir, "year_cache"))
     uncached = probed.filter("cache_state = 'miss'").select(names.columns)
@@ -36,8 +44,8 @@ def test_the_log_holds_just_what_dates_the_uncached_models(spark, data_dir):
 
 
 def test_a_second_crawl_repeats_only_requests_without_a_final_answer(spark, sample_dir, out_dir):
-    first = crawl.metadata_live_fetch(spark, sample_dir, out_dir)
-    added = crawl.metadata_live_fetch(spark, sample_dir, out_dir).exceptAll(first)
+    first = crawl.metadata_live_fetch(spark, sample_dir, replay(spark, sample_dir), out_dir)
+    added = crawl.metadata_live_fetch(spark, sample_dir, replay(spark, sample_dir), out_dir).exceptAll(first)
     unanswered = first.filter(F.col("http_status").isNull() | F.col("http_status").isin(*TRANSIENT_STATUSES))
     assert not added.isEmpty()
     assert_same_rows(added.select(REQUEST), unanswered.select(REQUEST))
@@ -63,8 +71,21 @@ def test_a_stopped_crawl_keeps_the_portions_it_has_saved(spark, out_dir):
     assert log.rows.count() == log.rows.select("response_id").distinct().count() == 40
 
 
+def test_each_portion_reads_only_its_own_part_of_the_backlog(spark, out_dir):
+    files = []
+
+    def fetch(portion):
+        files.append(portion.inputFiles())
+        return portion.withColumns({"http_status": F.lit(200), "fetched_at": F.now(), "response_text": F.lit("")})
+
+    log = crawl.ResponseLog(Workspace(spark, out_dir), fetch, save_every=20)
+    log.request(spark.range(360).select(F.lit("page"), F.col("id").cast("string")))
+    assert len(files) == len({file for [file] in files}) == 18
+    assert log.rows.count() == 360 and len(Workspace(spark, out_dir).table("lookup_responses").current_folders()) == 2
+
+
 def test_live_resolution_equals_that_from_the_recorded_responses(spark, odd_dir):
-    fetch = replay(read_table(spark, odd_dir, "lookup_responses"))
+    fetch = replay(spark, odd_dir)
     assert_matches_sql(type_metadata_resolve(spark, odd_dir, fetch=fetch), TYPE_METADATA_RESOLVE, odd_dir)
 
 
