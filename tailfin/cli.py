@@ -10,22 +10,25 @@ from itertools import chain
 from pyspark.sql import SparkSession
 
 from tailfin.analytics.views import query_views
-from tailfin.errors import MissingColumnsError, MissingInputError, StageError
+from tailfin.catalogue.crawl import metadata_live_fetch
+from tailfin.errors import ChangedInputError, MissingColumnsError, MissingInputError, StageError
 from tailfin.jobs import JOBS
+from tailfin.ml.classifier import CLUSTER_MODEL, LABEL_MODEL
 from tailfin.ml.profiles import predict_segment
-from tailfin.plans.runs import RUNS, run_stage
+from tailfin.plans.runs import RUNS, report_run, run_stage
+from tailfin.plans.stages import SOURCES
 from tailfin.session import build_session
 from tailfin.sources.web import HttpFetcher
 
 log = logging.getLogger(__name__)
 
-COMMANDS = (*chain.from_iterable(JOBS.values()), run_stage, query_views, predict_segment)
+COMMANDS = (report_run, *chain(*JOBS.values()), metadata_live_fetch, run_stage, query_views, predict_segment)
 
 _SWITCH = argparse.BooleanOptionalAction
 
 # How each parameter of a command is read and explained.
 ARGUMENTS = {
-    "data_dir": {"help": "the folder of input tables"},
+    "data_dir": {"help": "the folder of input tables or the output of a run; several with commas between"},
     "out_dir": {"help": "the folder of stored tables, exports, reports and models"},
     "forced": {"type": json.loads, "help": 'headings to force to columns, like {"Owner": "airline_name"}'},
     "fetch": {
@@ -45,6 +48,8 @@ ARGUMENTS = {
     "resume": {"action": _SWITCH, "help": "go on with an unfinished run"},
     "train": {"action": _SWITCH, "help": "fit and save the classifier first"},
     "run": {"choices": RUNS, "help": "the run that the stage belongs to"},
+    "source": {"choices": SOURCES, "help": "the form in which the aircraft lists were delivered"},
+    "model": {"choices": (CLUSTER_MODEL, LABEL_MODEL), "help": "the saved classifier to ask"},
     "stage": {"help": "the stage to run"},
     "sql": {"help": "a query over the analysis views"},
     "fleet_size": {"type": float, "help": "the number of aircraft"},
@@ -73,7 +78,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tailfin").setLevel(logging.INFO)
     try:
         result = command(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (MissingInputError, MissingColumnsError, StageError) as error:
+    except (ChangedInputError, MissingInputError, MissingColumnsError, StageError) as error:
         log.error("%s", error)
         return 1
     if result is not None and save_path:

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailfin.fleet.enrichment import read_enriched_fleet
+from tailfin.fleet.enrichment import ENRICHED_FLEET, read_enriched_fleet
 from tailfin.functions.formats import utc_stamp
-from tailfin.operators.columns import with_defaults
+from tailfin.operators.columns import conform, with_defaults, with_nulls
+from tailfin.operators.ranking import number_rows
+from tailfin.schemas import SCHEMAS
 from tailfin.session import checkpoint, concurrently
+from tailfin.sources.tables import find_table
 from tailfin.sources.workspace import Workspace
 
 FLEET_TABLE = "fleet_enriched"
@@ -40,6 +43,19 @@ MAX_LENGTHS = {
 BITS = {"total_fleet_size": 32, "entry_year": 16}
 
 
+def listing_order(enriched: DataFrame) -> list[str]:
+    """The columns that order an enriched fleet: where each aircraft was listed, and the region if it has two."""
+    return [name for name in ("row_id", "sheet_id", "record_no", "region") if name in enriched.columns]
+
+
+def as_records(enriched: DataFrame) -> DataFrame:
+    """An enriched fleet in the form of ``fleet_records``: numbered as it was listed, with its type as the model key."""
+    schema = SCHEMAS["fleet_records"]
+    keyed = with_defaults(enriched, {"model_key": F.col("aircraft_type")})
+    numbered = number_rows(keyed, listing_order(enriched), "id")
+    return conform(with_nulls(numbered, schema), schema).select(schema.names)
+
+
 def refusal_reason() -> Column:
     """Everything about a row that does not fit the table; empty text if it all fits."""
     too_long = [
@@ -91,5 +107,10 @@ def _point_table_at(spark: SparkSession, table: str, location: str) -> None:
 def fleet_table_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = FLEET_TABLE
 ) -> DataFrame:
-    """Clean and enrich the scraped list and load it into a typed table, setting aside rows that do not fit."""
-    return load_fleet_table(read_enriched_fleet(spark, data_dir), Workspace(spark, out_dir), table)
+    """Clean and enrich the scraped list and load it into a typed table, setting aside rows that do not fit.
+
+    If the data folder is the output of a run, the fleet that the run has enriched is loaded instead.
+    """
+    prepared = find_table(spark, data_dir, ENRICHED_FLEET)
+    enriched = spark.read.parquet(str(prepared)) if prepared else read_enriched_fleet(spark, data_dir)
+    return load_fleet_table(enriched, Workspace(spark, out_dir), table)

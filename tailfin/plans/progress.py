@@ -1,5 +1,6 @@
 """Running stages in order and remembering how far a run got."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 
@@ -15,11 +16,13 @@ def run_stages(
     workspace: Workspace,
     resume: bool = True,
     only: str | None = None,
+    identity: Mapping[str, object] | None = None,
 ) -> None:
     """Run the stages in order; the first to fail is reported and raises :class:`StageError`.
 
-    A marker is left for each finished stage. If the last attempt at this ``run`` did not finish,
-    it is continued, unless ``resume`` is false; otherwise a new attempt redoes every stage.
+    A marker is left for each finished stage. The workspace's last attempt is continued if it did
+    not finish and was this ``run`` with the same ``identity`` of inputs and parameters, unless
+    ``resume`` is false. Otherwise a new attempt redoes every stage.
     ``only`` runs just that stage, on what is stored, and leaves the markers alone.
     """
     if only is not None:
@@ -28,11 +31,15 @@ def run_stages(
         _run_stage(run, only, stages[only])
         return
 
-    attempts = workspace.root / "progress" / run
+    # Runs share their tables, so they also share one sequence of attempts.
+    attempts = workspace.root / "progress"
     last = max((int(name) for name in attempts.child_names() if name.isdigit()), default=0)
-    is_unfinished = last > 0 and not set(stages) <= set((attempts / str(last)).child_names())
-    attempt = attempts / str(last if resume and is_unfinished else last + 1)
-    (attempt / "started").write_text("")
+    attempt, description = attempts / str(last), json.dumps({"run": run, **(identity or {})})
+    markers = set(attempt.child_names())
+    is_unfinished = "started" in markers and not set(stages) <= markers
+    if not (resume and is_unfinished and (attempt / "started").read_text() == description):
+        attempt = attempts / str(last + 1)
+        (attempt / "started").write_text(description)
     for name, stage in stages.items():
         if (attempt / name).exists():
             log.info("%s: stage %s was finished earlier", run, name)

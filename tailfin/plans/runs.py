@@ -1,7 +1,8 @@
-"""The entry points: preparation, analysis, both in one, and the dashboard of their result.
+"""The entry points: preparation, analysis, both in one, and the reports and dashboard of their result.
 
-Given the same ``out_dir`` after a stop, a run goes on from its last finished stage. Given a
-``fetch``, preparation looks types up live instead of in the recorded responses.
+Given the same ``out_dir``, inputs and parameters after a stop, a run goes on from its last finished
+stage. ``source`` says whether preparation starts from scraped rows, CSV sheets or workbooks. Given
+a ``fetch``, it looks types up live instead of in the recorded responses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tailfin.fleet.enrichment import ENRICHED_FLEET
 from tailfin.ml.points import FEATURES
 from tailfin.ml.segmentation import CLUSTERS_TABLE
 from tailfin.plans.progress import run_stages
-from tailfin.plans.stages import Stages
+from tailfin.plans.stages import RECORDS, SCRAPED, Stages
 from tailfin.settings import MIN_FLEET_SIZE, SEED
 from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace
@@ -21,31 +22,62 @@ _PREPARATION = ("clean", "inventory", "resolve", "enrich")
 # Each run's stages in order, by their names in Stages.
 RUNS = {
     "preparation": _PREPARATION,
+    "report": (*_PREPARATION, "records", "reports"),
     "analysis": ("features_of_records", "scores", "segments"),
     "full_refresh": (*_PREPARATION, "features_of_enriched", "scores", "segments"),
 }
 
 
 def _run(run: str, stages: Stages, resume: bool = True, only: str | None = None) -> None:
-    run_stages(run, {name: getattr(stages, name) for name in RUNS[run]}, stages.workspace, resume, only)
+    by_name = {name: getattr(stages, name) for name in RUNS[run]}
+    run_stages(run, by_name, stages.workspace, resume, only, stages.identity())
 
 
 def run_stage(
-    spark: SparkSession, data_dir: str, out_dir: str, run: str, stage: str, seed: int = SEED, fetch: Fetch | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    run: str,
+    stage: str,
+    seed: int = SEED,
+    fetch: Fetch | None = None,
+    source: str = SCRAPED,
 ) -> None:
     """Run one stage of a run alone, on the stored output of the stages before it."""
-    _run(run, Stages(data_dir, Workspace(spark, out_dir), seed, fetch), only=stage)
+    _run(run, Stages(data_dir, Workspace(spark, out_dir), seed, fetch, source), only=stage)
 
 
 def preparation_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True, fetch: Fetch | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resume: bool = True,
+    fetch: Fetch | None = None,
+    source: str = SCRAPED,
 ) -> DataFrame:
-    """Clean the scraped list, resolve its types afresh, and add models and regions."""
-    stages = Stages(data_dir, Workspace(spark, out_dir), fetch=fetch)
+    """Clean the aircraft lists, resolve their types afresh, and add models and regions."""
+    stages = Stages(data_dir, Workspace(spark, out_dir), fetch=fetch, source=source)
     _run("preparation", stages, resume)
     return stages.stored(ENRICHED_FLEET).drop("cleaned_at", "manufacturer")
 
 
+def report_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resume: bool = True,
+    fetch: Fetch | None = None,
+    source: str = SCRAPED,
+) -> DataFrame:
+    """Prepare the fleet and export its report files; return it in the form of the consolidated fleet.
+
+    Afterwards ``out_dir`` serves as a data folder for the views, patches and quality reports.
+    """
+    stages = Stages(data_dir, Workspace(spark, out_dir), fetch=fetch, source=source)
+    _run("report", stages, resume)
+    return stages.stored(RECORDS)
+
+
 def analysis_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True, seed: int = SEED
 ) -> DataFrame:
@@ -62,9 +94,10 @@ def full_refresh_run(
     resume: bool = True,
     seed: int = SEED,
     fetch: Fetch | None = None,
+    source: str = SCRAPED,
 ) -> DataFrame:
-    """Refresh everything, from scraped rows to scored and segmented airlines."""
-    stages = Stages(data_dir, Workspace(spark, out_dir), seed, fetch)
+    """Refresh everything, from aircraft lists to scored and segmented airlines."""
+    stages = Stages(data_dir, Workspace(spark, out_dir), seed, fetch, source)
     _run("full_refresh", stages, resume)
     return stages.stored(CLUSTERS_TABLE).drop("new_gen_share", "pca_1", "pca_2")
 

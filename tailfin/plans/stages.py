@@ -6,14 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tailfin.analytics.features import build_features, build_scores
+from tailfin.analytics.reports import report_extracts
 from tailfin.catalogue.inventory import count_types
 from tailfin.catalogue.resolution import ResolutionInputs, resolve_and_save
 from tailfin.fleet.cleaning import CLEAN_FLEET, clean_and_store, standard_columns
 from tailfin.fleet.enrichment import ENRICHED_FLEET, countries_without_region, enrich_fleet
+from tailfin.fleet.loading import as_records, listing_order
+from tailfin.fleet.sheets import fleet_sheets_ingest, fleet_workbook_ingest
 from tailfin.functions.text import strip
 from tailfin.ml.segmentation import segment_airlines
+from tailfin.schemas import SCHEMAS
 from tailfin.settings import SEED
-from tailfin.sources.tables import read_table
+from tailfin.sources.tables import input_identity, read_table
 from tailfin.sources.web import Fetch
 from tailfin.sources.workspace import Workspace
 
@@ -22,6 +26,10 @@ MODELS = "aircraft_models"
 UNMAPPED_COUNTRIES = "unmapped_countries"
 FEATURES = "airline_features"
 SCORES = "airline_scores"
+RECORDS = "fleet_records"
+
+# The forms in which aircraft lists arrive: scraped rows, CSV files and workbooks.
+SOURCES = SCRAPED, SHEETS, WORKBOOKS = "fleet_raw", "fleet_sheets", "fleet_workbooks"
 
 
 @dataclass(frozen=True)
@@ -32,10 +40,20 @@ class Stages:
     workspace: Workspace
     seed: int = SEED
     fetch: Fetch | None = None
+    source: str = SCRAPED
+
+    def identity(self) -> dict[str, object]:
+        """Everything that the stages' results depend on; a stopped run goes on only if it is the same."""
+        inputs = input_identity(self.workspace.spark, self.data_dir, SCHEMAS)
+        return {"inputs": inputs, "source": self.source, "seed": self.seed, "is_live": self.fetch is not None}
 
     def clean(self) -> None:
-        """The scraped list with tidy values and one row per aircraft."""
-        clean_and_store(standard_columns(self._input("fleet_raw")), self.workspace)
+        """The aircraft lists of the source with tidy values and one row per aircraft."""
+        if self.source == SCRAPED:
+            clean_and_store(standard_columns(self._input(SCRAPED)), self.workspace)
+        else:
+            ingest = {SHEETS: fleet_sheets_ingest, WORKBOOKS: fleet_workbook_ingest}[self.source]
+            ingest(self.workspace.spark, self.data_dir, str(self.workspace.root))
 
     def inventory(self) -> None:
         """The clean fleet's types with their numbers of aircraft."""
@@ -53,14 +71,22 @@ class Stages:
         enriched = self.workspace.table(ENRICHED_FLEET).replace(enriched)
         self.workspace.table(UNMAPPED_COUNTRIES).replace(countries_without_region(enriched))
 
+    def records(self) -> None:
+        """The prepared fleet as ``fleet_records``, so that any job can take this workspace as its data folder."""
+        self.workspace.table(RECORDS).replace(as_records(self.stored(ENRICHED_FLEET)))
+
+    def reports(self) -> None:
+        """The report files of the fleet that this workspace has prepared."""
+        report_extracts(self.workspace.spark, str(self.workspace.root), str(self.workspace.root))
+
     def features_of_records(self) -> None:
         """Features of the consolidated fleet of earlier loads."""
-        self._features(self._input("fleet_records"), ["id"])
+        self._features(self._input(RECORDS), ["id"])
 
     def features_of_enriched(self) -> None:
         """Features of the fleet that this workspace has prepared, in which a row can appear in two regions."""
         fleet = self.stored(ENRICHED_FLEET).withColumn("region", strip("region"))
-        self._features(fleet, ["row_id", "region"])
+        self._features(fleet, listing_order(fleet))
 
     def scores(self) -> None:
         """The features of the airlines that are large enough to be scored."""

@@ -1,19 +1,23 @@
 """Runs of several stages: their results, and stopping and resuming them."""
 
+import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from tailfin.catalogue.patches import patch_apply
 from tailfin.errors import MissingInputError, StageError
-from tailfin.ml.classifier import SegmentClassifier
+from tailfin.fleet.loading import fleet_table_load
+from tailfin.ml.classifier import CLUSTER_MODEL, SegmentClassifier
 from tailfin.ml.points import FEATURES
 from tailfin.plans import check_sql, runs
 from tailfin.plans.progress import run_stages
 from tailfin.plans.stages import Stages
 from tailfin.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, read_export, read_report
+from tests.support import assert_matches_sql, assert_same_rows, read_export, read_report, tuples, write_tables
 
 
 def points_of(airlines) -> np.ndarray:
@@ -28,7 +32,7 @@ def test_analysis(spark, data_dir, out_dir):
     brute_force.assert_good_clustering(points_of(airlines), airlines.cluster.to_numpy())
     assert np.allclose(airlines[["pca_1", "pca_2"]], brute_force.principal_coordinates(points_of(airlines)))
     assert len(read_report(out_dir, "elbow")["inertia"]) == 9
-    predicted = SegmentClassifier.load(Workspace(spark, out_dir)).predict(result, "airline_name")
+    predicted = SegmentClassifier.load(Workspace(spark, out_dir), CLUSTER_MODEL).predict(result, "airline_name")
     assert predicted.count() == len(airlines)
 
 
@@ -47,8 +51,8 @@ def test_full_refresh(spark, data_dir, out_dir):
         "airline_features",
         "airline_scores",
         "airline_clusters",
-        "classifier_examples",
     }
+    assert [path.name for path in Path(out_dir, "models").iterdir()] == [CLUSTER_MODEL]
 
 
 def test_an_airline_in_two_regions_gets_the_least_trimmed_one(spark, tmp_path, out_dir):
@@ -94,6 +98,49 @@ def test_a_stopped_refresh_goes_on_without_repeating_lookups(spark, tiny_dir, ou
     assert_same_rows(resumed, runs.full_refresh_run(spark, tiny_dir))
 
 
+def test_a_stopped_run_starts_afresh_if_anything_has_changed(spark, tmp_path, out_dir, monkeypatch):
+    data_dir, started = write_tables(tmp_path, fleet_records=[{"id": 1}]), []
+    monkeypatch.setattr(Stages, "features_of_records", lambda stages: started.append(stages))
+
+    def starts_afresh(run=runs.analysis_run, **parameters) -> bool:
+        started.clear()
+        with pytest.raises(StageError):
+            run(spark, data_dir, out_dir, **parameters)
+        return bool(started)
+
+    assert [starts_afresh(), starts_afresh(), starts_afresh(seed=1), starts_afresh(seed=1)] == [True, False] * 2
+    write_tables(tmp_path, fleet_records=[{"id": 2}])
+    assert starts_afresh(seed=1)
+    starts_afresh(runs.full_refresh_run, seed=1)
+    assert starts_afresh(seed=1)
+
+
+def test_a_newly_resolved_year_goes_from_delivered_sheets_to_the_reports(spark, tmp_path, out_dir):
+    # Tables made up for the test. The old catalogue dates the type 1990, and the knowledge base 2017.
+    claims = {"P606": [{"mainsnak": {"datavalue": {"value": {"time": "+2017-01-01"}}}}]}
+    answers = [("search", "Jet", {"search": [{"id": "E"}]}), ("entity", "E", {"entities": {"E": {"claims": claims}}})]
+    fetched = {"http_status": 200, "fetched_at": datetime(2026, 3, 1, tzinfo=UTC)}
+    data_dir = write_tables(
+        tmp_path,
+        fleet_sheets=[{"sheet_id": 1, "csv_text": "Operator,Country,Model\nAir,Elan,ZZ01\nSky,Elan,ZZ02\n"}],
+        aircraft_models=[{"aircraft_type": "ZZ01", "entry_year": 1990}],
+        country_regions=[{"country": "Elan", "region": "North"}],
+        type_patches=[{"line_no": 1, "aircraft_type": "ZZ01", "model_name_manual": "Jet"}],
+        lookup_responses=[
+            {"response_id": n, "lookup_kind": kind, "request_key": key, "response_text": json.dumps(body), **fetched}
+            for n, (kind, key, body) in enumerate(answers)
+        ],
+    )
+    runs.report_run(spark, data_dir, out_dir, source="fleet_sheets")
+    assert [row[:3] for row in read_export(out_dir, "v_modernity_by_region")[1]] == [["North", "1", "2017.0"]]
+    loaded = fleet_table_load(spark, out_dir)
+    assert tuples(loaded.select("airline_name", "entry_year")) == [("Air", 2017), ("Sky", None)]
+    runs.run_stage(spark, data_dir, out_dir, "full_refresh", "features_of_enriched")
+    assert Workspace(spark, out_dir).table("airline_features").read().first().avg_entry_year == 2017
+    write_tables(tmp_path, type_patches=[{"line_no": 1, "aircraft_type": "ZZ02", "model_name_manual": "Prop"}])
+    assert tuples(patch_apply(spark, f"{out_dir},{data_dir}").select("id", "model_name")) == [(1, "Jet"), (2, "Prop")]
+
+
 def test_each_stage_can_run_alone(spark, tiny_dir, out_dir):
     with pytest.raises(StageError) as failure:
         runs.run_stage(spark, tiny_dir, out_dir, "preparation", "inventory")
