@@ -36,6 +36,7 @@ ARGUMENTS = {
         "metavar": "USER_AGENT",
         "help": "ask the public services, giving them this text on how to reach you",
     },
+    "tokenizer_dir": {"help": "the folder of vocabulary files"},
     "table": {"help": "the name of the catalog table"},
     "current_year": {"type": int, "help": "the last valid entry year"},
     "regions": {"nargs": "+", "help": "show only these regions"},
@@ -59,20 +60,20 @@ ARGUMENTS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command for each of :data:`COMMANDS`."""
-    parser = argparse.ArgumentParser(prog="tailfin", description="Clean, enrich, score and segment aircraft fleets.")
-    commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for command in COMMANDS:
+def build_parser(commands: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
+    """A parser with one sub-command for each function."""
+    parser = argparse.ArgumentParser(prog="tailfin", description="Run a job on a folder of tables.")
+    choices = parser.add_subparsers(metavar="COMMAND", required=True)
+    for command in commands:
         description = inspect.getdoc(command)
         summary = description.splitlines()[0]
-        _add_arguments(commands.add_parser(command.__name__, help=summary, description=description), command)
+        _add_arguments(choices.add_parser(command.__name__, help=summary, description=description), command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     command, n_shown, save_path = (arguments.pop(name) for name in ("command", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tailfin").setLevel(logging.INFO)
