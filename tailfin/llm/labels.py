@@ -20,8 +20,8 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
     return labels.filter(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int, *columns: str) -> DataFrame:
-    """``doc_id``, ``label``, ``text`` and further ``columns`` of at most ``max_rows`` labelled documents.
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` labelled documents.
 
     The ids are drawn by their hash, so every run draws the same. Being bounded they are broadcast, and no other
     text is shuffled. Null ids and labels teach nothing. An id that occurs several times gives one example, with its
@@ -29,10 +29,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int, *colu
     """
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = documents.select("doc_id", F.struct(or_empty("text").alias("text"), *columns).alias("example"))
-    matched = texts.join(F.broadcast(drawn), "doc_id")
-    examples = matched.groupBy("doc_id", "label").agg(F.max("example").alias("example"))
-    return checkpoint(examples.select("doc_id", "label", "example.*"))
+    matched = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
+    return checkpoint(matched.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

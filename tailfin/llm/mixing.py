@@ -74,18 +74,18 @@ def mix(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture) ->
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def language_classifier(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DomainClassifier:
-    """Learn the domains of :data:`LANGUAGE_MIXTURE` from the ``lang`` of up to ``max_examples`` labelled documents."""
-    tagged = with_defaults(documents, {"lang": F.lit(None).cast("string")})
-    examples = labelled_texts(tagged, labels.select("doc_id", F.lit(1).alias("label")), max_examples, "lang")
-    return DomainClassifier.fit(examples.withColumnRenamed("lang", "domain"), list(LANGUAGE_MIXTURE.weights))
+def language_classifier(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> DomainClassifier:
+    """Learn the domains of :data:`LANGUAGE_MIXTURE` from up to ``max_examples`` documents that have a ``lang``."""
+    tagged = with_defaults(documents, {"lang": F.lit(None)})
+    tags = tagged.select("doc_id", F.col("lang").cast("string").alias("label"))
+    examples = labelled_texts(documents, tags, max_examples).withColumnRenamed("label", "domain")
+    return DomainClassifier.fit(examples, list(LANGUAGE_MIXTURE.weights))
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language posteriors, and the rate and copies that bring the languages to their weights."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    classifier = language_classifier(documents, read_corpus_table(spark, data_dir, "labels"))
-    return mixing_rates(documents, classifier, LANGUAGE_MIXTURE)
+    return mixing_rates(documents, language_classifier(documents), LANGUAGE_MIXTURE)
 
 
 def _rated(documents: DataFrame, carried: Column, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from collections import Counter
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
 import corpus_pipeline
 from tailfin.sources.workspace import Workspace
 from tests.llm.corpora import frame_of, junk, odd_rows, prose
@@ -14,7 +11,6 @@ def run_on(spark, folder, rows: list[tuple]) -> dict[str, Counter]:
     """The ids in each stage's table, and in the last one those of the first pieces."""
     documents = frame_of(spark, rows)
     documents.write.parquet(str(folder / "documents.parquet"))
-    pq.write_table(pa.table({"doc_id": pa.array([row[0] for row in rows], pa.int64())}), folder / "labels.parquet")
     pieces = corpus_pipeline.run(spark, str(folder), str(folder / "out"))
     tables = {name: Workspace(spark, str(folder / "out")).table(name).read() for name, _ in corpus_pipeline.STAGES[:-1]}
     assert all(table.dtypes == documents.dtypes for table in tables.values())
