@@ -38,8 +38,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat rows until the languages have their weights. Without labelled documents, all stay once."""
-    return mix(docs, language_classifier(docs, read_corpus_table(spark, sf_dir, "labels")), LANGUAGE_MIXTURE)
+    """Leave out or repeat rows until the languages have their weights. If no row has one of them, all stay once."""
+    return mix(docs, language_classifier(docs), LANGUAGE_MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
     parser.add_argument("out_dir", help="the folder that receives each stage's table")
     arguments = parser.parse_args()
     run(build_session(), arguments.data_dir, arguments.out_dir).show()
