@@ -7,7 +7,7 @@ few facts before that choice is made, so their text never crosses a shuffle.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailfin.functions.json_values import json_object, json_string, with_json
+from tailfin.functions.json_values import is_json_object, json_member, json_string, with_json
 from tailfin.functions.rules import first_match
 from tailfin.functions.text import strip
 from tailfin.functions.years import announced_year, standalone_year
@@ -26,8 +26,8 @@ def search_results(responses: DataFrame) -> DataFrame:
     """Per search text (``candidate``): whether the answer ``is_readable``, and its best hit's ``entity_id``."""
     results = _documents(responses, "search").select(
         F.col("request_key").alias("candidate"),
-        json_object("json").isNotNull().alias("is_readable"),
-        F.nullif(json_string("json", "$.search[0].id"), F.lit("")).alias("entity_id"),
+        is_json_object("json").alias("is_readable"),
+        F.nullif(json_string("json", "search", 0, "id"), F.lit("")).alias("entity_id"),
         *LOG_ORDER,
     )
     return _latest(results, "candidate")
@@ -37,12 +37,11 @@ def parse_entities(responses: DataFrame) -> DataFrame:
     """The facts of every entity response, superseded ones included, with their place in the log."""
     entities = (
         _documents(responses, "entity")
-        .withColumn("entities", json_object("json", "$.entities"))
-        .withColumn("entity", F.try_element_at("entities", "request_key"))
+        .withColumn("entity", json_member("json", "entities", name=F.col("request_key")))
         .withColumns({claim: _claim_year(claim) for claim in YEAR_CLAIMS})
     )
-    is_readable = F.col("entities").isNotNull()
-    title = F.coalesce(strip(json_string("entity", "$.sitelinks.enwiki.title")), F.lit(""))
+    is_readable = is_json_object("json", "entities")
+    title = F.coalesce(strip(json_string("entity", "sitelinks", "enwiki", "title")), F.lit(""))
     return entities.select(
         F.col("request_key").alias("entity_id"),
         *LOG_ORDER,
@@ -62,7 +61,7 @@ def lead_years(responses: DataFrame) -> DataFrame:
     """Per ``title_key``: the year that the article's opening announces, else the first year it mentions."""
     leads = (
         _documents(responses, "summary")
-        .withColumn("lead", json_string("json", "$.extract"))
+        .withColumn("lead", json_string("json", "extract"))
         .withColumn("announced", announced_year("lead"))
         .withColumn("entry_year", F.coalesce("announced", standalone_year("lead")))
     )
@@ -78,7 +77,7 @@ def _documents(responses: DataFrame, kind: str) -> DataFrame:
 
 
 def _claim_year(claim: str) -> Column:
-    return standalone_year(json_string("entity", f"$.claims.{claim}[0].mainsnak.datavalue.value.time"))
+    return standalone_year(json_string("entity", "claims", claim, 0, "mainsnak", "datavalue", "value", "time"))
 
 
 def _latest(facts: DataFrame, key: str) -> DataFrame:

@@ -1,35 +1,74 @@
-"""Strict, typed access to untrusted JSON. Whatever is broken, absent or of another type reads as null."""
+"""Strict, typed access to untrusted JSON. Whatever is broken, absent or of another type reads as null.
+
+A value is a struct of two alternatives. Nearly every document is parsed once into ``fast``, a variant. That parser
+refuses valid documents with a repeated member or beyond its fixed limits of size. Those are kept as the text ``slow``
+and opened level by level with ``from_json``, whose limits can be lifted. Of repeated members the last counts.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailfin.functions.text import as_column
 from tailfin.operators.columns import evaluate_once
 
+_STRICT_AND_UNLIMITED = {
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+# from_json returns every kind of value as text. So all strings, names included, begin with this mark in ``slow``.
+_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def with_json(frame: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` as the variant column ``name``, null unless the whole text is one valid JSON value."""
-    # JSON allows a member to be repeated, and the last one counts; by default Spark refuses the document.
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``text`` as the JSON value ``name``, which reads as null unless the whole text is one valid value."""
     # Spark ignores whatever follows the first value. Parsing "[text, checksum]" exposes such a tail:
     # the checksum is the second element only if the text ends with its value.
     checksum = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == checksum
-    value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    return evaluate_once(frame, name, parsed).withColumn(name, value)
+    framed = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
+    marked = F.regexp_replace(F.when(F.col("_fast").isNull(), framed), _STRING, f'"{_MARK}$1"')
+    frame = evaluate_once(frame, "_fast", F.try_parse_json(framed))
+    frame = evaluate_once(frame, "_slow", _opened(marked, "array<string>"))
+    is_whole = F.try_variant_get("_fast", "$[1]", "string") == checksum
+    fast = F.when(is_whole, F.try_variant_get("_fast", "$[0]", "variant"))
+    slow = F.when(F.get("_slow", 1) == checksum, F.get("_slow", 0))
+    return frame.withColumn(name, _value(fast, slow)).drop("_fast", "_slow")
+
+
+def json_string(value: Column | str, *path: str | int) -> Column:
+    """The string that these members and indices lead to. Numbers and other values are not turned into text."""
+    fast, slow = _at(value, path)
+    unmarked = F.get(F.regexp_extract_all(slow, F.lit(rf"(?s)\A{_MARK}(.*+)")), 0)
+    return F.coalesce(F.when(F.schema_of_variant(fast) == "STRING", fast.cast("string")), unmarked)
+
+
+def is_json_object(value: Column | str, *path: str | int) -> Column:
+    """True if there is an object at ``path``."""
+    fast, slow = _at(value, path)
+    return F.coalesce(slow.startswith("{"), F.try_variant_get(fast, "$", "struct<>").isNotNull())
+
+
+def json_member(value: Column | str, *path: str | int, name: Column) -> Column:
+    """The member of the object at ``path`` whose name is in a column."""
+    fast, slow = _at(value, path)
+    members = F.map_entries(_opened(slow, "map<string, string>"))
+    last = F.try_element_at(F.filter(members, lambda member: member["key"] == F.concat(F.lit(_MARK), name)), F.lit(-1))
+    return _value(F.try_element_at(F.try_variant_get(fast, "$", "map<string, variant>"), name), last["value"])
 
 
-def json_string(value: Column | str, path: str) -> Column:
-    """The string at ``path``. Numbers and other values are not turned into text."""
-    member = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def _at(value: Column | str, path: tuple[str | int, ...]) -> tuple[Column, Column]:
+    spelled, slow = "$", as_column(value)["slow"]
+    for step in path:
+        if isinstance(step, int):
+            spelled, slow = f"{spelled}[{step}]", F.get(_opened(slow, "array<string>"), step)
+        else:
+            spelled, slow = f"{spelled}.{step}", _opened(slow, f"`{_MARK}{step}` string")[_MARK + step]
+    return F.try_variant_get(as_column(value)["fast"], spelled, "variant"), slow
 
 
-def json_object(value: Column | str, path: str = "$") -> Column:
-    """The object at ``path`` as a map of variants."""
-    return F.try_variant_get(value, path, "map<string, variant>")
+def _opened(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _STRICT_AND_UNLIMITED)
 
 
-def json_array(value: Column | str, path: str = "$") -> Column:
-    """The array at ``path`` as an array of variants."""
-    return F.try_variant_get(value, path, "array<variant>")
+def _value(fast: Column, slow: Column) -> Column:
+    return F.struct(fast.alias("fast"), slow.alias("slow"))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tailfin.catalogue import check_sql, classification, inventory, names, patches, resolution
+from tailfin.catalogue import check_sql, classification, inventory, names, patches, resolution, responses
 from tailfin.errors import MissingColumnsError, MissingInputError
 from tailfin.sources.tables import read_csv, read_table
 from tailfin.sources.workspace import Workspace
@@ -135,6 +135,18 @@ def test_an_outsized_element_costs_no_other(spark, tmp_path):
     assert tuples(found) == [(f"A0{number}", "Jet", number) for number in range(5)]
 
 
+def test_an_outsized_member_does_not_make_a_response_unreadable(spark, tmp_path):
+    # Made up for the test: valid members that the variant parser refuses.
+    outsized = [f'"{"x" * 21_000_000}"', "9" * 1001, "[" * 999 + "]" * 999, '1, "note": 2']
+    claims = {"P606": [{"mainsnak": {"datavalue": {"value": {"time": 1950}}}}], "P729": {"time": "+1960"}}
+    claims["P571"] = [{"mainsnak": {"datavalue": {"value": {"time": "+1997-07-31"}}}}]
+    log = response_log(*[("entity", f"E{n}", {"entities": {f"E{n}": {"claims": claims}}}) for n in range(4)])
+    for response, member in zip(log, outsized):
+        response["response_text"] = f'{{"note": {member}, {response["response_text"][1:]}'
+    found = responses.entity_claim_years(spark, write_tables(tmp_path, lookup_responses=log))
+    assert tuples(found) == [(f"E{n}", True, 1997, "P571", "") for n in range(4)]
+
+
 def test_spanned_and_nested_cells_do_not_shift_the_names(spark):
     # A page made up for the test.
     page = """<table><tr><th>Maker<th>ICAO<th>Model<th>Notes

@@ -113,4 +113,4 @@ def test_only_wholly_valid_json_is_read(spark):
     broken = [None, "", '{"a":"x"', '{"a":"x"}}', '{"a":"x"},1]', '{"a":"x"} {}', "{'a':'x'}", '{"a":"x",}', '{"a":1}']
     expected = {**dict.fromkeys(broken), ' {"a":"x"}\n': "x", '{"a":"first","a":"last"}': "last", '{"a":"1"}': "1"}
     frame = with_json(spark.createDataFrame(pa.table({"x": list(expected)})), "json", F.col("x"))
-    assert dict(frame.select("x", json_string("json", "$.a")).collect()) == expected
+    assert dict(frame.select("x", json_string("json", "a")).collect()) == expected
