@@ -2,4 +2,5 @@
 
 Operators take a frame of documents (``doc_id``, ``text``) or of pages (``page_id``, ``url``, ``html``). They read
 only the columns they name, so further columns never clash with their own, whatever they are called.
+Most read their input more than once, so write or checkpoint a frame that is costly to compute.
 """

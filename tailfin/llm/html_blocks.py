@@ -31,6 +31,8 @@ _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 # Classes that describe the layout or the topic, such as "has-sidebar" or "category-social".
 _DESCRIPTIVE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|category|tag)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Outside an article, a block with this share of its text in links is a menu.
+_MENU_LINK_SHARE = 2 / 3
 
 
 class Zone(IntEnum):
@@ -38,9 +40,10 @@ class Zone(IntEnum):
 
     UNSEEN = 0
     FURNITURE = 1
-    PLAIN = 2
-    MAIN = 3
-    ARTICLE = 4
+    ARTICLE_IN_FURNITURE = 2
+    PLAIN = 3
+    MAIN = 4
+    ARTICLE = 5
 
 
 class Block(NamedTuple):
@@ -53,37 +56,52 @@ class Block(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The blocks in page order, and a non-negative hash of each token that is valid within this process."""
+    """The blocks in page order, and a non-negative hash of each token that is valid within this process.
+
+    ``around_titles`` are the spans of tokens of the elements that hold a main heading.
+    """
 
     blocks: list[Block]
     tokens: np.ndarray
+    around_titles: list[range]
 
 
 def parse_page(html: str) -> Page:
     """Read any text as HTML. Character references are decoded, and unclosed or stray tags are no error."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BOM}"))
+    reader.feed(_completed(html))
     reader.close()
-    reader.end_block()
-    return Page(reader.blocks, np.fromiter(map(hash, reader.tokens), np.int64, len(reader.tokens)) & (2**63 - 1))
+    tokens = np.fromiter(map(hash, reader.tokens), np.int64, len(reader.tokens)) & (2**63 - 1)
+    return Page(reader.blocks, tokens, reader.around_titles)
+
+
+def _completed(html: str) -> str:
+    """End a page as browsers do: a tag that is cut off is dropped, and an open comment is closed.
+
+    The parser would return both as text, in quadratic time, and fail at a character number of thousands of digits.
+    """
+    body, bracket, tail = html.removeprefix("\N{BOM}").rpartition(">")
+    whole = body + bracket + re.split("<[A-Za-z/!?]", tail, maxsplit=1)[0] + "<!---->"
+    return re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", whole)
 
 
 class _Element(NamedTuple):
     tag: str
     zone: Zone
     block_depth: int
+    start: int
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks, self.tokens = [], []
-        self._open, self._depths = [_Element("", Zone.PLAIN, 0)], defaultdict(list)
-        self._pieces, self._zone, self._is_all_links = [], Zone.PLAIN, True
+        self.blocks, self.tokens, self.around_titles = [], [], []
+        self._open, self._depths = [_Element("", Zone.PLAIN, 0, 0)], defaultdict(list)
+        self._pieces, self._zone, self._link_chars, self._last_title = [], Zone.PLAIN, 0, -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and self._open[-1].zone != Zone.UNSEEN:
-            self.end_block()
+            self._end_block()
             self.tokens.append(f"<{tag} >")
         if tag in _EMPTY:
             return
@@ -93,7 +111,9 @@ class _BlockReader(HTMLParser):
         parent, depth = self._open[-1], len(self._open)
         self._depths[tag].append(depth)
         block_depth = depth if tag in _BLOCKS else parent.block_depth
-        self._open.append(_Element(tag, _zone_of(tag, attrs, parent.zone), block_depth))
+        self._open.append(_Element(tag, _zone_of(tag, attrs, parent.zone), block_depth, len(self.tokens)))
+        if tag == "h1" and self._open[-1].zone > Zone.FURNITURE:
+            self._last_title = len(self.tokens)
 
     def handle_endtag(self, tag: str) -> None:
         depths = self._depths[tag]
@@ -101,10 +121,13 @@ class _BlockReader(HTMLParser):
             return
         depth = depths[-1]
         if tag in _BLOCKS and self._open[depth].zone != Zone.UNSEEN:
-            self.end_block()
+            self._end_block()
             self.tokens.append(f"</{tag} >")
         while len(self._open) > depth:
-            self._depths[self._open.pop().tag].pop()
+            closed = self._open.pop()
+            self._depths[closed.tag].pop()
+            if closed.start < self._last_title:
+                self.around_titles.append(range(closed.start, len(self.tokens)))
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -114,18 +137,24 @@ class _BlockReader(HTMLParser):
         self._pieces.append(data)
         if not data.isspace():
             self._zone = element.zone
-            self._is_all_links &= bool(self._depths["a"])
+            self._link_chars += len(data.strip()) if self._depths["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...]>`` for a comment; the base class stops at those it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            zone = Zone.FURNITURE if self._is_all_links and self._zone != Zone.ARTICLE else self._zone
-            self.blocks.append(Block(" ".join(words), zone, len(self.tokens), len(self.tokens) + len(words)))
+            text = " ".join(words)
+            is_menu = self._link_chars >= _MENU_LINK_SHARE * len(text) and self._zone != Zone.ARTICLE
+            zone = Zone.FURNITURE if is_menu else self._zone
+            self.blocks.append(Block(text, zone, len(self.tokens), len(self.tokens) + len(words)))
             self.tokens += words
-        self._pieces, self._is_all_links = [], True
+        self._pieces, self._link_chars = [], 0
 
 
 def _zone_of(tag: str, attrs: list[tuple[str, str | None]], around: Zone) -> Zone:
@@ -136,10 +165,12 @@ def _zone_of(tag: str, attrs: list[tuple[str, str | None]], around: Zone) -> Zon
         return Zone.UNSEEN
     if tag == "main" or ("role", "main") in attrs:
         return max(around, Zone.MAIN)
-    if around == Zone.FURNITURE or tag in ("html", "body"):
+    if tag in ("html", "body"):
         return around
     # An article's own header holds its title.
     is_site_header = around == Zone.PLAIN and (tag == "header" or names and _HEADER_NAME.search(names))
     if tag in _FURNITURE or is_site_header or names and _FURNITURE_NAMES.search(names):
         return Zone.FURNITURE
-    return Zone.ARTICLE if tag == "article" or names and _ARTICLE_NAMES.search(names) else around
+    if tag == "article" or names and _ARTICLE_NAMES.search(names):
+        return Zone.ARTICLE if around >= Zone.PLAIN else Zone.ARTICLE_IN_FURNITURE
+    return around

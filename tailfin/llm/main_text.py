@@ -10,9 +10,10 @@ A host of more than :data:`SHARD_BYTES` is dealt into random shards of that size
 needed support is a share of the pages, so it means the same in a shard as in the whole host.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tailfin.operators.joins import lookup_join
 SHARD_BYTES = 4 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
+# A title and its lead or byline are not yet the article, however little follows them.
+_MOST_TITLE_BLOCKS = 2
 _RESULT = {
     "page_id": "long",
     "url": "string",
@@ -90,10 +93,8 @@ def main_texts(pages: Sequence[Page], rules: Boilerplate) -> Iterator[tuple[str,
     supports = dict(zip(distinct, repeat_support(list(distinct.values()), rules.min_tokens)))
     for page in pages:
         unique = _unique_blocks(page.blocks, supports[page.tokens.tobytes()], len(distinct), rules)
-        article = _article_zone(unique)
-        kept = [block for block in unique if block.zone >= article]
-        n_all, n_unique, n_kept = (sum(len(block.text) for block in blocks) for blocks in (page.blocks, unique, kept))
-        yield "\n".join(block.text for block in kept), n_all - n_unique, n_unique - n_kept
+        kept = _article(unique, page.around_titles)
+        yield "\n".join(block.text for block in kept), _size(page.blocks) - _size(unique), _size(unique) - _size(kept)
 
 
 def _unique_blocks(blocks: list[Block], support: np.ndarray, n_pages: int, rules: Boilerplate) -> list[Block]:
@@ -116,10 +117,28 @@ def _unique_blocks(blocks: list[Block], support: np.ndarray, n_pages: int, rules
     return [block for block in blocks if not is_covered(block)]
 
 
-def _article_zone(unique: list[Block]) -> Zone:
-    """The narrowest declared zone with a tenth of the text that is left; less is a teaser for another page."""
-    sizes = {zone: sum(len(block.text) for block in unique if block.zone >= zone) for zone in Zone}
-    return next(zone for zone in (Zone.ARTICLE, Zone.MAIN, Zone.PLAIN) if 10 * sizes[zone] >= sizes[Zone.PLAIN])
+def _article(unique: list[Block], around_titles: list[range]) -> list[Block]:
+    """The unique blocks of the narrowest declared zone that has a tenth of their text; less would be a teaser.
+
+    Where no article is declared, comments and teasers are still told apart if they lie outside an element that holds
+    the title and most of the text.
+    """
+    within = {zone: [block for block in unique if block.zone >= zone] for zone in Zone}
+    if not within[Zone.PLAIN]:
+        return within[Zone.ARTICLE_IN_FURNITURE]
+    zone = next(zone for zone in reversed(Zone) if 10 * _size(within[zone]) >= _size(within[Zone.PLAIN]))
+    blocks = within[zone]
+    if zone < Zone.ARTICLE:
+        starts, sizes = [block.start for block in blocks], [0, *accumulate(len(block.text) for block in blocks)]
+        for span in sorted(around_titles, key=len):
+            first, last = bisect_left(starts, span.start), bisect_left(starts, span.stop)
+            if last - first > _MOST_TITLE_BLOCKS and 2 * (sizes[last] - sizes[first]) > sizes[-1]:
+                return blocks[first:last]
+    return blocks
+
+
+def _size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
 
 
 def _compared_together(batches: Iterable[pa.RecordBatch], max_chars: int) -> Iterator[list[tuple]]:

@@ -54,8 +54,13 @@ def test_support_counts_the_streams_that_share_a_long_substring(pages, length):
         ("<article class='post category-social tag-search'><p>text</article>", "text"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<nav>only a menu", ""),
+        ("<div class=layout-sidebar><nav>menu</nav><article>text<p class=ad>advert</article></div>", "text"),
+        ("<div><div><h1>Title</h1></div><p>First part<p>Second</div><div><p>Reader</div>", "Title\nFirst part\nSecond"),
+        ("<div><h1>A rather long title</h1><p>By someone</div><p>Text", "A rather long title\nBy someone\nText"),
+        ("<p>text &#" + "9" * 5000 + ";" + "<a " * 100_000, "text \N{REPLACEMENT CHARACTER}"),
+        ("<p>text" + "<!-- open >" * 100_000, "text"),
     ],
-    ids=range(9),
+    ids=range(14),
 )
 def test_a_page_on_its_own(page, text):
     assert texts_of([page]) == [text]
