@@ -6,8 +6,9 @@ distinct pages. Blocks that they cover are boilerplate, and the runs of blocks b
 Repetition alone would also erase an article that was published twice, and spare a comment that was written once. So
 the markup sets how many pages a repeat needs, and afterwards removes the unique text that it labels as furniture.
 
-A host of more than :data:`SHARD_BYTES` is dealt into random shards of that size, each with its own suffix array. The
-needed support is a share of the pages, so it means the same in a shard as in the whole host.
+A large host is dealt into random shards of about :data:`SHARD_PAGES` pages, or fewer if those would exceed
+:data:`SHARD_BYTES`, each with its own suffix array. The needed support is a share of the pages, so it means the same
+in a shard as in the whole host.
 """
 
 from bisect import bisect_left
@@ -25,7 +26,8 @@ from tailfin.llm.html_blocks import Block, Page, Zone, parse_page
 from tailfin.llm.suffix_array import repeat_support
 from tailfin.operators.joins import lookup_join
 
-SHARD_BYTES = 4 << 20
+SHARD_PAGES = 250
+SHARD_BYTES = 8 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 # A title and its lead or byline are not yet the article, however little follows them.
@@ -57,7 +59,9 @@ class Boilerplate:
     min_article_pages: int = 5
 
 
-def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate(), shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: Boilerplate = Boilerplate(), shard_pages: int = SHARD_PAGES
+) -> DataFrame:
     """Per page: ``page_id``, ``url``, ``text``, its ``n_chars``, and the characters removed as repeated or as labelled.
 
     The whole html is read. White space inside a block becomes one space, and blocks are joined by line feeds in page
@@ -66,16 +70,17 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate(), shar
     """
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"), host)
-    sizes = rows.groupBy("host").agg(F.sum(F.octet_length("html") + F.octet_length(or_empty("url")) + 8).alias("size"))
-    large_hosts = sizes.filter(F.col("size") > shard_bytes).select("host", F.ceil(F.col("size") / shard_bytes).alias("n"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n", F.lit(1)))
+    n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES))
+    large_hosts = rows.groupBy("host").agg(n_shards.alias("n_shards")).filter(F.col("n_shards") > 1)
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1)))
     dealt = lookup_join(rows, large_hosts, "host", rows).select("host", shard.alias("shard"), "page_id", "url", "html")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _compared_together(batches, 2 * shard_bytes):
+        for group in _compared_together(batches, 2 * SHARD_BYTES):
             ids, urls, htmls = zip(*group)
             texts, repeated, labelled = zip(*main_texts([parse_page(html) for html in htmls], rules))
-            columns = [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), texts, map(len, texts), repeated, labelled]
+            keys = pa.array(ids, pa.int64()), pa.array(urls, pa.string())
+            columns = [*keys, texts, map(len, texts), repeated, labelled]
             yield pa.record_batch([pa.array(column) for column in columns], list(_RESULT))
 
     ordered = dealt.repartition("host", "shard").sortWithinPartitions("host", "shard", "page_id", "url")

@@ -83,8 +83,8 @@ def test_inside_an_article_only_site_wide_text_goes():
     assert texts_of(pages) == articles
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 30, 40_000])
-def test_odd_pages_and_a_large_host(spark, shard_bytes):
+@pytest.mark.parametrize("shard_pages", [1000, 40])
+def test_odd_pages_and_a_large_host(spark, shard_pages):
     urls = [f"https://{'aAAb'[n % 4]}.example/{n}" for n in range(160)]
     cases = [(n, url, unlabelled_page(prose(n), site=n % 4 // 3), prose(n)) for n, url in enumerate(urls)]
     cases += [
@@ -95,7 +95,7 @@ def test_odd_pages_and_a_large_host(spark, shard_bytes):
         (203, "no address", f"<p>{prose(1, 20)}<p>\U0001f6eb", f"{prose(1, 20)}\n\U0001f6eb"),
         (204, "http://d.example", "<p>" + prose(2, 90_000).replace("\n", "<p>"), prose(2, 90_000)),
     ]
-    found = extract_main_text(frame_of(spark, cases, PAGES), shard_bytes=shard_bytes)
+    found = extract_main_text(frame_of(spark, cases, PAGES), shard_pages=shard_pages)
     expected = in_order((page_id, url, text, len(text)) for page_id, url, _, text in cases)
     assert rows_of(found, "page_id", "url", "text", "n_chars") == expected
 
