@@ -3,10 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tailfin.llm import exact_dedup, golomb
 from tests.llm.corpora import frame_of, odd_rows, prose, rows_of, table_of
@@ -50,6 +53,18 @@ def test_one_whole_row_of_each_text_stays(spark, sql_rows):
     assert set(rows) <= set(documents.collect())
 
 
+def test_the_exchange_survives_the_loss_of_every_sender(spark, sql_rows):
+    @F.arrow_udf("string")
+    def read_at_second_try(texts: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return texts
+
+    found = exact_dedup.find_exact_duplicates(frame_of(spark, ROWS).withColumn("text", read_at_second_try("text")))
+    expected = sql_rows(exact_dedup.EXACT_DUPLICATES_SQL, table_of(ROWS))
+    assert Counter((*row[:4], row.digest.hex()) for row in found.collect()) == Counter(expected)
+
+
 def test_report_matches_sql(spark, sample_dir, sql_rows):
     expected = sql_rows(exact_dedup.EXACT_DUPLICATES_SQL, pq.read_table(f"{sample_dir}/documents.parquet"))
     assert rows_of(exact_dedup.exact_duplicate_report(spark, sample_dir)) == expected
