@@ -1,23 +1,34 @@
 """Arrow batches inside tasks: cutting them to a bounded size, and moving NumPy arrays in and out of them."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.llm.corpus import or_empty
+from tailfin.session import session_conf
 
+CHUNK_BYTES = 4 << 20
 
-def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``chunk_bytes`` of ``text``. No text is cut."""
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark sends Python batches of one chunk. Both sides keep the memory that larger ones take."""
+    return session_conf(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+
+
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about :data:`CHUNK_BYTES` of ``text``. No text is cut."""
     for batch in batches:
-        chunk_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // chunk_bytes
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        chunk_of_row = (np.cumsum(lengths, dtype=np.int64) - lengths) // CHUNK_BYTES
         _, starts, sizes = np.unique(chunk_of_row, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes):
             yield batch.slice(start, size)
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(documents: DataFrame, compute: Callable[[pa.Array], object], name: str, data_type: str) -> DataFrame:

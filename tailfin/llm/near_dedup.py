@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailfin.llm.batches import small_batches
 from tailfin.llm.corpus import or_empty, read_corpus_table
 from tailfin.llm.groups import connected_components, seniority, survivors, with_group_totals, with_tags
 from tailfin.llm.shingles import ShingleWeigher
@@ -62,8 +63,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     n_texts, n_bytes = ledger.select("digest", "size").distinct().agg(F.count("*"), F.sum("size")).first()
     # A similarity is at most the share of a text's weight that lies in shingles which other texts have too.
     weigher = ShingleWeigher(n_texts, n_bytes or 0, similarity.shingle_words, similarity.idf_floor, similarity.least)
-    vectors = checkpoint(weigher.vectors(texts))
-    components = _with_components(vectors.select("node", "digest"), _link(vectors, similarity))
+    with small_batches(documents.sparkSession):
+        vectors = checkpoint(weigher.vectors(texts))
+        components = _with_components(vectors.select("node", "digest"), _link(vectors, similarity))
     members = salted_join(ledger, components, "digest", "left").withColumn(
         "class_key", F.coalesce(F.unhex(F.hex("component")), "digest")
     )

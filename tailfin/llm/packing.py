@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailfin.llm.batches import text_chunks
+from tailfin.llm.batches import small_batches, text_chunks
 from tailfin.llm.corpus import or_empty, read_corpus_table
 from tailfin.llm.groups import with_tags
 from tailfin.llm.tokens import Encoder
@@ -22,8 +22,6 @@ from tailfin.llm.tokens import Encoder
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 50_000
 
-_CHUNK_BYTES = 8 << 20
-
 
 def pack_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """For items in the given order: the index of the item that opened each one's bin, and its offset there.
@@ -75,7 +73,7 @@ def cut_into_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             encoded = shared.value.encode(chunk["text"])
             places = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), capacity)]
             pieces = [encoded[row][start : start + capacity] for row, start in places]
@@ -107,7 +105,8 @@ def pack_documents(
     Every row is tokenised whole and packed, also one that is repeated or has a null id. A null or empty text is the
     end-of-document token alone. Pieces of equal length are placed in the order they were read. No rows give no rows.
     """
-    pieces = with_tags(cut_into_pieces(documents, encoder, capacity, with_ids))
+    with small_batches(documents.sparkSession):
+        pieces = with_tags(cut_into_pieces(documents, encoder, capacity, with_ids))
     is_full = F.col("length") == capacity
     full = pieces.filter(is_full).withColumns({"sequence_id": F.col("tag"), "offset": F.lit(0)})
     short = pieces.filter(~is_full)

@@ -23,7 +23,7 @@ class Encoder:
     def __init__(self, path: str, end_id: int, ignores_spacing: bool = False):
         self._by_word = ignores_spacing
         self._end = np.array(end_id, TOKEN).tobytes()
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -43,13 +43,18 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. The words met first are remembered, as they include the frequent ones."""
-        n_known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        starts = range(n_known, len(coded.dictionary), _WORDS_PER_CALL)
-        learnt = [self._encode_words(coded.dictionary.slice(start, _WORDS_PER_CALL)) for start in starts]
-        word_ids = pa.concat_arrays([self._word_ids, *learnt])
-        self._words, self._word_ids = coded.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-        return word_ids.take(coded.indices[n_known:])
+        coded = pc.dictionary_encode(words)
+        # The known words are looked up among these, not the other way around, which keeps the hash table small.
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), old)
+        unknown = coded.dictionary.take(new)
+        calls = [unknown.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL)]
+        learnt = pa.chunked_array(map(self._encode_words, calls), pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, learnt])
+        if len(new) and len(self._known) < _REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, pa.table({"word": unknown, "ids": learnt})])
+        return ids.take(np.argsort(np.append(old, new))).take(coded.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         ids = self._ids("\n".join(words.to_numpy(zero_copy_only=False)) + "\n")
