@@ -28,7 +28,13 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, starts, sizes = np.unique(chunk_of_row, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes):
             yield batch.slice(start, size)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and the next stage may start other workers."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(documents: DataFrame, compute: Callable[[pa.Array], object], name: str, data_type: str) -> DataFrame:

@@ -4,6 +4,7 @@ Only a document longer than a sequence is cut. Its full pieces are sequences by
 dealt evenly into shards of bounded size, and each shard is packed in one task.
 """
 
+import copy
 import math
 import os
 import zlib
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailfin.llm.batches import small_batches, text_chunks
+from tailfin.llm.batches import release_memory, small_batches, text_chunks
 from tailfin.llm.corpus import or_empty, read_corpus_table
 from tailfin.llm.groups import with_tags
 from tailfin.llm.tokens import Encoder
@@ -22,6 +23,9 @@ from tailfin.llm.tokens import Encoder
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 50_000
 
+# A task encodes each distinct word once, so longer tasks do less work in all.
+_PARTITIONS_PER_TASK = 6
+
 
 def pack_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """For items in the given order: the index of the item that opened each one's bin, and its offset there.
@@ -69,12 +73,14 @@ def cut_into_pieces(
 
     The checksum is the CRC-32 of the ids as little-endian unsigned 32-bit integers.
     """
-    # Its size is that of the vocabulary. A worker keeps one copy for all its tasks, with the words it has learnt.
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    context = documents.sparkSession.sparkContext
+    # Its size is that of the vocabulary. Each task learns words in a copy, so that an idle worker holds none.
+    shared = context.broadcast(encoder)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = copy.copy(shared.value)
         for chunk in text_chunks(batches):
-            encoded = shared.value.encode(chunk["text"])
+            encoded = own.encode(chunk["text"])
             places = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), capacity)]
             pieces = [encoded[row][start : start + capacity] for row, start in places]
             rows, starts = np.array(places).T
@@ -88,9 +94,13 @@ def cut_into_pieces(
             if with_ids:
                 columns["ids"] = pa.array([ids.astype(np.int32) for ids in pieces], pa.list_(pa.int32()))
             yield pa.record_batch(columns)
+        del own
+        release_memory()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(cut, schema)
+    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    n_tasks = max(texts.rdd.getNumPartitions() // _PARTITIONS_PER_TASK, context.defaultParallelism)
+    return texts.coalesce(n_tasks).mapInArrow(cut, schema)
 
 
 def pack_documents(

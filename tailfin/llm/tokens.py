@@ -1,5 +1,8 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the ``tokenizers`` library."""
 
+from functools import cached_property
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,12 +27,7 @@ class Encoder:
         self._by_word = ignores_spacing
         self._end = np.array(end_id, TOKEN).tobytes()
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        if ignores_spacing:
-            # No word holds a line break, so as a token of its own it can separate many words in one call.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._definition = Path(path).read_bytes()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text, followed by the end id."""
@@ -41,6 +39,16 @@ class Encoder:
             packed = [self._ids(text).tobytes() for text in texts.to_pylist()]
         return [np.frombuffer(ids + self._end, TOKEN) for ids in packed]
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if self._by_word:
+            # No word holds a line break, so as a token of its own it can separate many words in one call.
+            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        return tokenizer
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. The words met first are remembered, as they include the frequent ones."""
         coded = pc.dictionary_encode(words)
