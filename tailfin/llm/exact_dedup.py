@@ -8,24 +8,28 @@ It is the fingerprint exchange of Sanders, Schlag and Müller (2013):
 3. The partition is read again beside its answers. A row whose bit is clear is unique and done. The others are
    *suspects*, and are grouped by their bytes.
 
-Only RDDs can pair a partition with its answers without shuffling it, so the senders are written with them.
+The answers are written to the shared folder, one part per sender. A partition so gets its own without being shuffled,
+also when it is run again on another executor.
 """
 
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailfin.llm import golomb
+from tailfin.llm.batches import small_batches, text_chunks
 from tailfin.llm.corpus import or_empty, read_corpus_table
 from tailfin.llm.groups import seniority, survivors, with_tags
+from tailfin.llm.task_files import read_rows
 from tailfin.operators.joins import salted_join
+from tailfin.sources.workspace import Workspace
 
 FINGERPRINTS_PER_OWNER = 2_000_000
 
@@ -37,9 +41,6 @@ EXACT_DUPLICATES_SQL = r"""
     WINDOW copies AS (PARTITION BY text_sha256)
 """
 
-# A document's id, the SHA-256 of its normalised text, and that text.
-Hashed = tuple[int | None, bytes, bytes | None]
-
 
 @dataclass(frozen=True)
 class FingerprintSpace:
@@ -52,42 +53,45 @@ class FingerprintSpace:
     def span(self) -> int:
         return -(-(1 << self.bits) // self.owners)
 
-    def fingerprint(self, digest: bytes) -> int:
-        return int.from_bytes(digest[:8]) >> (64 - self.bits)
+    def fingerprints(self, digests: list[bytes]) -> np.ndarray:
+        return (np.frombuffer(b"".join(digest[:8] for digest in digests), ">u8") >> (64 - self.bits)).astype(np.int64)
 
-    def send(self, sender: int, rows: Iterable[Hashed]) -> Iterator[tuple[int, int, int, bytes]]:
-        """The messages of one partition: its number, its row count, the owner and the coded fingerprints."""
-        found = np.fromiter((self.fingerprint(digest) for _, digest, _ in rows), np.int64)
-        distinct, copies = np.unique(found, return_counts=True)
+    def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The messages of one partition: its number, an owner and the coded fingerprints of that owner's range."""
+        found = [self.fingerprints(_hashed(chunk["text"])[1]) for chunk in text_chunks(batches)]
+        if not found:
+            return
+        distinct, copies = np.unique(np.concatenate(found), return_counts=True)
         owners, offsets = np.divmod(np.repeat(distinct, np.minimum(copies, 2)), self.span)
         addressed, starts = np.unique(owners, return_index=True)
-        for owner, share in zip(addressed.tolist(), np.split(offsets, starts[1:])):
-            yield sender, len(found), owner, golomb.encode(share)
-
-    def receive(self, answers: Iterable[Row]) -> Iterator[set[int] | None]:
-        """One item per row of the sending partition, as ``zip`` demands: its unique fingerprints, then padding."""
-        unique, n_rows = set(), 0
-        for answer in answers:
-            sent = golomb.decode(answer.code) + answer.owner * self.span
-            is_repeated = np.unpackbits(np.frombuffer(answer.bitmap, np.uint8), count=len(sent))
+        codes = [golomb.encode(share) for share in np.split(offsets, starts[1:])]
+        sender = np.full(len(codes), TaskContext.get().partitionId())
+        yield pa.record_batch({"sender": sender, "owner": addressed, "code": codes})
+
+    def receive(self, answers_uri: str) -> set[int]:
+        """The fingerprints of this partition that occur once in the whole corpus."""
+        unique = set()
+        for answer in read_rows(f"{answers_uri}/sender={TaskContext.get().partitionId()}"):
+            sent = golomb.decode(answer["code"]) + answer["owner"] * self.span
+            is_repeated = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=len(sent))
             unique.update(sent[is_repeated == 0].tolist())
-            n_rows = answer.n_rows
-        if n_rows:
-            yield unique
-            yield from repeat(None, n_rows - 1)
+        return unique
 
-    def screen(self, pairs: Iterable[tuple[Hashed, set[int] | None]]) -> Iterator[Hashed]:
+    def screen(self, batches: Iterable[pa.RecordBatch], answers_uri: str) -> Iterator[pa.RecordBatch]:
         """Pass on every row, but only the suspects with their text."""
-        unique = set()
-        for (doc_id, digest, text), answer in pairs:
-            unique = answer or unique
-            yield doc_id, digest, None if self.fingerprint(digest) in unique else text
+        unique = self.receive(answers_uri)
+        for chunk in text_chunks(batches):
+            texts, digests = _hashed(chunk["text"])
+            is_cleared = np.array([found in unique for found in self.fingerprints(digests).tolist()])
+            suspects = pa.array(texts, pa.binary(), mask=is_cleared)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": digests, "suspect_text": suspects})
 
 
 def screen_for_copies(documents: DataFrame, precision_bits: int = 10) -> DataFrame:
     """``doc_id``, ``digest`` and ``suspect_text``: the normalised bytes, or null if the exchange proved them unique.
 
-    About one unique text in ``2 ** precision_bits`` is suspected wrongly, which costs time and nothing else.
+    About one unique text in ``2 ** precision_bits`` is suspected wrongly, and so is one that lies in another partition
+    when it is read again. That costs time and nothing else.
     """
     spark = documents.sparkSession
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, digest binary, suspect_text binary"
@@ -96,15 +100,13 @@ def screen_for_copies(documents: DataFrame, precision_bits: int = 10) -> DataFra
         return spark.createDataFrame([], schema)
     owners = max(math.ceil(n_rows / FINGERPRINTS_PER_OWNER), spark.sparkContext.defaultParallelism)
     space = FingerprintSpace(min(n_rows.bit_length() + precision_bits, 62), owners)
-    rows = documents.select("doc_id", or_empty("text").cast("binary")).rdd.map(_hashed)
-    messages = spark.createDataFrame(
-        rows.mapPartitionsWithIndex(space.send), "sender int, n_rows long, owner int, code binary"
-    )
-    answers = messages.groupBy("owner").applyInArrow(
-        _answer, "sender int, n_rows long, owner int, code binary, bitmap binary"
-    )
-    received = answers.repartitionById(rows.getNumPartitions(), "sender").rdd.mapPartitions(space.receive)
-    return spark.createDataFrame(rows.zip(received).mapPartitions(space.screen), schema, verifySchema=False)
+    texts = documents.select("doc_id", or_empty("text").cast("binary").alias("text"))
+    messages = texts.mapInArrow(space.send, "sender long, owner long, code binary")
+    answers = messages.groupBy("owner").applyInArrow(_answer, "sender long, owner long, code binary, bitmap binary")
+    folder = Workspace(spark).root / "answers"
+    answers.repartition("sender").write.partitionBy("sender").parquet(str(folder))
+    answers_uri = folder.uri()
+    return texts.mapInArrow(lambda batches: space.screen(batches, answers_uri), schema)
 
 
 def find_exact_duplicates(documents: DataFrame, precision_bits: int = 10) -> DataFrame:
@@ -114,7 +116,8 @@ def find_exact_duplicates(documents: DataFrame, precision_bits: int = 10) -> Dat
     A null text is the empty text, and texts of any length are compared whole. Exactly one row of each group is kept:
     that with the least id, a null id ranking last, and one of them if the row is repeated. No rows give no rows.
     """
-    screened = with_tags(screen_for_copies(documents, precision_bits))
+    with small_batches(documents.sparkSession):
+        screened = with_tags(screen_for_copies(documents, precision_bits))
     is_suspect = F.col("suspect_text").isNotNull()
     suspects = screened.filter(is_suspect)
     # The bytes form the groups, and each task combines its copies before the shuffle. The digest returns the verdict.
@@ -143,11 +146,11 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
-def _hashed(row: Row) -> Hashed:
-    doc_id, text = row
+def _hashed(texts: pa.Array) -> tuple[list[bytes], list[bytes]]:
+    """The normalised texts, and the SHA-256 of each."""
     # The brackets keep white space at either end from being trimmed by the split.
-    normalised = b" ".join((b"[" + text + b"]").split())[1:-1]
-    return doc_id, hashlib.sha256(normalised).digest(), normalised
+    normalised = [b" ".join((b"[" + text + b"]").split())[1:-1] for text in texts.to_pylist()]
+    return normalised, [hashlib.sha256(text).digest() for text in normalised]
 
 
 def _digest() -> Column:

@@ -21,10 +21,10 @@ from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailfin.llm.task_files import locate
 from tailfin.session import checkpoint
 from tailfin.sources.files import SharedPath
 
@@ -82,7 +82,7 @@ def read_records(index: DataFrame) -> DataFrame:
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
         for archive, members in groupby(entries, key=lambda entry: entry[0]):
-            system, path = _locate(archive)
+            system, path = locate(archive)
             with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
                 yield from _in_batches(_read_member(file, offset, length) for _, offset, length in members)
 
@@ -94,7 +94,7 @@ def _normalise(source: str, folder: str, level: int) -> dict:
     stem = posixpath.basename(source).partition(".")[0]
     archive = f"{folder.rstrip('/')}/{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
     outcome = {"source": source, "archive": archive, "n_records": 0, "error": None}
-    system, path = _locate(source)
+    system, path = locate(source)
     with (
         system.open_input_stream(path, None, _BUFFER_BYTES) as compressed,
         _published(archive + INDEX_SUFFIX) as index,
@@ -171,13 +171,9 @@ def _in_batches(records: Iterator[tuple[str, bytes]]) -> Iterator[pa.RecordBatch
 @contextmanager
 def _published(uri: str) -> Iterator[pa.NativeFile]:
     """A file that is written under a hidden name and gets its own only if the block succeeds."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     system.create_dir(posixpath.dirname(path))
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
         yield stream
     system.move(draft, path)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))

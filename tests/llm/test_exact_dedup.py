@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tailfin.llm import exact_dedup, golomb
+from tailfin.session import session_conf, shared_folder
 from tests.llm.corpora import frame_of, odd_rows, prose, rows_of, table_of
 
 SPACED = [(1, "a b"), (2, "a \t\r\n b"), (3, " a b"), (4, "\n\na\x0bb"), (5, "a b"), (6, "A b"), (None, "a b")]
@@ -65,6 +66,26 @@ def test_the_exchange_survives_the_loss_of_every_sender(spark, sql_rows):
     assert Counter((*row[:4], row.digest.hex()) for row in found.collect()) == Counter(expected)
 
 
+def test_rows_may_lie_in_other_partitions_when_they_are_read_again(spark):
+    fixed = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_conf(spark, fixed | {"spark.sql.shuffle.partitions": "2"}):
+        screened = exact_dedup.screen_for_copies(frame_of(spark, ROWS).repartition("doc_id"), precision_bits=30)
+    with session_conf(spark, fixed | {"spark.sql.shuffle.partitions": "5"}):
+        rows = screened.collect()
+    copies = Counter(row.digest for row in rows)
+    assert len(rows) == len(ROWS)
+    assert {copies[row.digest] for row in rows if row.suspect_text is None} == {1}
+    assert any(copies[row.digest] == 1 for row in rows if row.suspect_text is not None)
+
+
+def test_the_shared_folder_may_have_any_name(spark, tmp_path):
+    shared_folder(spark)
+    with session_conf(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_conf(spark, {"spark.checkpoint.dir": str(tmp_path / "a b%20é")}):
+            rows = exact_dedup.screen_for_copies(frame_of(spark, [(1, "a"), (2, "b"), (3, "b")]), 30).collect()
+    assert {row.doc_id: row.suspect_text for row in rows} == {1: None, 2: b"b", 3: b"b"}
+
+
 def test_report_matches_sql(spark, sample_dir, sql_rows):
     expected = sql_rows(exact_dedup.EXACT_DUPLICATES_SQL, pq.read_table(f"{sample_dir}/documents.parquet"))
     assert rows_of(exact_dedup.exact_duplicate_report(spark, sample_dir)) == expected
