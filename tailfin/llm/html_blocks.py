@@ -1,5 +1,6 @@
 """A web page as blocks of visible text, and as a stream of its words and block-level tags."""
 
+import json
 import re
 from collections import defaultdict
 from enum import IntEnum
@@ -7,6 +8,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
+import zstandard
 
 # Element names by what they mean for the text inside them.
 _BLOCKS = frozenset(
@@ -56,7 +59,7 @@ class Block(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The blocks in page order, and a non-negative hash of each token that is valid within this process.
+    """The blocks in page order, and a non-negative hash of each token that is the same in every process.
 
     ``around_titles`` are the spans of tokens of the elements that hold a main heading.
     """
@@ -71,8 +74,37 @@ def parse_page(html: str) -> Page:
     reader = _BlockReader()
     reader.feed(_completed(html))
     reader.close()
-    tokens = np.fromiter(map(hash, reader.tokens), np.int64, len(reader.tokens)) & (2**63 - 1)
-    return Page(reader.blocks, tokens, reader.around_titles)
+    return Page(reader.blocks, _hashes(reader.tokens), reader.around_titles)
+
+
+def pack_page(page: Page) -> bytes:
+    """A page in few bytes, for :func:`unpack_page`. The hashes of its words are left out, as the blocks give them."""
+    tags = page.tokens[~_is_word(page.blocks, len(page.tokens))].tolist()
+    spans = [(span.start, span.stop) for span in page.around_titles]
+    return zstandard.compress(json.dumps([page.blocks, tags, spans], ensure_ascii=False).encode())
+
+
+def unpack_page(packed: bytes) -> Page:
+    """The page that :func:`pack_page` was given."""
+    fields, tags, spans = json.loads(zstandard.decompress(packed))
+    blocks = [Block(text, Zone(zone), start, end) for text, zone, start, end in fields]
+    words = " ".join(block.text for block in blocks).split()
+    tokens = np.empty(len(words) + len(tags), np.int64)
+    is_word = _is_word(blocks, len(tokens))
+    tokens[is_word], tokens[~is_word] = _hashes(words), tags
+    return Page(blocks, tokens, [range(*span) for span in spans])
+
+
+def _hashes(tokens: list[str]) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, tokens)), np.uint64, len(tokens))
+    return hashes.view(np.int64) & (2**63 - 1)
+
+
+def _is_word(blocks: list[Block], n_tokens: int) -> np.ndarray:
+    is_word = np.zeros(n_tokens, bool)
+    for block in blocks:
+        is_word[block.start : block.end] = True
+    return is_word
 
 
 def _completed(html: str) -> str:

@@ -7,23 +7,26 @@ Repetition alone would also erase an article that was published twice, and spare
 the markup sets how many pages a repeat needs, and afterwards removes the unique text that it labels as furniture.
 
 A large host is dealt into random shards of about :data:`SHARD_PAGES` pages, or fewer if those would exceed
-:data:`SHARD_BYTES`, each with its own suffix array. The needed support is a share of the pages, so it means the same
-in a shard as in the whole host.
+:data:`SHARD_BYTES`, each with its own suffix array. Every shard lists the hashes of all its runs with their numbers of
+distinct pages. These are summed over the host and sent back, so a page is judged on its whole host, and the shards only
+divide the work.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailfin.llm.batches import from_blobs, to_blobs
 from tailfin.llm.corpus import or_empty, read_corpus_table
-from tailfin.llm.html_blocks import Block, Page, Zone, parse_page
-from tailfin.llm.suffix_array import repeat_support
+from tailfin.llm.html_blocks import Block, Page, Zone, pack_page, parse_page, unpack_page
+from tailfin.llm.suffix_array import count_runs, counted_support, repeat_support
 from tailfin.operators.joins import lookup_join
 
 SHARD_PAGES = 250
@@ -32,14 +35,14 @@ SHARD_BYTES = 8 << 20
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 # A title and its lead or byline are not yet the article, however little follows them.
 _MOST_TITLE_BLOCKS = 2
-_RESULT = {
-    "page_id": "long",
-    "url": "string",
-    "text": "string",
-    "n_chars": "long",
-    "repeated_chars": "long",
-    "labelled_chars": "long",
-}
+# Stands for a run that every page has, so that its count is the number of distinct pages. No run has a negative hash.
+_ANY_PAGE = -1
+_PARSED_AT_ONCE = 100
+_SHARD = ("host", "shard")
+_PARSED = "host string, shard long, n_shards long, page_id long, url string, digest binary, page binary"
+_DIGESTS = "host string, shard long, digest binary"
+_COUNTS = "host string, shard long, bucket long, runs binary, counts binary"
+_RESULT = "page_id long, url string, n_rows long, text string, n_chars long, repeated_chars long, labelled_chars long"
 
 
 @dataclass(frozen=True)
@@ -67,24 +70,23 @@ def extract_main_text(
     The whole html is read. White space inside a block becomes one space, and blocks are joined by line feeds in page
     order. Null or empty html gives the empty text. A page whose url is null or has no host is compared with no other.
     Repeated rows and null ids each get their result, and equal pages count as one. No rows give no rows.
+    The result does not depend on ``shard_pages``.
     """
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"), host)
     n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES))
     large_hosts = rows.groupBy("host").agg(n_shards.alias("n_shards")).filter(F.col("n_shards") > 1)
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1)))
-    dealt = lookup_join(rows, large_hosts, "host", rows).select("host", shard.alias("shard"), "page_id", "url", "html")
+    sized = lookup_join(rows, large_hosts, "host", rows).fillna({"n_shards": 1})
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_shards")).alias("shard")
+    parsed = sized.select("host", shard, "n_shards", "page_id", "url", "html").mapInArrow(_parse, _PARSED)
+    # Repeated rows are folded so that they cannot overfill a shard. All three passes read this one shuffle.
+    shards = parsed.repartition(*_SHARD).groupBy(*parsed.columns).agg(F.count("*").alias("n_rows")).groupBy(*_SHARD)
 
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _compared_together(batches, 2 * SHARD_BYTES):
-            ids, urls, htmls = zip(*group)
-            texts, repeated, labelled = zip(*main_texts([parse_page(html) for html in htmls], rules))
-            keys = pa.array(ids, pa.int64()), pa.array(urls, pa.string())
-            columns = [*keys, texts, map(len, texts), repeated, labelled]
-            yield pa.record_batch([pa.array(column) for column in columns], list(_RESULT))
-
-    ordered = dealt.repartition("host", "shard").sortWithinPartitions("host", "shard", "page_id", "url")
-    return ordered.mapInArrow(extract, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+    copies = _later_copies(shards.applyInArrow(_list_digests, _DIGESTS)).groupBy(*_SHARD)
+    counts = shards.cogroup(copies).applyInArrow(lambda own, later: _count_shard(own, later, rules), _COUNTS)
+    totals = counts.groupBy("host", "bucket").applyInArrow(_sum_bucket, _COUNTS).groupBy(*_SHARD)
+    texts = shards.cogroup(totals).applyInArrow(lambda own, summed: _extract_shard(own, summed, rules), _RESULT)
+    return texts.withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows"))).drop("n_rows")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +99,13 @@ def main_texts(pages: Sequence[Page], rules: Boilerplate) -> Iterator[tuple[str,
     distinct = {page.tokens.tobytes(): page.tokens for page in pages}
     supports = dict(zip(distinct, repeat_support(list(distinct.values()), rules.min_tokens)))
     for page in pages:
-        unique = _unique_blocks(page.blocks, supports[page.tokens.tobytes()], len(distinct), rules)
-        kept = _article(unique, page.around_titles)
-        yield "\n".join(block.text for block in kept), _size(page.blocks) - _size(unique), _size(unique) - _size(kept)
+        yield _main_text(page, supports[page.tokens.tobytes()], len(distinct), rules)
+
+
+def _main_text(page: Page, support: np.ndarray, n_pages: int, rules: Boilerplate) -> tuple[str, int, int]:
+    unique = _unique_blocks(page.blocks, support, n_pages, rules)
+    kept = _article(unique, page.around_titles)
+    return "\n".join(block.text for block in kept), _size(page.blocks) - _size(unique), _size(unique) - _size(kept)
 
 
 def _unique_blocks(blocks: list[Block], support: np.ndarray, n_pages: int, rules: Boilerplate) -> list[Block]:
@@ -146,16 +152,95 @@ def _size(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
-def _compared_together(batches: Iterable[pa.RecordBatch], max_chars: int) -> Iterator[list[tuple]]:
-    """The pages of each shard. Only a row that is repeated very often overfills one, which is then taken in parts."""
-    slices = (batch.slice(start, 100) for batch in batches for start in range(0, len(batch), 100))
-    rows = (row for piece in slices for row in zip(*piece.to_pydict().values()))
-    for (host, _), members in groupby(rows, key=lambda row: row[:2]):
-        group, size = [], 0
-        for row in members:
-            if group and (size > max_chars or not host):
-                yield group
-                group, size = [], 0
-            group.append(row[2:])
-            size += len(row[-1])
-        yield group
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with a ``digest`` of the tokens and the packed ``page`` in place of the html."""
+    for batch in batches:
+        for start in range(0, len(batch), _PARSED_AT_ONCE):
+            piece, digests, packed = batch.slice(start, _PARSED_AT_ONCE), [], []
+            for html in piece["html"]:
+                page = parse_page(html.as_py())
+                digests.append(xxhash.xxh3_128_digest(page.tokens.tobytes()))
+                packed.append(pack_page(page))
+            keys = {name: piece[name] for name in piece.schema.names if name != "html"}
+            yield pa.record_batch({**keys, "digest": digests, "page": packed})
+
+
+def _place(shard: pa.Table) -> tuple[str, int, int]:
+    """A shard's host, its number, and how many shards are compared. Pages without a host are compared with none."""
+    host, number, n_shards = (shard[name][0].as_py() for name in (*_SHARD, "n_shards"))
+    return host, number, n_shards if host else 1
+
+
+def _list_digests(shard: pa.Table) -> pa.Table:
+    """The distinct pages of a shard, if its host has other shards."""
+    _, _, n_shards = _place(shard)
+    compared = shard if n_shards > 1 else shard.slice(0, 0)
+    return compared.group_by([*_SHARD, "digest"], use_threads=False).aggregate([])
+
+
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """For each shard, the pages that an earlier shard of the host has too, and counts."""
+    holders = digests.groupBy("host", "digest").agg(F.collect_list("shard").alias("shards"))
+    later = F.array_remove("shards", F.array_min("shards"))
+    return holders.select("host", F.explode(later).alias("shard"), "digest")
+
+
+def _count_shard(shard: pa.Table, later_copies: pa.Table, rules: Boilerplate) -> pa.Table:
+    """Every run of a shard with its number of distinct pages, dealt by hash into one bucket per shard of the host."""
+    host, number, n_shards = _place(shard)
+    runs = counts = np.empty(0, np.int64)
+    if n_shards > 1:
+        distinct = dict(zip(shard["digest"].to_pylist(), shard["page"].to_pylist()))
+        counted_elsewhere = set(later_copies["digest"].to_pylist())
+        is_counted = np.array([digest not in counted_elsewhere for digest in distinct])
+        streams = [unpack_page(packed).tokens for packed in distinct.values()]
+        runs, counts = count_runs(streams, rules.min_tokens, is_counted)
+        runs, counts = np.append(runs, _ANY_PAGE), np.append(counts, is_counted.sum())
+    return _count_rows(host, np.full(len(runs), number), runs % n_shards, runs, counts)
+
+
+def _sum_bucket(bucket: pa.Table) -> pa.Table:
+    """For each shard, those of its runs in the bucket that are on several pages of the host, with the host's totals."""
+    runs, counts = from_blobs(bucket["runs"], np.int64), from_blobs(bucket["counts"], np.int64)
+    shards = np.repeat(bucket["shard"].to_numpy(), [blob.as_buffer().size // runs.itemsize for blob in bucket["runs"]])
+    _, run_of = np.unique(runs, return_inverse=True)
+    totals = np.bincount(run_of, counts).astype(np.int64)[run_of]
+    sent = np.flatnonzero((totals > 1) | (runs == _ANY_PAGE))
+    buckets = np.full(len(sent), bucket["bucket"][0].as_py())
+    return _count_rows(bucket["host"][0].as_py(), shards[sent], buckets, runs[sent], totals[sent])
+
+
+def _count_rows(host: str, shards: np.ndarray, buckets: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row per shard and bucket. Its runs are in the order of their counts, which then compress well."""
+    order = np.lexsort((counts, buckets, shards))
+    shards, buckets = shards[order], buckets[order]
+    starts = np.flatnonzero(np.diff(shards, prepend=-1) | np.diff(buckets, prepend=-1))
+    sizes = np.diff(starts, append=len(order))
+    keys = {"host": pa.repeat(host, len(starts)), "shard": shards[starts], "bucket": buckets[starts]}
+    return pa.table({**keys, "runs": to_blobs(runs[order], sizes), "counts": to_blobs(counts[order], sizes)})
+
+
+def _extract_shard(shard: pa.Table, totals: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The result of each page of a shard."""
+    host, _, n_shards = _place(shard)
+    pages = map(unpack_page, shard["page"].to_pylist())
+    if n_shards > 1:
+        results = _texts_by_totals(pages, totals, rules)
+    elif host:
+        results = main_texts(list(pages), rules)
+    else:
+        results = (result for page in pages for result in main_texts([page], rules))
+    texts, repeated, labelled = map(list, zip(*results))
+    keys = {name: shard[name] for name in ("page_id", "url", "n_rows")}
+    sizes = {"n_chars": [len(text) for text in texts], "repeated_chars": repeated, "labelled_chars": labelled}
+    return pa.table({**keys, "text": texts, **sizes})
+
+
+def _texts_by_totals(pages: Iterable[Page], totals: pa.Table, rules: Boilerplate) -> Iterator[tuple[str, int, int]]:
+    """What :func:`main_texts` gives for these pages when it is handed their whole host."""
+    runs, counts = from_blobs(totals["runs"], np.int64), from_blobs(totals["counts"], np.int64)
+    order = np.argsort(runs)
+    runs, counts = runs[order], counts[order]
+    n_pages = counts[runs == _ANY_PAGE].item()
+    for page in pages:
+        yield _main_text(page, counted_support(page.tokens, rules.min_tokens, runs, counts), n_pages, rules)

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The start of every suffix in lexicographic order, by prefix doubling of the suffixes that are still tied."""
@@ -29,14 +31,7 @@ def repeat_support(streams: Sequence[np.ndarray], min_length: int) -> list[np.nd
     Tokens must not be negative. The streams are concatenated, each ended by a mark of its own. Suffixes that begin with
     the same ``min_length`` tokens then form an interval of the suffix array, whose distinct streams are counted.
     """
-    lengths = np.array([len(stream) + 1 for stream in streams])
-    tokens = np.concatenate([np.append(stream, -number) for number, stream in enumerate(streams, start=1)])
-    order = suffix_array(tokens)
-    continuing = np.arange(1, len(tokens))
-    for offset in range(min_length):
-        continuing = continuing[tokens[order[continuing] + offset] == tokens[order[continuing - 1] + offset]]
-    is_start = np.ones(len(tokens), bool)
-    is_start[continuing] = False
+    tokens, lengths, order, is_start = _intervals(streams, min_length)
     slots = np.flatnonzero(~(is_start & np.append(is_start[1:], True)))
     interval, starts = np.cumsum(is_start[slots]), order[slots]
     stream_of = np.searchsorted(np.cumsum(lengths), starts, side="right")
@@ -45,3 +40,52 @@ def repeat_support(streams: Sequence[np.ndarray], min_length: int) -> list[np.nd
     for offset in range(min_length):
         support[starts + offset] = np.maximum(support[starts + offset], n_streams)
     return [of_stream[:-1] for of_stream in np.split(support, np.cumsum(lengths)[:-1])]
+
+
+def count_runs(streams: Sequence[np.ndarray], length: int, is_counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A non-negative hash of each distinct run of ``length`` tokens, and how many of the counted streams hold it.
+
+    Every run is listed, however rare, so that the counts of several sets of streams can be added up.
+    """
+    tokens, lengths, order, is_start = _intervals(streams, length)
+    stream_of = np.repeat(np.arange(len(streams)), lengths)[order]
+    pairs = np.sort((np.cumsum(is_start) - 1) * len(streams) + stream_of)
+    interval, stream = np.divmod(pairs[np.append(True, pairs[1:] != pairs[:-1])], len(streams))
+    starts = order[is_start]
+    counts = np.bincount(interval[is_counted[stream]], minlength=len(starts))
+    is_whole = starts + length < np.cumsum(lengths)[stream_of[is_start]]
+    return _run_hashes(tokens, length)[starts[is_whole]], counts[is_whole]
+
+
+def counted_support(stream: np.ndarray, length: int, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A stream's :func:`repeat_support`, from the sorted hashes of the ``runs`` that recur and their ``counts``."""
+    hashes, support = _run_hashes(stream, length), np.ones(len(stream), np.int64)
+    if len(runs):
+        slots = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
+        n_streams = np.where(runs[slots] == hashes, counts[slots], 1)
+        for offset in range(length):
+            covered = support[offset : offset + len(hashes)]
+            np.maximum(covered, n_streams, out=covered)
+    return support
+
+
+def _intervals(streams: Sequence[np.ndarray], length: int) -> tuple[np.ndarray, ...]:
+    """The joined streams, their lengths with the end marks, the suffix array, and where in it a new run begins."""
+    lengths = np.array([len(stream) + 1 for stream in streams])
+    tokens = np.concatenate([np.append(stream, -number) for number, stream in enumerate(streams, start=1)])
+    order = suffix_array(tokens)
+    continuing = np.arange(1, len(tokens))
+    for offset in range(length):
+        continuing = continuing[tokens[order[continuing] + offset] == tokens[order[continuing - 1] + offset]]
+    is_start = np.ones(len(tokens), bool)
+    is_start[continuing] = False
+    return tokens, lengths, order, is_start
+
+
+def _run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
+    """A hash of 63 bits of the ``length`` tokens from each start."""
+    hashes = np.zeros(max(len(tokens) - length + 1, 0), np.uint64)
+    for offset in range(length):
+        hashes = (hashes + tokens[offset : offset + len(hashes)].astype(np.uint64)) * _MIXER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes.view(np.int64) & (2**63 - 1)

@@ -100,6 +100,30 @@ def test_odd_pages_and_a_large_host(spark, shard_pages):
     assert rows_of(found, "page_id", "url", "text", "n_chars") == expected
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 250, 40])
+def test_a_rare_notice_goes_and_a_rarer_paragraph_stays_in_any_shards(spark, shard_pages):
+    articles = [prose(n, 60) + f"\n{prose(5000, 30)}" * (n % 200 == 1) for n in range(1000)]
+    pages = [unlabelled_page(article + f"\n{prose(5001, 30)}" * (n % 100 == 0)) for n, article in enumerate(articles)]
+    rows = [(n, f"https://a.example/{n}", page) for n, page in enumerate(pages)]
+    found = extract_main_text(frame_of(spark, rows, PAGES), shard_pages=shard_pages).collect()
+    assert len(found) == len(rows)
+    assert sum(row.text != articles[row.page_id] for row in found) == 0
+
+
+def test_equal_pages_count_once_across_shards(spark):
+    varied = [unlabelled_page(f"{prose(n, 60)}\n{prose(100 + n % 25, 20)}") for n in range(30)]
+    varied += [f"<nav>{prose(200 + n // 2, 12)}</nav><article>{prose(300 + n)}</article>" for n in range(10)]
+    copies = [f"{unlabelled_page(prose(400))}<nav>{prose(401, 12)}</nav><!-- {n} -->" for n in range(30)]
+    hosts = {"a": [*varied, *copies, "", "<p>short"], "b": copies, "c": [""] * 10}
+    rows, expected = [], []
+    for host, pages in hosts.items():
+        for page, result in zip(pages, main_texts([parse_page(page) for page in pages], Boilerplate())):
+            expected.append((len(rows), *result))
+            rows.append((len(rows), f"https://{host}.example/", page))
+    found = extract_main_text(frame_of(spark, rows, PAGES), shard_pages=4)
+    assert rows_of(found, "page_id", "text", "repeated_chars", "labelled_chars") == in_order(expected)
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
