@@ -63,8 +63,8 @@ class DomainClassifier:
 
 
 def _buckets(words: Column, buckets: int) -> Column:
-    """The buckets that the words fall in, each once, so that repeating a word proves nothing more."""
-    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(buckets))))
+    """The bucket of every word, repeats included: a long text touches all buckets, and only their counts tell."""
+    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(buckets)))
 
 
 def _log_shares(counts: list[float]) -> list[float]:

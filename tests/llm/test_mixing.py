@@ -1,6 +1,7 @@
 """Domain posteriors and fitted rates, against the targets and against projected gradient descent in NumPy."""
 
 from collections import Counter
+from itertools import cycle, islice
 
 import numpy as np
 import pytest
@@ -71,5 +72,17 @@ def test_report_meets_the_language_weights(spark, sample_dir):
     assert np.mean([row.domain == languages[row.doc_id] for row in rows]) > 0.93
 
 
+def test_very_long_texts_keep_their_language(spark, data_root):
+    documents = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
+    texts, languages = documents.select("lang", "text").dropna().collect(), list(mixing.LANGUAGE_MIXTURE.weights)
+    rows = []
+    for language in languages:
+        words = (word for lang, text in texts if lang == language for word in text.split())
+        rows.append((len(rows), " ".join(islice(cycle(words), 200_000)), language))
+    rated = mixing.mixing_rates(frame_of(spark, rows), mixing.language_classifier(documents), Mixture({}))
+    own_shares = [row.posteriors[languages[row.doc_id]] for row in sorted(rated.collect())]
+    assert own_shares == pytest.approx([1] * len(languages), abs=0.01)
+
+
 def test_no_documents(no_documents, classifier):
     assert mixing.mixing_rates(no_documents, classifier, Mixture({"en": 1})).collect() == []
