@@ -1,8 +1,12 @@
 """The wording of common licences and of the notices that apply them, by SPDX identifier.
 
-A long licence is listed whole and by its opening grant, so that it is also found where other text follows it.
+A licence is listed whole and by its grant, header or notices, so that it is also found where other text follows it.
+The longest texts are the files of ``licence_texts``. AGPL-3.0 has only its header and notices, and the Creative Commons
+4.0 licences only their notices.
 """
 
+from importlib.resources import files
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -36,9 +40,37 @@ OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+_ZLIB_DISCLAIMER = """This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software."""
+
 _ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including commercial
 applications, and to alter it and redistribute it freely, subject to the following restrictions:"""
 
+_ZLIB_CLAUSES = """1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product documentation would be
+appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+misrepresented as being the original software. 3. This notice may not be removed or altered from any source
+distribution."""
+
+_UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
+
+_UNLICENSE_TERMS = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either
+in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In
+jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY
+OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to <https://unlicense.org/>"""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
 
@@ -66,11 +98,19 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_NOTICE_SUBJECTS = ("work", "project", "software", "code", "library", "program", "file")
+_NOTICE_VERBS = ("licensed", "released", "distributed")
+
 
 def _notices(*names: str) -> list[str]:
     """The usual one-sentence ways to apply a licence."""
-    openings = ("Licensed under", "Released under", "This work is licensed under")
-    return [f"{opening} {name}." for name in names for opening in openings]
+    openings = [verb.capitalize() for verb in _NOTICE_VERBS]
+    openings += [f"This {subject} is {verb}" for subject in _NOTICE_SUBJECTS for verb in _NOTICE_VERBS]
+    return [f"{opening} under {name}." for name in names for opening in openings]
+
+
+def _whole(identifier: str) -> str:
+    return (files(__package__) / "licence_texts" / f"{identifier}.txt").read_text(encoding="utf-8")
 
 
 TEMPLATES: dict[str, list[str]] = {
@@ -82,15 +122,23 @@ TEMPLATES: dict[str, list[str]] = {
         *_notices("the BSD 3-Clause License"),
     ],
     "LicenseRef-BSD-style": [_BSD_GRANT],
-    "ISC": [_ISC_GRANT, *_notices("the ISC License")],
-    "Zlib": [_ZLIB_GRANT],
-    "Apache-2.0": [_APACHE_HEADER, *_notices("the Apache License, Version 2.0")],
-    "MPL-2.0": [_MPL_HEADER, *_notices("the Mozilla Public License, Version 2.0")],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "CC0-1.0": _notices("CC0 1.0 Universal"),
+    "ISC": [_ISC_GRANT, f"{_ISC_GRANT} {_ISC_DISCLAIMER}", *_notices("the ISC License")],
+    "Zlib": [_ZLIB_GRANT, f"{_ZLIB_DISCLAIMER} {_ZLIB_GRANT} {_ZLIB_CLAUSES}", *_notices("the zlib License")],
+    "Apache-2.0": [
+        _APACHE_HEADER,
+        _whole("Apache-2.0"),
+        *_notices("the Apache License, Version 2.0", "the Apache License 2.0"),
+    ],
+    "MPL-2.0": [_MPL_HEADER, _whole("MPL-2.0"), *_notices("the Mozilla Public License, Version 2.0")],
+    "Unlicense": [_UNLICENSE_OPENING, f"{_UNLICENSE_OPENING} {_UNLICENSE_TERMS}"],
+    "CC0-1.0": [_whole("CC0-1.0"), *_notices("CC0 1.0 Universal")],
     "LicenseRef-All-rights-reserved": ["All rights reserved."],
     **{
-        identifier: [_GNU_HEADER.format(name=name, version=version), *_notices(f"the {name}, version {version}")]
+        identifier: [
+            _GNU_HEADER.format(name=name, version=version),
+            *([] if identifier == "AGPL-3.0" else [_whole(identifier)]),
+            *_notices(f"the {name}, version {version}"),
+        ]
         for identifier, (name, version) in _GNU_LICENCES.items()
     },
     **{

@@ -44,12 +44,15 @@ def scan_licences(
             lambda template: (F.size(shared) >= template["least"]) & (_overlap(shared, template) >= template["least"]),
         )
 
-    in_any_template = F.array_distinct(F.filter(_bigrams(text), lambda bigram: bigram.isin(known)))
+    # As SQL, because isin calls the JVM for each of the many bigrams. They hold no quotes, and none is empty.
+    listed = "', '".join(known)
+    in_any_template = F.array_distinct(F.expr(f"filter(bigrams, bigram -> bigram IN ('{listed}'))"))
     passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS]))
     found = F.array_compact(F.transform(passages, lambda passage: _best_match(passage, candidates, min_dice)))
     matches = F.when(F.size(candidates) > 0, _once_per_licence(found)).otherwise(constant([], f"array<{_MATCH}>"))
     scanned = evaluate_once(documents.select("doc_id", "text"), "text", _normalised(or_empty("text")))
-    scanned = evaluate_once(scanned, "candidates", let(in_any_template, worth_comparing))
+    scanned = scanned.withColumn("bigrams", _bigrams(text)).select("doc_id", "text", in_any_template.alias("shared"))
+    scanned = evaluate_once(scanned, "candidates", let(F.col("shared"), worth_comparing))
     best = F.get("matches", 0)
     return evaluate_once(scanned, "matches", matches).select(
         "doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "matches"

@@ -9,6 +9,10 @@ from tests.llm.corpora import frame_of, in_order, odd_rows, prose
 from tests.support import plan_of
 
 
+def without_copyright(text: str) -> str:
+    return re.sub(r"(?im)^(?:[^\w\n©]|_)*(?:copyright|©)[ (c)©]*[0-9]{4}[^.\n]*", "", text)
+
+
 def bigrams(text: str) -> set:
     words = re.findall(r"[^\W_]+", text.lower())
     return set(zip(words, words[1:]))
@@ -17,7 +21,7 @@ def bigrams(text: str) -> set:
 def true_matches(text: str, templates: list[tuple[str, set]]) -> list[tuple]:
     best = {}
     for pattern in (r"\Z", r"\n[^\w\n]*\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n"):
-        for found in map(bigrams, re.split(pattern, text)):
+        for found in map(bigrams, re.split(pattern, without_copyright(text))):
             miss, name = min((-2 * len(found & known) / (len(found) + len(known)), name) for name, known in templates)
             if -miss >= 0.85:
                 best[name] = max(best.get(name, 0), -miss)
@@ -31,7 +35,7 @@ def test_pruning_loses_no_match(spark):
         damaged = " ".join(word for word in wording.split() if draw.random() > 0.05)
         texts.append(draw.choice(["\n", "\n\n", " "]).join([prose(seed, 30), damaged, draw.choice(wordings)]))
     rows = [*enumerate(texts), *odd_rows()]
-    templates = [(name, bigrams(text)) for name, of_licence in TEMPLATES.items() for text in of_licence]
+    templates = [(name, bigrams(without_copyright(text))) for name in TEMPLATES for text in TEMPLATES[name]]
     expected = in_order((row[0], true_matches(row[1] or "", templates)) for row in rows)
     found = licences.scan_licences(frame_of(spark, rows)).collect()
     assert in_order((row.doc_id, [tuple(match) for match in row.matches]) for row in found) == expected
@@ -53,6 +57,23 @@ def test_wording_is_recognised_through_its_formatting(spark):
     assert found == dict(enumerate(expected.values()))
 
 
+def test_usual_notices_and_whole_texts_are_recognised(spark):
+    cases = [
+        ("This project is licensed under the MIT License.", "MIT"),
+        ("This project is licensed under the Apache License 2.0.", "Apache-2.0"),
+        ("Distributed under the MIT License.", "MIT"),
+        ("This software is released under the ISC License.", "ISC"),
+        ("This library is distributed under the zlib License.", "Zlib"),
+        ("This project is licensed under the Made-up License.", None),
+    ]
+    whole = "Apache-2.0 CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MPL-2.0 Unlicense Zlib".split()
+    texts = [max(TEMPLATES[name], key=len) for name in whole]
+    cases += zip(texts, whole)
+    scanned = licences.scan_licences(frame_of(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert [row.licence for row in sorted(scanned.collect())] == [name for _, name in cases]
+    assert all(len(text.split()) > 100 for text in texts)
+
+
 def test_report_is_one_scan_without_python(spark, sample_dir):
     report = licences.licence_report(spark, sample_dir)
     assert not re.search("Exchange|Join|Python|Arrow", plan_of(report))
