@@ -33,13 +33,13 @@ class Mixture:
     """The wanted ``weights`` of the domains, in a sample of ``budget`` times the corpus's tokens.
 
     Weights are relative. Those of domains that the classifier does not know are shared out among the others, and a
-    known domain without a weight is to be left out. No document is used more than ``max_rate`` times. Fitting ends when
+    known domain without a weight is to be left out. Rates are unbounded unless ``max_rate`` is given. Fitting ends when
     the expected totals are within ``tolerance`` times the sample or have stopped moving, or after ``max_steps``.
     """
 
     weights: Mapping[str, float]
     budget: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 100
     seed: int = 0

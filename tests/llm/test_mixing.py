@@ -46,6 +46,12 @@ def test_targets_out_of_reach_give_the_constrained_least_squares_fit(spark, clas
     assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-3)
 
 
+def test_a_rare_language_reaches_its_weight(spark, classifier):
+    documents = frame_of(spark, [row for row in PURE if row[2] == "en"] + PURE[:1])
+    rows = mixing.mixing_rates(documents, classifier, mixing.LANGUAGE_MIXTURE).collect()
+    assert token_shares(rows) == pytest.approx({"en": 0.45 / 0.65, "de": 0.2 / 0.65}, abs=1e-4)
+
+
 def test_odd_rows_are_copied_as_their_rates_say(spark, classifier):
     documents, mixture = frame_of(spark, PURE + odd_rows()), Mixture({"en": 9, "de": 1})
     rated = mixing.mixing_rates(documents, classifier, mixture).collect()
