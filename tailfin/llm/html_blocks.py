@@ -3,8 +3,10 @@
 import json
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,8 @@ _DESCRIPTIVE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|category|tag)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Outside an article, a block with this share of its text in links is a menu.
 _MENU_LINK_SHARE = 2 / 3
+# Enough pages to share the cost of each NumPy call, and few enough to stay in the processor's cache.
+_HASHED_AT_ONCE = 16
 
 
 class Zone(IntEnum):
@@ -71,40 +75,84 @@ class Page(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """Read any text as HTML. Character references are decoded, and unclosed or stray tags are no error."""
+    reader = _read(html)
+    return Page(reader.blocks, _hash_lines(_lines(reader.tokens))[0], reader.around_titles)
+
+
+def pack_html(html: str) -> tuple[bytes, bytes]:
+    """A digest of a page's tokens, and the page as compressed lines: its number of tokens, its spans, each token."""
+    reader = _read(html)
+    titles = [(span.start, span.stop) for span in reader.around_titles]
+    spans = json.dumps([[block[1:] for block in reader.blocks], titles], separators=(",", ":"))
+    lines = _lines(reader.tokens)
+    return xxhash.xxh3_128_digest(lines), zstandard.compress(_lines([str(len(reader.tokens)), spans]) + lines)
+
+
+def unpack_pages(packed: Iterable[bytes]) -> list[Page]:
+    """What :func:`parse_page` gives for the pages that :func:`pack_html` packed."""
+    pages, zones = [], list(Zone)
+    for layout, lines, tokens, bounds in _unpack(packed):
+        (spans, titles), words, at = json.loads(layout), lines.replace(b"\n", b" "), memoryview(bounds - bounds[0])
+        blocks = [Block(words[at[start] : at[end] - 1].decode(), zones[zone], start, end) for zone, start, end in spans]
+        pages.append(Page(blocks, tokens, [range(*span) for span in titles]))
+    return pages
+
+
+def unpack_tokens(packed: Iterable[bytes]) -> list[np.ndarray]:
+    """Only the tokens of :func:`unpack_pages`."""
+    return [tokens for _, _, tokens, _ in _unpack(packed)]
+
+
+def is_word(blocks: list[Block], n_tokens: int) -> np.ndarray:
+    """Which tokens of a page are words of these blocks."""
+    in_blocks = np.zeros(n_tokens, bool)
+    for block in blocks:
+        in_blocks[block.start : block.end] = True
+    return in_blocks
+
+
+def _read(html: str) -> "_BlockReader":
     reader = _BlockReader()
     reader.feed(_completed(html))
     reader.close()
-    return Page(reader.blocks, _hashes(reader.tokens), reader.around_titles)
+    return reader
 
 
-def pack_page(page: Page) -> bytes:
-    """A page in few bytes, for :func:`unpack_page`. The hashes of its words are left out, as the blocks give them."""
-    tags = page.tokens[~_is_word(page.blocks, len(page.tokens))].tolist()
-    spans = [(span.start, span.stop) for span in page.around_titles]
-    return zstandard.compress(json.dumps([page.blocks, tags, spans], ensure_ascii=False).encode())
+def _lines(items: list[str]) -> bytes:
+    return "\n".join([*items, ""]).encode()
 
 
-def unpack_page(packed: bytes) -> Page:
-    """The page that :func:`pack_page` was given."""
-    fields, tags, spans = json.loads(zstandard.decompress(packed))
-    blocks = [Block(text, Zone(zone), start, end) for text, zone, start, end in fields]
-    words = " ".join(block.text for block in blocks).split()
-    tokens = np.empty(len(words) + len(tags), np.int64)
-    is_word = _is_word(blocks, len(tokens))
-    tokens[is_word], tokens[~is_word] = _hashes(words), tags
-    return Page(blocks, tokens, [range(*span) for span in spans])
+def _unpack(packed: Iterable[bytes]) -> Iterator[tuple[bytes, bytes, np.ndarray, np.ndarray]]:
+    """Per page, the line of its spans, those of its tokens, and its part of what :func:`_hash_lines` gives."""
+    parts = (zstandard.decompress(page).split(b"\n", 2) for page in packed)
+    while group := list(islice(parts, _HASHED_AT_ONCE)):
+        (hashes, bounds), end = _hash_lines(b"".join(lines for _, _, lines in group)), 0
+        for n_tokens, layout, lines in group:
+            start, end = end, end + int(n_tokens)
+            yield layout, lines, hashes[start:end], bounds[start : end + 1]
 
 
-def _hashes(tokens: list[str]) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, tokens)), np.uint64, len(tokens))
-    return hashes.view(np.int64) & (2**63 - 1)
+def _hash_lines(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of 63 bits of each line, and the offsets between which the lines lie.
 
+    A line and its line feed are cut into pieces of eight bytes. Each is mixed with its place, and they are summed.
+    """
+    bounds = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
+    n_pieces = (np.diff(bounds) + 7) // 8
+    firsts, line_of = np.cumsum(n_pieces) - n_pieces, np.repeat(np.arange(len(n_pieces)), n_pieces)
+    places = np.arange(len(line_of)) - firsts[line_of]
+    starts = bounds[line_of] + 8 * places
+    pieces = np.ndarray(len(lines), "<u8", lines + bytes(8), strides=1)[starts]
+    bits_beyond = 8 * np.maximum(starts + 8 - bounds[1:][line_of], 0).view(np.uint64)
+    mixed = _mix(_mix(pieces << bits_beyond >> bits_beyond) + places.view(np.uint64))
+    return np.add.reduceat(mixed, firsts).view(np.int64) & (2**63 - 1), bounds
 
-def _is_word(blocks: list[Block], n_tokens: int) -> np.ndarray:
-    is_word = np.zeros(n_tokens, bool)
-    for block in blocks:
-        is_word[block.start : block.end] = True
-    return is_word
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, in which every bit of a value affects all others."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
 
 
 def _completed(html: str) -> str:
@@ -175,6 +223,10 @@ class _BlockReader(HTMLParser):
         """Browsers take ``<![...]>`` for a comment; the base class stops at those it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Move on without counting lines and columns, which nothing here reads."""
+        return j
+
     def close(self) -> None:
         super().close()
         self._end_block()
@@ -190,9 +242,11 @@ class _BlockReader(HTMLParser):
 
 
 def _zone_of(tag: str, attrs: list[tuple[str, str | None]], around: Zone) -> Zone:
-    names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role", "itemprop")).lower()
+    names = " ".join([value for name, value in attrs if value and name in ("class", "id", "role", "itemprop")]).lower()
     names = names and _DESCRIPTIVE_NAMES.sub("", names)
-    is_hidden = any(name == "hidden" or name == "style" and _HIDING_STYLE.search(value or "") for name, value in attrs)
+    is_hidden = attrs and any(
+        name == "hidden" or name == "style" and _HIDING_STYLE.search(value or "") for name, value in attrs
+    )
     if around == Zone.UNSEEN or tag in _UNSEEN or is_hidden and tag != "body":
         return Zone.UNSEEN
     if tag == "main" or ("role", "main") in attrs:

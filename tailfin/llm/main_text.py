@@ -7,9 +7,12 @@ Repetition alone would also erase an article that was published twice, and spare
 the markup sets how many pages a repeat needs, and afterwards removes the unique text that it labels as furniture.
 
 A large host is dealt into random shards of about :data:`SHARD_PAGES` pages, or fewer if those would exceed
-:data:`SHARD_BYTES`, each with its own suffix array. Every shard lists the hashes of all its runs with their numbers of
+:data:`SHARD_BYTES`, each with its own suffix array. Every shard lists the hashes of its runs with their numbers of
 distinct pages. These are summed over the host and sent back, so a page is judged on its whole host, and the shards only
 divide the work.
+
+The hashes of all runs would take twice the room of the pages. So :mod:`tailfin.llm.run_sieve` first rules out those
+whose count cannot change a result: runs on a single page, and uncommon ones that stand only inside declared articles.
 """
 
 from bisect import bisect_left
@@ -19,13 +22,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailfin.llm import run_sieve
 from tailfin.llm.batches import from_blobs, to_blobs
 from tailfin.llm.corpus import or_empty, read_corpus_table
-from tailfin.llm.html_blocks import Block, Page, Zone, pack_page, parse_page, unpack_page
+from tailfin.llm.html_blocks import Block, Page, Zone, is_word, pack_html, unpack_pages, unpack_tokens
 from tailfin.llm.suffix_array import count_runs, counted_support, repeat_support
 from tailfin.operators.joins import lookup_join
 
@@ -39,7 +42,7 @@ _MOST_TITLE_BLOCKS = 2
 _ANY_PAGE = -1
 _PARSED_AT_ONCE = 100
 _SHARD = ("host", "shard")
-_PARSED = "host string, shard long, n_shards long, page_id long, url string, digest binary, page binary"
+_PARSED = "host string, shard long, n_shards long, n_cells long, page_id long, url string, digest binary, page binary"
 _DIGESTS = "host string, shard long, digest binary"
 _COUNTS = "host string, shard long, bucket long, runs binary, counts binary"
 _RESULT = "page_id long, url string, n_rows long, text string, n_chars long, repeated_chars long, labelled_chars long"
@@ -61,6 +64,14 @@ class Boilerplate:
     site_wide_share: float = 0.8
     min_article_pages: int = 5
 
+    def site_wide(self, n_pages: int) -> float:
+        """On how many of a host's distinct pages a text must stand to be site-wide."""
+        return max(self.site_wide_share * n_pages, 2)
+
+    def common_above(self, n_pages: int) -> float:
+        """Up to this many pages, a run neither covers a block of a declared article nor raises what that takes."""
+        return self.site_wide(n_pages) / 2
+
 
 def extract_main_text(
     pages: DataFrame, rules: Boilerplate = Boilerplate(), shard_pages: int = SHARD_PAGES
@@ -75,15 +86,24 @@ def extract_main_text(
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)).alias("host")
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"), host)
     n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES))
-    large_hosts = rows.groupBy("host").agg(n_shards.alias("n_shards")).filter(F.col("n_shards") > 1)
-    sized = lookup_join(rows, large_hosts, "host", rows).fillna({"n_shards": 1})
+    n_cells = run_sieve.CELLS_PER_BYTE * F.sum(F.octet_length("html")) + 1
+    sizes = rows.groupBy("host").agg(n_shards.alias("n_shards"), n_cells.alias("n_cells"))
+    large_hosts = sizes.filter(F.col("n_shards") > 1)
+    sized = lookup_join(rows, large_hosts, "host", rows).fillna({"n_shards": 1, "n_cells": 1})
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_shards")).alias("shard")
-    parsed = sized.select("host", shard, "n_shards", "page_id", "url", "html").mapInArrow(_parse, _PARSED)
-    # Repeated rows are folded so that they cannot overfill a shard. All three passes read this one shuffle.
+    parsed = sized.select("host", shard, "n_shards", "n_cells", "page_id", "url", "html").mapInArrow(_parse, _PARSED)
+    # Repeated rows are folded so that they cannot overfill a shard. All four passes read this one shuffle.
     shards = parsed.repartition(*_SHARD).groupBy(*parsed.columns).agg(F.count("*").alias("n_rows")).groupBy(*_SHARD)
 
-    copies = _later_copies(shards.applyInArrow(_list_digests, _DIGESTS)).groupBy(*_SHARD)
-    counts = shards.cogroup(copies).applyInArrow(lambda own, later: _count_shard(own, later, rules), _COUNTS)
+    copies = _later_copies(shards.applyInArrow(_list_digests, _DIGESTS))
+    reports = shards.cogroup(copies.groupBy(*_SHARD)).applyInArrow(
+        lambda own, later: _report_shard(own, later, rules), run_sieve.REPORTS
+    )
+    answers = reports.groupBy("host", "bucket").applyInArrow(
+        lambda bucket: run_sieve.answer(bucket, rules.common_above), run_sieve.ANSWERS
+    )
+    notes = answers.unionByName(copies, allowMissingColumns=True).groupBy(*_SHARD)
+    counts = shards.cogroup(notes).applyInArrow(lambda own, noted: _count_shard(own, noted, rules), _COUNTS)
     totals = counts.groupBy("host", "bucket").applyInArrow(_sum_bucket, _COUNTS).groupBy(*_SHARD)
     texts = shards.cogroup(totals).applyInArrow(lambda own, summed: _extract_shard(own, summed, rules), _RESULT)
     return texts.withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows"))).drop("n_rows")
@@ -110,24 +130,40 @@ def _main_text(page: Page, support: np.ndarray, n_pages: int, rules: Boilerplate
 
 def _unique_blocks(blocks: list[Block], support: np.ndarray, n_pages: int, rules: Boilerplate) -> list[Block]:
     """The blocks that repeats on enough pages do not cover."""
-    site_wide = max(rules.site_wide_share * n_pages, 2)
+    site_wide = rules.site_wide(n_pages)
     own_zone = Zone.MAIN if any(block.zone >= Zone.MAIN for block in blocks) else Zone.PLAIN
     own = np.concatenate([[], *(support[block.start : block.end] for block in blocks if block.zone >= own_zone)])
     if own_zone == Zone.PLAIN:
         own = own[own < site_wide]
-    beyond_copies = 2 * np.median(own) if len(own) else 2
+    # Twice the median, without the overhead that np.median has for every page.
+    own.sort()
+    beyond_copies = own[(len(own) - 1) // 2] + own[len(own) // 2] if len(own) else 2
     if own_zone == Zone.PLAIN:
         needed = min(site_wide, max(beyond_copies, rules.min_share * n_pages))
     else:
         needed = max(site_wide, beyond_copies, rules.min_article_pages)
+    covered_inside, covered_outside = (support >= needed).tobytes(), (support >= 2).tobytes()
 
     def is_covered(block: Block) -> bool:
-        covered = support[block.start : block.end] >= (needed if block.zone >= own_zone else 2)
-        return np.count_nonzero(covered) >= rules.min_cover * len(covered)
+        covered = (covered_inside if block.zone >= own_zone else covered_outside)[block.start : block.end]
+        return covered.count(True) >= rules.min_cover * len(covered)
 
     return [block for block in blocks if not is_covered(block)]
 
 
+def _asked_runs(page: Page, may_be_common: np.ndarray, length: int) -> np.ndarray:
+    """Which runs of a page :func:`_unique_blocks` needs the exact count of, even if they are not common.
+
+    Those are the runs that touch a block outside the declared article. But the median support matters, and with it
+    every run, if the page declares no article or if common runs may cover half of it.
+    """
+    window = np.ones(length)
+    is_own = is_word([block for block in page.blocks if block.zone >= Zone.MAIN], len(page.tokens))
+    if 2 * np.count_nonzero(np.convolve(may_be_common, window)[is_own]) >= np.count_nonzero(is_own):
+        return np.ones(len(may_be_common), bool)
+    return np.convolve(is_word(page.blocks, len(page.tokens)) & ~is_own, window, "valid") > 0
+
+
 def _article(unique: list[Block], around_titles: list[range]) -> list[Block]:
     """The unique blocks of the narrowest declared zone that has a tenth of their text; less would be a teaser.
 
@@ -156,25 +192,21 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows with a ``digest`` of the tokens and the packed ``page`` in place of the html."""
     for batch in batches:
         for start in range(0, len(batch), _PARSED_AT_ONCE):
-            piece, digests, packed = batch.slice(start, _PARSED_AT_ONCE), [], []
-            for html in piece["html"]:
-                page = parse_page(html.as_py())
-                digests.append(xxhash.xxh3_128_digest(page.tokens.tobytes()))
-                packed.append(pack_page(page))
+            piece = batch.slice(start, _PARSED_AT_ONCE)
+            digests, packed = zip(*(pack_html(html.as_py()) for html in piece["html"]))
             keys = {name: piece[name] for name in piece.schema.names if name != "html"}
             yield pa.record_batch({**keys, "digest": digests, "page": packed})
 
 
-def _place(shard: pa.Table) -> tuple[str, int, int]:
-    """A shard's host, its number, and how many shards are compared. Pages without a host are compared with none."""
-    host, number, n_shards = (shard[name][0].as_py() for name in (*_SHARD, "n_shards"))
-    return host, number, n_shards if host else 1
+def _place(shard: pa.Table) -> run_sieve.Place:
+    """Where a shard stands in its host. Pages without a host are compared with none."""
+    place = run_sieve.Place(*(shard[name][0].as_py() for name in run_sieve.Place._fields))
+    return place if place.host else place._replace(n_shards=1, n_cells=1)
 
 
 def _list_digests(shard: pa.Table) -> pa.Table:
     """The distinct pages of a shard, if its host has other shards."""
-    _, _, n_shards = _place(shard)
-    compared = shard if n_shards > 1 else shard.slice(0, 0)
+    compared = shard if _place(shard).n_shards > 1 else shard.slice(0, 0)
     return compared.group_by([*_SHARD, "digest"], use_threads=False).aggregate([])
 
 
@@ -185,18 +217,41 @@ def _later_copies(digests: DataFrame) -> DataFrame:
     return holders.select("host", F.explode(later).alias("shard"), "digest")
 
 
-def _count_shard(shard: pa.Table, later_copies: pa.Table, rules: Boilerplate) -> pa.Table:
-    """Every run of a shard with its number of distinct pages, dealt by hash into one bucket per shard of the host."""
-    host, number, n_shards = _place(shard)
+def _distinct_pages(shard: pa.Table, later_copies: pa.Table) -> tuple[list[bytes], np.ndarray]:
+    """The distinct pages of a shard, still packed, and which of them it counts."""
+    distinct = dict(zip(shard["digest"].to_pylist(), shard["page"].to_pylist()))
+    counted_elsewhere = set(later_copies["digest"].to_pylist())
+    return list(distinct.values()), np.array([digest not in counted_elsewhere for digest in distinct])
+
+
+def _report_shard(shard: pa.Table, later_copies: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The cells of all runs of a shard, if its host has other shards."""
+    place, length = _place(shard), rules.min_tokens
+    if place.n_shards == 1:
+        return pa.table({})
+    packed, is_counted = _distinct_pages(shard, later_copies)
+    pages = unpack_pages(packed)
+
+    def ask(number: int, is_shared: np.ndarray) -> np.ndarray:
+        return _asked_runs(pages[number], is_shared, length)
+
+    cells, marks = run_sieve.mark_cells([page.tokens for page in pages], length, is_counted, place.n_cells, ask)
+    return run_sieve.report(place, is_counted.sum(), cells, marks)
+
+
+def _count_shard(shard: pa.Table, notes: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The runs of a shard that the sieve lets through, with their numbers of distinct pages, in buckets by hash.
+
+    A note is either the digest of a later copy or an answer of the sieve.
+    """
+    place = _place(shard)
     runs = counts = np.empty(0, np.int64)
-    if n_shards > 1:
-        distinct = dict(zip(shard["digest"].to_pylist(), shard["page"].to_pylist()))
-        counted_elsewhere = set(later_copies["digest"].to_pylist())
-        is_counted = np.array([digest not in counted_elsewhere for digest in distinct])
-        streams = [unpack_page(packed).tokens for packed in distinct.values()]
-        runs, counts = count_runs(streams, rules.min_tokens, is_counted)
-        runs, counts = np.append(runs, _ANY_PAGE), np.append(counts, is_counted.sum())
-    return _count_rows(host, np.full(len(runs), number), runs % n_shards, runs, counts)
+    if place.n_shards > 1:
+        packed, is_counted = _distinct_pages(shard, notes.filter(notes["digest"].is_valid()))
+        runs, counts, anchors = count_runs(unpack_tokens(packed), rules.min_tokens, is_counted)
+        is_sent = run_sieve.is_let_through(anchors % place.n_cells, notes.filter(notes["digest"].is_null()))
+        runs, counts = np.append(runs[is_sent], _ANY_PAGE), np.append(counts[is_sent], is_counted.sum())
+    return _count_rows(place.host, np.full(len(runs), place.shard), runs % place.n_buckets, runs, counts)
 
 
 def _sum_bucket(bucket: pa.Table) -> pa.Table:
@@ -222,12 +277,12 @@ def _count_rows(host: str, shards: np.ndarray, buckets: np.ndarray, runs: np.nda
 
 def _extract_shard(shard: pa.Table, totals: pa.Table, rules: Boilerplate) -> pa.Table:
     """The result of each page of a shard."""
-    host, _, n_shards = _place(shard)
-    pages = map(unpack_page, shard["page"].to_pylist())
+    host, _, n_shards, _ = _place(shard)
+    pages = unpack_pages(shard["page"].to_pylist())
     if n_shards > 1:
         results = _texts_by_totals(pages, totals, rules)
     elif host:
-        results = main_texts(list(pages), rules)
+        results = main_texts(pages, rules)
     else:
         results = (result for page in pages for result in main_texts([page], rules))
     texts, repeated, labelled = map(list, zip(*results))
@@ -236,11 +291,11 @@ def _extract_shard(shard: pa.Table, totals: pa.Table, rules: Boilerplate) -> pa.
     return pa.table({**keys, "text": texts, **sizes})
 
 
-def _texts_by_totals(pages: Iterable[Page], totals: pa.Table, rules: Boilerplate) -> Iterator[tuple[str, int, int]]:
+def _texts_by_totals(pages: Sequence[Page], totals: pa.Table, rules: Boilerplate) -> Iterator[tuple[str, int, int]]:
     """What :func:`main_texts` gives for these pages when it is handed their whole host."""
     runs, counts = from_blobs(totals["runs"], np.int64), from_blobs(totals["counts"], np.int64)
     order = np.argsort(runs)
     runs, counts = runs[order], counts[order]
     n_pages = counts[runs == _ANY_PAGE].item()
-    for page in pages:
-        yield _main_text(page, counted_support(page.tokens, rules.min_tokens, runs, counts), n_pages, rules)
+    for page, support in zip(pages, counted_support([page.tokens for page in pages], rules.min_tokens, runs, counts)):
+        yield _main_text(page, support, n_pages, rules)

@@ -1,6 +1,7 @@
 """Suffix arrays of token streams, and the long substrings that several streams have in common."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 
@@ -31,19 +32,16 @@ def repeat_support(streams: Sequence[np.ndarray], min_length: int) -> list[np.nd
     Tokens must not be negative. The streams are concatenated, each ended by a mark of its own. Suffixes that begin with
     the same ``min_length`` tokens then form an interval of the suffix array, whose distinct streams are counted.
     """
-    tokens, lengths, order, is_start = _intervals(streams, min_length)
+    _, lengths, order, is_start = _intervals(streams, min_length)
     slots = np.flatnonzero(~(is_start & np.append(is_start[1:], True)))
     interval, starts = np.cumsum(is_start[slots]), order[slots]
     stream_of = np.searchsorted(np.cumsum(lengths), starts, side="right")
     n_streams = np.bincount(np.unique(interval * len(streams) + stream_of) // len(streams))[interval]
-    support = np.ones(len(tokens), np.int64)
-    for offset in range(min_length):
-        support[starts + offset] = np.maximum(support[starts + offset], n_streams)
-    return [of_stream[:-1] for of_stream in np.split(support, np.cumsum(lengths)[:-1])]
+    return _supports(lengths, starts, min_length, n_streams)
 
 
-def count_runs(streams: Sequence[np.ndarray], length: int, is_counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A non-negative hash of each distinct run of ``length`` tokens, and how many of the counted streams hold it.
+def count_runs(streams: Sequence[np.ndarray], length: int, is_counted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each distinct run of ``length`` tokens: a non-negative hash, how many counted streams hold it, its anchor.
 
     Every run is listed, however rare, so that the counts of several sets of streams can be added up.
     """
@@ -54,25 +52,48 @@ def count_runs(streams: Sequence[np.ndarray], length: int, is_counted: np.ndarra
     starts = order[is_start]
     counts = np.bincount(interval[is_counted[stream]], minlength=len(starts))
     is_whole = starts + length < np.cumsum(lengths)[stream_of[is_start]]
-    return _run_hashes(tokens, length)[starts[is_whole]], counts[is_whole]
+    starts = starts[is_whole]
+    return _run_hashes(tokens, length)[starts], counts[is_whole], run_anchors(tokens, length)[starts]
+
+
+def run_anchors(tokens: np.ndarray, length: int) -> np.ndarray:
+    """For the ``length`` tokens from each start, the least hash of their parts of just over half that length.
+
+    Equal runs have the same anchor wherever they stand, and runs that overlap often do.
+    """
+    n_runs, n_parts = max(len(tokens) - length + 1, 0), (length + 1) // 2
+    parts = _run_hashes(tokens, length - n_parts + 1)
+    return reduce(np.minimum, (parts[offset : offset + n_runs] for offset in range(n_parts)))
 
 
-def counted_support(stream: np.ndarray, length: int, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A stream's :func:`repeat_support`, from the sorted hashes of the ``runs`` that recur and their ``counts``."""
-    hashes, support = _run_hashes(stream, length), np.ones(len(stream), np.int64)
-    if len(runs):
-        slots = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
-        n_streams = np.where(runs[slots] == hashes, counts[slots], 1)
-        for offset in range(length):
-            covered = support[offset : offset + len(hashes)]
-            np.maximum(covered, n_streams, out=covered)
-    return support
+def counted_support(
+    streams: Sequence[np.ndarray], length: int, runs: np.ndarray, counts: np.ndarray
+) -> list[np.ndarray]:
+    """The :func:`repeat_support` of streams, from the sorted hashes of the ``runs`` that recur and their ``counts``."""
+    tokens, lengths = _joined(streams)
+    hashes = _run_hashes(tokens, length)
+    slots = np.searchsorted(runs, hashes)
+    starts = np.flatnonzero(np.append(runs, -1)[slots] == hashes)
+    return _supports(lengths, starts, length, counts[slots[starts]])
+
+
+def _supports(lengths: np.ndarray, starts: np.ndarray, length: int, n_streams: np.ndarray) -> list[np.ndarray]:
+    """For each token of the joined streams, the most ``n_streams`` of the runs at ``starts`` that cover it, or 1."""
+    support = np.ones(lengths.sum(), np.int64)
+    for offset in range(length):
+        support[starts + offset] = np.maximum(support[starts + offset], n_streams)
+    return [of_stream[:-1] for of_stream in np.split(support, np.cumsum(lengths)[:-1])]
+
+
+def _joined(streams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The streams in one, each ended by a mark of its own, and their lengths with those marks."""
+    tokens = np.concatenate([np.append(stream, -number) for number, stream in enumerate(streams, start=1)])
+    return tokens, np.array([len(stream) + 1 for stream in streams])
 
 
 def _intervals(streams: Sequence[np.ndarray], length: int) -> tuple[np.ndarray, ...]:
     """The joined streams, their lengths with the end marks, the suffix array, and where in it a new run begins."""
-    lengths = np.array([len(stream) + 1 for stream in streams])
-    tokens = np.concatenate([np.append(stream, -number) for number, stream in enumerate(streams, start=1)])
+    tokens, lengths = _joined(streams)
     order = suffix_array(tokens)
     continuing = np.arange(1, len(tokens))
     for offset in range(length):
@@ -84,8 +105,9 @@ def _intervals(streams: Sequence[np.ndarray], length: int) -> tuple[np.ndarray,
 
 def _run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     """A hash of 63 bits of the ``length`` tokens from each start."""
-    hashes = np.zeros(max(len(tokens) - length + 1, 0), np.uint64)
+    hashes, unsigned = np.zeros(max(len(tokens) - length + 1, 0), np.uint64), tokens.astype(np.uint64)
     for offset in range(length):
-        hashes = (hashes + tokens[offset : offset + len(hashes)].astype(np.uint64)) * _MIXER
+        hashes += unsigned[offset : offset + len(hashes)]
+        hashes *= _MIXER
         hashes ^= hashes >> np.uint64(32)
     return hashes.view(np.int64) & (2**63 - 1)

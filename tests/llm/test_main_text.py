@@ -2,16 +2,19 @@
 
 import html
 import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tailfin.llm.html_blocks import parse_page
+from tailfin.llm import run_sieve
+from tailfin.llm.html_blocks import pack_html, parse_page, unpack_pages
 from tailfin.llm.main_text import Boilerplate, extract_main_text, main_texts, page_texts
-from tailfin.llm.suffix_array import repeat_support, suffix_array
+from tailfin.llm.suffix_array import count_runs, repeat_support, suffix_array
 from tests.llm.corpora import PAGES, frame_of, in_order, prose, rows_of
 
 streams = st.lists(st.integers(0, 2), max_size=30)
@@ -27,6 +30,16 @@ def texts_of(pages: list[str]) -> list[str]:
     return [text for text, _, _ in main_texts([parse_page(page) for page in pages], Boilerplate())]
 
 
+def shuffled_bytes(plan) -> int:
+    """What the exchanges of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    written = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return written + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
 @settings(database=None, derandomize=True, deadline=None)
 @given(streams)
 def test_suffixes_are_sorted(tokens):
@@ -124,6 +137,70 @@ def test_equal_pages_count_once_across_shards(spark):
     assert rows_of(found, "page_id", "text", "repeated_chars", "labelled_chars") == in_order(expected)
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_a_large_host_shuffles_little_more_than_its_compressed_pages(spark, element):
+    articles = [prose(n, 600) for n in range(600)]
+    pages = [f"<p>{prose(-1, 20)}<{element}><p>" + article.replace("\n", "<p>") for article in articles]
+    rows = [(n, f"https://a.example/{n}", page) for n, page in enumerate(pages)]
+    found = extract_main_text(frame_of(spark, rows, PAGES))
+    assert [row.text for row in sorted(found.collect())] == articles
+    compressed = sum(len(zlib.compress(page.encode())) for page in pages)
+    assert compressed / 2 < shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 1.5 * compressed
+
+
+@pytest.mark.parametrize("shard_pages", [1, 40])
+def test_uncommon_runs_of_articles_are_counted_where_they_matter(spark, shard_pages):
+    notice, slogan, quote = prose(900, 10), prose(901, 10), prose(902, 20)
+    # Half of the first article is common text, so the three pages of the quote decide that its slogan stays.
+    pages = [f"<article><p>{notice}<p>{slogan}<p>{quote}"]
+    for n in range(1, 100):
+        shared = f"<p>{notice}" * (n < 82) + f"<p>{slogan}" * (n < 84) + f"<p>{quote}" * (n > 97)
+        teaser = f"<aside>{prose(n + 1, 20)}</aside>"
+        pages.append(f"{teaser}<article>{shared}<p>{prose(n)}</article>")
+    expected = list(main_texts([parse_page(page) for page in pages], Boilerplate()))
+    assert [slogan in text for text, _, _ in expected] == [True] + [False] * 99
+    assert [n for n, (_, _, labelled) in enumerate(expected) if labelled] == [99]
+    rows = [(n, f"https://a.example/{n}", page) for n, page in enumerate(pages)]
+    found = sorted(extract_main_text(frame_of(spark, rows, PAGES), shard_pages=shard_pages).collect())
+    assert [(row.text, row.repeated_chars, row.labelled_chars) for row in found] == expected
+
+
+@pytest.mark.parametrize("n_cells", [1, 50, 3 * run_sieve.BUCKET_CELLS])
+@settings(database=None, derandomize=True, deadline=None)
+@given(st.lists(st.lists(streams, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 8))
+def test_the_sieve_loses_no_repeat_that_is_common_or_asked_for(n_cells, shards, length):
+    reports, counted = [], []
+    for number, shard in enumerate(shards):
+        pages, is_counted = [np.array(page, np.int64) for page in shard], np.ones(len(shard), bool)
+        ask = (lambda _, runs: np.zeros_like(runs)) if number else (lambda _, runs: np.ones_like(runs))
+        marked = run_sieve.mark_cells(pages, length, is_counted, n_cells, ask)
+        reports.append(run_sieve.report(run_sieve.Place("a", number, len(shards), n_cells), len(pages), *marked))
+        counted.append(count_runs(pages, length, is_counted))
+    buckets = [pa.concat_tables(report.slice(n, 1) for report in reports) for n in range(len(reports[0]))]
+    answers = [run_sieve.answer(bucket, lambda n_pages: n_pages / 2) for bucket in reversed(buckets)]
+    all_runs, all_counts, _ = map(np.concatenate, zip(*counted))
+    for number, (runs, _, anchors) in enumerate(counted):
+        totals = np.array([all_counts[all_runs == run].sum() for run in runs])
+        is_needed = (totals > 1) & (np.isin(runs, counted[0][0]) | (2 * totals > sum(map(len, shards))))
+        own_answers = pa.concat_tables(answer.slice(number, 1) for answer in answers)
+        assert run_sieve.is_let_through(anchors % n_cells, own_answers)[is_needed].all()
+
+
+@settings(database=None, derandomize=True, deadline=None)
+@given(st.lists(st.lists(st.sampled_from("<p> <h1> <div> </div> <nav> <article> é x &#10;".split() + [" "]))))
+def test_packed_pages_come_back_as_parsed(fragments):
+    pages = ["".join(page) for page in fragments]
+    for found, page in zip(unpack_pages(pack_html(page)[1] for page in pages), map(parse_page, pages), strict=True):
+        assert found._replace(tokens=found.tokens.tolist()) == page._replace(tokens=page.tokens.tolist())
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal():
+    words = [f"{'a' * before}{odd}{'a' * after}" for before in range(20) for after in range(20) for odd in "abé\x00"]
+    hashes = parse_page(" ".join(words + words[::-1])).tokens.tolist()
+    assert min(hashes) >= 0
+    assert len(set(zip(words + words[::-1], hashes, strict=True))) == len(set(hashes)) == len(set(words))
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
