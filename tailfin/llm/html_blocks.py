@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from enum import IntEnum
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -83,7 +83,10 @@ def pack_html(html: str) -> tuple[bytes, bytes]:
     """A digest of a page's tokens, and the page as compressed lines: its number of tokens, its spans, each token."""
     reader = _read(html)
     titles = [(span.start, span.stop) for span in reader.around_titles]
-    spans = json.dumps([[block[1:] for block in reader.blocks], titles], separators=(",", ":"))
+    edges = [edge for block in reader.blocks for edge in (block.start, block.end)]
+    # The steps from edge to edge are small and often equal, so they compress far better than the edges.
+    steps = [edge - before for before, edge in pairwise([0, *edges])]
+    spans = json.dumps([[block.zone for block in reader.blocks], steps, titles], separators=(",", ":"))
     lines = _lines(reader.tokens)
     return xxhash.xxh3_128_digest(lines), zstandard.compress(_lines([str(len(reader.tokens)), spans]) + lines)
 
@@ -92,7 +95,9 @@ def unpack_pages(packed: Iterable[bytes]) -> list[Page]:
     """What :func:`parse_page` gives for the pages that :func:`pack_html` packed."""
     pages, zones = [], list(Zone)
     for layout, lines, tokens, bounds in _unpack(packed):
-        (spans, titles), words, at = json.loads(layout), lines.replace(b"\n", b" "), memoryview(bounds - bounds[0])
+        block_zones, steps, titles = json.loads(layout)
+        edges, words, at = list(accumulate(steps)), lines.replace(b"\n", b" "), memoryview(bounds - bounds[0])
+        spans = zip(block_zones, edges[::2], edges[1::2])
         blocks = [Block(words[at[start] : at[end] - 1].decode(), zones[zone], start, end) for zone, start, end in spans]
         pages.append(Page(blocks, tokens, [range(*span) for span in titles]))
     return pages
